@@ -7,36 +7,42 @@ Each cast is guarded by a pattern, because Spark's own casts accept more than th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-_YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DAY_FIRST = r"(?s)\A([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4}).*"
+_NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
+_YEAR_FIRST = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DAY_FIRST = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}"
 
 
-def null_if_any(text: Column, *tokens: str) -> Column:
-    """The text, or null where it is exactly one of the tokens."""
-    return F.when(~text.isin(*tokens), text)
+def text_or_null(text: Column, *null_tokens: str) -> Column:
+    """The text without outer spaces, or null where that is empty or one of the tokens."""
+    trimmed = F.trim(text)
+    return F.when(~trimmed.isin("", *null_tokens), trimmed)
 
 
 def whole_number(text: Column, kind: str = "int") -> Column:
-    """Digits with an optional minus; a fraction is cut off and overflow gives null."""
-    return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+    """Digits with an optional minus and outer spaces. A fraction is cut off; overflow gives null."""
+    # Most cells are one digit, and are spared the pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    digits = F.when(is_digit, text).when(text.rlike(_NUMBER), F.substring_index(text, ".", 1))
+    return digits.try_cast(kind)
 
 
 def year_first_date(text: Column) -> Column:
-    """The date that the first ten characters spell as yyyy-MM-dd."""
-    return F.when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 10).try_cast("date"))
+    """The date that the text starts with as yyyy-MM-dd, after any spaces."""
+    return F.when(text.rlike(_YEAR_FIRST), F.substring(F.ltrim(text), 1, 10).try_cast("date"))
 
 
 def day_first_date(text: Column) -> Column:
     """The date that the text starts with as day-month-year, padded or not."""
-    reordered = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
+    day_and_month = F.substring_index(text, "-", 2)
+    day, month = (F.substring_index(day_and_month, "-", side) for side in (1, -1))
+    reordered = F.concat_ws("-", F.substring(text, F.length(day_and_month) + 2, 4), month, day)
     return F.when(text.rlike(_DAY_FIRST), reordered.try_cast("date"))
 
 
-def read_cell(text: Column, kind: str) -> Column:
-    """Read the trimmed text of an extract's cell as 'string', 'date', 'int' or 'bigint'."""
+def read_cell(text: Column, kind: str, *null_tokens: str) -> Column:
+    """Read an extract's cell as 'string', 'date', 'int' or 'bigint'."""
     if kind == "string":
-        return text
+        return text_or_null(text, *null_tokens)
     if kind == "date":
         return year_first_date(text)
     return whole_number(text, kind)

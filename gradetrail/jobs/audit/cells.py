@@ -2,15 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradetrail.columns import EXTRACT_COLUMNS, EXTRACT_TYPES
+from gradetrail.columns import EXTRACT_COLUMNS
 from gradetrail.errors import DataCheckError
 from gradetrail.functions.grades import is_graded
 from gradetrail.functions.logic import all_labels, holds
-from gradetrail.functions.text import read_cell
-from gradetrail.plans.extracts import once_each, pick_cells
+from gradetrail.functions.text import text_or_null
+from gradetrail.plans.extracts import MONTHLY_NULLS, index_array, once_each
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.scratch import materialize
@@ -61,30 +61,27 @@ def extract_row_quarantine(
     return doubtful.select("sheet_id", "row_no", F.explode("reasons").alias("reason"), "urn")
 
 
-def cell_states(rows: DataFrame, indexes: DataFrame) -> DataFrame:
+def cell_states(aligned: DataFrame) -> DataFrame:
     """Per period and canonical column, how many cells were absent, empty, unreadable or usable.
 
     A row is boiled down to one letter per column before anything is shuffled, and the columns are
     taken apart only after equal rows have been counted.
     """
-    letters = []
-    for at, (name, kind) in enumerate(EXTRACT_TYPES.items()):
-        text = F.expr(f"texts[{at}]")
-        letters.append(
-            F.when(F.expr(f"cell_index.{name} IS NULL"), "a")
-            .when(text.isNull(), "e")
-            .when(read_cell(text, kind).isNull(), "x")
-            .otherwise("u")
-        )
-    picked = pick_cells(rows, indexes, EXTRACT_COLUMNS)
+
+    def letter(index: Column, has_value: Column) -> Column:
+        is_empty = text_or_null(F.get("cells", index), *MONTHLY_NULLS).isNull()
+        return F.when(index.isNull(), "a").when(has_value, "u").when(is_empty, "e").otherwise("x")
+
+    have_values = F.array(*map(F.isnotnull, EXTRACT_COLUMNS))
+    pattern = F.array_join(F.zip_with(index_array(EXTRACT_COLUMNS), have_values, letter), "")
     patterns = (
-        once_each(picked, "period_end", F.concat(*letters).alias("pattern"))
+        once_each(aligned, "period_end", pattern.alias("pattern"))
         .groupBy("period_end", "pattern")
         .count()
     )
     totals = (
-        F.expr(f"sum(if(substr(pattern, index + 1, 1) = '{letter}', count, 0)) AS {name}")
-        for letter, name in _CELL_STATES.items()
+        F.expr(f"sum(if(substr(pattern, index + 1, 1) = '{state}', count, 0)) AS {name}")
+        for state, name in _CELL_STATES.items()
     )
     names = F.posexplode(F.lit(list(EXTRACT_COLUMNS))).alias("index", "canonical_name")
     return patterns.select("*", names).groupBy("period_end", "canonical_name").agg(*totals)
@@ -92,5 +89,4 @@ def cell_states(rows: DataFrame, indexes: DataFrame) -> DataFrame:
 
 def cell_quality_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per publication and canonical column how many values could be used, and why not."""
-    stages = Stages(spark, input_dir)
-    return cell_states(stages.table("monthly_rows"), stages.cell_indexes)
+    return cell_states(Stages(spark, input_dir).monthly())

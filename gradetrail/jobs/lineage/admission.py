@@ -15,8 +15,7 @@ def link_resolution(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def link_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put the register's details of both schools on each candidate link."""
-    stages = Stages(spark, input_dir)
-    return links.enrich(stages.candidates, stages.register)
+    return Stages(spark, input_dir).enriched
 
 
 def primary_conversion_flags(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gradetrail.columns import HISTORY_VALUES
 from gradetrail.jobs.ingest.sheets import gate, require_all_passed
+from gradetrail.jobs.ingest.workbooks import raw_tables, unpack
 from gradetrail.jobs.publish import outputs
 from gradetrail.jobs.publish.tags import TAGS, record_release
 from gradetrail.operators.checks import stack
@@ -21,7 +22,7 @@ _FILES = {
     "predecessors": outputs.write_predecessors,
     "current_urn": outputs.write_current_urns,
 }
-_REGISTER_TABLES = ("establishments", "establishment_links")
+_CUTS = ("establishments", "establishment_links")
 
 
 def daily_full_run(
@@ -29,6 +30,7 @@ def daily_full_run(
     input_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    downloads_dir: str | None = None,
     cuts_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -38,17 +40,18 @@ def daily_full_run(
     report, the ring quarantine and the tag are one commit: a stopped run publishes nothing, and a
     rerun replaces the files and adds no second tag.
 
-    With `cuts_dir`, the register and the links are the run date's CSV cuts in that folder. With
-    `strict`, a workbook that fails the gate stops the run instead of being only reported.
+    With `downloads_dir`, the extracts come from the xlsx workbooks in that folder. With `cuts_dir`,
+    the register and the links are the run date's CSV cuts in that folder. With `strict`, a workbook
+    that is unreadable or fails the gate stops the run instead of being only reported.
     """
-    cuts = {}
-    if cuts_dir is not None:
-        cuts = {name: read_dated_csv(spark, cuts_dir, name, run_date) for name in _REGISTER_TABLES}
-    stages = Stages(spark, input_dir, HISTORY_VALUES, cuts)
-    if strict:
-        require_all_passed(gate(stages.table("workbook_sheets"), stages.drift))
-
     with Store(spark, output_dir).commit() as draft:
+        tables = raw_tables(*unpack(draft, downloads_dir, strict)) if downloads_dir else {}
+        if cuts_dir:
+            tables |= {name: read_dated_csv(spark, cuts_dir, name, run_date) for name in _CUTS}
+        stages = Stages(spark, input_dir, HISTORY_VALUES, tables)
+        if strict:
+            require_all_passed(gate(stages.table("workbook_sheets"), stages.drift))
+
         side_by_side(
             spark, lambda: stages.history, lambda: draft.write("schema_drift", stages.drift)
         )

@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 _SALT = "_salt"
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows out over all shuffle partitions, ahead of a step that makes much more of them."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to `table`; nulls equal nulls.
 
@@ -50,8 +59,8 @@ def salted_join(
     salted by `spread_by`, and each right row is copied to the salts that its key really has: once
     for an ordinary key, and at most once per shuffle partition for a hot one.
     """
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_partitions(left)))
+    salted = left.withColumn(_SALT, salt)
     copies = lookup(right, salted.select(*keys, _SALT).distinct(), keys, "inner")
     return salted.join(copies, [*keys, _SALT]).drop(_SALT)
 

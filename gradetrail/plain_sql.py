@@ -23,6 +23,11 @@ def _with_needs(name: str) -> dict[str, str]:
     return needs | {name: select}
 
 
+def is_stated(name: str) -> bool:
+    """Whether there is a file of this name."""
+    return name in _selects()
+
+
 def statement(name: str) -> str:
     """The file of this name as one statement that needs only views of the raw tables."""
     steps = (f"{step} AS MATERIALIZED (\n{select})" for step, select in _with_needs(name).items())

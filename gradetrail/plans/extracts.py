@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.columns import CORE_MEASURES, EXTRACT_COLUMNS, EXTRACT_TYPES, NOT_JUDGED
-from gradetrail.functions.text import null_if_any, read_cell
+from gradetrail.functions.text import read_cell, whole_number
 from gradetrail.operators.joins import lookup
 from gradetrail.operators.ranking import best_row
 
 ID_PREFIX = "ITS"
 
-# How the monthly workbooks spell a missing value.
-MONTHLY_NULLS = ("", "NA", "NULL")
+# How the monthly workbooks spell a missing value, other than by a blank.
+MONTHLY_NULLS = ("NA", "NULL")
 
 # The inspection types that are published both with and without a closing full stop.
 UNFINISHED_TYPES = (
@@ -51,16 +51,9 @@ def _default(name: str) -> Column:
     return F.lit(NOT_JUDGED if name in NOT_JUDGED_IF_ABSENT else None).cast(EXTRACT_TYPES[name])
 
 
-def pick_cells(rows: DataFrame, indexes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Join raw rows to their tab's `cell_indexes` and add `texts`, one trimmed cell per column.
-
-    One expression serves every layout, so all tabs are read in a single scan. Looping over an
-    array, rather than writing the columns out, also keeps the generated code small enough for the
-    JVM to compile.
-    """
-    wanted = F.expr(f"array({', '.join(f'cell_index.{name}' for name in columns)})")
-    texts = F.transform(wanted, lambda at: null_if_any(F.trim(F.get("cells", at)), *MONTHLY_NULLS))
-    return lookup(rows, indexes, ["sheet_id"], "inner").withColumn("texts", texts)
+def index_array(columns: Sequence[str]) -> Column:
+    """For an aligned row, the index among its cells of each of these columns; null if absent."""
+    return F.expr(f"CAST(array({', '.join(f'cell_index.{c}' for c in columns)}) AS array<int>)")
 
 
 def align_monthly(
@@ -68,28 +61,35 @@ def align_monthly(
 ) -> DataFrame:
     """Add the typed canonical `columns` and `source_order` to the raw rows of the indexed tabs.
 
+    Each row picks its cells by its tab's `cell_indexes`, so all layouts are read in a single scan.
     Defaults apply only where a tab has no such column, never to an empty cell. A row that was
     delivered twice is still there twice.
     """
-    picked = list(columns)
-    if "publication_date" in picked and "inspection_date" not in picked:
-        picked.append("inspection_date")
-    cells = {
-        name: read_cell(F.expr(f"texts[{at}]"), EXTRACT_TYPES[name])
-        for at, name in enumerate(picked)
-    }
+    # Written out one by one, the numbers make a method too large for the JVM to compile, and the
+    # scan takes twice as long. So they are read in a loop over an array.
+    numeric = [name for name in columns if EXTRACT_TYPES[name] in ("int", "bigint")]
+    numbers = F.transform(index_array(numeric), lambda at: whole_number(F.get("cells", at), "bigint"))
+
+    def cell(name: str) -> Column:
+        kind = EXTRACT_TYPES[name]
+        if name in numeric:
+            return F.expr(f"try_cast(numbers[{numeric.index(name)}] AS {kind})")
+        return read_cell(F.expr(f"get(cells, cell_index.{name})"), kind, *MONTHLY_NULLS)
 
     def value(name: str) -> Column:
         if name == "publication_date":
-            fallback = cells["inspection_date"]
+            fallback = cell("inspection_date")
         elif name in NOT_JUDGED_IF_ABSENT:
             fallback = _default(name)
         else:
-            return cells[name]
-        return F.when(F.expr(f"cell_index.{name} IS NULL"), fallback).otherwise(cells[name])
+            return cell(name)
+        return F.when(F.expr(f"cell_index.{name} IS NULL"), fallback).otherwise(cell(name))
 
-    return pick_cells(rows, indexes, picked).withColumns(
-        {**{name: value(name) for name in columns}, "source_order": F.expr(_MONTHLY_ORDER)}
+    typed = {name: value(name) for name in columns}
+    return (
+        lookup(rows, indexes, ["sheet_id"], "inner")
+        .withColumn("numbers", numbers)
+        .withColumns({**typed, "source_order": F.expr(_MONTHLY_ORDER)})
     )
 
 
@@ -130,14 +130,12 @@ def align_historical(rows: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS)
     def value(name: str) -> Column:
         if name not in HISTORICAL_NAMES:
             return _default(name)
-        text = F.col(name)
-        if name == "inspection_id":
-            return F.concat(F.lit(ID_PREFIX), text)
-        return read_cell(text, EXTRACT_TYPES[name])
-
-    texts = [f"nullif(trim({raw}), '') AS {name}" for name, raw in HISTORICAL_NAMES.items()]
-    return (
-        rows.filter(has_inspection_number())
-        .selectExpr("row_no", "urn", *texts, f"{_HISTORICAL_ORDER} AS source_order")
-        .select("row_no", "urn", *(value(name).alias(name) for name in columns), "source_order")
+        cell = read_cell(F.col(HISTORICAL_NAMES[name]), EXTRACT_TYPES[name])
+        return F.concat(F.lit(ID_PREFIX), cell) if name == "inspection_id" else cell
+
+    return rows.filter(has_inspection_number()).select(
+        "row_no",
+        "urn",
+        *(value(name).alias(name) for name in columns),
+        F.expr(_HISTORICAL_ORDER).alias("source_order"),
     )

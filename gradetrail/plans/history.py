@@ -49,10 +49,14 @@ def hand_down(attributed: DataFrame, predecessors: DataFrame) -> DataFrame:
     `hops` is 0 for a school's own row and the distance for one inherited from a predecessor. It is
     null for a leftover: a row that the extracts list but that lineage does not account for.
     """
-    heirs = predecessors.selectExpr("link_urn AS inspected", "urn AS heir", "hops")
-    keepers = heirs.filter("hops = 1").selectExpr("inspected", "inspected AS heir", "0 AS hops")
+    # A school with successors is listed as its own heir too, once, so one join makes every copy.
+    successor, itself = "(urn AS heir, hops)", "(link_urn AS heir, 0 AS hops)"
+    heirs = predecessors.selectExpr(
+        "link_urn AS inspected",
+        f"inline(if(hops = 1, array({successor}, {itself}), array({successor})))",
+    )
     copies = (
-        attributed.join(heirs.unionByName(keepers), F.expr("urn = inspected AND is_own"), "left")
+        attributed.join(heirs, F.expr("urn = inspected AND is_own"), "left")
         .withColumns(
             {"urn": F.coalesce("heir", "urn"), "hops": F.expr("if(is_own, nvl(hops, 0), NULL)")}
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.graphs import follow_to_end
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import lookup, spread
 from gradetrail.plans.register import PLANNED
 
 
@@ -44,16 +44,17 @@ def predecessors(walks: DataFrame) -> DataFrame:
 
     A school lists the places after its own and looks up who holds each. The work is then one
     lookup per row of the result, and a long chain is spread over as many keys as it has schools.
+    Spark cannot foresee how many places that makes, so it is kept from broadcasting them.
     """
     places = chain_members(walks).withColumnRenamed("number_of_links", "place")
-    later_places = walks.filter("cycle_id IS NULL").selectExpr(
+    later_places = spread(walks.filter("cycle_id IS NULL"), "urn").selectExpr(
         "urn AS link_urn",
         "current_urn",
         "number_of_links",
         "explode(sequence(0, number_of_links - 1)) AS place",
     )
     return (
-        later_places.join(places, ["current_urn", "place"])
+        later_places.join(places.hint("shuffle_hash"), ["current_urn", "place"])
         .withColumn("hops", F.expr("number_of_links - place"))
         .selectExpr("urn", "link_urn", "length(bin(2L * hops - 1)) AS level", "hops")
     )

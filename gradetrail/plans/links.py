@@ -120,10 +120,12 @@ def resolve(links: DataFrame) -> DataFrame:
 def enrich(candidates: DataFrame, register: DataFrame) -> DataFrame:
     """Add the register's details of both schools; nulls for a school that is not registered."""
     enriched = candidates
-    for end, details in (("urn", _EARLIER_DETAILS), ("link_urn", _LATER_DETAILS)):
+    # Candidates come from a join on urn. Another straight after it would share that partitioning,
+    # and neither could then split a hot school, so link_urn goes first.
+    for end, details in (("link_urn", _LATER_DETAILS), ("urn", _EARLIER_DETAILS)):
         renamed = (f"{source} AS {name}" for name, source in details.items())
         enriched = lookup(enriched, register.selectExpr(f"urn AS {end}", *renamed), [end])
-    return enriched
+    return enriched.select(*candidates.columns, *_EARLIER_DETAILS, *_LATER_DETAILS)
 
 
 def conversion_flags() -> dict[str, Column]:

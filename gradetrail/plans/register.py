@@ -17,7 +17,7 @@ def _text(name: str) -> Column:
 
 
 def _number(name: str) -> Column:
-    return whole_number(F.trim(name))
+    return whole_number(F.col(name))
 
 
 def _date(name: str) -> Column:

@@ -114,10 +114,15 @@ class Stages:
         """One candidate link per pair of schools."""
         return links.resolve(self.links)
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """The candidates with the register's details of both schools."""
+        return links.enrich(self.candidates, self.register)
+
     @cached_property
     def screened(self) -> DataFrame:
         """The candidates, checked against the rules that concern one link alone."""
-        return materialize(links.screen(links.enrich(self.candidates, self.register)))
+        return materialize(links.screen(self.enriched))
 
     @cached_property
     def admitted(self) -> DataFrame:

@@ -8,11 +8,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Hot keys are split at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # The tables compress tenfold and are costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run has more generated classes than the default cache holds, and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

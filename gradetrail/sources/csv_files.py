@@ -18,7 +18,13 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+READ_OPTIONS = {
+    **WRITE_OPTIONS,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    # Left at its default, this makes the reader drop NUL characters from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # How the register's files spell a missing value. A blank there is empty text.
 REGISTER_NULL = "NA"
@@ -46,7 +52,8 @@ def read_dated_csv(spark: SparkSession, folder: str, table: str, run_date: date)
     """Read the day's cut into the raw table's declared schema; fail if the day has no cut.
 
     The file may be wider than the schema and in any column order. Headers match by their letters
-    and digits alone, so 'EstablishmentStatus (name)' feeds establishment_status_name.
+    and digits alone, so 'EstablishmentStatus (name)' feeds establishment_status_name. A link file
+    that does not number its lines has them numbered in the order read.
     """
     path = dated_path(folder, table, run_date)
     if not files.exists(spark, path):
@@ -55,11 +62,13 @@ def read_dated_csv(spark: SparkSession, folder: str, table: str, run_date: date)
     wanted = {_squashed(name): name for name in declared}
     headers = spark.read.options(**READ_OPTIONS).csv(path).columns
     names = [wanted.pop(_squashed(header), f"unused_{n}") for n, header in enumerate(headers)]
-    require_columns(names, declared, path)
+    cut = spark.read.schema(", ".join(f"{n} string" for n in names)).options(**READ_OPTIONS).csv(path)
+    if "line_no" not in names:
+        cut = cut.withColumn("line_no", F.expr("string(monotonically_increasing_id() + 1)"))
+    require_columns(cut.columns, declared, path)
 
-    as_text = ", ".join(f"{name} string" for name in names)
-    cut = spark.read.schema(as_text).options(**READ_OPTIONS).csv(path).select(*declared).fillna("")
+    cut = cut.select(*declared).fillna("")
     numbers = {name: kind for name, kind in declared.items() if kind != "string"}
     return cut.withColumns(
-        {name: whole_number(F.trim(name), kind) for name, kind in numbers.items()}
+        {name: whole_number(F.col(name), kind) for name, kind in numbers.items()}
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradetrail.operators.changes import differences
 from gradetrail.operators.joins import matching
 from gradetrail.operators.ranking import best_row
+from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Draft, Snapshot
 
 _SERIAL = "_serial"
@@ -59,7 +60,10 @@ class KeyedTable:
 
     def keep_best(self, draft: Draft, rows: DataFrame, order: list) -> DataFrame:
         """Store the rows that come before their key's stored row in `order`, and return them."""
-        self.ensure(draft, rows)
+        rows = best_row(rows, self.keys, order)
+        if self.name not in draft or not draft.paths(self.name):
+            return self.upsert(draft, rows)
+        rows = materialize(rows)
         stored = self.read(draft, among=rows.select(*self.keys)).withColumn(_ARRIVING, F.lit(False))
         contest = stored.unionByName(rows.withColumn(_ARRIVING, F.lit(True)))
         winners = best_row(contest, self.keys, [*order, _ARRIVING])

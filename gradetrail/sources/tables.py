@@ -98,11 +98,16 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
+def table_path(input_dir: str, table: str) -> str:
+    """Where a raw table lies, as one Parquet file or a folder of them."""
+    return f"{input_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read `<input_dir>/<table>.parquet`, a file or a folder, with its declared schema.
+    """Read a raw table with its declared schema.
 
     A declared column that the files lack would read as all nulls, so it is refused instead.
     """
-    path = f"{input_dir}/{table}.parquet"
+    path = table_path(input_dir, table)
     require_columns(spark.read.parquet(path).columns, SCHEMAS[table], path)
     return spark.read.schema(declared_schema(table)).parquet(path)

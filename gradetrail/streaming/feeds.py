@@ -6,10 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gradetrail.sources.store import Draft, Store
-from gradetrail.sources.tables import declared_schema, read_table
+from gradetrail.sources.tables import declared_schema, read_table, table_path
 
 FILES_PER_BATCH = 1000
 BACKFILL_BATCHES = 3
+_ROWS_PER_COPIED_FILE = 100_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -22,16 +23,21 @@ def arrivals(store: Store, table: str, input_dir: str, inbox_dir: str | None) ->
     """The table as a stream: from its folder in the inbox, or else backfilled from the input."""
     if inbox_dir is not None:
         return read_inbox(store.spark, f"{inbox_dir}/{table}", table, FILES_PER_BATCH)
+    rows, folder = read_table(store.spark, input_dir, table), table_path(input_dir, table)
+    if len(rows.inputFiles()) < BACKFILL_BATCHES:
+        rows, folder = _in_smaller_files(store, f"backlog_{table}", rows)
+    files_per_batch = min(_batch_share(len(rows.inputFiles())), FILES_PER_BATCH)
+    return read_inbox(store.spark, folder, table, files_per_batch)
 
-    # A file is the smallest batch, so the table is copied into enough files, once per store.
-    backlog = f"backlog_{table}"
-    if backlog not in store.snapshot():
-        rows = read_table(store.spark, input_dir, table)
+
+def _in_smaller_files(store: Store, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
+    """A file is the smallest batch, so a table of too few is copied into more, once per store."""
+    if name not in store.snapshot():
+        rows_per_file = min(_batch_share(rows.count()), _ROWS_PER_COPIED_FILE)
         with store.commit() as draft:
-            draft.write(backlog, rows, maxRecordsPerFile=_batch_share(rows.count()))
-    files = len(store.read(backlog).inputFiles())
-    (folder,) = store.snapshot().paths(backlog)
-    return read_inbox(store.spark, folder, table, min(_batch_share(files), FILES_PER_BATCH))
+            draft.write(name, rows, maxRecordsPerFile=rows_per_file)
+    snapshot = store.snapshot()
+    return snapshot.read(name), snapshot.paths(name)[0]
 
 
 def _batch_share(total: int) -> int:
