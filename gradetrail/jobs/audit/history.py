@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gradetrail.columns import EXTRACT_COLUMNS
 from gradetrail.functions.logic import first_label
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import matching
 from gradetrail.plans import canonical, extracts, ratings
 from gradetrail.plans.stages import DEFAULT_RUN_DATE, Stages
 from gradetrail.session import side_by_side
@@ -92,7 +91,7 @@ def _counted_stages(raw: Stages) -> dict[str, DataFrame]:
     (clean, inspections), walks = side_by_side(raw.spark, clean_and_choose, lambda: raw.walks)
     stages = raw.replacing(inspections=inspections, walks=walks)
     entries = materialize(stages.entries.select("urn", "hops"))
-    loaded = matching(stages.table("monthly_rows"), stages.data_sheets, ["sheet_id"])
+    loaded = extracts.on_tabs(stages.table("monthly_rows"), stages.data_sheets)
     return {
         "monthly_extract_load": extracts.once_each(loaded, "urn"),
         "monthly_clean": clean,
@@ -100,7 +99,7 @@ def _counted_stages(raw: Stages) -> dict[str, DataFrame]:
         "canonical_inspections": inspections,
         "register_load": stages.register,
         "link_load": stages.links,
-        "link_resolution": raw.screened,
+        "link_resolution": raw.candidates,
         "predecessor_table": stages.predecessors,
         "current_urn_map": stages.current,
         "inherited_inspections": entries.filter("hops > 0"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradetrail.columns import EXTRACT_COLUMNS, INSPECTION_KEY
 from gradetrail.functions.logic import first_label
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import lookup, salted_lookup
 from gradetrail.operators.ordered import OrderedGroups
 from gradetrail.operators.ranking import best_row
 from gradetrail.plans import canonical, extracts, history
@@ -24,7 +24,7 @@ def dropped_versions(versions: DataFrame) -> DataFrame:
     def losers(step: int, rows: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
         kept = winners.selectExpr(*keys, "source_order AS kept", "inspection_id AS kept_id")
         return (
-            lookup(rows, kept, keys, "inner")
+            salted_lookup(rows, kept, keys, "inner", spread_by=["source_order"])
             .filter("source_order != kept")
             .selectExpr(
                 "if(source_order.is_historical, 'historical', 'monthly') AS source",

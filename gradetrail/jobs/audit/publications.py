@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradetrail.columns import INSPECTION_KEY
-from gradetrail.operators.joins import lookup, matching
+from gradetrail.operators.joins import salted_lookup
 from gradetrail.operators.ordered import OrderedGroups
-from gradetrail.plans.extracts import once_each
+from gradetrail.plans.extracts import on_tabs, once_each
 from gradetrail.plans.stages import Stages
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Store
@@ -24,7 +24,7 @@ FREQUENT_COUNTERS = 4096
 
 def _with_period(stages: Stages) -> DataFrame:
     periods = stages.data_sheets.select("sheet_id", "period_end")
-    return lookup(stages.table("monthly_rows"), periods, ["sheet_id"], "inner")
+    return on_tabs(stages.table("monthly_rows").drop("cells"), periods)
 
 
 def revisions(repaired: DataFrame) -> DataFrame:
@@ -39,9 +39,10 @@ def revisions(repaired: DataFrame) -> DataFrame:
     )
     varies = " OR ".join(f"min({field}) != max({field})" for field in REVISED_FIELDS)
     revised = listings.groupBy(*INSPECTION_KEY).agg(F.expr(varies).alias("varies")).filter("varies")
-    traced = OrderedGroups.of(
-        matching(listings, revised, INSPECTION_KEY).distinct(), INSPECTION_KEY, order
-    ).with_previous(**{f"last_{field}": field for field in REVISED_FIELDS})
+    of_revised = salted_lookup(listings, revised, INSPECTION_KEY, "left_semi", spread_by=order)
+    traced = OrderedGroups.of(of_revised.distinct(), INSPECTION_KEY, order).with_previous(
+        **{f"last_{field}": field for field in REVISED_FIELDS}
+    )
 
     steps = ", ".join(
         f"('{field}' AS field, string(last_{field}) AS old_value, string({field}) AS new_value)"

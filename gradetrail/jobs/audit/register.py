@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradetrail.functions.logic import all_labels, holds
-from gradetrail.operators.joins import flag_matches, lookup
+from gradetrail.operators.joins import salted_lookup
 from gradetrail.plans.links import PAIR, names_predecessor, names_successor
 from gradetrail.plans.register import OPEN, is_closed, typed_register
 from gradetrail.plans.stages import Stages
@@ -21,14 +21,15 @@ def link_faults(links: DataFrame, register: DataFrame) -> DataFrame:
         F.bool_or(names_successor()).alias("named_as_successor"),
         F.bool_or(names_predecessor()).alias("named_as_predecessor"),
     )
-    lines = lookup(lookup(whole, first_lines, statement), replies, PAIR)
-    for end in PAIR:
-        lines = flag_matches(lines, register.selectExpr(f"urn AS {end}"), [end], f"{end}_known")
+    known = (([end], register.selectExpr(f"urn AS {end}", f"true AS {end}_known")) for end in PAIR)
+    lines = whole
+    for keys, table in [(statement, first_lines), (PAIR, replies), *known]:
+        lines = salted_lookup(lines, table, keys, spread_by=["line_no"], like=whole)
 
     problems = all_labels(
         {
             "self_link": F.expr("urn = link_urn"),
-            "unknown_school": F.expr("NOT (urn_known AND link_urn_known)"),
+            "unknown_school": F.expr("urn_known IS NULL OR link_urn_known IS NULL"),
             "repeated": F.expr("line_no > first_line"),
             "one_sided": (names_successor() & ~holds(F.col("named_as_predecessor")))
             | (names_predecessor() & ~holds(F.col("named_as_successor"))),

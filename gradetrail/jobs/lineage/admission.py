@@ -10,7 +10,7 @@ from gradetrail.sources.store import Store
 
 def link_resolution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine successor and predecessor lines into one candidate link per pair of schools."""
-    return Stages(spark, input_dir).candidates
+    return links.resolve(Stages(spark, input_dir).links)
 
 
 def link_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,9 +44,8 @@ def link_verdicts(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     The admitted links and the rows left after each rule are written as tables of their own.
     """
-    screened = Stages(spark, input_dir).screened
     with Store(spark, output_dir).commit() as draft:
-        verdicts = draft.write("link_verdicts", links.verdicts(screened))
+        verdicts = draft.write("link_verdicts", Stages(spark, input_dir).verdicts)
         draft.write("admitted_links", verdicts.filter("admitted").select(*links.PAIR))
         draft.write("link_rule_funnel", rule_funnel(verdicts))
     return verdicts
@@ -54,4 +53,4 @@ def link_verdicts(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def link_rule_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count what each link rule rejects, so that a change in the register's habits shows."""
-    return rule_funnel(links.verdicts(Stages(spark, input_dir).screened))
+    return rule_funnel(Stages(spark, input_dir).verdicts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import lookup, salted_lookup
 from gradetrail.plans.stages import Stages
 from gradetrail.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def with_urn_then(rows: DataFrame, day: str, current: DataFrame, register: DataF
         "urn", day, "if(own_fits, urn, other_urn) AS urn_then"
     )
     moved = F.expr("coalesce(urn_then != urn, false)")
-    return lookup(rows, answers, ["urn", day]).withColumn("moved", moved)
+    return salted_lookup(rows, answers, ["urn", day]).withColumn("moved", moved)
 
 
 def urn_at_date(spark: SparkSession, input_dir: str) -> DataFrame:

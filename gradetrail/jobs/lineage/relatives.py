@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradetrail.operators.graphs import connected_components, distances_to
-from gradetrail.operators.joins import lookup, matching
+from gradetrail.operators.joins import matching, salted_lookup
 from gradetrail.plans.lineage import chain_members
 from gradetrail.plans.register import is_closed, is_open
 from gradetrail.plans.stages import Stages
@@ -61,7 +61,7 @@ def _edges(candidates: DataFrame) -> DataFrame:
 
 def families(candidates: DataFrame, register: DataFrame) -> DataFrame:
     """Each registered or linked school with its family's least urn, size and open schools."""
-    edges = materialize(_edges(candidates))
+    edges = _edges(candidates)
     linked = edges.selectExpr("explode(array(source, target)) AS urn", "false AS is_open")
     schools = (
         register.select("urn", is_open().alias("is_open"))
@@ -78,7 +78,7 @@ def families(candidates: DataFrame, register: DataFrame) -> DataFrame:
     sizes = members.groupBy("family_id").agg(
         F.count("*").alias("family_size"), F.count_if("is_open").alias("open_schools")
     )
-    return lookup(members.drop("is_open"), sizes, ["family_id"], "inner")
+    return salted_lookup(members.drop("is_open"), sizes, ["family_id"], "inner", spread_by=["urn"])
 
 
 def school_families(spark: SparkSession, input_dir: str) -> DataFrame:

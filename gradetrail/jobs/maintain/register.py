@@ -124,7 +124,7 @@ def lineage_refresh(
     updates = typed_updates(stages.table("register_updates"))
     candidates, register = side_by_side(
         spark,
-        lambda: materialize(stages.candidates),
+        lambda: stages.candidates,
         lambda: materialize(updated_register(stages.register, updates)),
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import salted_lookup
 
 
 def as_of(rows: DataFrame, states: DataFrame, key: str, day: str, since: str) -> DataFrame:
@@ -31,4 +31,4 @@ def as_of(rows: DataFrame, states: DataFrame, key: str, day: str, since: str) ->
         .filter(is_question)
         .select(key, day, "_answer.*")
     )
-    return lookup(rows, answers, [key, day])
+    return salted_lookup(rows, answers, [key, day])

@@ -4,6 +4,7 @@ No side is forced into a broadcast: Spark broadcasts one whose measured size is
 threshold, and shuffles otherwise.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,12 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 
+# Keys are counted on this share of the rows, and get a salt for every so many rows. A key that is
+# not among the hottest hundred has under 1% of the rows, and is left to adaptive execution.
+_COUNTED_SHARE = 0.01
+_ROWS_PER_SALT = 10_000
+_HOTTEST = 100
+
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -22,18 +29,55 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to `table`; nulls equal nulls.
+    """Join `rows` to `table`, with nulls equal to nulls, in a shape that Spark can split.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. A plain join next to an aggregate on the same
     key fails that test. Null-safe keys are hashed differently from grouping keys, so this join
-    always gets shuffles of its own and can be split.
+    gets shuffles of its own.
     """
     other = {key: f"_other_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other[key]}`" for key in keys)
     return rows.join(table.withColumnsRenamed(other), F.expr(condition), how).drop(*other.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = (),
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` that finds the hot keys of `rows` first, with a Spark job, and salts just those.
+
+    Adaptive execution judges by compressed bytes, and so overlooks a key whose rows are much
+    alike. This counts rows: those of `like`, if `rows` is costly to compute and that frame has the
+    same keys. A row's salt comes from `spread_by` and from the partition that it is read in, which
+    parts even exact copies and is the same when a task is retried.
+    """
+    digest = F.xxhash64(*keys)
+    counted = (rows if like is None else like).select(digest.alias("digest"))
+    hottest = (
+        counted.sample(_COUNTED_SHARE, seed=0)
+        .groupBy("digest")
+        .agg((F.count("*") / (_COUNTED_SHARE * _ROWS_PER_SALT)).alias("salts"))
+        .filter("salts > 1")
+        .orderBy(F.desc("salts"))
+        .take(_HOTTEST)
+    )
+    if not hottest:
+        return lookup(rows, table, keys, how)
+
+    most = 4 * _shuffle_partitions(rows)
+    entries = ", ".join(f"{hot.digest}L, {min(math.ceil(hot.salts), most)}" for hot in hottest)
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), digest), F.lit(1))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -55,7 +99,7 @@ def salted_join(
 ) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
-    Such a key is heavy in its output, which adaptive execution does not see. So the left rows are
+    Such a key is heavy in its output, which no count of either input shows. So all left rows are
     salted by `spread_by`, and each right row is copied to the salts that its key really has: once
     for an ordinary key, and at most once per shuffle partition for a hot one.
     """

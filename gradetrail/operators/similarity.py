@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradetrail.operators.joins import lookup
 from gradetrail.sources.scratch import materialize
 
+_TOKEN_BUCKETS = 16_384
 _WORDS_PER_PAGE = 1000
 
 # Keeps a product such as 0.1 * 30 from being taken for more than 3.
@@ -61,13 +61,21 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 
 
 def _leading_tokens(sides: DataFrame, threshold: float) -> DataFrame:
-    tokens = sides.select("is_left", "id", "block", F.explode("tokens").alias("token"))
-    frequencies = tokens.groupBy("block", "token").count()
-    rarest_first = (
-        lookup(tokens, frequencies, ["block", "token"], "inner")
-        .groupBy("is_left", "id", "block")
-        .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
-        .withColumn("size", F.array_size("tokens"))
+    """The tokens of each set that a similar set must share one of.
+
+    Any fixed order of tokens is correct, and a rare-first one is merely fast. So tokens are counted
+    in a fixed number of hash buckets, and each set is sorted in place, without a shuffle.
+    """
+
+    def bucket(token: Column | str) -> Column:
+        return F.pmod(F.hash(token), F.lit(_TOKEN_BUCKETS))
+
+    tokens = sides.select(F.explode("tokens").alias("token"))
+    counted = dict(tokens.groupBy(bucket("token")).count().collect())
+    counts = F.from_json(F.lit(str([counted.get(n, 0) for n in range(_TOKEN_BUCKETS)])), "array<long>")
+    ranked = F.transform("tokens", lambda token: F.struct(counts[bucket(token)], token.alias("token")))
+    rarest_first = sides.withColumns(
+        {"tokens": F.sort_array(ranked)["token"], "size": F.array_size("tokens")}
     )
     length = f"int(size - ceil({threshold}D * size - {_SLACK}D) + 1)"
     return rarest_first.selectExpr(

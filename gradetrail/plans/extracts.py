@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradetrail.columns import CORE_MEASURES, EXTRACT_COLUMNS, EXTRACT_TYPES, NOT_JUDGED
 from gradetrail.functions.text import read_cell, whole_number
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import salted_lookup
 from gradetrail.operators.ranking import best_row
 
 ID_PREFIX = "ITS"
@@ -51,6 +51,11 @@ def _default(name: str) -> Column:
     return F.lit(NOT_JUDGED if name in NOT_JUDGED_IF_ABSENT else None).cast(EXTRACT_TYPES[name])
 
 
+def on_tabs(rows: DataFrame, tabs: DataFrame) -> DataFrame:
+    """The raw monthly rows that lie on these tabs, each with its tab's columns."""
+    return salted_lookup(rows, tabs, ["sheet_id"], "inner", spread_by=["row_no"])
+
+
 def index_array(columns: Sequence[str]) -> Column:
     """For an aligned row, the index among its cells of each of these columns; null if absent."""
     return F.expr(f"CAST(array({', '.join(f'cell_index.{c}' for c in columns)}) AS array<int>)")
@@ -87,7 +92,7 @@ def align_monthly(
 
     typed = {name: value(name) for name in columns}
     return (
-        lookup(rows, indexes, ["sheet_id"], "inner")
+        on_tabs(rows, indexes)
         .withColumn("numbers", numbers)
         .withColumns({**typed, "source_order": F.expr(_MONTHLY_ORDER)})
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradetrail.columns import INSPECTION_KEY
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import salted_lookup
 from gradetrail.operators.ranking import best_row
 
 
@@ -39,7 +39,8 @@ def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
 
 def attribute(inspections: DataFrame, register: DataFrame) -> DataFrame:
     """Add `inspection_urn`, and `is_own` for the row of the school that was inspected."""
-    credited = lookup(inspections, inspected_schools(inspections, register), ["inspection_id"])
+    inspected = inspected_schools(inspections, register)
+    credited = salted_lookup(inspections, inspected, ["inspection_id"], spread_by=["urn"])
     return credited.withColumn("is_own", F.expr("coalesce(urn = inspection_urn, false)"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.functions.logic import first_label, holds
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import salted_lookup
 from gradetrail.operators.ranking import lone_rows
 from gradetrail.plans.register import OPEN, PLANNED
 
@@ -106,7 +106,7 @@ def resolve(links: DataFrame) -> DataFrame:
     )
     fills_blank = "backward IS NOT NULL AND coalesce(blank.line_no < forward.line_no, false)"
     return (
-        lookup(pairs, schools, ["urn"], "inner")
+        salted_lookup(pairs, schools, ["urn"], "inner", spread_by=PAIR, like=claims)
         .filter("forward IS NOT NULL OR blank IS NOT NULL OR is_silent")
         .withColumn("named", F.expr(f"forward IS NOT NULL AND NOT ({fills_blank})"))
         .selectExpr(
@@ -120,11 +120,10 @@ def resolve(links: DataFrame) -> DataFrame:
 def enrich(candidates: DataFrame, register: DataFrame) -> DataFrame:
     """Add the register's details of both schools; nulls for a school that is not registered."""
     enriched = candidates
-    # Candidates come from a join on urn. Another straight after it would share that partitioning,
-    # and neither could then split a hot school, so link_urn goes first.
-    for end, details in (("link_urn", _LATER_DETAILS), ("urn", _EARLIER_DETAILS)):
+    for end, details in (("urn", _EARLIER_DETAILS), ("link_urn", _LATER_DETAILS)):
         renamed = (f"{source} AS {name}" for name, source in details.items())
-        enriched = lookup(enriched, register.selectExpr(f"urn AS {end}", *renamed), [end])
+        entries = register.selectExpr(f"urn AS {end}", *renamed)
+        enriched = salted_lookup(enriched, entries, [end], spread_by=PAIR, like=candidates)
     return enriched.select(*candidates.columns, *_EARLIER_DETAILS, *_LATER_DETAILS)
 
 

@@ -112,7 +112,7 @@ class Stages:
     @cached_property
     def candidates(self) -> DataFrame:
         """One candidate link per pair of schools."""
-        return links.resolve(self.links)
+        return materialize(links.resolve(self.links))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -120,14 +120,14 @@ class Stages:
         return links.enrich(self.candidates, self.register)
 
     @cached_property
-    def screened(self) -> DataFrame:
-        """The candidates, checked against the rules that concern one link alone."""
-        return materialize(links.screen(self.enriched))
+    def verdicts(self) -> DataFrame:
+        """The candidates with the rule that rejects each, if any."""
+        return links.verdicts(materialize(links.screen(self.enriched)))
 
     @cached_property
     def admitted(self) -> DataFrame:
         """The one-to-one successions."""
-        return materialize(links.admit(self.screened))
+        return materialize(links.admit(links.screen(self.enriched)))
 
     @cached_property
     def walks(self) -> DataFrame:

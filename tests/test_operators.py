@@ -14,7 +14,7 @@ from gradetrail.operators.asof import as_of
 from gradetrail.operators.batches import in_time_order
 from gradetrail.operators.changes import differences
 from gradetrail.operators.checks import require_unique, stack
-from gradetrail.operators.joins import salted_join
+from gradetrail.operators.joins import lookup, salted_join, salted_lookup
 from gradetrail.operators.ordered import OrderedGroups
 from tests.support import frame, settings, tuples
 
@@ -69,6 +69,14 @@ def test_as_of_takes_the_latest_state_on_or_before_the_day(spark):
     assert tuples(joined) == Counter((*question, *answer(*question)) for question in questions)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_hot_keys_changes_no_lookup(spark, how):
+    rows = spark.range(120_000).selectExpr("id % 7 AS value", "array(1, 2, NULL, id)[id % 4] AS key")
+    table = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (None, "c"), (7, "d")])
+    salted = salted_lookup(rows, table, ["key"], how, spread_by=["value"])
+    assert tuples(salted) == tuples(lookup(rows, table, ["key"], how))
+
+
 def test_salted_join_equals_a_plain_join(spark):
     draw = random.Random(2)
     left = frame(spark, "key int, a int", [(draw.choice(KEYS), n % 90) for n in range(100)])

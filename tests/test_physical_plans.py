@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradetrail.jobs.audit.publications import frequent_urns
 from gradetrail.operators.asof import as_of
-from gradetrail.plans import extracts, history
+from gradetrail.operators.joins import lookup
+from gradetrail.plans import extracts, history, links
 from gradetrail.plans.stages import Stages
 from tests.support import final_plan, settings
 
@@ -29,32 +31,48 @@ def stages(spark, awkward_dir):
 @pytest.fixture
 def many(spark):
     """Builds rows from `id` and from `key`, which is 1 in nearly all of them."""
-    return spark.range(40_000, numPartitions=8).selectExpr("id", "if(id < 99, id, 1) AS key").selectExpr
+    ids = spark.range(300_000, numPartitions=16)
+    return ids.selectExpr("id", "if(id < 99, id, 1) AS key").selectExpr
 
 
-def test_a_hot_tab_is_split_even_though_its_rows_are_grouped_next(stages, many):
-    rows = many("key AS sheet_id", "id AS row_no", "id AS urn", "array(string(id)) AS cells")
-    aligned = extracts.align_monthly(rows, stages.cell_indexes, ["inspection_id"])
-    assert "skew=true" in final_plan(extracts.once_each(aligned, "inspection_id"))
+def largest_share(rows):
+    """The share of the rows that the busiest task produces, without help from adaptive execution."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
+        sizes = [row[1] for row in tasks.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
+    return max(sizes) / sum(sizes)
 
 
-def test_a_hot_inspection_id_is_split(stages, many):
+@pytest.mark.parametrize("row_no", ["id", "key"], ids=["different rows", "copies of one row"])
+def test_a_hot_tab_is_shared_out(stages, many, row_no):
+    indexes = stages.cell_indexes.limit(1).withColumn("sheet_id", F.expr("sheet_id div sheet_id"))
+    rows = many("key AS sheet_id", f"{row_no} AS row_no", "key AS urn", "array('x') AS cells")
+    assert largest_share(extracts.align_monthly(rows, indexes, ["inspection_id"])) < 0.4
+
+
+def test_a_hot_inspection_id_is_shared_out(stages, many):
     inspections = many("id AS urn", "string(key) AS inspection_id", "id AS source_order")
-    assert "skew=true" in final_plan(history.attribute(inspections, stages.register))
+    assert largest_share(history.attribute(inspections, stages.register)) < 0.4
 
 
-def test_a_school_with_very_many_links_is_split(stages, many):
-    lines = many("id AS line_no", "key AS urn", "id AS link_urn", "'Successor' AS link_type")
-    plan = final_plan(stages.replacing(links=lines).enriched)
-    joins_on_urn = re.findall(r"Join(\(skew=true\))? \[coalesce\(urn", plan)
-    assert joins_on_urn and all(joins_on_urn)
+def test_a_school_with_very_many_links_is_shared_out(stages, many):
+    split = many("id AS line_no", "key AS urn", "id AS link_urn", "'Successor' AS link_type")
+    assert largest_share(links.resolve(split)) < 0.4
+    merger = many("id AS urn", "key AS link_urn")
+    assert largest_share(links.enrich(merger, stages.register)) < 0.4
 
 
-def test_a_hot_school_and_day_is_split_in_the_as_of_join(stages, many):
-    day = "DATE '2020-01-01'"
+def test_a_hot_school_and_day_is_shared_out_in_the_as_of_join(stages, many):
+    day = "date_add(DATE '2020-01-01', int(key))"
     rows = many("id", "key", f"{day} AS day")
-    states = many("id AS key", f"{day} AS since").filter("key < 99")
-    assert "skew=true" in final_plan(as_of(rows, states, "key", "day", "since"))
+    states = many("key", f"{day} AS since").distinct()
+    assert largest_share(as_of(rows, states, "key", "day", "since")) < 0.4
+
+
+def test_spark_can_split_a_lookup_between_two_aggregates(stages, many):
+    rows = many("id", "key")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id / count)")))
 
 
 def test_versions_are_cut_down_before_each_of_two_shuffles(spark, awkward_dir):
