@@ -20,10 +20,13 @@ def text_or_null(text: Column, *null_tokens: str) -> Column:
 
 def whole_number(text: Column, kind: str = "int") -> Column:
     """Digits with an optional minus and outer spaces. A fraction is cut off; overflow gives null."""
-    # Most cells are one digit, and are spared the pattern.
-    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
-    digits = F.when(is_digit, text).when(text.rlike(_NUMBER), F.substring_index(text, ".", 1))
-    return digits.try_cast(kind)
+    # Nearly every cell is a word or a single digit, and is spared the pattern.
+    first = F.ascii(text) - ord("0")
+    return (
+        F.when(first > 9, None)
+        .when((F.octet_length(text) == 1) & (first >= 0), first.cast(kind))
+        .when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+    )
 
 
 def year_first_date(text: Column) -> Column:

@@ -1,16 +1,17 @@
 """The quality of the monthly extracts' rows and cells."""
 
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradetrail.columns import EXTRACT_COLUMNS
+from gradetrail.columns import EXTRACT_COLUMNS, EXTRACT_TYPES
 from gradetrail.errors import DataCheckError
 from gradetrail.functions.grades import is_graded
 from gradetrail.functions.logic import all_labels, holds
-from gradetrail.functions.text import text_or_null
-from gradetrail.plans.extracts import MONTHLY_NULLS, index_array, once_each
+from gradetrail.functions.text import read_cell, text_or_null
+from gradetrail.plans.extracts import MONTHLY_NULLS, index_array, on_tabs, once_each
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.scratch import materialize
@@ -61,32 +62,42 @@ def extract_row_quarantine(
     return doubtful.select("sheet_id", "row_no", F.explode("reasons").alias("reason"), "urn")
 
 
-def cell_states(aligned: DataFrame) -> DataFrame:
+def _state(kind: str, index: Column) -> Column:
+    cell = F.get("cells", index)
+    return (
+        F.when(index.isNull(), "a")
+        .when(read_cell(cell, kind, *MONTHLY_NULLS).isNotNull(), "u")
+        .when(text_or_null(cell, *MONTHLY_NULLS).isNull(), "e")
+        .otherwise("x")
+    )
+
+
+def cell_states(rows: DataFrame, indexes: DataFrame) -> DataFrame:
     """Per period and canonical column, how many cells were absent, empty, unreadable or usable.
 
     A row is boiled down to one letter per column before anything is shuffled, and the columns are
     taken apart only after equal rows have been counted.
     """
-
-    def letter(index: Column, has_value: Column) -> Column:
-        is_empty = text_or_null(F.get("cells", index), *MONTHLY_NULLS).isNull()
-        return F.when(index.isNull(), "a").when(has_value, "u").when(is_empty, "e").otherwise("x")
-
-    have_values = F.array(*map(F.isnotnull, EXTRACT_COLUMNS))
-    pattern = F.array_join(F.zip_with(index_array(EXTRACT_COLUMNS), have_values, letter), "")
-    patterns = (
-        once_each(aligned, "period_end", pattern.alias("pattern"))
-        .groupBy("period_end", "pattern")
-        .count()
+    names = sorted(EXTRACT_COLUMNS, key=EXTRACT_TYPES.get)
+    letters = (
+        F.array_join(F.transform(index_array(list(alike)), partial(_state, kind)), "")
+        for kind, alike in groupby(names, EXTRACT_TYPES.get)
     )
     totals = (
-        F.expr(f"sum(if(substr(pattern, index + 1, 1) = '{state}', count, 0)) AS {name}")
-        for state, name in _CELL_STATES.items()
+        F.expr(f"sum(if(substr(pattern, index + 1, 1) = '{letter}', count, 0)) AS {name}")
+        for letter, name in _CELL_STATES.items()
+    )
+    return (
+        once_each(on_tabs(rows, indexes), "period_end", F.concat(*letters).alias("pattern"))
+        .groupBy("period_end", "pattern")
+        .count()
+        .select("*", F.posexplode(F.lit(names)).alias("index", "canonical_name"))
+        .groupBy("period_end", "canonical_name")
+        .agg(*totals)
     )
-    names = F.posexplode(F.lit(list(EXTRACT_COLUMNS))).alias("index", "canonical_name")
-    return patterns.select("*", names).groupBy("period_end", "canonical_name").agg(*totals)
 
 
 def cell_quality_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per publication and canonical column how many values could be used, and why not."""
-    return cell_states(Stages(spark, input_dir).monthly())
+    stages = Stages(spark, input_dir)
+    return cell_states(stages.table("monthly_rows"), stages.cell_indexes)

@@ -25,7 +25,7 @@ def _fold(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*INSPECTION_KEY)
         .agg(
-            F.min_by(version, F.struct(*canonical.preference())).alias("best"),
+            F.min_by(version, F.struct(*canonical.best_first())).alias("best"),
             F.sum("times_listed").alias("times_listed"),
             F.max("last_period").alias("last_period"),
         )

@@ -34,7 +34,7 @@ def last_two_releases(stages: Stages) -> list[DataFrame]:
             stages.historical(columns).withColumn("is_newest", F.lit(False)),
             values=(*HISTORY_VALUES, "is_newest"),
         )
-        return materialize(best_row(listed, [*INSPECTION_KEY, "is_newest"], canonical.preference()))
+        return materialize(best_row(listed, [*INSPECTION_KEY, "is_newest"], canonical.best_first()))
 
     def release(versions: DataFrame) -> DataFrame:
         inspections = materialize(canonical.choose(versions))

@@ -8,15 +8,19 @@ from gradetrail.sources.scratch import materialize
 LABEL = "label"
 WEIGHT = "weight"
 
+_PATTERNS_PER_TASK = 100_000
+
 
 def weighted_patterns(rows: DataFrame) -> DataFrame:
     """The distinct rows of a table of few-valued columns, each with its count as weight.
 
-    They are stored in one fixed order, so that the fit's floating-point sums and random choices do
-    not depend on how the input was partitioned.
+    Their partitions and order follow from their values alone, so that a fit's floating-point sums
+    and random choices do not depend on how the input happened to be laid out.
     """
-    patterns = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias(WEIGHT))
-    return materialize(patterns.repartition(1).sortWithinPartitions(*rows.columns))
+    weight = F.count("*").cast("double").alias(WEIGHT)
+    patterns = materialize(rows.groupBy(*rows.columns).agg(weight))
+    tasks = patterns.count() // _PATTERNS_PER_TASK + 1
+    return patterns.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def with_every_label(rows: DataFrame, classes: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact similarity searches on sets of tokens and on short texts."""
 
+import json
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,55 +32,60 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     both, so rows meet only on those tokens, and only while enough tokens remain to reach the
     threshold. No pair is lost, and the pairs that meet are then measured on their whole sets.
     """
-    sides = materialize(
-        left.withColumn("is_left", F.lit(True)).unionByName(
-            right.withColumn("is_left", F.lit(False))
-        )
-    )
-    leading = materialize(_leading_tokens(sides, threshold))
+    left, right = materialize(left), materialize(right)
+    counts = _bucket_counts(left.unionByName(right))
+
+    def leading(sets: DataFrame, side: str) -> DataFrame:
+        columns = (f"{name} AS {side}_{name}" for name in ("id", "size", "remaining"))
+        return _leading_tokens(sets, counts, threshold).selectExpr("meeting", *columns)
 
-    def side(rows: DataFrame, name: str, keys: Sequence[str], *columns: str) -> DataFrame:
-        renamed = (f"{column} AS {name}_{column}" for column in columns)
-        return rows.filter(F.col("is_left") == (name == "left")).selectExpr(*keys, *renamed)
+    def whole(sets: DataFrame, side: str) -> DataFrame:
+        return sets.selectExpr(*(f"{name} AS {side}_{name}" for name in ("id", "block", "tokens")))
 
-    meeting = ["block", "token"]
     overlap_needed = f"{threshold / (1 + threshold)}D * (left_size + right_size) - {_SLACK}D"
+    # Spark takes the tokens for as few as the sets, so it is kept from broadcasting them.
     candidates = (
-        side(leading, "left", meeting, "id", "size", "remaining")
-        .join(side(leading, "right", meeting, "id", "size", "remaining"), meeting)
+        leading(left, "left")
+        .join(leading(right, "right").hint("merge"), "meeting")
         .filter(f"least(left_remaining, right_remaining) >= {overlap_needed}")
-        .select("block", "left_id", "right_id")
+        .select("left_id", "right_id")
         .distinct()
     )
     return (
-        candidates.join(side(sides, "left", ["block"], "id", "tokens"), ["block", "left_id"])
-        .join(side(sides, "right", ["block"], "id", "tokens"), ["block", "right_id"])
+        candidates.join(whole(left, "left"), "left_id")
+        .join(whole(right, "right"), "right_id")
+        .filter("left_block = right_block")
         .select("left_id", "right_id", jaccard("left_tokens", "right_tokens").alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
 
 
-def _leading_tokens(sides: DataFrame, threshold: float) -> DataFrame:
-    """The tokens of each set that a similar set must share one of.
+def _bucket(token: Column | str) -> Column:
+    return F.pmod(F.hash(token), F.lit(_TOKEN_BUCKETS))
 
-    Any fixed order of tokens is correct, and a rare-first one is merely fast. So tokens are counted
-    in a fixed number of hash buckets, and each set is sorted in place, without a shuffle.
-    """
 
-    def bucket(token: Column | str) -> Column:
-        return F.pmod(F.hash(token), F.lit(_TOKEN_BUCKETS))
+def _bucket_counts(sets: DataFrame) -> Column:
+    """How often tokens fall in each of a fixed number of hash buckets, as a constant array."""
+    tokens = sets.select(F.explode("tokens").alias("token"))
+    counted = dict(tokens.groupBy(_bucket("token")).count().collect())
+    counts = [counted.get(bucket, 0) for bucket in range(_TOKEN_BUCKETS)]
+    return F.from_json(F.lit(json.dumps(counts)), "array<bigint>")
 
-    tokens = sides.select(F.explode("tokens").alias("token"))
-    counted = dict(tokens.groupBy(bucket("token")).count().collect())
-    counts = F.from_json(F.lit(str([counted.get(n, 0) for n in range(_TOKEN_BUCKETS)])), "array<long>")
-    ranked = F.transform("tokens", lambda token: F.struct(counts[bucket(token)], token.alias("token")))
-    rarest_first = sides.withColumns(
-        {"tokens": F.sort_array(ranked)["token"], "size": F.array_size("tokens")}
-    )
+
+def _leading_tokens(sets: DataFrame, counts: Column, threshold: float) -> DataFrame:
+    """A `meeting` key for each of a set's tokens of which a similar set must have one.
+
+    Any fixed order of tokens is correct, and rarest first is merely fast. So a token is ranked by
+    its bucket's count plus its hash as a fraction, and a set is sorted in place. Tokens that happen
+    to share a rank only bring more pairs together.
+    """
+    ranks = F.transform("tokens", lambda token: counts[_bucket(token)] + F.hash(token) / 2**32)
     length = f"int(size - ceil({threshold}D * size - {_SLACK}D) + 1)"
-    return rarest_first.selectExpr(
-        "*", f"posexplode(slice(tokens, 1, {length})) AS (index, token)"
-    ).selectExpr("is_left", "id", "block", "token", "size", "size - index AS remaining")
+    return (
+        sets.withColumns({"ranks": F.sort_array(ranks), "size": F.array_size("tokens")})
+        .selectExpr("*", f"posexplode(slice(ranks, 1, {length})) AS (index, rank)")
+        .selectExpr("xxhash64(block, rank) AS meeting", "id", "size", "size - index AS remaining")
+    )
 
 
 def nearest_by_edit_distance(

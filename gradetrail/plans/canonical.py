@@ -45,7 +45,7 @@ def versions(*sources: DataFrame, values: Sequence[str] = EXTRACT_COLUMNS) -> Da
     return recoded.selectExpr(*carried, f"{rating_sum} AS rating_sum")
 
 
-def preference(latest: str = "inspection_date") -> list[Column]:
+def best_first(latest: str = "inspection_date") -> list[Column]:
     """Ascending sort keys: lowest rating sum, latest date, first in source order; nulls last."""
     return [
         F.expr("rating_sum IS NULL"),
@@ -58,12 +58,12 @@ def preference(latest: str = "inspection_date") -> list[Column]:
 
 def best_per_inspection(rows: DataFrame) -> DataFrame:
     """The first step: one version per school and inspection id."""
-    return best_row(rows, INSPECTION_KEY, preference())
+    return best_row(rows, INSPECTION_KEY, best_first())
 
 
 def best_per_day(rows: DataFrame) -> DataFrame:
     """The second step: one of the first step's winners per school and inspection date."""
-    return best_row(rows, ["urn", "inspection_date"], preference("publication_date"))
+    return best_row(rows, ["urn", "inspection_date"], best_first("publication_date"))
 
 
 def choose(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradetrail.sources import files
 
 _SETTING = "spark.checkpoint.dir"
-_scratch_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+
+# This application's own folder under each shared root that it has used.
+_scratch_folders: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,10 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     a measured size and prunable columns, so Spark broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
-    if spark not in _scratch_folders:
-        _scratch_folders[spark] = files.create_session_folder(
-            spark, shared_root(spark), "gradetrail-scratch"
-        )
-    path = f"{_scratch_folders[spark]}/{uuid.uuid4().hex}"
+    root = shared_root(spark)
+    if root not in _scratch_folders:
+        _scratch_folders[root] = files.create_session_folder(spark, root, "gradetrail-scratch")
+    path = f"{_scratch_folders[root]}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

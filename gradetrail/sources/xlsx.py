@@ -53,10 +53,14 @@ _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Ca-cE-Fe-f][0-9A-Fa-f]{3})_")
 
 
+def _unescaped(text: str) -> str:
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+
+
 def _text(item: ElementTree.Element) -> str:
     runs = (part for part in item if part.tag.endswith(("}t", "}r")))
-    text = "".join(t.text or "" for run in runs for t in run.iter() if t.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+    texts = (part.text or "" for run in runs for part in run.iter() if part.tag.endswith("}t"))
+    return _unescaped("".join(texts))
 
 
 def _column_index(address: str) -> int:
@@ -73,7 +77,7 @@ class _Workbook:
         links = self._part("xl/_rels/workbook.xml.rels")
         targets = {link.get("Id"): posixpath.join("/xl", link.get("Target", "")) for link in links}
         self.tabs = [
-            (tab.attrib["name"], targets[link].lstrip("/"))
+            (_unescaped(tab.attrib["name"]), targets[link].lstrip("/"))
             for tab in book.iterfind("{*}sheets/{*}sheet")
             for key, link in tab.items()
             if key.endswith("}id")

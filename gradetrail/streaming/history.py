@@ -28,7 +28,7 @@ def refresh(
     A better version reopens the choice per day at its school. A changed canonical row reopens who
     was inspected, and who inherits, for its inspection id. Changed entries renumber their schools.
     """
-    improved = BEST_VERSIONS.keep_best(draft, versions, canonical.preference()).select("urn")
+    improved = BEST_VERSIONS.keep_best(draft, versions, canonical.best_first()).select("urn")
 
     chosen = canonical.best_per_day(BEST_VERSIONS.read(draft, among=improved))
     CANONICAL.ensure(draft, chosen)
