@@ -15,7 +15,8 @@ _OPTION_TYPES = {int: int, date: date.fromisoformat, str | None: str}
 
 def _add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
-    command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+    summary = description.partition("\n")[0]
+    command = commands.add_parser(name, help=summary, description=description)
     command.set_defaults(job=job)
     command.add_argument("input_dir", help="the folder to read")
     command.add_argument("output_dir", help="the store to publish in")

@@ -7,6 +7,8 @@ Each cast is guarded by a pattern, because Spark's own casts accept more than th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_GRADE_CODES = "map('1', 1, '2', 2, '3', 3, '4', 4, '9', 9, '0', 0)"
+_AFTER_DIGITS = chr(ord("9") + 1)
 _NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 _YEAR_FIRST = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_FIRST = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}"
@@ -19,14 +21,11 @@ def text_or_null(text: Column, *null_tokens: str) -> Column:
 
 
 def whole_number(text: Column, kind: str = "int") -> Column:
-    """Digits with an optional minus and outer spaces. A fraction is cut off; overflow gives null."""
-    # Nearly every cell is a word or a single digit, and is spared the pattern.
-    first = F.ascii(text) - ord("0")
-    return (
-        F.when(first > 9, None)
-        .when((F.octet_length(text) == 1) & (first >= 0), first.cast(kind))
-        .when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
-    )
+    """Digits with an optional minus and outer spaces. A fraction is cut off; overflow is null."""
+    # Nearly every cell is a grade code or a word, and both are settled without the pattern.
+    code = F.try_element_at(F.expr(_GRADE_CODES), text)
+    is_number = (text < _AFTER_DIGITS) & text.rlike(_NUMBER)
+    return F.coalesce(code, F.when(is_number, F.substring_index(text, ".", 1).try_cast(kind)))
 
 
 def year_first_date(text: Column) -> Column:

@@ -49,12 +49,14 @@ def extract_row_quarantine(
 ) -> DataFrame:
     """Write doubtful and sound monthly rows apart, and list every reason for each doubt."""
     checked = materialize(with_doubts(Stages(spark, input_dir).monthly()))
+    checked = materialize(with_doubts(Stages(spark, input_dir).monthly()))
     is_doubtful = F.array_size("reasons") > 0
+    beyond_doubt = checked.filter(~is_doubtful).drop("reasons", "cells")
     with Store(spark, output_dir).commit() as draft:
         doubtful, sound = side_by_side(
             spark,
             partial(draft.write, "row_quarantine", checked.filter(is_doubtful)),
-            partial(draft.write, "sound_rows", checked.filter(~is_doubtful).drop("reasons", "cells")),
+            partial(draft.write, "sound_rows", beyond_doubt),
         )
         loaded, *written = side_by_side(spark, checked.count, doubtful.count, sound.count)
         if sum(written) != loaded:

@@ -77,7 +77,8 @@ def stage_sizes(stages: Mapping[str, DataFrame]) -> DataFrame:
         F.count_distinct("urn").alias("school_count"),
         F.count_if(F.isnull("urn")).alias("null_urn_rows"),
     )
-    steps = spark.tvf.posexplode(F.lit(list(stages))).selectExpr("col AS stage", "pos + 1 AS step_no")
+    names = spark.tvf.posexplode(F.lit(list(stages)))
+    steps = names.selectExpr("col AS stage", "pos + 1 AS step_no")
     return steps.join(sizes, "stage", "left").fillna(0)
 
 

@@ -108,9 +108,9 @@ def inspection_register_mismatches(spark: SparkSession, input_dir: str) -> DataF
 
 def compare_attribution(inspected: DataFrame, repaired: DataFrame) -> DataFrame:
     """Set each inspection's derived school against the one that its listings name most often."""
-    statements = extracts.once_each(repaired, "inspection_id", F.col(STATED_URN).alias("stated_urn"))
     votes = (
-        statements.filter("stated_urn IS NOT NULL")
+        extracts.once_each(repaired, "inspection_id", F.col(STATED_URN).alias("stated_urn"))
+        .filter("stated_urn IS NOT NULL")
         .groupBy("inspection_id", "stated_urn")
         .agg(F.count("*").alias("stated_rows"))
     )

@@ -11,8 +11,9 @@ WITH judged AS (
            'one_sided', NULL)
     ]) AS problems
     FROM link_load l
-    LEFT JOIN (SELECT urn, link_urn, string_agg(link_type, '|') AS replies FROM link_load GROUP BY ALL) r
-        ON r.urn = l.link_urn AND r.link_urn = l.urn
+    LEFT JOIN (
+        SELECT urn, link_urn, string_agg(link_type, '|') AS replies FROM link_load GROUP BY ALL
+    ) r ON r.urn = l.link_urn AND r.link_urn = l.urn
 )
 SELECT * FROM (SELECT line_no, unnest(problems) AS problem, urn, link_urn FROM judged)
 WHERE problem IS NOT NULL

@@ -11,6 +11,7 @@ WITH compared AS (
 )
 SELECT period_end, count(*) AS listed_rows, count(*) FILTER (shared = 'none') AS no_rating,
        count(*) FILTER (shared = 'inspection') AS same_inspection,
-       count(*) FILTER (shared = 'grade') AS same_grade, count(*) FILTER (shared IS NULL) AS different
+       count(*) FILTER (shared = 'grade') AS same_grade,
+       count(*) FILTER (shared IS NULL) AS different
 FROM compared
 GROUP BY period_end

@@ -20,7 +20,8 @@ SELECT row_no, urn, try_cast(laestab AS BIGINT) AS laestab,
        try_cast(early_years_provision AS INT) AS early_years_provision_where_applicable,
        try_cast(how_well_do_pupils_achieve AS INT) AS outcomes_for_children_and_learners,
        try_cast(quality_of_teaching AS INT) AS quality_of_teaching_learning_and_assessment,
-       try_cast(behaviour_and_safety_of_pupils AS INT) AS personal_development_behaviour_and_welfare,
+       try_cast(behaviour_and_safety_of_pupils AS INT)
+           AS personal_development_behaviour_and_welfare,
        try_cast(leadership_and_management AS INT) AS effectiveness_of_leadership_and_management,
        '9' AS is_safeguarding_effective,
        9 AS quality_of_education, 9 AS personal_development, 9 AS behaviour_and_attitudes,

@@ -1,6 +1,7 @@
 -- Every version of every inspection, with its place in source order and its rank in both steps.
 WITH stacked AS (
-    SELECT 0 AS source_no, file_name, sheet_no, m.* FROM monthly_clean m JOIN data_tabs USING (sheet_id)
+    SELECT 0 AS source_no, file_name, sheet_no, m.*
+    FROM monthly_clean m JOIN data_tabs USING (sheet_id)
     UNION ALL BY NAME
     SELECT 1 AS source_no, * FROM historical_extract_load
 ), recoded AS (

@@ -8,7 +8,8 @@ SELECT l.*,
        b.reason_establishment_opened AS link_reason_establishment_opened,
        b.open_date AS link_open_date, b.close_date AS link_close_date,
        b.phase_of_education AS link_phase_of_education,
-       b.statutory_low_age AS link_statutory_low_age, b.statutory_high_age AS link_statutory_high_age
+       b.statutory_low_age AS link_statutory_low_age,
+       b.statutory_high_age AS link_statutory_high_age
 FROM link_resolution l
 LEFT JOIN register_load a ON a.urn = l.urn
 LEFT JOIN register_load b ON b.urn = l.link_urn

@@ -27,9 +27,9 @@ def chains(walks: DataFrame, admitted: DataFrame, register: DataFrame) -> DataFr
     )
     members = (
         chain_members(walks)
-        .join(register.select("urn", "establishment_name", "open_date"), "urn", "left")
+        .join(register.selectExpr("urn", "establishment_name AS name", "open_date"), "urn", "left")
         .join(successor_names, "urn", "left")
-        .withColumn("renamed", F.expr("number_of_links > 0 AND NOT establishment_name <=> next_name"))
+        .withColumn("renamed", F.expr("link_urn IS NOT NULL AND NOT name <=> next_name"))
     )
     return (
         members.groupBy("current_urn")

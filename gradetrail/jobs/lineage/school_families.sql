@@ -1,6 +1,8 @@
 -- The schools that candidate links connect, in either direction and over any distance.
 WITH RECURSIVE neighbours AS (
-    SELECT urn AS a, link_urn AS b FROM link_resolution UNION SELECT link_urn, urn FROM link_resolution
+    SELECT urn AS a, link_urn AS b FROM link_resolution
+    UNION
+    SELECT link_urn, urn FROM link_resolution
 ), related AS (
     SELECT urn, urn AS relative FROM (SELECT urn FROM register_load UNION SELECT a FROM neighbours)
     UNION

@@ -8,6 +8,7 @@ from gradetrail.operators.batches import in_time_order
 from gradetrail.operators.checks import stack
 from gradetrail.plans import canonical, extracts
 from gradetrail.plans.stages import Stages
+from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Store
@@ -77,7 +78,11 @@ def inspection_upsert(
     carries on where it was.
     """
     stages, store = Stages(spark, input_dir), Store(spark, output_dir)
-    start_table(store, stages.table("historical_rows"))
-    for indexes in in_time_order(stages.cell_indexes, "landed_at", batches):
+    landed, _ = side_by_side(
+        spark,
+        lambda: stages.cell_indexes,
+        lambda: start_table(store, stages.table("historical_rows")),
+    )
+    for indexes in in_time_order(landed, "landed_at", batches):
         merge_sheets(store, stages.table("monthly_rows"), indexes)
     return INSPECTIONS.read(store.snapshot()).select(*INSPECTION_KEY, *HISTORY_VALUES, *_TALLIES)

@@ -92,7 +92,9 @@ def version_table(register: DataFrame, updates: DataFrame) -> DataFrame:
 
 def require_no_overlap(versions: DataFrame) -> None:
     """Fail unless each version of a school ends no later than its next one starts."""
-    following = versions.selectExpr("urn", "version_no - 1 AS version_no", "valid_from AS next_from")
+    following = versions.selectExpr(
+        "urn", "version_no - 1 AS version_no", "valid_from AS next_from"
+    )
     overlapping = versions.join(following, ["urn", "version_no"]).filter(
         "NOT coalesce(valid_to <= next_from, false)"
     )
@@ -121,22 +123,19 @@ def lineage_refresh(
     the map of the register as it was cut; a second run finds nothing more to change.
     """
     stages, store = Stages(spark, input_dir), Store(spark, output_dir)
-    updates = typed_updates(stages.table("register_updates"))
-    candidates, register = side_by_side(
-        spark,
-        lambda: stages.candidates,
-        lambda: materialize(updated_register(stages.register, updates)),
-    )
 
     def stored_map() -> DataFrame:
         if CURRENT_URNS.name not in store.snapshot():
             with store.commit() as draft:
-                CURRENT_URNS.create(draft, stages.replacing(candidates=candidates).current)
+                CURRENT_URNS.create(draft, stages.current)
         return CURRENT_URNS.read(store.snapshot())
 
-    old, new = side_by_side(
-        spark, stored_map, lambda: stages.replacing(candidates=candidates, register=register).current
-    )
+    def new_map() -> DataFrame:
+        updates = typed_updates(stages.table("register_updates"))
+        register = materialize(updated_register(stages.register, updates))
+        return stages.replacing(candidates=stages.candidates, register=register).current
+
+    old, new = side_by_side(spark, stored_map, new_map)
     with store.commit() as draft:
         changes = draft.write("lineage_changes", differences(old, new, CURRENT_URNS.keys))
         CURRENT_URNS.apply(draft, changes)

@@ -7,7 +7,8 @@ WITH states AS (
     QUALIFY row_number() OVER (PARTITION BY urn, changed_at ORDER BY update_id DESC) = 1
 ), run_starts AS (
     SELECT * FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY urn ORDER BY changed_at NULLS FIRST)
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY urn ORDER BY changed_at NULLS FIRST)
 ), runs AS (
     SELECT *, lead(changed_at) OVER (PARTITION BY urn ORDER BY changed_at NULLS FIRST) AS valid_to
     FROM run_starts

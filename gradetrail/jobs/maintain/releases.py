@@ -67,7 +67,9 @@ def history_release_diff(
     old, new = last_two_releases(Stages(spark, input_dir))
     with Store(spark, output_dir).commit() as draft:
         releases = side_by_side(
-            spark, partial(draft.write, "old_release", old), partial(draft.write, "new_release", new)
+            spark,
+            partial(draft.write, "old_release", old),
+            partial(draft.write, "new_release", new),
         )
         return draft.write("release_notes", release_notes(*releases))
 

@@ -2,7 +2,7 @@
 WITH ranked AS (
     SELECT v.*, close_date,
            row_number() OVER (PARTITION BY inspection_id ORDER BY close_date NULLS LAST, place) = 1
-               AND (close_date IS NULL OR count(*) OVER (PARTITION BY inspection_id, close_date) = 1)
+               AND count(close_date) OVER (PARTITION BY inspection_id, close_date) <= 1
                AS was_inspected
     FROM winning_versions v LEFT JOIN register_load USING (urn)
 )

@@ -52,14 +52,12 @@ def daily_full_run(
         if strict:
             require_all_passed(gate(stages.table("workbook_sheets"), stages.drift))
 
-        side_by_side(
-            spark, lambda: stages.history, lambda: draft.write("schema_drift", stages.drift)
-        )
-        decision, _, *files = side_by_side(
+        *files, decision, _, _ = side_by_side(
             spark,
-            partial(record_release, draft, stages.inspections, stages.table(TAGS), run_date),
-            partial(outputs.quarantine_rings, draft, stages),
             *(partial(write, draft, stages) for write in _FILES.values()),
+            lambda: record_release(draft, stages.inspections, stages.table(TAGS), run_date),
+            lambda: outputs.quarantine_rings(draft, stages),
+            lambda: draft.write("schema_drift", stages.drift),
         )
         return draft.write("run_summary", _summary(dict(zip(_FILES, files, strict=True)), decision))
 

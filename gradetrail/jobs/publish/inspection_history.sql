@@ -11,4 +11,5 @@ SELECT urn, inspection_urn, inspection_id,
            PARTITION BY urn
            ORDER BY publication_date DESC NULLS LAST, kind = 'leftover', hops, place
        )::INT AS history_order
-FROM history_entries LEFT JOIN (SELECT urn, establishment_status_code FROM register_load) USING (urn)
+FROM history_entries
+LEFT JOIN (SELECT urn, establishment_status_code FROM register_load) USING (urn)

@@ -135,4 +135,5 @@ def migration_differences(legacy: DataFrame, entries: DataFrame) -> DataFrame:
 def legacy_migration_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell users of the earlier history file which of its rows change with the move, and how."""
     stages = Stages(spark, input_dir, HISTORY_VALUES)
-    return migration_differences(legacy_rows(stages), stages.entries)
+    both = side_by_side(spark, lambda: legacy_rows(stages), lambda: stages.entries)
+    return migration_differences(*both)

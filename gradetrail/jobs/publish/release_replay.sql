@@ -1,6 +1,7 @@
 -- The tag that the data had reached on each landing day.
 WITH landed AS (
-    SELECT landed_at::DATE AS since, inspection_date FROM repaired_rows JOIN data_tabs USING (sheet_id)
+    SELECT landed_at::DATE AS since, inspection_date
+    FROM repaired_rows JOIN data_tabs USING (sheet_id)
     UNION
     SELECT DATE '0001-01-01', inspection_date FROM historical_extract_load
 ), reached AS (

@@ -53,8 +53,8 @@ def longest_uninspected(
 ) -> DataFrame:
     """List per authority the open schools whose rating rests on the oldest inspections."""
     inspected = current_ratings(spark, input_dir).filter("inspection_date IS NOT NULL")
-    oldest = top_rows(inspected, ["la_name"], ["inspection_date", "urn"], per_authority, "wait_rank")
-    return oldest.select(
+    oldest_first = ["inspection_date", "urn"]
+    return top_rows(inspected, ["la_name"], oldest_first, per_authority, "wait_rank").select(
         "la_name",
         "wait_rank",
         "urn",

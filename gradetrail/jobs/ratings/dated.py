@@ -23,8 +23,8 @@ def rating_intervals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the history as periods of validity, so that any dated table can look ratings up."""
-    periods = ratings.periods(Stages(spark, input_dir, ("overall_effectiveness", "category")).history)
-    table = periods.select(
+    stages = Stages(spark, input_dir, ("overall_effectiveness", "category"))
+    table = ratings.periods(stages.history).select(
         "urn",
         "valid_from",
         "valid_to",
@@ -102,7 +102,8 @@ def monthly_mix(history: DataFrame, register: DataFrame) -> DataFrame:
     return (
         moves.groupBy("phase_of_education", "grade", "month")
         .agg(F.sum("change").alias("change"))
-        .withColumns({"schools": F.sum("change").over(series), "stop": F.lead("month").over(series)})
+        .withColumn("schools", F.sum("change").over(series))
+        .withColumn("stop", F.lead("month").over(series))
         .filter("schools > 0")
         .withColumn("month", F.expr("explode(sequence(month, stop - 1))"))
         .select(month_end("month").alias("month_end"), "phase_of_education", "grade", "schools")

@@ -27,7 +27,9 @@ def grades_across_links(own: DataFrame, admitted: DataFrame, register: DataFrame
         )
     )
     # Each link is split into its two ends and put together again, so the grades are read once.
-    ends = admitted.selectExpr("urn AS link_id", "stack(2, urn, false, link_urn, true) AS (urn, later)")
+    ends = admitted.selectExpr(
+        "urn AS link_id", "stack(2, urn, false, link_urn, true) AS (urn, later)"
+    )
     successions = (
         ends.join(register.select("urn", "establishment_type_group"), "urn", "left")
         .join(grades, "urn", "left")
@@ -35,8 +37,10 @@ def grades_across_links(own: DataFrame, admitted: DataFrame, register: DataFrame
         .agg(
             F.expr("max(if(later, NULL, establishment_type_group)) AS from_group"),
             F.expr("max(if(later, establishment_type_group, NULL)) AS to_group"),
-            F.expr("max(if(later, first_grade, NULL)) - max(if(later, NULL, last_grade)) AS change"),
+            F.expr("max(if(later, NULL, last_grade)) AS grade_before"),
+            F.expr("max(if(later, first_grade, NULL)) AS grade_after"),
         )
+        .withColumn("change", F.expr("grade_after - grade_before"))
     )
     return successions.groupBy("from_group", "to_group").agg(
         F.expr("count(*) AS links"),

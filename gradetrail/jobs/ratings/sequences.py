@@ -68,11 +68,11 @@ def survival(sequence: DataFrame, register: DataFrame) -> DataFrame:
         )
     )
     cut_off = F.least(waits.agg(F.max("inspection_date")).scalar(), "close_date")
-    length = F.coalesce("days_to_next", F.greatest(F.datediff(cut_off, "inspection_date"), F.lit(0)))
+    so_far = F.greatest(F.datediff(cut_off, "inspection_date"), F.lit(0))
     longest_first = Window.partitionBy("grade").orderBy(F.desc("days"))
     passed = F.col("days") <= F.col("horizon_days")
     return (
-        waits.withColumn("days", length)
+        waits.withColumn("days", F.coalesce("days_to_next", so_far))
         .groupBy("grade", "days")
         .agg(F.count("*").alias("waits"), F.count("days_to_next").alias("ended"))
         .withColumn("hazard", F.col("ended") / F.sum("waits").over(longest_first))
@@ -87,7 +87,7 @@ def survival(sequence: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def reinspection_survival(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how long schools wait for their next inspection, allowing for those still waiting."""
+    """Estimate how long schools wait for the next inspection, allowing for those still waiting."""
     stages = Stages(spark, input_dir)
     return survival(stages.sequence, stages.register)
 
@@ -116,7 +116,8 @@ def weak_rating_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def spells(periods: DataFrame) -> DataFrame:
     """Each school's unbroken runs of periods in a category of concern, and the grade after each."""
-    next_grade = F.lead("overall_effectiveness").over(Window.partitionBy("urn").orderBy("valid_from"))
+    in_order = Window.partitionBy("urn").orderBy("valid_from")
+    next_grade = F.lead("overall_effectiveness").over(in_order)
     of_concern = F.col("category").isin(*CONCERN_CATEGORIES)
     entered_on, left_on = F.min("valid_from"), F.max_by("valid_to", "valid_from")
     return (

@@ -20,7 +20,8 @@ def examples(own: DataFrame) -> DataFrame:
         own.withColumns({name: grade_or_null(name) for name in MEASURES})
         .withColumn("known_grade", grade_or_null("overall_effectiveness"))
         .dropna(how="all", subset=MEASURES)
-        .selectExpr("inspection_id", "urn", "known_grade", f"{is_training} AS is_training", *MEASURES)
+        .withColumn("is_training", F.expr(is_training))
+        .select("inspection_id", "urn", "known_grade", "is_training", *MEASURES)
     )
 
 
@@ -39,13 +40,14 @@ def fit(training: DataFrame) -> NaiveBayesModel:
 def predict(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
     """Each inspection with its known grade, if any, and the one that its measures suggest."""
     grade = (F.col("prediction") + GRADES[0]).cast("int").alias("predicted_grade")
-    return model.transform(_with_features(rows)).select("inspection_id", "urn", "known_grade", grade)
+    classified = model.transform(_with_features(rows))
+    return classified.select("inspection_id", "urn", "known_grade", grade)
 
 
 def overall_grade_imputation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Suggest overall grades for all inspections not trained on, and write how often it is right."""
+    """Suggest overall grades for the inspections not trained on, and write the accuracy."""
     rows = materialize(examples(Stages(spark, input_dir, ("overall_effectiveness", *MEASURES)).own))
     predicted = predict(fit(rows.filter("is_training")), rows.filter("NOT is_training"))
     with Store(spark, output_dir).commit() as draft:

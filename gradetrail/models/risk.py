@@ -22,7 +22,7 @@ _LATELY = 3
 
 
 def examples(sequence: DataFrame, register: DataFrame, train_before: date) -> DataFrame:
-    """Each inspection's features and label, and whether its outcome is early enough to learn from."""
+    """Each inspection's features and label, and whether its outcome is early enough to train on."""
     earlier = Window.partitionBy("urn").orderBy("seq_no").rowsBetween(-_LATELY, -1)
     outcome_on = F.date_add("inspection_date", "days_to_next")
     return (
@@ -41,12 +41,12 @@ def examples(sequence: DataFrame, register: DataFrame, train_before: date) -> Da
 def fit(training: DataFrame) -> PipelineModel:
     """A logistic regression on the hashed categories, so that a new region needs no new code."""
     labelled = training.select(*FEATURES, F.col("weak_next").cast("int").alias(LABEL))
-    names = list(FEATURES)
-    steps = [
-        FeatureHasher(inputCols=names, categoricalCols=names, outputCol="features", numFeatures=4096),
-        LogisticRegression(labelCol=LABEL, weightCol=WEIGHT, regParam=0.01, maxIter=50),
-    ]
-    return Pipeline(stages=steps).fit(weighted_patterns(with_every_label(labelled, 2)))
+    hasher = FeatureHasher(
+        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=4096
+    )
+    regression = LogisticRegression(labelCol=LABEL, weightCol=WEIGHT, regParam=0.01, tol=1e-4)
+    patterns = weighted_patterns(with_every_label(labelled, 2))
+    return Pipeline(stages=[hasher, regression]).fit(patterns)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def quality(scored: DataFrame) -> DataFrame:
         .withColumn("outranked", F.coalesce(F.sum("sound").over(lower), F.lit(0)))
         .selectExpr(
             "coalesce(sum(weak + sound), 0) AS labelled_rows",
-            "try_divide(sum(weak * (outranked + sound / 2)), double(sum(weak)) * sum(sound)) AS auc",
+            "try_divide(sum(weak * (outranked + sound / 2)), 1D * sum(weak) * sum(sound)) AS auc",
             "sum(risk * (weak + sound)) / sum(weak + sound) AS mean_risk",
             "sum(weak) / sum(weak + sound) AS weak_share",
         )
@@ -81,7 +81,7 @@ def next_grade_risk(
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """Learn from outcomes before a day, and give every other inspection its risk of a weak next one.
+    """Learn from the outcomes before a day how likely each other inspection's next is to be weak.
 
     The model is saved, and the scores come from the saved copy. Its quality on the held-out rows is
     written with its folder.

@@ -39,6 +39,7 @@ PATTERNS = tuple(
     if "district" in clues or "postcode" not in clues
 )
 
+_BLOCK = ("block", "pattern", "la_name")
 _TELLING_WORD = r"\A(?:(?:the|st|saint|new|upper|lower) )*(\w*)"
 
 
@@ -48,7 +49,8 @@ def with_clues(register: DataFrame) -> DataFrame:
     Of equally good candidates the one that stayed open longest has the first `precedence`.
     """
     postcode = F.nullif(F.upper(F.trim("postcode")), F.lit(""))
-    name = F.nullif(F.regexp_extract(plain_words("establishment_name"), _TELLING_WORD, 1), F.lit(""))
+    word = F.regexp_extract(plain_words("establishment_name"), _TELLING_WORD, 1)
+    name = F.nullif(word, F.lit(""))
 
     def clues(handover: Column) -> Column:
         values = (name, handover, F.substring_index(postcode, " ", 1), postcode)
@@ -76,16 +78,13 @@ def _blocks(schools: DataFrame, role: str) -> DataFrame:
     return schools.selectExpr("urn", "la_name", "precedence", digests).filter("block IS NOT NULL")
 
 
-_BLOCK = ("block", "pattern", "la_name")
-
-
 def _pairs_per_pattern(closed: DataFrame, schools: DataFrame) -> dict[int, int]:
     members = stack(
         _blocks(closed, "closing").withColumn("closes", F.lit(True)),
         _blocks(schools, "opening").withColumn("closes", F.lit(False)),
     )
-    blocks = members.groupBy(*_BLOCK).agg(F.expr("count_if(closes) * count_if(NOT closes) AS pairs"))
-    return dict(blocks.groupBy("pattern").sum("pairs").collect())
+    pairs = F.expr("count_if(closes) * count_if(NOT closes) AS pairs")
+    return dict(members.groupBy(*_BLOCK).agg(pairs).groupBy("pattern").sum("pairs").collect())
 
 
 def _agreements(pairs: DataFrame) -> list[int]:
@@ -96,7 +95,7 @@ def _agreements(pairs: DataFrame) -> list[int]:
 def fit(closed: DataFrame, schools: DataFrame, admitted: DataFrame) -> list[float]:
     """For each of PATTERNS, the chance that a pair which agrees on just those clues is a link.
 
-    More agreement is never rated lower than less, so a school's best block holds its best candidate.
+    More agreement is never rated below less, so a school's best block holds its best candidate.
     """
     linked = closed.drop("opening").join(admitted, "urn")
     successors = schools.selectExpr("urn AS link_urn", "la_name", "opening")
@@ -124,8 +123,9 @@ def propose(closed: DataFrame, schools: DataFrame, chances: list[float]) -> Data
     def telling(blocks: DataFrame) -> DataFrame:
         return blocks.withColumn("score", F.lit(chances)[F.col("pattern")]).filter("score > 0")
 
-    # Two per block, as one of them may be the closed school itself.
-    offers = top_rows(telling(_blocks(schools, "opening")), _BLOCK, ["precedence", "urn"], 2, "place")
+    openings = telling(_blocks(schools, "opening"))
+    # A block's schools score alike, so its first is the answer, or its second for the first itself.
+    offers = top_rows(openings, _BLOCK, ["precedence", "urn"], 2, "place")
     candidates = lookup(
         telling(_blocks(closed, "closing")).drop("precedence"),
         offers.selectExpr(*_BLOCK, "urn AS predicted_urn", "precedence"),

@@ -18,7 +18,7 @@ MIN_INSPECTIONS = 3
 CLUSTERS = 5
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
-STARTS = 6
+STARTS = 3
 
 
 def trajectories(sequence: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _fit(points: DataFrame, seed: int) -> KMeansModel:
 
 
 def cluster(schools: DataFrame) -> DataFrame:
-    """Add each school's `cluster_id`, by k-means on the distinct points weighted by their schools."""
+    """Add each school's `cluster_id`, by k-means on the distinct points, weighted by schools."""
     points = _with_features(weighted_patterns(schools.select(*POINT)))
     if points.isEmpty():
         return schools.withColumn("cluster_id", F.lit(0))

@@ -73,7 +73,9 @@ def align_monthly(
     # Written out one by one, the numbers make a method too large for the JVM to compile, and the
     # scan takes twice as long. So they are read in a loop over an array.
     numeric = [name for name in columns if EXTRACT_TYPES[name] in ("int", "bigint")]
-    numbers = F.transform(index_array(numeric), lambda at: whole_number(F.get("cells", at), "bigint"))
+    numbers = F.transform(
+        index_array(numeric), lambda index: whole_number(F.get("cells", index), "bigint")
+    )
 
     def cell(name: str) -> Column:
         kind = EXTRACT_TYPES[name]

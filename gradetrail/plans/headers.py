@@ -61,12 +61,13 @@ def name_columns(rows: DataFrame, *keep: str) -> DataFrame:
     uses_so_far = F.expr("index + 1 - array_size(array_remove(slice(names, 1, index), name))")
     return (
         rows.withColumn("names", names)
-        .select("*", F.posexplode("names").alias("index", "name"))
+        .select("*", F.posexplode("headers").alias("index", "header"))
+        .withColumn("name", F.expr("names[index]"))
         .withColumn("uses", uses_so_far)
         .selectExpr(
             *keep,
             "index + 1 AS position",
-            "headers[index] AS header",
+            "header",
             "if(uses = 1, name, concat(name, '_', uses)) AS column_name",
         )
     )

@@ -14,7 +14,7 @@ def with_close_date(inspections: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
-    """Per inspection_id, the `inspection_urn` that was really inspected.
+    """Per inspection_id, its number of `listings` and the `inspection_urn` really inspected.
 
     Of the schools that list an inspection it is the one that closed first, and nobody if several
     closed first on the same day. If none has closed, it is the first to have listed it.
@@ -27,10 +27,12 @@ def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
             F.expr(f"min_by(urn, (close_date, urn)) {closed} AS least_closed_first"),
             F.expr(f"min_by(urn, (close_date, ~urn)) {closed} AS greatest_closed_first"),
             F.expr("min_by(urn, source_order) AS listed_first"),
+            F.expr("count(*) AS listings"),
         )
     )
     return claimants.selectExpr(
         "inspection_id",
+        "listings",
         """CASE WHEN least_closed_first IS NULL THEN listed_first
                 WHEN least_closed_first = greatest_closed_first THEN least_closed_first
            END AS inspection_urn""",
@@ -39,9 +41,14 @@ def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
 
 def attribute(inspections: DataFrame, register: DataFrame) -> DataFrame:
     """Add `inspection_urn`, and `is_own` for the row of the school that was inspected."""
-    inspected = inspected_schools(inspections, register)
-    credited = salted_lookup(inspections, inspected, ["inspection_id"], spread_by=["urn"])
-    return credited.withColumn("is_own", F.expr("coalesce(urn = inspection_urn, false)"))
+    # Most inspections are listed by one school only, and need not be looked up.
+    shared = inspected_schools(inspections, register).filter("listings > 1")
+    return (
+        salted_lookup(inspections, shared, ["inspection_id"], spread_by=["urn"])
+        .withColumn("inspection_urn", F.expr("if(listings > 1, inspection_urn, urn)"))
+        .withColumn("is_own", F.expr("coalesce(urn = inspection_urn, false)"))
+        .drop("listings")
+    )
 
 
 def hand_down(attributed: DataFrame, predecessors: DataFrame) -> DataFrame:

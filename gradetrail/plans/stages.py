@@ -1,8 +1,9 @@
 """The stages of one run over an input folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,22 @@ from gradetrail.plans import canonical, extracts, headers, history, lineage, lin
 from gradetrail.plans.register import typed_links, typed_register
 from gradetrail.session import side_by_side
 from gradetrail.sources.scratch import materialize
-from gradetrail.sources.tables import read_table
+from gradetrail.sources.tables import SCHEMAS, read_table
 
 # The day of the register's cut, for jobs that are given no run date. No job reads the clock.
 DEFAULT_RUN_DATE = date(2021, 1, 4)
 
 
+def _stage(build: Callable[["Stages"], DataFrame]) -> property:
+    """A property that is built once, even if two branches of a job ask for it at the same time."""
+
+    @wraps(build)
+    def built(stages: "Stages") -> DataFrame:
+        return stages._once(build.__name__, lambda: build(stages))
+
+    return property(built)
+
+
 class Stages:
     """Builds each stage when a job first asks for it, and only once.
 
@@ -24,7 +35,7 @@ class Stages:
     pruning cannot see through a written table, so `values` names the canonical columns that the
     job needs from `inspections` and the stages after it, besides the id and the two dates.
 
-    `tables` stands in for raw tables of the input folder, by name.
+    Whatever is `given` stands in for the raw table or the stage of that name.
     """
 
     def __init__(
@@ -32,42 +43,46 @@ class Stages:
         spark: SparkSession,
         input_dir: str,
         values: Sequence[str] = ("overall_effectiveness",),
-        tables: Mapping[str, DataFrame] | None = None,
+        given: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.input_dir = input_dir
         self.values = tuple(values)
-        self._tables = dict(tables or {})
+        self._built = dict(given or {})
+        self._locks: dict[str, Lock] = {}
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
 
     def table(self, name: str) -> DataFrame:
         """A raw table, read with its declared schema."""
-        if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.input_dir, name)
-        return self._tables[name]
+        return self._once(name, lambda: read_table(self.spark, self.input_dir, name))
 
-    def replacing(self, **stages: DataFrame) -> "Stages":
-        """A run over the same raw tables, in which the named stages are given and the rest anew."""
-        other = Stages(self.spark, self.input_dir, self.values, self._tables)
-        vars(other).update(stages)
-        return other
+    def replacing(self, **given: DataFrame) -> "Stages":
+        """A run over the same raw tables, with these stages given and the rest built anew."""
+        tables = {name: self._built[name] for name in SCHEMAS if name in self._built}
+        return Stages(self.spark, self.input_dir, self.values, tables | given)
 
-    @cached_property
+    @_stage
     def data_sheets(self) -> DataFrame:
         """The workbooks' tabs of school-level data."""
         return self.table("workbook_sheets").filter(headers.is_data_tab())
 
-    @cached_property
+    @_stage
     def layout_columns(self) -> DataFrame:
         """How each column of each layout of data tab is treated."""
         ruled = materialize(headers.ruled_columns(self.data_sheets, self.table("column_rules")))
         return headers.classified_columns(self.data_sheets, ruled)
 
-    @cached_property
+    @_stage
     def drift(self) -> DataFrame:
         """The columns that each data tab lacks or has in excess."""
         return headers.drift_findings(self.data_sheets, self.layout_columns)
 
-    @cached_property
+    @_stage
     def cell_indexes(self) -> DataFrame:
         """Where each data tab keeps each canonical column."""
         return materialize(headers.cell_indexes(self.data_sheets, self.table("column_rules")))
@@ -94,72 +109,72 @@ class Stages:
         )
         return canonical.choose(canonical.versions(*sources, values=self.values))
 
-    @cached_property
+    @_stage
     def inspections(self) -> DataFrame:
         """The canonical inspections: one row per school and inspection."""
         return materialize(self.choose_inspections())
 
-    @cached_property
+    @_stage
     def register(self) -> DataFrame:
         """The typed school register."""
         return typed_register(self.table("establishments"))
 
-    @cached_property
+    @_stage
     def links(self) -> DataFrame:
         """The typed lines of the link file."""
         return typed_links(self.table("establishment_links"))
 
-    @cached_property
+    @_stage
     def candidates(self) -> DataFrame:
         """One candidate link per pair of schools."""
         return materialize(links.resolve(self.links))
 
-    @cached_property
+    @_stage
     def enriched(self) -> DataFrame:
         """The candidates with the register's details of both schools."""
         return links.enrich(self.candidates, self.register)
 
-    @cached_property
+    @_stage
     def verdicts(self) -> DataFrame:
         """The candidates with the rule that rejects each, if any."""
         return links.verdicts(materialize(links.screen(self.enriched)))
 
-    @cached_property
+    @_stage
     def admitted(self) -> DataFrame:
         """The one-to-one successions."""
         return materialize(links.admit(links.screen(self.enriched)))
 
-    @cached_property
+    @_stage
     def walks(self) -> DataFrame:
         """Where the admitted links lead from each school."""
         return lineage.walk(self.admitted)
 
-    @cached_property
+    @_stage
     def cycles(self) -> DataFrame:
         """The schools whose admitted links run in a ring."""
         return lineage.cycles(self.walks, self.admitted)
 
-    @cached_property
+    @_stage
     def predecessors(self) -> DataFrame:
         """Each school with each earlier school of its chain."""
         return lineage.predecessors(self.walks)
 
-    @cached_property
+    @_stage
     def current(self) -> DataFrame:
         """Each school with its latest successor."""
         return lineage.current_schools(self.register, self.walks)
 
-    @cached_property
+    @_stage
     def attributed(self) -> DataFrame:
         """The canonical inspections with the school that was inspected."""
         return history.attribute(self.inspections, self.register)
 
-    @cached_property
+    @_stage
     def own(self) -> DataFrame:
         """The row of each inspection under the school that was inspected."""
         return self.attributed.filter("is_own")
 
-    @cached_property
+    @_stage
     def entries(self) -> DataFrame:
         """The own, inherited and leftover rows of the history."""
         attributed, predecessors = side_by_side(
@@ -167,12 +182,12 @@ class Stages:
         )
         return history.hand_down(attributed, predecessors)
 
-    @cached_property
+    @_stage
     def history(self) -> DataFrame:
         """The numbered history of every school."""
         return history.number(self.entries, self.register)
 
-    @cached_property
+    @_stage
     def sequence(self) -> DataFrame:
         """Each chain's graded inspections in order."""
         return ratings.graded_sequence(self.history, self.current)

@@ -62,7 +62,8 @@ def read_dated_csv(spark: SparkSession, folder: str, table: str, run_date: date)
     wanted = {_squashed(name): name for name in declared}
     headers = spark.read.options(**READ_OPTIONS).csv(path).columns
     names = [wanted.pop(_squashed(header), f"unused_{n}") for n, header in enumerate(headers)]
-    cut = spark.read.schema(", ".join(f"{n} string" for n in names)).options(**READ_OPTIONS).csv(path)
+    as_text = ", ".join(f"{name} string" for name in names)
+    cut = spark.read.schema(as_text).options(**READ_OPTIONS).csv(path)
     if "line_no" not in names:
         cut = cut.withColumn("line_no", F.expr("string(monotonically_increasing_id() + 1)"))
     require_columns(cut.columns, declared, path)

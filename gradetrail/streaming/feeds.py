@@ -10,7 +10,7 @@ from gradetrail.sources.tables import declared_schema, read_table, table_path
 
 FILES_PER_BATCH = 1000
 BACKFILL_BATCHES = 3
-_ROWS_PER_COPIED_FILE = 100_000
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -33,7 +33,9 @@ def arrivals(store: Store, table: str, input_dir: str, inbox_dir: str | None) ->
 def _in_smaller_files(store: Store, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
     """A file is the smallest batch, so a table of too few is copied into more, once per store."""
     if name not in store.snapshot():
-        rows_per_file = min(_batch_share(rows.count()), _ROWS_PER_COPIED_FILE)
+        per_batch = _batch_share(rows.count())
+        per_core = math.ceil(per_batch / store.spark.sparkContext.defaultParallelism)
+        rows_per_file = min(per_batch, max(per_core, _ROWS_WORTH_A_TASK))
         with store.commit() as draft:
             draft.write(name, rows, maxRecordsPerFile=rows_per_file)
     snapshot = store.snapshot()

@@ -19,6 +19,8 @@ BEST_VERSIONS = KeyedTable("best_versions", INSPECTION_KEY)
 CANONICAL = KeyedTable("canonical_inspections", INSPECTION_KEY)
 HISTORY = KeyedTable("history", INSPECTION_KEY)
 
+_REGISTER_COLUMNS = ("urn", "close_date", "establishment_status_code")
+
 
 def refresh(
     draft: Draft, versions: DataFrame, register: DataFrame, predecessors: DataFrame
@@ -58,7 +60,7 @@ def stream_history_refresh(
     rows, register, predecessors, _ = side_by_side(
         spark,
         lambda: arrivals(store, "monthly_rows", input_dir, inbox_dir),
-        lambda: materialize(stages.register.select("urn", "close_date", "establishment_status_code")),
+        lambda: materialize(stages.register.select(*_REGISTER_COLUMNS)),
         lambda: materialize(stages.predecessors),
         lambda: stages.cell_indexes,
     )

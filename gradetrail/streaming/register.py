@@ -18,7 +18,7 @@ from gradetrail.streaming.feeds import arrivals, fold_into
 ACTIVITY = KeyedTable("register_activity", ("window_start",))
 CLOSURE_LINKS = KeyedTable("closure_links", ("update_id", "line_no"))
 
-LATE_AFTER_HOURS = 24
+LATE_AFTER = "INTERVAL 24 HOURS"
 MAX_LINK_GAP_DAYS = 90
 
 _CLOSURE = ("update_id", "urn", "close_date")
@@ -34,9 +34,7 @@ def weekly_activity(updates: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS updates"),
             F.expr("count_if(change_type = 'delete') AS deletes"),
-            F.count_if(F.expr(f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS")).alias(
-                "late_updates"
-            ),
+            F.expr(f"count_if(received_at > changed_at + {LATE_AFTER}) AS late_updates"),
         )
         .selectExpr("date(window.start) AS window_start", "updates", "deletes", "late_updates")
     )
@@ -54,7 +52,8 @@ def stream_register_activity(
 
 def match_closures(closures: DataFrame, successions: DataFrame) -> DataFrame:
     """Pair each closure with its school's successor lines that are dated close to it."""
-    wanted = closures.withColumn("band", F.explode(nearby_day_bands("close_date", MAX_LINK_GAP_DAYS)))
+    bands = F.explode(nearby_day_bands("close_date", MAX_LINK_GAP_DAYS))
+    wanted = closures.withColumn("band", bands)
     offered = successions.withColumn("band", day_band("link_established_date", MAX_LINK_GAP_DAYS))
     return (
         salted_join(wanted, offered, ["urn", "band"], spread_by="update_id")

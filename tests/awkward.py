@@ -143,7 +143,8 @@ def _links(draw):
     lines += [(draw.urn(), draw.urn(), draw.choice(_LINK_TYPES)) for _ in range(40)]
     lines += draw.sample(lines, 10)
     draw.shuffle(lines)
-    return [(no, *line, draw.register_date(draw.choice(_DAYS[:6]))) for no, line in enumerate(lines)]
+    dated = ((*line, draw.register_date(draw.choice(_DAYS[:6]))) for line in lines)
+    return [(line_no, *line) for line_no, line in enumerate(dated)]
 
 
 def _updates(draw, register):

@@ -27,8 +27,8 @@ _ARROW_TYPES = {
 
 def _arrow(types, rows):
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
-    records = [row if isinstance(row, dict) else dict(zip(types, row, strict=False)) for row in rows]
-    return pa.Table.from_pylist(records, schema)
+    named = [row if isinstance(row, dict) else dict(zip(types, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, ddl, rows):
@@ -142,7 +142,6 @@ def link_lines(*links):
 
 def inspection(row_no, urn, number, day="2010-01-01", grade="2", **columns):
     """A row of the historical extract."""
-    measures = ("how_well_do_pupils_achieve", "quality_of_teaching", "behaviour_and_safety_of_pupils")
     return {
         "row_no": row_no,
         "urn": urn,
@@ -150,7 +149,9 @@ def inspection(row_no, urn, number, day="2010-01-01", grade="2", **columns):
         "inspection_end_date": day,
         "first_published_date": day,
         "overall_effectiveness": grade,
-        **dict.fromkeys(measures, "2"),
+        "how_well_do_pupils_achieve": "2",
+        "quality_of_teaching": "2",
+        "behaviour_and_safety_of_pupils": "2",
         **columns,
     }
 

@@ -18,7 +18,8 @@ def outcomes(request, spark):
     def both_ways(name, folder):
         return records(JOBS[name](spark, folder)), by_sql(folder, name)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(

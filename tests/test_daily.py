@@ -24,7 +24,9 @@ def csv_rows(store, name):
             yield from csv.DictReader(lines)
 
 
-def test_a_stopped_run_publishes_nothing_and_reruns_agree(spark, awkward_dir, output_dir, monkeypatch):
+def test_a_stopped_run_publishes_nothing_and_reruns_agree(
+    spark, awkward_dir, output_dir, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
@@ -62,7 +64,8 @@ def test_strict_mode_names_files_and_columns(spark, awkward_dir, output_dir, job
 def test_a_known_tag_is_not_recorded_again(spark, tmp_path, output_dir):
     tag = "inspections_up_to_january_2010"
     folder = write_tables(tmp_path, historical_rows=[inspection(1, 1, "a")], release_tags=[(tag,)])
-    assert tuples(release_decision(spark, folder, output_dir)) == {(date(2010, 1, 1), tag, False): 1}
+    decision = release_decision(spark, folder, output_dir)
+    assert tuples(decision) == {(date(2010, 1, 1), tag, False): 1}
     assert tuples(Store(spark, output_dir).read("release_tags")) == {(tag, None): 1}
 
 

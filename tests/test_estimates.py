@@ -37,7 +37,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 def test_lag_quantiles_are_within_one_percent_of_rank(spark, folder):
     groups = defaultdict(list)
     for row in by_sql(folder, "credited_versions"):
-        day, out, grade = row["inspection_date"], row["publication_date"], row["overall_effectiveness"]
+        day, out = row["inspection_date"], row["publication_date"]
+        grade = row["overall_effectiveness"]
         if row["is_own"] and grade in (1, 2, 3, 4) and day and out and out > day:
             groups[day.year - (day.month < 9), grade].append((out - day).days)
 

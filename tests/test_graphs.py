@@ -51,7 +51,8 @@ def test_chains_and_rings_of_any_length_are_told_apart(spark, tables_written):
     nodes = iter(random.Random(0).sample(range(-5000, 5000), 10000))
     chains = [[next(nodes) for _ in range(size)] for size in (2, 5, 6, 7, 25, 26, 27, 3000)]
     rings = [[next(nodes) for _ in range(size)] for size in (1, 2, 3, 5, 25, 26, 700)]
-    edges = [edge for path in chains + [[*ring, ring[0]] for ring in rings] for edge in pairwise(path)]
+    paths = chains + [[*ring, ring[0]] for ring in rings]
+    edges = [edge for path in paths for edge in pairwise(path)]
 
     walks = graphs.follow_to_end(frame(spark, EDGES, edges))
 

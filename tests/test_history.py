@@ -31,13 +31,25 @@ def test_defaults_fill_absent_columns_but_never_empty_cells(spark, tmp_path):
             ("out", "publication_date"),
             ("a_new_synonym", "quality_of_education"),
         ],
-        workbook_sheets=[sheet(1, ["Day"]), sheet(2, ["A new synonym", "Out", "Day"]), sheet(3, None)],
-        monthly_rows=[(1, 3, 1, ["2019-01-02"]), (2, 3, 1, ["NA", "", "2019-01-02"]), (3, 3, 1, ["x"])],
+        workbook_sheets=[
+            sheet(1, ["Day"]),
+            sheet(2, ["A new synonym", "Out", "Day"]),
+            sheet(3, None),
+        ],
+        monthly_rows=[
+            (1, 3, 1, ["2019-01-02"]),
+            (2, 3, 1, ["NA", "", "2019-01-02"]),
+            (3, 3, 1, ["x"]),
+        ],
     )
     loaded = monthly_extract_load(spark, folder).selectExpr(
         "sheet_id", "string(publication_date)", "quality_of_education", "is_safeguarding_effective"
     )
-    assert set(tuples(loaded)) == {(1, "2019-01-02", 9, "9"), (2, None, None, "9"), (3, None, 9, "9")}
+    assert set(tuples(loaded)) == {
+        (1, "2019-01-02", 9, "9"),
+        (2, None, None, "9"),
+        (3, None, 9, "9"),
+    }
 
 
 def test_the_most_fully_judged_version_wins_whole(spark, tmp_path):
@@ -52,7 +64,12 @@ def test_the_most_fully_judged_version_wins_whole(spark, tmp_path):
         inspection(8, None, "d", first_published_date="2010-03-03", category="renumbered"),
     ]
     kept = canonical_inspections(spark, write_tables(tmp_path, historical_rows=rows))
-    assert set(tuples(kept, "urn", "category")) == {(1, "judged"), (2, "later"), (None, "renumbered")}
+    assert dict(kept.select("urn", "category").collect()) == {
+        1: "judged",
+        2: "later",
+        None: "renumbered",
+    }
+    assert kept.count() == 3
 
 
 def test_the_school_that_closed_first_was_inspected(spark, tmp_path):
@@ -72,7 +89,10 @@ def test_the_school_that_closed_first_was_inspected(spark, tmp_path):
 def test_a_successors_history_is_own_then_inherited_then_leftover(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        establishments=[*(school(urn, close_date="1-1-2015") for urn in (1, 2, 9)), school(3, "Open")],
+        establishments=[
+            *(school(urn, close_date="1-1-2015") for urn in (1, 2, 9)),
+            school(3, "Open"),
+        ],
         establishment_links=link_lines((1, 2), (2, 3)),
         historical_rows=[
             inspection(1, 3, "stranger", inspection_end_date="2009-01-01", grade="4"),
@@ -86,7 +106,7 @@ def test_a_successors_history_is_own_then_inherited_then_leftover(spark, tmp_pat
         ],
     )
     history = inspection_history(spark, folder).filter("urn = 3").orderBy("history_order")
-    assert [(r.inspection_id, r.inspection_urn, r.overall_effectiveness) for r in history.collect()] == [
+    assert history.select("inspection_id", "inspection_urn", "overall_effectiveness").collect() == [
         ("ITSnewest", 3, 2),
         ("ITSown", 3, 2),
         ("ITSnear", 2, None),
@@ -132,7 +152,8 @@ def test_the_legacy_file_keeps_its_accidents(spark, tmp_path):
         ],
     )
     rows = legacy.legacy_parity_export(spark, folder)
-    assert tuples(rows, "urn", "inspection_id", "overall_effectiveness", "history_order") == Counter(
+    shown = ("urn", "inspection_id", "overall_effectiveness", "history_order")
+    assert tuples(rows, *shown) == Counter(
         [(0, "ITSold", None, 2), *((urn, "ITSold", None, 1) for urn in range(6))]
         + [(5, "ITSold", None, 2), (5, "ITSold", 3, 3), (5, "ITSold", 3, 4)]
         + [(20, "ITSNA", 2, 1), (21, "ITStie", 1, 1), (22, "ITSsame", 2, 1)]

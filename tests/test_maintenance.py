@@ -67,8 +67,9 @@ def test_lineage_refresh_equals_two_rebuilds(request, spark, tables, tmp_path, o
     updated = write_tables(tmp_path, like=folder, establishments=entries)
     old, new = (keyed(by_sql(source, "current_urn_map"), "urn") for source in (folder, updated))
 
+    compared = ("current_urn", "number_of_links")
     assert tuples(lineage_refresh(spark, folder, output_dir)) == Counter(
-        (*key, change, *(row.get(name) for name in ("current_urn", "number_of_links") for row in rows))
+        (*key, change, *(row.get(name) for name in compared for row in rows))
         for key, change, *rows in changes_between(old, new)
     )
     assert lineage_refresh(spark, folder, output_dir).isEmpty()
@@ -122,7 +123,10 @@ def test_a_refresh_drops_emptied_years_and_touches_no_other(spark, tmp_path, out
     folder = write_tables(
         tmp_path,
         column_rules=[("id", "inspection_id"), ("day", "inspection_date")],
-        workbook_sheets=[sheet(1, ["Id", "Day"], period_end=date(2018, 1, 31)), sheet(2, ["Id", "Day"])],
+        workbook_sheets=[
+            sheet(1, ["Id", "Day"], period_end=date(2018, 1, 31)),
+            sheet(2, ["Id", "Day"], period_end=date(2019, 1, 31)),
+        ],
         monthly_rows=[(1, 3, 1, ["moved", "2016-01-01"]), (2, 3, 1, ["moved", "2017-01-01"])],
         historical_rows=[inspection(1, 1, "kept"), inspection(2, None, "undated", None)],
     )

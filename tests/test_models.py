@@ -44,7 +44,8 @@ def test_risk_ranks_and_matches_later_outcomes(spark, sample_dir, output_dir):
 def test_imputed_grades_are_mostly_right(spark, sample_dir, output_dir):
     rows = overall_grade_imputation(spark, sample_dir, output_dir).collect()
 
-    own = {row["inspection_id"]: row for row in by_sql(sample_dir, "credited_versions") if row["is_own"]}
+    credited = by_sql(sample_dir, "credited_versions")
+    own = {row["inspection_id"]: row for row in credited if row["is_own"]}
     known = [row for row in rows if row.known_grade]
     days = [own[row.inspection_id]["inspection_date"] for row in known]
     assert all(day is None or day.year % 2 for day in days)
@@ -102,7 +103,8 @@ def test_block_counts_give_the_model_that_listing_all_pairs_would(spark, awkward
 
 def test_clusters_explain_most_of_the_spread(spark, sample_dir, output_dir):
     clusters = defaultdict(list)
-    for _, *point, cluster_id in school_trajectory_clusters(spark, sample_dir, output_dir).collect():
+    schools = school_trajectory_clusters(spark, sample_dir, output_dir).collect()
+    for _, *point, cluster_id in schools:
         clusters[cluster_id].append(point)
 
     def spread(points):

@@ -52,16 +52,19 @@ def test_ordered_groups_equal_plain_windows_and_split_the_hot_group(spark):
 def test_as_of_takes_the_latest_state_on_or_before_the_day(spark):
     draw = random.Random(1)
     days = [date(2020, 1, 1) + timedelta(n) for n in range(30)] + [None]
-    states = {(draw.choice(KEYS), draw.choice(days[5:])): draw.choice([1, 2, None]) for _ in range(40)}
+    states = {
+        (draw.choice(KEYS), draw.choice(days[5:])): draw.choice([1, 2, None]) for _ in range(40)
+    }
     questions = [(draw.choice([*KEYS, 4]), draw.choice(days)) for _ in range(300)]
 
     def answer(key, day):
-        known = [since for k, since in states if key and k == key and since and day and since <= day]
+        starts = [since for other, since in states if key and other == key and since]
+        known = [since for since in starts if day and since <= day]
         return (max(known), states[key, max(known)]) if known else (None, None)
 
     joined = as_of(
         frame(spark, "key int, day date", questions),
-        frame(spark, "key int, since date, grade int", [(*at, grade) for at, grade in states.items()]),
+        frame(spark, "key int, since date, grade int", [(*at, states[at]) for at in states]),
         "key",
         "day",
         since="since",
@@ -71,7 +74,8 @@ def test_as_of_takes_the_latest_state_on_or_before_the_day(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_hot_keys_changes_no_lookup(spark, how):
-    rows = spark.range(120_000).selectExpr("id % 7 AS value", "array(1, 2, NULL, id)[id % 4] AS key")
+    key = "array(1, 2, NULL, id)[id % 4] AS key"
+    rows = spark.range(120_000).selectExpr(key, "id % 7 AS value")
     table = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (None, "c"), (7, "d")])
     salted = salted_lookup(rows, table, ["key"], how, spread_by=["value"])
     assert tuples(salted) == tuples(lookup(rows, table, ["key"], how))

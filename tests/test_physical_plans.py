@@ -36,10 +36,11 @@ def many(spark):
 
 
 def largest_share(rows):
-    """The share of the rows that the busiest task produces, without help from adaptive execution."""
+    """The share of the rows that the busiest task produces, with adaptive execution off."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         tasks = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
-        sizes = [row[1] for row in tasks.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
+        counted = tasks.groupBy("task").agg(F.count("*").alias("size"), F.max("content"))
+        sizes = [task.size for task in counted.collect()]
     return max(sizes) / sum(sizes)
 
 

@@ -22,7 +22,7 @@ PAIRS = "key int, value string"
 def nasty_texts():
     """Made-up text full of the characters that CSV writers and readers treat specially."""
     draw = random.Random(0)
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "é", "😀", "a", "NA", "\0", "\N{BYTE ORDER MARK}"]
+    pieces = [*'",\n\r\\ \t#é😀a\0\N{BYTE ORDER MARK}', "\r\n", "NA"]
     return pieces + ["".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(2000)]
 
 
@@ -80,7 +80,8 @@ def test_the_registers_text_survives_its_csv_cut(spark, tmp_path, output_dir):
     entries = [school(urn, establishment_name=name, postcode=name) for urn, name in names.items()]
     register = register_load(spark, write_tables(tmp_path, establishments=entries), output_dir)
 
-    expected = ((urn, None, None) if name == "NA" else (urn, name, name) for urn, name in names.items())
+    texts = {urn: None if name == "NA" else name for urn, name in names.items()}
+    expected = ((urn, text, text) for urn, text in texts.items())
     assert tuples(register, "urn", "establishment_name", "postcode") == Counter(expected)
     assert list(Path(output_dir).rglob("establishments20210104.csv"))
 
@@ -113,7 +114,8 @@ def test_an_absent_column_is_named(spark, tmp_path):
 
 def test_unnumbered_historical_rows_are_quarantined(spark, tmp_path, output_dir):
     rows = [inspection(no, 1, number) for no, number in enumerate([None, " ", "NULL", " 12 "])]
-    loaded = historical_extract_load(spark, write_tables(tmp_path, historical_rows=rows), output_dir)
+    folder = write_tables(tmp_path, historical_rows=rows)
+    loaded = historical_extract_load(spark, folder, output_dir)
     assert set(tuples(loaded, "row_no", "inspection_id")) == {(2, "ITSNULL"), (3, "ITS12")}
     quarantine = Store(spark, output_dir).read("historical_quarantine")
     assert set(tuples(quarantine, "row_no")) == {(0,), (1,)}
