@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradetrail.operators.graphs import connected_components, distances_to
-from gradetrail.operators.joins import matching, salted_lookup
+from gradetrail.operators.graphs import connected_components, distances
+from gradetrail.operators.joins import salted_lookup
 from gradetrail.plans.lineage import chain_members
 from gradetrail.plans.register import is_closed, is_open
 from gradetrail.plans.stages import Stages
@@ -89,9 +89,8 @@ def school_families(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def descendants(candidates: DataFrame, register: DataFrame) -> DataFrame:
     """Each closed school with each open school that links lead to, and the fewest hops there."""
-    open_schools = register.filter(is_open()).selectExpr("urn AS node")
-    routes = distances_to(_edges(candidates), open_schools).toDF("urn", "open_urn", "hops")
-    return matching(routes, register.filter(is_closed()), ["urn"])
+    closed, still_open = (register.filter(test).select("urn") for test in (is_closed(), is_open()))
+    return distances(_edges(candidates), closed, still_open).toDF("urn", "open_urn", "hops")
 
 
 def open_descendants(spark: SparkSession, input_dir: str) -> DataFrame:

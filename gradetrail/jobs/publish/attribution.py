@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradetrail.columns import HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.plans.history import with_close_date
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
@@ -18,6 +19,11 @@ def inspected_school(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def own_inspections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each inspection once, under the school inspected: the table to count inspections on."""
+    return Stages(spark, input_dir, HISTORY_VALUES).own.select(*INSPECTION_KEY, *HISTORY_VALUES)
+
+
 def inherited_inspections(spark: SparkSession, input_dir: str) -> DataFrame:
     """Copy each school's own inspections onto all its successors."""
     stages = Stages(spark, input_dir)

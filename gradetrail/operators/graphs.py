@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import flag_matches, lookup, salted_join
+from gradetrail.operators.joins import lookup, matching, salted_join
 from gradetrail.sources.scratch import materialize
 
 # Each pass multiplies the distance covered by one more than this.
@@ -93,17 +93,28 @@ def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """The fewest `hops` from each `source` to each other `target` that is a `node` of the goals.
+def distances(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFrame:
+    """The fewest `hops` from each start (source) to each other goal (target) that it can reach.
+
+    `starts` and `goals` each have a single column of nodes.
 
     The stride doubles with each pass: a route of exactly one stride is joined to every known route
-    from where it ends. Routes to other nodes are kept only while they are one stride long, so a
-    long chain with one goal stays linear in size. The walk ends when no goal is a full stride from
-    anywhere, since a longer route would end in such a stretch.
+    from where it ends. Routes to other nodes than goals are kept only while they are one stride
+    long, so a long chain with one goal stays linear in size. The walk ends when no goal is a full
+    stride from anywhere, since a longer route would end in such a stretch.
     """
-    steps = edges.filter("source != target").selectExpr("source", "target", "1 AS hops").distinct()
-    goal_nodes = goals.selectExpr("node AS target")
-    routes = materialize(flag_matches(steps, goal_nodes, ["target"], "is_goal"))
+    starts, goals = starts.toDF("source"), goals.toDF("target")
+    edges = edges.filter("source != target")
+    # Edges that no wanted route can enter or leave would only multiply at a hub.
+    entered = matching(edges, stack(starts, edges.selectExpr("target AS source")), ["source"])
+    exits = (
+        goals.selectExpr("target", "true AS is_goal")
+        .union(edges.selectExpr("source", "false"))
+        .groupBy("target")
+        .agg(F.bool_or("is_goal").alias("is_goal"))
+    )
+    steps = lookup(entered, exits, ["target"], "inner").distinct()
+    routes = materialize(steps.withColumn("hops", F.lit(1)))
     stride = 1
     while not routes.filter(f"is_goal AND hops = {stride}").isEmpty():
         strides = routes.filter(f"hops = {stride}").selectExpr("source", "target AS via")
@@ -118,4 +129,4 @@ def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
             .agg(F.min("hops").alias("hops"))
             .filter(f"is_goal OR hops = {stride}")
         )
-    return routes.filter("is_goal").select("source", "target", "hops")
+    return matching(routes.filter("is_goal"), starts, ["source"]).select("source", "target", "hops")

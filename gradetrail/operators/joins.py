@@ -4,12 +4,15 @@ No side is forced into a broadcast: Spark broadcasts one whose measured size is
 threshold, and shuffles otherwise.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 _SALT = "_salt"
 
 # Keys are counted on this share of the rows, and get a salt for every so many rows. A key that is
@@ -70,6 +73,7 @@ def salted_lookup(
     if not hottest:
         return lookup(rows, table, keys, how)
 
+    _log.info("Salting %d hot values of (%s)", len(hottest), ", ".join(keys))
     most = 4 * _shuffle_partitions(rows)
     entries = ", ".join(f"{hot.digest}L, {min(math.ceil(hot.salts), most)}" for hot in hottest)
     salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), digest), F.lit(1))

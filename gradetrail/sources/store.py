@@ -6,6 +6,7 @@ a rerun replaces a table by pointing elsewhere. Nothing is ever overwritten or d
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from gradetrail.errors import ConcurrentCommitError
 from gradetrail.sources import csv_files, files
 from gradetrail.sources.scratch import new_folder
 
+_log = logging.getLogger(__name__)
+
 _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**csv_files.WRITE_OPTIONS, "maxRecordsPerFile": csv_files.ROWS_PER_FILE},
@@ -110,6 +113,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "output")
+        names = files.list_names(spark, f"{self.root}/_commits")
+        versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        self._known_version = max(versions, default=0)
 
     def snapshot(self) -> Snapshot:
         """The store as its latest commit left it. Later commits do not disturb a snapshot."""
@@ -127,16 +133,24 @@ class Store:
         version = draft.version + 1
         manifest = json.dumps({"version": version, "batch": draft.batch, "tables": draft.tables})
         try:
-            files.create_text(self.spark, f"{self.root}/_commits/{version:010d}.json", manifest)
+            files.create_text(self.spark, self._manifest_path(version), manifest)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.root} already has version {version}") from error
+        _log.info("Published version %d of %s: %s", version, self.root, ", ".join(draft.tables))
 
     def publish(self, name: str, rows: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Replace one table in a commit of its own, and return its rows as read back."""
         with self.commit() as draft:
             return draft.write(name, rows, fmt)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
+
     def _latest_manifest(self) -> dict:
-        folder = f"{self.root}/_commits"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")) if names else {}
+        version = self._known_version
+        while files.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        self._known_version = version
+        if version == 0:
+            return {}
+        return json.loads(files.read_text(self.spark, self._manifest_path(version)))

@@ -80,17 +80,20 @@ def test_components_equal_a_search_from_every_node(spark, seed):
     )
 
 
-def test_distances_equal_a_search_from_every_node(spark):
+@pytest.mark.parametrize("every", [1, 7])
+def test_distances_equal_a_search_from_each_start(spark, every):
     edges = tangle(3)
     goals = {*range(0, 120, 9), *range(400, 420), edges[-1][1], edges[-200][1], 9999}
+    starts = {source for source, _ in edges if source % every == 0}
 
-    routes = graphs.distances_to(
-        frame(spark, EDGES, edges), frame(spark, "node bigint", [(goal,) for goal in goals])
+    routes = graphs.distances(
+        frame(spark, EDGES, edges),
+        *(frame(spark, "node bigint", [(node,) for node in nodes]) for nodes in (starts, goals)),
     )
 
     assert tuples(routes) == Counter(
         (source, target, hops)
-        for source in {source for source, _ in edges}
+        for source in starts
         for target, hops in hops_from(source, edges).items()
         if target in goals and hops
     )
