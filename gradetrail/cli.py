@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = store.publish(job.__name__, job(spark, **options))
     except (DataCheckError, SchemaError, FileNotFoundError) as error:
         raise SystemExit(f"{job.__name__} stopped: {error}") from error
-    result.show()
+    result.show(truncate=40)
     snapshot = store.snapshot()
     for name in sorted(snapshot.tables):
         print(f"{name}: {' '.join(snapshot.paths(name))}")

@@ -18,5 +18,5 @@ def first_label(conditions: Mapping[str, Column] | Mapping[int, Column]) -> Colu
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """An array with the label of every condition that holds."""
-    labels = (F.when(condition, label) for label, condition in conditions.items())
-    return F.array_compact(F.array(*labels))
+    labels = (F.when(condition, label).otherwise("") for label, condition in conditions.items())
+    return F.array_remove(F.array(*labels), "")

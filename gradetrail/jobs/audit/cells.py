@@ -14,7 +14,6 @@ from gradetrail.functions.text import read_cell, text_or_null
 from gradetrail.plans.extracts import MONTHLY_NULLS, index_array, on_tabs, once_each
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
-from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Store
 
 # The letter that stands for each state of a cell, and the column that counts it.
@@ -48,17 +47,13 @@ def extract_row_quarantine(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write doubtful and sound monthly rows apart, and list every reason for each doubt."""
-    checked = materialize(with_doubts(Stages(spark, input_dir).monthly()))
-    checked = materialize(with_doubts(Stages(spark, input_dir).monthly()))
-    is_doubtful = F.array_size("reasons") > 0
-    beyond_doubt = checked.filter(~is_doubtful).drop("reasons", "cells")
+    stages = Stages(spark, input_dir)
+    tables = ("row_quarantine", "sound_rows")
     with Store(spark, output_dir).commit() as draft:
-        doubtful, sound = side_by_side(
-            spark,
-            partial(draft.write, "row_quarantine", checked.filter(is_doubtful)),
-            partial(draft.write, "sound_rows", beyond_doubt),
-        )
-        loaded, *written = side_by_side(spark, checked.count, doubtful.count, sound.count)
+        draft.write_apart(with_doubts(stages.monthly()), F.array_size("reasons") > 0, *tables)
+        doubtful, sound = map(draft.read, tables)
+        delivered = once_each(on_tabs(stages.table("monthly_rows"), stages.data_sheets))
+        loaded, *written = side_by_side(spark, delivered.count, doubtful.count, sound.count)
         if sum(written) != loaded:
             raise DataCheckError(f"{loaded} rows were loaded, but {sum(written)} written")
     return doubtful.select("sheet_id", "row_no", F.explode("reasons").alias("reason"), "urn")

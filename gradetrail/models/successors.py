@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gradetrail.functions.names import plain_words
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import lookup, spread
 from gradetrail.operators.ranking import best_row, top_rows
 from gradetrail.plans.register import ENTRY_COLUMNS, is_closed
 from gradetrail.plans.stages import Stages
@@ -149,7 +149,7 @@ def successor_match_model(
     stages = Stages(spark, input_dir)
     register = stages.register
     schools, admitted = side_by_side(
-        spark, lambda: materialize(with_clues(register)), lambda: stages.admitted
+        spark, lambda: materialize(with_clues(spread(register, "urn"))), lambda: stages.admitted
     )
     chances = fit(schools.filter(F.col("close_date") < train_before), schools, admitted)
 

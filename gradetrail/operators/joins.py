@@ -60,7 +60,8 @@ def salted_lookup(
     same keys. A row's salt comes from `spread_by` and from the partition that it is read in, which
     parts even exact copies and is the same when a task is retried.
     """
-    digest = F.xxhash64(*keys)
+    # Equal keys of different types must hash alike, or their salts would not meet.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counted = (rows if like is None else like).select(digest.alias("digest"))
     hottest = (
         counted.sample(_COUNTED_SHARE, seed=0)

@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradetrail.errors import ConcurrentCommitError
@@ -85,6 +86,16 @@ class Draft(Snapshot):
         self.declare(name, rows.schema, earlier + self._folders(name))
         return added
 
+    def write_apart(self, rows: DataFrame, condition: Column, where: str, elsewhere: str) -> None:
+        """Replace two tables in one pass: the rows where a condition holds, and the rest."""
+        folder = self.new_folder(f"{where}_and_{elsewhere}")
+        sorted_out = rows.withColumn("table", F.when(condition, where).otherwise(elsewhere))
+        sorted_out.write.partitionBy("table").parquet(f"{self.root}/{folder}")
+        for name in (where, elsewhere):
+            leaf = f"{folder}/table={name}"
+            has_rows = files.exists(self.spark, f"{self.root}/{leaf}")
+            self.declare(name, rows.schema, [leaf] if has_rows else [])
+
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Collection[int | None] = ()
     ) -> None:

@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import batched
+from typing import IO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -34,6 +35,8 @@ _RECORD = pa.schema(
 _RECORD_DDL = """path string, modified bigint, sheet_no int, sheet_name string, row_no bigint,
     cells array<string>, error string"""
 _RECORDS_PER_BATCH = 2000
+_CHUNK_BYTES = 16_000
+_MOST_COLUMNS = 16_384
 
 # What the zip and XML readers raise on a damaged, encrypted or foreign file.
 _DAMAGE = (
@@ -54,19 +57,39 @@ _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Ca-cE-Fe-f][0-9A-Fa-f]{3})_")
 
 
 def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
 
 
-def _text(item: ElementTree.Element) -> str:
-    runs = (part for part in item if part.tag.endswith(("}t", "}r")))
-    texts = (part.text or "" for run in runs for part in run.iter() if part.tag.endswith("}t"))
-    return _unescaped("".join(texts))
+def _text(item: ElementTree.Element, namespace: str) -> str:
+    """A string item's text, whether it is plain or in several formatted runs."""
+    text = item.findtext(f"{namespace}t")
+    if text is None:
+        text = "".join(run.text or "" for run in item.iterfind("{*}r/{*}t"))
+    return _unescaped(text)
+
+
+def _row_elements(sheet: IO[bytes]) -> Iterator[ElementTree.Element]:
+    """A tab's rows, parsed a chunk at a time and then let go, so that a tab may be of any size."""
+    builder = ElementTree.TreeBuilder()
+    so_far = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := sheet.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in so_far.iterfind("*/{*}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from so_far.iterfind("*/{*}sheetData/*")
 
 
 def _column_index(address: str) -> int:
     index = 0
     for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
+    if index > _MOST_COLUMNS:
+        raise ValueError(f"there is no cell {address}")
     return index - 1
 
 
@@ -82,7 +105,10 @@ class _Workbook:
             for key, link in tab.items()
             if key.endswith("}id")
         ]
-        self._strings = [_text(item) for item in self._part("xl/sharedStrings.xml")]
+        self._namespace = book.tag.removesuffix("workbook")
+        self._value_tag = f"{self._namespace}v"
+        items = self._part("xl/sharedStrings.xml")
+        self._strings = [_text(item, self._namespace) for item in items]
         self._date_styles = self._find_date_styles()
         counts_from_1904 = any(part.get("date1904") in ("1", "true") for part in book)
         self._epoch = datetime(1904, 1, 1) if counts_from_1904 else datetime(1899, 12, 30)
@@ -102,14 +128,14 @@ class _Workbook:
         numbered = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
         return {str(number) for number, style in numbered if style.get("numFmtId") in formats}
 
-    def _value(self, cell: ElementTree.Element, namespace: str) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+    def _value(self, cell: ElementTree.Element) -> str | None:
+        kind, stored = cell.get("t", "n"), cell.findtext(self._value_tag)
+        if stored and kind == "s":
+            return self._strings[int(stored)]
         if kind == "inlineStr":
-            return "".join(map(_text, cell))
+            return "".join(_text(item, self._namespace) for item in cell)
         if not stored or kind == "e":
             return None
-        if kind == "s":
-            return self._strings[int(stored)]
         if kind == "b":
             return "TRUE" if stored == "1" else "FALSE"
         if kind == "n" and cell.get("s") in self._date_styles:
@@ -121,15 +147,12 @@ class _Workbook:
     def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
         """Each stored row's number and cells. A cell that the file leaves out is None."""
         number = 0
-        for _, element in ElementTree.iterparse(self._archive.open(part)):
-            if not element.tag.endswith("}row"):
-                continue
-            namespace, cells = element.tag.removesuffix("row"), []
-            for cell in element:
-                cells += [None] * (_column_index(cell.get("r", "")) - len(cells))
-                cells.append(self._value(cell, namespace))
-            number = int(element.get("r", number + 1))
-            element.clear()
+        for row in _row_elements(self._archive.open(part)):
+            number, cells = int(row.get("r", number + 1)), []
+            for cell in row:
+                if address := cell.get("r"):
+                    cells += [None] * (_column_index(address) - len(cells))
+                cells.append(self._value(cell))
             yield number, cells
 
 

@@ -75,3 +75,7 @@ def fold_into(store: Store, stream: DataFrame, fold: Callable[[Draft, DataFrame]
         query.awaitTermination()
     finally:
         query.stop()
+    if store.snapshot().version == 0:
+        # No file has arrived yet. An empty batch creates the tables, so that they can be read.
+        with store.commit() as draft:
+            fold(draft, store.spark.createDataFrame([], stream.schema))

@@ -73,8 +73,8 @@ def test_as_of_takes_the_latest_state_on_or_before_the_day(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_hot_keys_changes_no_lookup(spark, how):
-    key = "array(1, 2, NULL, id)[id % 4] AS key"
+def test_salting_changes_no_lookup_even_between_key_types(spark, how):
+    key = "int(array(1, 2, NULL, id)[id % 4]) AS key"
     rows = spark.range(120_000).selectExpr(key, "id % 7 AS value")
     table = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (None, "c"), (7, "d")])
     salted = salted_lookup(rows, table, ["key"], how, spread_by=["value"])

@@ -75,6 +75,27 @@ def test_a_backfilled_history_equals_the_rebuild(request, spark, tables):
     assert_same_rows(records(job(spark, folder)), expected(job, folder))
 
 
+def test_a_table_of_many_files_is_backfilled_in_place(spark, awkward_dir, tmp_path, output_dir):
+    job, table = register.stream_register_activity, "register_updates"
+    rows = read_rows(awkward_dir, table)
+    for part in range(7):
+        write_rows(tmp_path / f"{table}.parquet/{part}.parquet", table, rows[part::7])
+
+    assert_same_rows(records(job(spark, str(tmp_path), output_dir)), expected(job, awkward_dir))
+    stored = Store(spark, output_dir).snapshot()
+    assert (stored.batch, list(stored.tables)) == (2, [register.ACTIVITY.name])
+
+
+def test_an_inbox_may_start_out_empty(spark, awkward_dir, tmp_path, output_dir):
+    job, inbox = extracts.stream_latest_rating, tmp_path / "monthly_rows"
+    inbox.mkdir()
+    assert job(spark, awkward_dir, output_dir, str(tmp_path)).isEmpty()
+
+    write_rows(inbox / "first.parquet", "monthly_rows", read_rows(awkward_dir, "monthly_rows"))
+    ratings = job(spark, awkward_dir, output_dir, str(tmp_path))
+    assert_same_rows(records(ratings), expected(job, awkward_dir))
+
+
 def test_the_landing_log_accounts_for_every_row(spark, awkward_dir, output_dir):
     for _ in range(2):
         landed = extracts.stream_extract_landing(spark, awkward_dir, output_dir)
