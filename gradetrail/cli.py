@@ -26,7 +26,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.annotation in _OPTION_TYPES and parameter.name != "output_dir":
-            kind, default = _OPTION_TYPES[parameter.annotation], parameter.default
+            kind = _OPTION_TYPES[parameter.annotation]
+            default = date.today() if parameter.name == "run_date" else parameter.default
             command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 

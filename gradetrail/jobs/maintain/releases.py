@@ -38,9 +38,10 @@ def last_two_releases(stages: Stages) -> list[DataFrame]:
 
     def release(versions: DataFrame) -> DataFrame:
         inspections = materialize(canonical.choose(versions))
-        return history.build(inspections, stages.register, predecessors).select(*HISTORY_COLUMNS)
+        entries = history.entries_of(inspections, stages.register, walks)
+        return history.number(entries, stages.register).select(*HISTORY_COLUMNS)
 
-    best, predecessors = side_by_side(stages.spark, best_of_each_side, lambda: stages.predecessors)
+    best, walks = side_by_side(stages.spark, best_of_each_side, lambda: stages.walks)
     return side_by_side(
         stages.spark, partial(release, best.filter("NOT is_newest")), partial(release, best)
     )

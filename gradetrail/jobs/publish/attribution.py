@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gradetrail.columns import HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.plans.history import with_close_date
 from gradetrail.plans.stages import Stages
-from gradetrail.session import side_by_side
 
 _KEYS = ("urn", "inspection_id", "inspection_urn")
 _VALUES = ("inspection_date", "publication_date", "overall_effectiveness")
@@ -27,8 +26,8 @@ def own_inspections(spark: SparkSession, input_dir: str) -> DataFrame:
 def inherited_inspections(spark: SparkSession, input_dir: str) -> DataFrame:
     """Copy each school's own inspections onto all its successors."""
     stages = Stages(spark, input_dir)
-    own, predecessors = side_by_side(spark, lambda: stages.own, lambda: stages.predecessors)
-    inherited = own.withColumnRenamed("urn", "link_urn").join(predecessors, "link_urn")
+    heirs = stages.inspected_predecessors
+    inherited = heirs.join(stages.own.withColumnRenamed("urn", "link_urn"), "link_urn")
     return inherited.select(*_KEYS, "hops", *_VALUES)
 
 

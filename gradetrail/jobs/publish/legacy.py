@@ -4,23 +4,24 @@ That file differs from `outputs.inspection_history` in four ways, all reproduced
 
 * Historical rows without a number are kept, under one placeholder id.
 * Of equally judged versions of an inspection the first listed wins, whatever their dates.
-* An inspection inherited over five or more links is repeated (see `inherited_copies`).
+* An inspection inherited over five or more links is repeated (see `copy_places`).
 * A listed inspection whose own or inherited row has no overall grade is added again, with the
   listed values, once for each copy of that row.
 
-Where inherited rows share a publication date, the copies of the nearer predecessor are numbered
-first. The earlier job could interleave them if both lay five or more links back.
+The rows are the same, history_order included; their order in the file is not, so sort both files
+before comparing them.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradetrail.columns import HISTORY_COLUMNS, HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.functions.logic import first_label
-from gradetrail.operators.checks import require_none
+from gradetrail.operators.checks import stack
 from gradetrail.operators.ranking import best_row
-from gradetrail.plans import canonical, extracts, history
+from gradetrail.plans import canonical, extracts, history, lineage
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.scratch import materialize
@@ -29,24 +30,26 @@ from gradetrail.sources.store import Store
 PLACEHOLDER_NUMBER = "NA"
 
 # The earlier job's working table more than doubled with each link of a chain, and passed two
-# billion rows before this many. So there is no earlier file to reproduce for a longer chain.
+# billion rows before this many. So it set no precedent for a school further back, whose
+# inspections are written once.
 LONGEST_CHAIN = 32
 
 
-def inherited_copies() -> list[int]:
-    """How often the earlier file repeats a predecessor that lies 1, 2, 3 ... links back.
+def copy_places() -> list[list[int]]:
+    """For a school 0, 1, 2 ... links back, the place of each of its copies in the earlier file.
 
-    It has a row for each way in which the distance is a route of the level below plus a route of
-    any lower level. Counted by length, those ways are a convolution.
+    That file has a copy for each way in which the distance is a route of the level below its own
+    plus a route of any lower level. The places break ties between equal publication dates.
     """
-    newest = np.zeros(LONGEST_CHAIN + 1, dtype=np.int64)
-    newest[1] = 1
-    known = copies = newest
-    while copies[-1] == 0:
-        newest = np.convolve(newest, known)[: LONGEST_CHAIN + 1]
-        known = known + newest
-        copies = np.where(copies > 0, copies, newest)
-    return copies[1:].tolist()
+    routes, newest = [1], [1]
+    places = [[0], [1]]
+    while len(places) <= LONGEST_CHAIN:
+        newest = [first + rest for first in newest for rest in routes]
+        numbered = list(enumerate(newest, start=len(routes) + 1))
+        distances = range(len(places), max(newest) + 1)
+        places += [[place for place, length in numbered if length == hops] for hops in distances]
+        routes += newest
+    return places
 
 
 def _legacy_inspections(stages: Stages) -> DataFrame:
@@ -65,56 +68,49 @@ def _legacy_inspections(stages: Stages) -> DataFrame:
     return materialize(history.attribute(materialize(rows), stages.register))
 
 
-def legacy_rows(stages: Stages) -> DataFrame:
-    """The earlier file's distinct entries, each with the number of `copies` that it had there."""
-    listed, predecessors = side_by_side(
-        stages.spark, lambda: _legacy_inspections(stages), lambda: stages.predecessors
-    )
-    too_long = stages.walks.filter(f"cycle_id IS NULL AND number_of_links > {LONGEST_CHAIN}")
-    require_none(too_long, "the earlier job could not have finished on these chains")
-
-    copies_by_hops = F.lit([1, *inherited_copies()])
-    entries = materialize(
-        history.hand_down(listed, predecessors).withColumn(
-            "copies", copies_by_hops[F.expr("coalesce(hops, 0)")]
-        )
+def legacy_entries(stages: Stages) -> DataFrame:
+    """The earlier file's rows before numbering. `hops` holds each copy's place."""
+    listed, walks = side_by_side(
+        stages.spark, lambda: _legacy_inspections(stages), lambda: stages.walks
     )
-    ungraded = entries.filter("hops IS NOT NULL AND overall_effectiveness IS NULL")
+    known = copy_places()
+    by_hops = F.from_json(F.lit(json.dumps(known)), "array<array<int>>")
+    places = F.coalesce(F.get(by_hops, "hops"), F.array(F.col("hops") + max(known[-1])))
+    entries = history.hand_down(listed, lineage.predecessors(walks, among=listed))
+    copies = materialize(entries.withColumn("hops", F.explode(places)))
+    ungraded = copies.filter("hops IS NOT NULL AND overall_effectiveness IS NULL")
     added_again = listed.drop("is_own", "rating_sum").join(
-        ungraded.select(*INSPECTION_KEY, "copies"), list(INSPECTION_KEY)
-    )
-    return entries.unionByName(added_again, allowMissingColumns=True)
-
-
-def spell_out(rows: DataFrame, register: DataFrame) -> DataFrame:
-    """Repeat and number `legacy_rows`. Copies are made last, so they are never sorted."""
-    so_far = Window.partitionBy("urn").orderBy("history_order")
-    return (
-        history.number(rows, register)
-        .withColumn("last", F.sum("copies").over(so_far).cast("int"))
-        .withColumn("history_order", F.expr("explode(sequence(last - copies + 1, last))"))
-        .select(*HISTORY_COLUMNS)
+        ungraded.select(*INSPECTION_KEY), list(INSPECTION_KEY)
     )
+    return copies.unionByName(added_again, allowMissingColumns=True)
 
 
 def legacy_parity_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the earlier job's history file, with its accidental repeats and placeholder ids."""
+    """Write the earlier job's history file, with its accidental repeats and placeholder ids.
+
+    Schools that are further from their latest successor than that job could follow are listed in
+    the table `beyond_legacy`. If there are any, it would have made no file from this input.
+    """
     stages = Stages(spark, input_dir, HISTORY_VALUES)
-    rows = spell_out(legacy_rows(stages), stages.register)
-    return Store(spark, output_dir).publish("legacy_history", rows, "csv")
+    rows = history.number(legacy_entries(stages), stages.register).select(*HISTORY_COLUMNS)
+    too_far = stages.walks.filter(f"cycle_id IS NULL AND number_of_links > {LONGEST_CHAIN}")
+    with Store(spark, output_dir).commit() as draft:
+        draft.write("beyond_legacy", too_far.drop("cycle_id"))
+        return draft.write("legacy_history", rows, "csv")
 
 
 def migration_differences(legacy: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per school and inspection on which the earlier file and the history disagree."""
     values = F.struct("inspection_urn", *HISTORY_VALUES).alias("values")
-    both = legacy.select(*INSPECTION_KEY, values, "copies").unionByName(
-        entries.select(*INSPECTION_KEY, values), allowMissingColumns=True
+    both = stack(
+        legacy.select(*INSPECTION_KEY, values, F.lit(True).alias("is_legacy")),
+        entries.select(*INSPECTION_KEY, values, F.lit(False).alias("is_legacy")),
     )
     compared = both.groupBy(*INSPECTION_KEY).agg(
-        F.expr("coalesce(sum(copies), 0) AS legacy_rows"),
-        F.expr("count_if(copies IS NULL) AS history_rows"),
+        F.expr("count_if(is_legacy) AS legacy_rows"),
+        F.expr("count_if(NOT is_legacy) AS history_rows"),
         F.expr("min(values) != max(values) AS values_differ"),
     )
     placeholder = F.col("inspection_id") == extracts.ID_PREFIX + PLACEHOLDER_NUMBER
@@ -135,5 +131,5 @@ def migration_differences(legacy: DataFrame, entries: DataFrame) -> DataFrame:
 def legacy_migration_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell users of the earlier history file which of its rows change with the move, and how."""
     stages = Stages(spark, input_dir, HISTORY_VALUES)
-    both = side_by_side(spark, lambda: legacy_rows(stages), lambda: stages.entries)
+    both = side_by_side(spark, lambda: legacy_entries(stages), lambda: stages.entries)
     return migration_differences(*both)

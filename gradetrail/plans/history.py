@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gradetrail.columns import INSPECTION_KEY
 from gradetrail.operators.joins import salted_lookup
 from gradetrail.operators.ranking import best_row
+from gradetrail.plans import lineage
 
 
 def with_close_date(inspections: DataFrame, register: DataFrame) -> DataFrame:
@@ -88,6 +89,6 @@ def number(entries: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def build(inspections: DataFrame, register: DataFrame, predecessors: DataFrame) -> DataFrame:
-    """The numbered history of canonical inspections, still with `hops` and `source_order`."""
-    return number(hand_down(attribute(inspections, register), predecessors), register)
+def entries_of(inspections: DataFrame, register: DataFrame, walks: DataFrame) -> DataFrame:
+    """Attribute canonical inspections and hand them down. They are read several times."""
+    return hand_down(attribute(inspections, register), lineage.predecessors(walks, inspections))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.graphs import follow_to_end
-from gradetrail.operators.joins import lookup, spread
+from gradetrail.operators.joins import lookup, matching, spread
 from gradetrail.plans.register import PLANNED
 
 
@@ -39,15 +39,20 @@ def chain_members(walks: DataFrame) -> DataFrame:
     return earlier.unionByName(latest)
 
 
-def predecessors(walks: DataFrame) -> DataFrame:
+def predecessors(walks: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each school (urn) with each earlier school of its chain (link_urn), `hops` links back.
 
+    With `among`, only the earlier schools whose urn occurs there are paired.
+
     A school lists the places after its own and looks up who holds each. The work is then one
     lookup per row of the result, and a long chain is spread over as many keys as it has schools.
     Spark cannot foresee how many places that makes, so it is kept from broadcasting them.
     """
     places = chain_members(walks).withColumnRenamed("number_of_links", "place")
-    later_places = spread(walks.filter("cycle_id IS NULL"), "urn").selectExpr(
+    earlier = walks.filter("cycle_id IS NULL")
+    if among is not None:
+        earlier = matching(earlier, among, ["urn"])
+    later_places = spread(earlier, "urn").selectExpr(
         "urn AS link_urn",
         "current_urn",
         "number_of_links",

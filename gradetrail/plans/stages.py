@@ -14,7 +14,7 @@ from gradetrail.session import side_by_side
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.tables import SCHEMAS, read_table
 
-# The day of the register's cut, for jobs that are given no run date. No job reads the clock.
+# For a job that is called without a run date. Only the command line reads the clock.
 DEFAULT_RUN_DATE = date(2021, 1, 4)
 
 
@@ -174,11 +174,17 @@ class Stages:
         """The row of each inspection under the school that was inspected."""
         return self.attributed.filter("is_own")
 
+    @_stage
+    def inspected_predecessors(self) -> DataFrame:
+        """Each school with those earlier schools of its chain that list an inspection."""
+        walks, inspections = side_by_side(self.spark, lambda: self.walks, lambda: self.inspections)
+        return lineage.predecessors(walks, among=inspections)
+
     @_stage
     def entries(self) -> DataFrame:
         """The own, inherited and leftover rows of the history."""
         attributed, predecessors = side_by_side(
-            self.spark, lambda: self.attributed, lambda: self.predecessors
+            self.spark, lambda: self.attributed, lambda: self.inspected_predecessors
         )
         return history.hand_down(attributed, predecessors)
 

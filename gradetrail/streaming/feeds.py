@@ -15,8 +15,9 @@ _ROWS_WORTH_A_TASK = 10_000
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in the folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(declared_schema(table))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark would ignore a file whose time is a week before the newest one's.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(declared_schema(table)).options(**options).parquet(folder)
 
 
 def arrivals(store: Store, table: str, input_dir: str, inbox_dir: str | None) -> DataFrame:

@@ -22,9 +22,7 @@ HISTORY = KeyedTable("history", INSPECTION_KEY)
 _REGISTER_COLUMNS = ("urn", "close_date", "establishment_status_code")
 
 
-def refresh(
-    draft: Draft, versions: DataFrame, register: DataFrame, predecessors: DataFrame
-) -> None:
+def refresh(draft: Draft, versions: DataFrame, register: DataFrame, walks: DataFrame) -> None:
     """Apply new versions to the stored history, redoing each step only where its input changed.
 
     A better version reopens the choice per day at its school. A changed canonical row reopens who
@@ -38,7 +36,7 @@ def refresh(
     ids = changed.select("inspection_id")
 
     listings = materialize(CANONICAL.read(draft, among=ids))
-    entries = materialize(history.hand_down(history.attribute(listings, register), predecessors))
+    entries = materialize(history.entries_of(listings, register, walks))
 
     HISTORY.ensure(draft, history.number(entries, register))
     schools = stack(entries.select("urn"), HISTORY.read(draft, among=ids).select("urn"))
@@ -57,11 +55,11 @@ def stream_history_refresh(
     """
     stages, store = Stages(spark, input_dir), Store(spark, output_dir)
     columns = canonical.columns_to_read(HISTORY_VALUES)
-    rows, register, predecessors, _ = side_by_side(
+    rows, register, walks, _ = side_by_side(
         spark,
         lambda: arrivals(store, "monthly_rows", input_dir, inbox_dir),
         lambda: materialize(stages.register.select(*_REGISTER_COLUMNS)),
-        lambda: materialize(stages.predecessors),
+        lambda: stages.walks,
         lambda: stages.cell_indexes,
     )
 
@@ -69,7 +67,7 @@ def stream_history_refresh(
         sources = [stages.repaired(*columns, rows=batch)]
         if HISTORY.name not in draft:
             sources.append(stages.historical(columns))
-        refresh(draft, canonical.versions(*sources, values=HISTORY_VALUES), register, predecessors)
+        refresh(draft, canonical.versions(*sources, values=HISTORY_VALUES), register, walks)
 
     fold_into(store, rows, fold)
     return HISTORY.read(store.snapshot()).select(*HISTORY_COLUMNS)

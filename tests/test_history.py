@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from numpy.polynomial import Polynomial
 
 from gradetrail.errors import DataCheckError
 from gradetrail.jobs.ingest.loads import canonical_inspections, monthly_extract_load
@@ -126,17 +127,42 @@ def test_a_history_with_a_repeated_key_is_not_published(spark, tmp_path, output_
     assert "history" not in Store(spark, output_dir).snapshot()
 
 
-def test_inherited_copies_equal_a_listing_of_all_routes():
-    levels = [[1]]
-    while max(levels[-1]) < legacy.LONGEST_CHAIN:
-        levels.append([a + b for a in levels[-1] for level in levels for b in level])
-    counted = [Counter(level) for level in levels]
-    distances = range(1, legacy.LONGEST_CHAIN + 1)
-    expected = [next(level[hops] for level in counted if hops in level) for hops in distances]
-    assert legacy.inherited_copies() == expected
+def test_legacy_copies_equal_a_count_of_routes_by_convolution():
+    levels = [Polynomial([0, 1])]
+    while levels[-1].degree() < legacy.LONGEST_CHAIN:
+        levels.append(levels[-1] * sum(levels))
+    expected = [
+        next(level.coef[hops] for level in levels if level.degree() >= hops)
+        for hops in range(1, legacy.LONGEST_CHAIN + 1)
+    ]
+    assert list(map(len, legacy.copy_places())) == [1, *expected]
     assert expected[:9] == [1, 1, 1, 1, 2, 2, 2, 1, 11]
 
 
+def test_legacy_copies_of_one_day_take_turns(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        establishments=list(map(school, range(7))),
+        establishment_links=link_lines(*pairwise(range(7))),
+        historical_rows=[inspection(urn, urn, str(urn)) for urn in (0, 1, 5)],
+    )
+    rows = legacy.legacy_parity_export(spark, folder).filter("urn = 6").orderBy("history_order")
+    assert [row.inspection_urn for row in rows.collect()] == [5, 1, 0, 1, 0]
+
+
+def test_a_chain_too_long_for_the_earlier_job_is_reported(spark, tmp_path, output_dir):
+    urns = range(legacy.LONGEST_CHAIN + 2)
+    folder = write_tables(
+        tmp_path,
+        establishments=list(map(school, urns)),
+        establishment_links=link_lines(*pairwise(urns)),
+        historical_rows=[inspection(1, urns[0], "a")],
+    )
+    copies = tuples(legacy.legacy_parity_export(spark, folder, output_dir), "urn")
+    assert [copies[urn,] for urn in urns] == [*map(len, legacy.copy_places()), 1]
+    assert tuples(Store(spark, output_dir).read("beyond_legacy"), "urn") == {(urns[0],): 1}
+
+
 def test_the_legacy_file_keeps_its_accidents(spark, tmp_path):
     folder = write_tables(
         tmp_path,

@@ -1,6 +1,8 @@
 """Streams lose and double nothing across stops, late deliveries and repeated ones."""
 
+import os
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,7 +48,10 @@ def test_a_stream_survives_stops_on_either_side_of_a_commit(
     def deliver(number):
         for table, rows in pending.items():
             new, repeated = rows[number::3], seen[table][::4]
-            write_rows(f"{inbox}/{table}/{number}.parquet", table, new + repeated)
+            path = f"{inbox}/{table}/{number}.parquet"
+            write_rows(path, table, new + repeated)
+            # Each delivery is dated a year before the last, like a file that was held up.
+            os.utime(path, (0, datetime(2020 - number, 1, 1).timestamp()))
             seen[table] += new
 
     def run():
