@@ -93,8 +93,13 @@ def monthly_mix(history: DataFrame, register: DataFrame) -> DataFrame:
             }
         )
     )
-    moves = _moves(operating, "1, int(NULL), 1").unionByName(
-        _moves(graded, "2, int(NULL), -1, overall_effectiveness, 1")
+    # An operating school counts as ungraded, except while a graded span takes it from that count.
+    regraded = "stack(2, overall_effectiveness, 1, NULL, -1) AS (grade, weight)"
+    spans = operating.selectExpr("*", "int(NULL) AS grade", "1 AS weight").unionByName(
+        graded.selectExpr(*operating.columns, regraded)
+    )
+    moves = spans.filter("start < stop").selectExpr(
+        "*", "stack(2, start, weight, stop, -weight) AS (month, change)"
     )
 
     series = Window.partitionBy("phase_of_education", "grade").orderBy("month")
@@ -111,19 +116,6 @@ def monthly_mix(history: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def _moves(spans: DataFrame, grades_and_weights: str) -> DataFrame:
-    """Add each weight to its grade's count where a span starts, and take it off where it stops."""
-    return (
-        spans.filter("start < stop")
-        .selectExpr("*", f"stack({grades_and_weights}) AS (grade, weight)")
-        .selectExpr(
-            "phase_of_education",
-            "grade",
-            "stack(2, start, weight, stop, -weight) AS (month, change)",
-        )
-    )
-
-
 def month_end_rating_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the monthly time series of operating schools by rating and phase."""
     stages = Stages(spark, input_dir)

@@ -185,6 +185,8 @@ def read_workbooks(spark: SparkSession, folder: str, wanted_tabs: Collection[str
     * a tab, with sheet_no and sheet_name;
     * a row of a wanted tab, with row_no and cells as well; dates read 'yyyy-MM-dd HH:mm:ss';
     * an error, after which the file gives nothing more.
+
+    Spark passes over a file of zero bytes, which so counts as not landed.
     """
     # The decoder travels with the tasks, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
