@@ -26,6 +26,12 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark puts the table's size under its threshold for a broadcast."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows out over all shuffle partitions, ahead of a step that makes much more of them."""
     return rows.repartition(_shuffle_partitions(rows), *keys)
@@ -59,7 +65,12 @@ def salted_lookup(
     alike. This counts rows: those of `like`, if `rows` is costly to compute and that frame has the
     same keys. A row's salt comes from `spread_by` and from the partition that it is read in, which
     parts even exact copies and is the same when a task is retried.
+
+    If the table is small enough to be broadcast, the rows are not shuffled and need no salt.
     """
+    if _is_broadcast(table):
+        return lookup(rows, table, keys, how)
+
     # Equal keys of different types must hash alike, or their salts would not meet.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counted = (rows if like is None else like).select(digest.alias("digest"))

@@ -59,7 +59,7 @@ def predecessors(walks: DataFrame, among: DataFrame | None = None) -> DataFrame:
         "explode(sequence(0, number_of_links - 1)) AS place",
     )
     return (
-        later_places.join(places.hint("shuffle_hash"), ["current_urn", "place"])
+        later_places.join(places.hint("merge"), ["current_urn", "place"])
         .withColumn("hops", F.expr("number_of_links - place"))
         .selectExpr("urn", "link_urn", "length(bin(2L * hops - 1)) AS level", "hops")
     )

@@ -16,7 +16,7 @@ from gradetrail.operators.changes import differences
 from gradetrail.operators.checks import require_unique, stack
 from gradetrail.operators.joins import lookup, salted_join, salted_lookup
 from gradetrail.operators.ordered import OrderedGroups
-from tests.support import frame, settings, tuples
+from tests.support import final_plan, frame, settings, tuples
 
 KEYS = [1, 1, 1, 1, 2, 3, None, None]
 
@@ -77,7 +77,9 @@ def test_salting_changes_no_lookup_even_between_key_types(spark, how):
     key = "int(array(1, 2, NULL, id)[id % 4]) AS key"
     rows = spark.range(120_000).selectExpr(key, "id % 7 AS value")
     table = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (None, "c"), (7, "d")])
-    salted = salted_lookup(rows, table, ["key"], how, spread_by=["value"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = salted_lookup(rows, table, ["key"], how, spread_by=["value"])
+    assert "_salt" in final_plan(salted)
     assert tuples(salted) == tuples(lookup(rows, table, ["key"], how))
 
 

@@ -1,11 +1,13 @@
 """The plans have the shapes that scale depends on, with broadcasts off as for large inputs."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from gradetrail.jobs.audit.publications import frequent_urns
+from gradetrail.operators import graphs
 from gradetrail.operators.asof import as_of
 from gradetrail.operators.joins import lookup
 from gradetrail.plans import extracts, history, links
@@ -46,8 +48,9 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("row_no", ["id", "key"], ids=["different rows", "copies of one row"])
 def test_a_hot_tab_is_shared_out(stages, many, row_no):
-    indexes = stages.cell_indexes.limit(1).withColumn("sheet_id", F.expr("sheet_id div sheet_id"))
-    rows = many("key AS sheet_id", f"{row_no} AS row_no", "key AS urn", "array('x') AS cells")
+    indexes = stages.cell_indexes
+    tab = f"key + {indexes.first().sheet_id - 1} AS sheet_id"
+    rows = many(tab, f"{row_no} AS row_no", "key AS urn", "array('x') AS cells")
     assert largest_share(extracts.align_monthly(rows, indexes, ["inspection_id"])) < 0.4
 
 
@@ -76,6 +79,13 @@ def test_spark_can_split_a_lookup_between_two_aggregates(stages, many):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id / count)")))
 
 
+def test_spark_can_split_every_jump_towards_a_hub(stages, many):
+    with patch.object(graphs, "materialize", wraps=graphs.materialize) as materialize:
+        graphs.follow_to_end(many("-id - 1 AS source", "key AS target"))
+    plan = final_plan(*materialize.call_args.args)
+    assert plan.count("Join(skew=true)") == plan.count("Join") > 0
+
+
 def test_versions_are_cut_down_before_each_of_two_shuffles(spark, awkward_dir):
     plan = final_plan(Stages(spark, awkward_dir).choose_inspections())
     assert plan.count("Exchange hashpartitioning") == 2
