@@ -6,6 +6,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradetrail.operators.joins import salted_join
 from gradetrail.sources.scratch import materialize
 
 _TOKEN_BUCKETS = 16_384
@@ -43,10 +44,10 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         return sets.selectExpr(*(f"{name} AS {side}_{name}" for name in ("id", "block", "tokens")))
 
     overlap_needed = f"{threshold / (1 + threshold)}D * (left_size + right_size) - {_SLACK}D"
-    # Spark takes the tokens for as few as the sets, so it is kept from broadcasting them.
+    # Spark sizes the tokens as if there were one per set, so it is kept from broadcasting them.
+    tokens = leading(left, "left").hint("merge"), leading(right, "right")
     candidates = (
-        leading(left, "left")
-        .join(leading(right, "right").hint("merge"), "meeting")
+        salted_join(*tokens, ["meeting"], spread_by="left_id")
         .filter(f"least(left_remaining, right_remaining) >= {overlap_needed}")
         .select("left_id", "right_id")
         .distinct()
