@@ -7,7 +7,9 @@ threshold, and shuffles otherwise.
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,15 @@ def _is_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _whereabouts(rows: DataFrame) -> list[Column]:
+    """What tells exact copies of a row apart, and is the same when a task is retried."""
+    with suppress(AnalysisException):
+        file = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(file).schema[0].dataType.names:
+            return [F.spark_partition_id(), file["row_index"]]
+    return [F.spark_partition_id()]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows out over all shuffle partitions, ahead of a step that makes much more of them."""
     return rows.repartition(_shuffle_partitions(rows), *keys)
@@ -63,8 +74,8 @@ def salted_lookup(
 
     Adaptive execution judges by compressed bytes, and so overlooks a key whose rows are much
     alike. This counts rows: those of `like`, if `rows` is costly to compute and that frame has the
-    same keys. A row's salt comes from `spread_by` and from the partition that it is read in, which
-    parts even exact copies and is the same when a task is retried.
+    same keys. A row's salt comes from `spread_by`, from its partition and, if it is read straight
+    from Parquet, from its place in the file.
 
     If the table is small enough to be broadcast, the rows are not shuffled and need no salt.
     """
@@ -89,7 +100,7 @@ def salted_lookup(
     most = 4 * _shuffle_partitions(rows)
     entries = ", ".join(f"{hot.digest}L, {min(math.ceil(hot.salts), most)}" for hot in hottest)
     salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), digest), F.lit(1))
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*_whereabouts(rows), *spread_by), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gradetrail.jobs.audit.publications import frequent_urns
 from gradetrail.operators import graphs
 from gradetrail.operators.asof import as_of
-from gradetrail.operators.joins import lookup
+from gradetrail.operators.joins import lookup, salted_lookup
 from gradetrail.plans import extracts, history, links
 from gradetrail.plans.stages import Stages
+from gradetrail.sources.scratch import materialize
 from tests.support import final_plan, settings
 
 # Every size at which Spark changes its plan, scaled down to these small tables.
@@ -54,6 +55,14 @@ def test_a_hot_tab_is_shared_out(stages, many, row_no):
     assert largest_share(extracts.align_monthly(rows, indexes, ["inspection_id"])) < 0.4
 
 
+def test_copies_that_all_lie_in_one_file_are_shared_out(stages, many):
+    copies = materialize(many("key").coalesce(1))
+    joined = salted_lookup(copies, materialize(many("id AS key", "-id AS value")), ["key"])
+    assert joined.columns == ["key", "value"]
+    assert joined.filter("value = -key").count() == copies.count()
+    assert largest_share(joined) < 0.4
+
+
 def test_a_hot_inspection_id_is_shared_out(stages, many):
     inspections = many("id AS urn", "string(key) AS inspection_id", "id AS source_order")
     assert largest_share(history.attribute(inspections, stages.register)) < 0.4
