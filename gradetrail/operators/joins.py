@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 _log = logging.getLogger(__name__)
 
 _SALT = "_salt"
+_PLACE = "_place"
 
 # Keys are counted on this share of the rows, and get a salt for every so many rows. A key that is
 # not among the hottest hundred has under 1% of the rows, and is left to adaptive execution.
@@ -28,19 +29,24 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def is_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts the table's size under its threshold for a broadcast."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _whereabouts(rows: DataFrame) -> list[Column]:
-    """What tells exact copies of a row apart, and is the same when a task is retried."""
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add a number that tells exact copies of a row apart, and is the same when a task is retried.
+
+    Rows that come straight from Parquet have their place in the file. Others may reach a retried
+    task in another order, so they are counted off after a sort by their content.
+    """
     with suppress(AnalysisException):
         file = rows.metadataColumn("_metadata")
         if "row_index" in rows.select(file).schema[0].dataType.names:
-            return [F.spark_partition_id(), file["row_index"]]
-    return [F.spark_partition_id()]
+            return rows.withColumn(_PLACE, F.hash(F.spark_partition_id(), file["row_index"]))
+    settled = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return settled.withColumn(_PLACE, F.monotonically_increasing_id())
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -74,33 +80,61 @@ def salted_lookup(
 
     Adaptive execution judges by compressed bytes, and so overlooks a key whose rows are much
     alike. This counts rows: those of `like`, if `rows` is costly to compute and that frame has the
-    same keys. A row's salt comes from `spread_by`, from its partition and, if it is read straight
-    from Parquet, from its place in the file.
+    same keys. A row's salt comes from `spread_by` and from its place, so copies are parted too.
 
     If the table is small enough to be broadcast, the rows are not shuffled and need no salt.
     """
-    if _is_broadcast(table):
+    if is_broadcast(table):
         return lookup(rows, table, keys, how)
 
-    # Equal keys of different types must hash alike, or their salts would not meet.
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counted = (rows if like is None else like).select(digest.alias("digest"))
-    hottest = (
-        counted.sample(_COUNTED_SHARE, seed=0)
-        .groupBy("digest")
-        .agg((F.count("*") / (_COUNTED_SHARE * _ROWS_PER_SALT)).alias("salts"))
-        .filter("salts > 1")
-        .orderBy(F.desc("salts"))
-        .take(_HOTTEST)
-    )
-    if not hottest:
+    digest = _key_digest(rows, keys)
+    sample = (rows if like is None else like).select(digest).sample(_COUNTED_SHARE, seed=0)
+    counts = sample.groupBy("digest").agg((F.count("*") / _COUNTED_SHARE).alias("count"))
+    salts = _salts_per_key(counts, digest, keys)
+    if salts is None:
+        return lookup(rows, table, keys, how)
+    salt = F.hash(_PLACE, *spread_by)
+    return _lookup_by_salt(_with_places(rows), table, keys, how, salt, salts).drop(_PLACE)
+
+
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A `salted_lookup` for a table whose column `count` already says how many rows a key has.
+
+    The rows are computed only once. `spread_by` must tell the rows of a key apart.
+    """
+    digest = _key_digest(rows, keys)
+    counts = table.select(digest, "count")
+    salts = None if is_broadcast(table) else _salts_per_key(counts, digest, keys)
+    if salts is None:
         return lookup(rows, table, keys, how)
+    return _lookup_by_salt(rows, table, keys, how, F.hash(*spread_by), salts)
+
+
+def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal keys of different types must hash alike, or their salts would not meet.
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    return F.xxhash64(*typed).alias("digest")
+
 
+def _salts_per_key(counts: DataFrame, digest: Column, keys: Sequence[str]) -> Column | None:
+    """How many salts a row's key gets, from the `count` of each `digest`; None if no key is hot."""
+    hottest = counts.filter(f"count > {_ROWS_PER_SALT}").orderBy(F.desc("count")).take(_HOTTEST)
+    if not hottest:
+        return None
     _log.info("Salting %d hot values of (%s)", len(hottest), ", ".join(keys))
-    most = 4 * _shuffle_partitions(rows)
-    entries = ", ".join(f"{hot.digest}L, {min(math.ceil(hot.salts), most)}" for hot in hottest)
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), digest), F.lit(1))
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*_whereabouts(rows), *spread_by), salts))
+    most = 4 * _shuffle_partitions(counts)
+    entries = ", ".join(
+        f"{key}L, {min(math.ceil(count / _ROWS_PER_SALT), most)}" for key, count in hottest
+    )
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), digest), F.lit(1))
+
+
+def _lookup_by_salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt: Column, salts: Column
+) -> DataFrame:
+    salted = rows.withColumn(_SALT, F.pmod(salt, salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
