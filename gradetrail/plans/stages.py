@@ -1,6 +1,7 @@
 """The stages of one run over an input folder."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextvars import Context
 from datetime import date
 from functools import wraps
 from threading import Lock
@@ -54,7 +55,8 @@ class Stages:
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name not in self._built:
-                self._built[name] = build()
+                # A stage outlives the call that first asks for it, which must not tidy it away.
+                self._built[name] = Context().run(build)
             return self._built[name]
 
     def table(self, name: str) -> DataFrame:

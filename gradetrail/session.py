@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,8 @@ def side_by_side(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]
     branch inherits the caller's job group and tags, so cancelling the caller cancels them all.
     """
     with ThreadPoolExecutor(len(branches)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(branch))
+            for branch in branches
+        ]
         return [branch.result() for branch in running]

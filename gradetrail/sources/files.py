@@ -54,3 +54,9 @@ def create_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a uniquely named folder that this application made inside its session folder."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,9 @@ _SETTING = "spark.checkpoint.dir"
 # This application's own folder under each shared root that it has used.
 _scratch_folders: dict[str, str] = {}
 
+# The tables written so far by the innermost running call of a `tidy` function, by path.
+_written: ContextVar[dict[str, SparkSession]] = ContextVar("written")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -42,4 +48,31 @@ def materialize(rows: DataFrame) -> DataFrame:
         _scratch_folders[root] = files.create_session_folder(spark, root, "gradetrail-scratch")
     path = f"{_scratch_folders[root]}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
+    _written.get({})[path] = spark
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def tidy[**P, R](function: Callable[P, R]) -> Callable[P, R]:
+    """Make a function remove the tables that it materialized, unless its result reads them.
+
+    The result is a DataFrame without subqueries, or a value that holds no DataFrame.
+    """
+
+    @wraps(function)
+    def tidied(*arguments: P.args, **options: P.kwargs) -> R:
+        written: dict[str, SparkSession] = {}
+        outer = _written.set(written)
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _written.reset(outer)
+        read = result.inputFiles() if isinstance(result, DataFrame) else []
+        needed = {file.split("/")[-2] for file in read}
+        for path, spark in written.items():
+            if path.rpartition("/")[2] in needed:
+                _written.get({})[path] = spark
+            else:
+                files.remove_own_folder(spark, path)
+        return result
+
+    return tidied

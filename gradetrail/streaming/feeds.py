@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradetrail.sources.scratch import tidy
 from gradetrail.sources.store import Draft, Store
 from gradetrail.sources.tables import declared_schema, read_table, table_path
 
@@ -56,6 +57,7 @@ def fold_into(store: Store, stream: DataFrame, fold: Callable[[Draft, DataFrame]
     has saved its progress, the batch comes again on restart and is then not applied.
     """
 
+    @tidy
     def apply(batch: DataFrame, number: int) -> None:
         if number <= store.snapshot().batch:
             # Stateful operators save their state only when the batch is computed.

@@ -11,8 +11,9 @@ import pytest
 
 from gradetrail.errors import ConcurrentCommitError, SchemaError
 from gradetrail.jobs.ingest.loads import historical_extract_load, link_load, register_load
+from gradetrail.sources import files
 from gradetrail.sources.keyed import KeyedTable
-from gradetrail.sources.scratch import materialize, shared_root
+from gradetrail.sources.scratch import materialize, shared_root, tidy
 from gradetrail.sources.store import Store
 from tests.support import frame, inspection, school, tuples, write_tables
 
@@ -126,6 +127,25 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_scratch_tables_go_once_no_result_reads_them(spark):
+    tables = {"earlier": materialize(spark.range(3))}
+
+    @tidy
+    def inner():
+        tables["draft"] = materialize(tables["earlier"])
+        tables["inner result"] = materialize(tables["draft"])
+        return tables["inner result"]
+
+    @tidy
+    def outer():
+        tables["result"] = materialize(inner())
+        return tables["result"].filter("id > 0")
+
+    assert outer().count() == 2
+    left = [name for name, table in tables.items() if files.exists(spark, table.inputFiles()[0])]
+    assert left == ["earlier", "result"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
