@@ -3,15 +3,19 @@
 Every pass ends in a written table, so plans stay small and a lost executor costs one pass.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import lookup, matching, salted_join
-from gradetrail.sources.scratch import materialize
+from gradetrail.operators.joins import is_broadcast, matching, salted_join, salted_lookup, unmatched
+from gradetrail.session import side_by_side
+from gradetrail.sources.scratch import materialize, tidy
 
-# Each pass multiplies the distance covered by one more than this.
-_JUMPS_PER_PASS = 4
+# Each pass multiplies the distance covered by one more than its jumps. A jump that shuffles is
+# made on its own, because only written walks show at which nodes many of them meet.
+_JUMPS_WITHOUT_SHUFFLE = 4
 
 
 def follow_to_end(edges: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
     finished = []
     while True:
         onward = stack(unfinished, *finished).selectExpr("node AS end", "struct(*) AS onward")
-        for _ in range(_JUMPS_PER_PASS):
+        for _ in range(_JUMPS_WITHOUT_SHUFFLE if is_broadcast(onward) else 1):
             unfinished = _extend(unfinished, onward)
         walks = materialize(unfinished)
         finished.append(walks.filter("stopped OR on_ring"))
@@ -45,7 +49,7 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
 
 
 def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
-    return walks.join(onward, "end", "left").selectExpr(
+    return salted_lookup(walks, onward, ["end"], spread_by=["node"]).selectExpr(
         "node",
         "coalesce(onward.end, end) AS end",
         "hops + coalesce(onward.hops, 0) AS hops",
@@ -55,14 +59,15 @@ def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to `component`, the least node that (source, target) edges connect them with.
 
     Direction is ignored. The least node of a component stands for itself and has no row.
 
     Each pass hooks every node to its least smaller neighbour and shrinks the resulting trees to
-    their roots. The number of connected nodes at least halves every two passes, and no node's
-    neighbours are ever gathered in one place.
+    their roots. The number of connected nodes at least halves every two passes. A hub's edges are
+    salted in every join, so no node's neighbours are ever gathered in one place.
     """
     merges = []
     edges = materialize(_downhill(edges))
@@ -70,12 +75,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy("source").agg(F.min("target").alias("target"))
         roots = follow_to_end(hooks).selectExpr("node", "end AS component")
         merges.append(roots)
-        edges = materialize(_downhill(_relabel(_relabel(edges, "source", roots), "target", roots)))
+        edges = materialize(_downhill(_relabel(edges, roots, "source", "target")))
         if edges.isEmpty():
             break
     components = merges.pop()
     for roots in reversed(merges):
-        components = materialize(stack(components, _relabel(roots, "component", components)))
+        components = materialize(stack(components, _relabel(roots, components, "component")))
     return components
 
 
@@ -87,46 +92,72 @@ def _downhill(edges: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    labels = components.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = lookup(rows, labels, [column])
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    relabelled = rows
+    for column in columns:
+        labels = components.selectExpr(f"node AS {column}", "component AS _label")
+        labelled = salted_lookup(relabelled, labels, [column], like=rows)
+        relabelled = labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled
 
 
+@tidy
 def distances(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFrame:
     """The fewest `hops` from each start (source) to each other goal (target) that it can reach.
 
     `starts` and `goals` each have a single column of nodes.
 
-    The stride doubles with each pass: a route of exactly one stride is joined to every known route
-    from where it ends. Routes to other nodes than goals are kept only while they are one stride
-    long, so a long chain with one goal stays linear in size. The walk ends when no goal is a full
-    stride from anywhere, since a longer route would end in such a stretch.
+    Tables of jumps over exactly 1, 2, 4 ... edges come first. The starts then take those jumps
+    from the longest down, and a route is kept only if a goal lies within the jumps that it has
+    left. So every kept route leads to a row of the result, however many starts or goals a chain has.
     """
     starts, goals = starts.toDF("source"), goals.toDF("target")
     edges = edges.filter("source != target")
     # Edges that no wanted route can enter or leave would only multiply at a hub.
     entered = matching(edges, stack(starts, edges.selectExpr("target AS source")), ["source"])
-    exits = (
-        goals.selectExpr("target", "true AS is_goal")
-        .union(edges.selectExpr("source", "false"))
-        .groupBy("target")
-        .agg(F.bool_or("is_goal").alias("is_goal"))
+    steps = matching(entered, stack(goals, edges.selectExpr("source AS target")), ["target"])
+
+    jumps, near = _written_together(
+        steps.selectExpr("source", "target", "source AS least").distinct(), goals.distinct()
     )
-    steps = lookup(entered, exits, ["target"], "inner").distinct()
-    routes = materialize(steps.withColumn("hops", F.lit(1)))
-    stride = 1
-    while not routes.filter(f"is_goal AND hops = {stride}").isEmpty():
-        strides = routes.filter(f"hops = {stride}").selectExpr("source", "target AS via")
-        onward = routes.withColumnRenamed("source", "via")
-        longer = salted_join(strides, onward, ["via"], spread_by="source").selectExpr(
-            "source", "target", f"hops + {stride} AS hops", "is_goal"
-        )
-        stride *= 2
-        routes = materialize(
-            stack(routes, longer.filter("source != target"))
-            .groupBy("source", "target", "is_goal")
-            .agg(F.min("hops").alias("hops"))
-            .filter(f"is_goal OR hops = {stride}")
+    levels, stride = [(1, jumps, near)], 1
+    # A shortest route of two strides would have more jumps on it than one stride has edges.
+    while jumps.count() > stride:
+        approaching = salted_lookup(jumps, near, ["target"], "left_semi")
+        newcomers = unmatched(approaching.selectExpr("source AS target").distinct(), near, ["target"])
+        jumps, newcomers = _written_together(_doubled(jumps), newcomers)
+        stride, near = 2 * stride, stack(near, newcomers)
+        levels.append((stride, jumps, near))
+
+    routes = matching(starts, levels[0][1], ["source"]).selectExpr(
+        "source", "source AS target", "0 AS hops"
+    )
+    for stride, jumps, near in reversed(levels):
+        further = _continued(routes, jumps).selectExpr(
+            "source", "jump.target", f"hops + {stride} AS hops"
         )
-    return matching(routes.filter("is_goal"), starts, ["source"]).select("source", "target", "hops")
+        hopeful = matching(stack(routes, further), near, ["target"])
+        routes = materialize(hopeful.groupBy("source", "target").agg(F.min("hops").alias("hops")))
+    return routes.filter("source != target")
+
+
+def _written_together(*tables: DataFrame) -> list[DataFrame]:
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+def _continued(routes: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each route with each `jump` from its target."""
+    onward = jumps.selectExpr("source AS target", "struct(target, least) AS jump")
+    if is_broadcast(onward):
+        return routes.join(onward, "target")
+    return salted_join(routes, onward, ["target"], spread_by="source")
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Jumps of twice the stride. Halves that pass the same least node make no shortest route."""
+    return (
+        _continued(jumps, jumps)
+        .filter("least != jump.least AND source != jump.target")
+        .groupBy("source", "jump.target")
+        .agg(F.expr("min(least(least, jump.least)) AS least"))
+    )

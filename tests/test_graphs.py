@@ -36,12 +36,14 @@ def tangle(seed):
 
 @pytest.fixture
 def tables_written(monkeypatch):
+    """The number of rows in each table that the walks write."""
     written = []
     materialize = graphs.materialize
 
     def counting(rows):
-        written.append(rows)
-        return materialize(rows)
+        table = materialize(rows)
+        written.append(table.count())
+        return table
 
     monkeypatch.setattr(graphs, "materialize", counting)
     return written
@@ -97,3 +99,21 @@ def test_distances_equal_a_search_from_each_start(spark, every):
         for target, hops in hops_from(source, edges).items()
         if target in goals and hops
     )
+
+
+def test_chains_of_goals_and_chains_of_starts_both_stay_linear(spark, tables_written):
+    links = 2000
+    ahead_of_goals = spark.range(links).selectExpr("id AS source", "id + 1 AS target")
+    behind_starts = spark.range(1, links + 1).selectExpr("-id - 1 AS source", "-id AS target")
+    nodes = spark.range(-links - 1, links + 1)
+
+    routes = graphs.distances(
+        ahead_of_goals.union(behind_starts),
+        starts=nodes.filter("id = 0 OR id < -1"),
+        goals=nodes.filter("id = -1 OR id > 0"),
+    )
+
+    lengths = range(1, links + 1)
+    expected = [(0, hops, hops) for hops in lengths] + [(-hops - 1, -1, hops) for hops in lengths]
+    assert tuples(routes) == Counter(expected)
+    assert max(tables_written) <= 2 * links

@@ -88,11 +88,20 @@ def test_spark_can_split_a_lookup_between_two_aggregates(stages, many):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id / count)")))
 
 
-def test_spark_can_split_every_jump_towards_a_hub(stages, many):
-    with patch.object(graphs, "materialize", wraps=graphs.materialize) as materialize:
-        graphs.follow_to_end(many("-id - 1 AS source", "key AS target"))
-    plan = final_plan(*materialize.call_args.args)
-    assert plan.count("Join(skew=true)") == plan.count("Join") > 0
+@pytest.mark.parametrize("spoke", ["id + 100", "-id - 1"], ids=["least node", "greatest node"])
+def test_a_hub_is_shared_out_in_every_join_of_a_component_search(stages, many, spoke):
+    shares = []
+
+    def measured(*arguments, **options):
+        joined = salted_lookup(*arguments, **options)
+        if joined.count() > 100_000:
+            shares.append(largest_share(joined))
+        return joined
+
+    with patch.object(graphs, "salted_lookup", measured):
+        components = graphs.connected_components(many(f"{spoke} AS source", "key AS target"))
+    assert components.count() == 300_000
+    assert shares and max(shares) < 0.4
 
 
 def test_versions_are_cut_down_before_each_of_two_shuffles(spark, awkward_dir):
