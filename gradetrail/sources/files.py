@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark takes it to have, for readers outside Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     system, location = _locate(spark, path)
