@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from gradetrail.operators.joins import salted_lookup
 from gradetrail.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Nothing reads a step's shuffle files once its table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker keeps the memory that its largest batch needed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` the rows, and have Spark free their shuffle files as soon as they are written."""
+    """`materialize` the rows, under settings that spare the executors' disks and memory."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
+        for name, value in _WHILE_SETTLING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def valid_text(name: str = "text") -> Column:
