@@ -1,7 +1,9 @@
-"""What the operators with several steps share: written tables, and groups of a bounded size."""
+"""What the operators with several steps share: written tables, filters and bounded groups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ _WHILE_SETTLING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# A filter has 16 bits per key, up to 32 MB.
+_KEYS_PER_WORD = 4
+_MOST_FILTER_WORDS = 1 << 22
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize` the rows, under settings that spare the executors' disks and memory."""
@@ -29,6 +35,26 @@ def settle(rows: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
+def perhaps_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Every row whose 64-bit hash `key` is wanted, and some others, without a shuffle of the rows.
+
+    This thins out wide rows ahead of an exact join. The filter's size is bounded, so beyond some
+    hundred million keys it only lets more rows through.
+    """
+    words = np.zeros(min(wanted.count() // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS), np.int64)
+    marked = wanted.groupBy(F.expr(f"pmod({key} >> 6, {len(words)})"))
+    places, bits = marked.agg(F.expr(f"bit_or(1L << int({key} & 63))")).toArrow().columns
+    words[places.to_numpy()] = bits.to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(words)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, words = batch[key].to_numpy(), shared.value
+            yield batch.filter((words[(keys >> 6) % len(words)] >> (keys & 63)) & 1 == 1)
+
+    return rows.mapInArrow(passing, rows.schema)
+
+
 def valid_text(name: str = "text") -> Column:
     """A text that Python can decode: null is empty, and broken UTF-8 reads as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(name, F.lit("")))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gradetrail.llm.links import TALLY, tally, with_classes
 from gradetrail.llm.shingles import shingle_sets
-from gradetrail.llm.steps import in_blocks, settle, valid_text
+from gradetrail.llm.steps import in_blocks, perhaps_among, settle, valid_text
 from gradetrail.operators.joins import counted_lookup, lookup, salted_lookup
 from gradetrail.operators.ranking import best_row
 from gradetrail.sources.scratch import tidy
@@ -89,7 +89,9 @@ def _whole_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame
     def tokens(texts: pa.Array) -> pa.Array:
         return pa.array(shingle_sets(texts, width), pa.list_(pa.int64()))
 
-    texts = best_row(lookup(documents, nodes, _ROW, "inner"), ["node"], _ROW)
+    key = F.struct(*_ROW).alias("key")
+    likely = perhaps_among(documents, nodes, "text_hash").select(key, "text")
+    texts = best_row(likely, ["key"], ["key"]).join(nodes.select(key, "node"), "key")
     return settle(texts.select("node", tokens("text").alias("tokens")))
 
 
