@@ -1,6 +1,6 @@
 """Small Arrow and numpy helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -13,20 +13,24 @@ _PIECE_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B1
 
 
-def _pieces(texts: pa.Array) -> Iterator[slice]:
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _PIECE_BYTES)) + 1
-    return starmap(slice, pairwise([0, *cuts, len(texts)]))
+def pieces(sizes: Sequence[int]) -> Iterator[slice]:
+    """Consecutive slices of items, whose sizes add up to about a megabyte."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _PIECE_BYTES)) + 1
+    return starmap(slice, pairwise([0, *cuts, len(sizes)]))
+
+
+def _text_pieces(texts: pa.Array) -> Iterator[slice]:
+    return pieces(pc.binary_length(texts).fill_null(0).to_numpy())
 
 
 def in_pieces(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about a megabyte. No text is cut."""
-    return (texts[piece] for piece in _pieces(texts))
+    return (texts[piece] for piece in _text_pieces(texts))
 
 
 def batches_in_pieces(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about a megabyte in the column `text`."""
-    return (batch[piece] for batch in batches if len(batch) for piece in _pieces(batch[text]))
+    return (rows[piece] for rows in batches if len(rows) for piece in _text_pieces(rows[text]))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -9,93 +9,30 @@ The ids are exactly those of the `tokenizers` library without added special toke
 as bytes, four per id and little-endian, as `numpy.frombuffer(ids, "<u4")` reads them.
 """
 
-import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
-from pathlib import Path
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from gradetrail.llm.arrays import batches_in_pieces, rolling_hashes
+from gradetrail.llm.arrays import batches_in_pieces, pieces, rolling_hashes
+from gradetrail.llm.codec import ID, Codec, WorkerCodec
 from gradetrail.llm.steps import settle, valid_text
 from gradetrail.operators.joins import counted_lookup, lookup
 
-_ID = np.dtype("<u4")
-
-# A word runs from one space that has a visible character after it to the next such space.
-_WORD = re.compile(r".[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
 _WORD_START = re.compile(r" (?=\S)")
-_SAMPLE_TEXT = "It's  one of the\n\n most common \t words, in a (very) é\N{COMBINING TILDE} 12 text . "
-
-_REMEMBERED_WORDS = 400_000
 _LONGEST_WORD = 64
 _HASH_WIDTH = 32
 _FIRST_REACH = 12
 
 
-class _WordIds(dict):
-    """The ids of words, of which the first so many distinct ones are remembered."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_WORD:
-            self[word] = ids
-        return ids
-
-
-class Codec:
-    """A tokenizer from its JSON definition."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        # Words can be remembered only if no token reaches across the start of one.
-        by_word = b"".join(map(self._ids, _WORD.findall(_SAMPLE_TEXT)))
-        splits = self._tokenizer.pre_tokenizer is not None and by_word == self._ids(_SAMPLE_TEXT)
-        self._word_ids = _WordIds(self._ids) if splits else None
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text on its own."""
-        if self._word_ids is None:
-            return self._ids(text)
-        return b"".join(map(self._word_ids.__getitem__, _WORD.findall(text)))
-
-    def decode(self, ids: bytes) -> str:
-        """The text of the ids, special tokens included."""
-        return self._tokenizer.decode(np.frombuffer(ids, _ID).tolist(), skip_special_tokens=False)
-
-
-class _WorkerCodec:
-    """One `Codec` per Python worker: it is kept in a broadcast, which outlives a task."""
-
-    def __init__(self, spark: SparkSession, tokenizer_file: str):
-        path = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
-        self._held = spark.sparkContext.broadcast({"definition": path.read_text("utf-8")})
-
-    @property
-    def value(self) -> Codec:
-        held = self._held.value
-        if "codec" not in held:
-            held["codec"] = Codec(held["definition"])
-        return held["codec"]
-
-
 def chunk_bounds(text: str, chunk_chars: int) -> list[tuple[int, int]]:
     """Cut a text about every `chunk_chars` characters, by its content alone."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -110,43 +47,67 @@ def _chunk_id(chunk: str) -> bytes:
     return xxhash.xxh3_128_digest(chunk.encode())
 
 
-def _append(codec: Codec, ids: bytearray, chunk_ids: bytes, text: str, cut: int, end: int) -> None:
-    """Turn the ids of text[:cut] into those of text[:end], given the ids of text[cut:end].
-
-    The window's edges must be token boundaries of the two sides, and encoding it afresh must give
-    the same first and last token. Then no merge can reach out of it, and the result is exact.
-    """
-    start, stop, reach, size = cut, cut, _FIRST_REACH, _ID.itemsize
+def _windows(text: str, cut: int, end: int) -> Iterator[tuple[str, str, str]]:
+    """Ever wider runs of whole words around a cut: the part before it, the part after, and both."""
+    start, stop, reach = cut, cut, _FIRST_REACH
     while True:
         start -= reach
         while start > 0 and not _WORD_START.match(text, start):
             start = text.rfind(" ", 0, start)
         following = _WORD_START.search(text, stop + reach, end)
         start, stop, reach = max(start, 0), following.start() if following else end, 2 * reach
-        left, right = codec.encode(text[start:cut]), codec.encode(text[cut:stop])
-        window = codec.encode(text[start:stop])
-        left_agrees = start == 0 or (ids.endswith(left) and window[:size] == left[:size])
-        right_agrees = stop == end or (
-            chunk_ids.startswith(right) and window[-size:] == right[-size:]
-        )
-        if left_agrees and right_agrees:
-            ids[len(ids) - len(left) :] = window + chunk_ids[len(right) :]
-            return
-
-
-def encode_by_chunks(codec: Codec, text: str, chunk_chars: int, lent: Mapping[bytes, bytes]) -> bytes:
-    """The ids of a text, from the `lent` ids of its shared chunks and its other chunks' own."""
-    ids = bytearray()
-    for cut, end in chunk_bounds(text, chunk_chars):
-        chunk = text[cut:end]
-        chunk_ids = lent.get(_chunk_id(chunk)) or codec.encode(chunk)
-        if cut:
-            _append(codec, ids, chunk_ids, text, cut, end)
-        else:
-            ids += chunk_ids
+        yield text[start:cut], text[cut:stop], text[start:stop]
+
+
+class _Encodings(dict):
+    """The ids of strings: of those that were foreseen from one call, and of others on demand."""
+
+    def __init__(self, codec: Codec, foreseen: Sequence[str]):
+        super().__init__(zip(foreseen, codec.encode(foreseen), strict=True))
+        self._codec = codec
+
+    def __missing__(self, text: str) -> bytes:
+        return self._codec.encode([text])[0]
+
+
+def _joined(text: str, bounds: list[tuple[int, int]], encodings: _Encodings) -> bytes:
+    """The ids of a text from those of its chunks, with each join repaired.
+
+    A window agrees if its edges are token boundaries of the two sides, and encoding it afresh gives
+    the same first and last token. Then no merge can reach out of it, and the result is exact.
+    """
+    ids, size = bytearray(encodings[text[: bounds[0][1]]]), ID.itemsize
+    for cut, end in bounds[1:]:
+        chunk_ids = encodings[text[cut:end]]
+        for before, after, both in _windows(text, cut, end):
+            left, right, window = encodings[before], encodings[after], encodings[both]
+            left_agrees = ids.endswith(left) and window[:size] == left[:size]
+            right_agrees = chunk_ids.startswith(right) and window[-size:] == right[-size:]
+            if (left_agrees or len(before) == cut) and (right_agrees or len(after) == end - cut):
+                ids[len(ids) - len(left) :] = window + chunk_ids[len(right) :]
+                break
     return bytes(ids)
 
 
+def encode_by_chunks(
+    codec: Codec, texts: Sequence[str], chunk_chars: int, lent: Mapping[bytes, bytes]
+) -> list[bytes]:
+    """The ids of each text, from the `lent` ids of its shared chunks and its other chunks' own."""
+    cut_texts = [(text, chunk_bounds(text, chunk_chars)) for text in texts]
+    borrowed, foreseen = {}, []
+    for text, bounds in cut_texts:
+        for cut, end in bounds:
+            if (chunk_ids := lent.get(_chunk_id(text[cut:end]))) is None:
+                foreseen.append(text[cut:end])
+            else:
+                borrowed[text[cut:end]] = chunk_ids
+            if cut:
+                foreseen += next(_windows(text, cut, end))
+    encodings = _Encodings(codec, foreseen)
+    encodings.update(borrowed)
+    return [_joined(text, bounds, encodings) for text, bounds in cut_texts]
+
+
 def _chunks(rows: DataFrame, chunk_chars: int) -> DataFrame:
     """row_key, chunk_id and chunk, for each distinct chunk of each row."""
     kind = pa.list_(pa.struct({"chunk_id": pa.binary(), "chunk": pa.string()}))
@@ -171,19 +132,22 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("packed", packed)
 
 
+def _by_unpacked_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    sizes = [zstandard.frame_content_size(packed.as_buffer()) for packed in batch["packed"]]
+    return (batch[piece] for piece in pieces(sizes))
+
+
 def _assemble(
-    batches: Iterator[pa.RecordBatch], codec: _WorkerCodec, chunk_chars: int, with_decoded: bool
+    batches: Iterator[pa.RecordBatch], codec: WorkerCodec, chunk_chars: int, with_decoded: bool
 ) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
-    for rows in batches_in_pieces(batches, "packed"):
-        texts = (decompress(packed).decode() for packed in rows["packed"].to_pylist())
-        encoded = [
-            encode_by_chunks(codec.value, text, chunk_chars, dict(lent or ()))
-            for text, lent in zip(texts, rows["lent"].to_pylist(), strict=True)
-        ]
+    for rows in chain.from_iterable(map(_by_unpacked_size, batches)):
+        texts = [decompress(packed).decode() for packed in rows["packed"].to_pylist()]
+        lent = {key: ids for loans in rows["lent"].drop_null().to_pylist() for key, ids in loans}
+        encoded = encode_by_chunks(codec.value, texts, chunk_chars, lent)
         columns = {"doc_id": rows["doc_id"], "ids": pa.array(encoded, pa.binary())}
         if with_decoded:
-            columns["decoded"] = pa.array(map(codec.value.decode, encoded), pa.string())
+            columns["decoded"] = codec.value.decode(encoded)
         yield pa.record_batch(columns)
 
 
@@ -196,7 +160,7 @@ def encode_documents(
     TOKENIZER_DIR names. Truncation and padding are not applied. A null text is empty. Rows with
     null or repeated ids are encoded like any other, and other columns are left out.
     """
-    codec = _WorkerCodec(documents.sparkSession, tokenizer_file)
+    codec = WorkerCodec(documents.sparkSession, tokenizer_file)
     # Rows whose keys collide are merely lent some chunks that they do not have.
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     rows = documents.select("doc_id", row_key, valid_text().alias("text"))
@@ -204,7 +168,7 @@ def encode_documents(
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array((codec.value.encode(text.as_py()) for text in texts), pa.binary())
+        return pa.array(codec.value.encode(texts.to_pylist()), pa.binary())
 
     shared = settle(
         chunks.groupBy("chunk_id")
@@ -225,16 +189,16 @@ def encode_documents(
         partial(_assemble, codec=codec, chunk_chars=chunk_chars, with_decoded=with_decoded),
         f"{doc_id}, ids binary" + ", decoded string" * with_decoded,
     )
-    return assembled.withColumn("n_tokens", F.expr(f"length(ids) DIV {_ID.itemsize}"))
+    return assembled.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID.itemsize}"))
 
 
 def decoded(spark: SparkSession, ids: Column | str, tokenizer_file: str) -> Column:
     """The text of a column of ids, special tokens included; null for null."""
-    codec = _WorkerCodec(spark, tokenizer_file)
+    codec = WorkerCodec(spark, tokenizer_file)
 
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
-        texts = (codec.value.decode(row.as_py()) if row.is_valid else None for row in rows)
-        return pa.array(texts, pa.string())
+        texts = codec.value.decode(rows.fill_null(b"").to_pylist())
+        return pc.if_else(rows.is_valid(), texts, None)
 
     return text_of(ids)

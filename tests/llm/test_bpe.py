@@ -10,13 +10,14 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from gradetrail.llm import bpe
+from gradetrail.llm.codec import Codec
 from tests.llm.corpus import documents, edited, prose
 from tests.support import tuples
 
 WORD_BPE = "word_bpe_49k.json"
 
 # Made-up fragments that normalisers, split patterns and special tokens treat specially.
-FRAGMENTS = [*"aeé'sΣİ1.!<|\0😀語あ", "<|endoftext|>", "'ll", "the", "́", "가"]
+FRAGMENTS = [*"aeé'sΣİ1.,!<|\0😀語あ", "<|endoftext|>", "'ll", "the", "́", "가"]
 FRAGMENTS += [*" " * 9, *"\n\t\r\x1c\x85\xa0 　"]
 
 
@@ -29,11 +30,13 @@ def library_ids(tokenizer, text):
 
 
 def assert_agrees(tokenizer, fragments):
-    codec, draw = bpe.Codec(tokenizer.to_str()), random.Random(0)
-    for _ in range(300):
-        text = "".join(draw.choices(fragments, k=draw.randrange(300)))
-        chunk_chars = draw.choice([4, 40])
-        assert bpe.encode_by_chunks(codec, text, chunk_chars, {}) == library_ids(tokenizer, text)
+    codec, draw = Codec(tokenizer.to_str()), random.Random(0)
+    for chunk_chars in (4, 40):
+        texts = ["".join(draw.choices(fragments, k=size)) for size in range(300)]
+        encoded = bpe.encode_by_chunks(codec, texts, chunk_chars, {})
+        assert encoded == [library_ids(tokenizer, text) for text in texts]
+        lists = [np.frombuffer(ids, "<u4").tolist() for ids in encoded]
+        assert codec.decode(encoded).to_pylist() == tokenizer.decode_batch(lists, False)
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
@@ -59,7 +62,7 @@ def test_a_passage_gives_the_same_chunks_wherever_it_stands():
 
 def test_a_lent_chunk_is_not_encoded_again():
     lent = {bpe._chunk_id("shared"): b"lent"}
-    assert bpe.encode_by_chunks(bpe.Codec(definition(WORD_BPE)), "shared", 1024, lent) == b"lent"
+    assert bpe.encode_by_chunks(Codec(definition(WORD_BPE)), ["shared"], 1024, lent) == [b"lent"]
 
 
 def test_documents_get_the_librarys_ids_and_text(spark):
