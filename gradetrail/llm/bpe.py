@@ -10,7 +10,7 @@ as bytes, four per id and little-endian, as `numpy.frombuffer(ids, "<u4")` reads
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -125,10 +125,14 @@ def _chunks(rows: DataFrame, chunk_chars: int) -> DataFrame:
     return rows.mapInArrow(cut_up, "chunk_id binary, chunk string, row_key bigint")
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compress = zstandard.ZstdCompressor(level=1).compress
+def _compressed(contents: Iterable[bytes]) -> pa.Array:
+    """Texts and ids are by far the largest things to cross a shuffle, so they cross it packed."""
+    return pa.array(map(zstandard.ZstdCompressor().compress, contents), pa.binary())
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = pa.array((compress(text.as_buffer()) for text in batch["text"]), pa.binary())
+        packed = _compressed(text.as_buffer() for text in batch["text"])
         yield batch.drop_columns("text").append_column("packed", packed)
 
 
@@ -143,7 +147,8 @@ def _assemble(
     decompress = zstandard.ZstdDecompressor().decompress
     for rows in chain.from_iterable(map(_by_unpacked_size, batches)):
         texts = [decompress(packed).decode() for packed in rows["packed"].to_pylist()]
-        lent = {key: ids for loans in rows["lent"].drop_null().to_pylist() for key, ids in loans}
+        loans = chain.from_iterable(rows["lent"].drop_null().to_pylist())
+        lent = {chunk_id: decompress(packed) for chunk_id, packed in loans}
         encoded = encode_by_chunks(codec.value, texts, chunk_chars, lent)
         columns = {"doc_id": rows["doc_id"], "ids": pa.array(encoded, pa.binary())}
         if with_decoded:
@@ -168,7 +173,7 @@ def encode_documents(
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(codec.value.encode(texts.to_pylist()), pa.binary())
+        return _compressed(codec.value.encode(texts.to_pylist()))
 
     shared = settle(
         chunks.groupBy("chunk_id")
@@ -182,9 +187,8 @@ def encode_documents(
         .groupBy("row_key")
         .agg(F.map_from_entries(F.collect_list(F.struct("chunk_id", "ids"))).alias("lent"))
     )
-    # The texts are by far the largest thing to cross a shuffle, so they cross it compressed.
     doc_id = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
-    packed = rows.mapInArrow(_compress, f"{doc_id}, row_key bigint, packed binary")
+    packed = rows.mapInArrow(_pack_texts, f"{doc_id}, row_key bigint, packed binary")
     assembled = lookup(packed, loans, ["row_key"]).mapInArrow(
         partial(_assemble, codec=codec, chunk_chars=chunk_chars, with_decoded=with_decoded),
         f"{doc_id}, ids binary" + ", decoded string" * with_decoded,
