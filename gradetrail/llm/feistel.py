@@ -36,7 +36,7 @@ class Feistel:
     inverse: bool = False
 
     def permute(self, symbols: Column, class_of: ClassOf, tweak: Column) -> Column:
-        """Another array with a symbol of the same class at each place; a different map per tweak."""
+        """Another array with a symbol of the same class at each place; one map per tweak."""
         secret = F.lit(hashlib.sha256(self.key.encode()).hexdigest())
         rounds, sign = (range(_ROUNDS)[::-1], -1) if self.inverse else (range(_ROUNDS), 1)
 

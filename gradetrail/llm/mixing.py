@@ -120,7 +120,7 @@ def allot(
 
     A budget is a share of all the words. Returns doc_id, size (in words), source_size, the source's
     target, taken (size times copies), source, budget and copies, for every row and budget. A source
-    misses its target by half a document at most, and no document is taken over `most_repeats` times.
+    misses its target by half a document at most, and no row is taken over `most_repeats` times.
 
     A null text has no words, and a null source is a source of its own. A source that a mapping of
     weights leaves out gets nothing. Rows with one id are taken equally often, like one document;

@@ -157,7 +157,9 @@ def _rerank(filed: pa.Table, searches: pa.Table, width: int, wanted: int) -> pa.
     return ranking.result()
 
 
-def _leaves_needed(filed: DataFrame, probes: pa.Table, forest: Forest, k: int, recall: float) -> int:
+def _leaves_needed(
+    filed: DataFrame, probes: pa.Table, forest: Forest, k: int, recall: float
+) -> int:
     """How many leaves the probes must open to meet this share of their true neighbours."""
     ids, vectors = probes["vec_id"].to_numpy(), as_matrix(probes["embedding"], forest.width)
 
@@ -170,8 +172,9 @@ def _leaves_needed(filed: DataFrame, probes: pa.Table, forest: Forest, k: int, r
             leaves = batch["leaves"].take(np.searchsorted(row_ids, hits["vec_id"].to_numpy()))
             yield from hits.append_column("leaves", leaves).to_batches()
 
-    hits = filed.mapInArrow(brute_force, f"{_HITS}, leaves array<bigint>").filter("search != vec_id")
-    truth = top_rows(hits, ["search"], [F.desc("score"), "vec_id"], k, "rank").collect()
+    hits = filed.mapInArrow(brute_force, f"{_HITS}, leaves array<bigint>")
+    others = hits.filter("search != vec_id")
+    truth = top_rows(others, ["search"], [F.desc("score"), "vec_id"], k, "rank").collect()
     waiting: dict[tuple[int, int], list[int]] = {}
     for number, neighbour in enumerate(truth):
         for leaf in neighbour.leaves:

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradetrail.llm.feistel import ClassOf, Feistel, between, let
+from gradetrail.llm.feistel import Feistel, between, let
 
 _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -77,33 +77,28 @@ def _any_digit(_digit: Column, _index: Column) -> Column:
     return between(0, 9)
 
 
-def _keeping(network: Feistel, digits: Column, kept: Column, class_of: ClassOf, kind: str) -> Column:
-    """The first `kept` digits, and a permutation of the rest that depends on them."""
-    head, rest = F.slice(digits, 1, kept), F.slice(digits, kept + 1, F.size(digits))
-    return F.concat(head, network.permute(rest, class_of, F.concat(F.lit(kind), head.cast("string"))))
-
-
 def _luhn_digit(payload: Column) -> Column:
     terms = F.transform(F.reverse(payload), lambda digit, index: digit * (2 - index % 2))
-    total = F.aggregate(terms, F.expr("0L"), lambda total, term: total + term % 10 + F.floor(term / 10))
-    return F.pmod(-total, F.lit(10))
+    sums = F.transform(terms, lambda term: term % 10 + F.floor(term / 10))
+    return F.pmod(-F.aggregate(sums, F.expr("0L"), lambda total, term: total + term), F.lit(10))
 
 
 def _card(network: Feistel, value: Column) -> Column:
     digits = _digits(value)
     payload = F.slice(digits, 1, F.size(digits) - 1)
+    account = network.permute(F.slice(payload, 2, 17), _any_digit, F.left(value, F.lit(1)))
     other = let(
-        _keeping(network, payload, F.lit(1), _any_digit, "card"),
+        F.concat(F.slice(payload, 1, 1), account),
         lambda new: F.concat(new, F.array(_luhn_digit(new))),
     )
     return F.when(_luhn_digit(payload) == F.element_at(digits, -1), _refilled(value, r"\d", other))
 
 
 def _modulo_97(text: Column) -> Column:
-    symbols = F.transform(_characters(F.replace(text, F.lit(" "))), lambda c: F.conv(c, 36, 10))
-    return F.aggregate(
-        symbols, F.lit(0), lambda rest, symbol: F.concat(rest.cast("string"), symbol).cast("int") % 97
-    )
+    def with_next(rest: Column, character: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    return F.aggregate(_characters(F.replace(text, F.lit(" "))), F.lit(0), with_next)
 
 
 def _iban(network: Feistel, value: Column) -> Column:
@@ -216,7 +211,8 @@ def _substituted(text: Column, network: Feistel) -> Column:
 
     def judged(value: Column) -> Column:
         def as_kind(name: str, kind: _Kind) -> Column:
-            outcome = F.struct(F.lit(name).alias("kind"), kind.pseudonym(network, value).alias("new"))
+            new = kind.pseudonym(network, value)
+            outcome = F.struct(F.lit(name).alias("kind"), new.alias("new"))
             return F.when(value.rlike(f"^(?:{kind.pattern})$"), outcome)
 
         return let(

@@ -170,14 +170,14 @@ def fit_quality_model(
     and blank texts teach nothing, and repeated rows count again. A model that had nothing to
     learn from scores every line 0.5.
     """
-    drawn = F.xxhash64("doc_id")
+    drawn, line_table = F.xxhash64("doc_id"), F.arrow_udf(_line_table, "array<float>")
     usable = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
     chosen = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     sample = (
         documents.select("doc_id", valid_text().alias("text"))
         .join(F.broadcast(chosen.orderBy(drawn, "quality").limit(sample_documents)), "doc_id")
         .filter(F.col("text").rlike(r"\S") & (F.regexp_count("text", F.lit("\n")) < sample_lines))
-        .select("doc_id", "quality", F.arrow_udf(_line_table, "array<float>")("text").alias("lines"))
+        .select("doc_id", "quality", line_table("text").alias("lines"))
         .orderBy(drawn, "quality", "lines")
         .limit(sample_documents)
         .toArrow()

@@ -43,6 +43,8 @@ _DOCUMENT = ("doc_id", "variant")
 _PIECE = (*_DOCUMENT, "offset")
 _PLACE = (*_DOCUMENT, "start")
 _RUN = "doc_id bigint, variant int, start bigint, windows bigint"
+_RESULT = """doc_id bigint, n_bytes bigint,
+    removed array<struct<start bigint, end bigint>>, kept binary"""
 
 _SECTION_WINDOWS = 1 << 16
 _BUCKET_SUFFIXES = 1 << 16
@@ -96,7 +98,7 @@ def _stretches(pieces: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
-    """The stretches that are not alone with their anchor, with the `count` of those that have it."""
+    """The stretches that are not alone with their anchor, and the `count` that have it."""
     anchors = settle(stretches.groupBy("anchor").count().filter("count > 1"))
     return counted_lookup(stretches, anchors, ["anchor"], "inner", spread_by=_PLACE)
 
@@ -108,7 +110,8 @@ def _with_content(stretches: DataFrame, pieces: DataFrame, length: int) -> DataF
     # Naming the piece's bytes once keeps Spark from copying them all for each stretch.
     cut_out = f"""transform(array(content), whole -> transform(wanted, it -> struct(
         it.start, it.anchor, it.count,
-        substr(whole, int(it.start - offset + 1), int(it.windows + {length - 1})) AS content)))[0]"""
+        substr(whole, int(it.start - offset + 1), int(it.windows + {length - 1})) AS content
+    )))[0]"""
     fetched = lookup(pieces, wanted, _PIECE, "inner").selectExpr(*_DOCUMENT, f"inline({cut_out})")
     return fetched.toDF(*_PLACE, "anchor", "count", "content").distinct()
 
@@ -135,8 +138,8 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         firsts = np.flatnonzero(run_starts(repeats - np.arange(len(repeats))))
         owners = np.searchsorted(offsets, repeats[firsts], side="right") - 1
         starts = rows["start"].to_numpy()[owners] + repeats[firsts] - offsets[owners]
-        columns = [*rows.select(_DOCUMENT).take(owners).columns, starts]
-        yield pa.record_batch([*columns, np.diff(firsts, append=len(repeats))], [*_PLACE, "windows"])
+        keys, windows = rows.select(_DOCUMENT).take(owners), np.diff(firsts, append=len(repeats))
+        yield pa.record_batch([*keys.columns, starts, windows], [*_PLACE, "windows"])
 
 
 @tidy
@@ -181,7 +184,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, task_stretches: int = 8192) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 100, task_stretches: int = 8192
+) -> DataFrame:
     """Remove each byte that lies in a string of `length` bytes which also starts earlier.
 
     Earlier means in a document (doc_id, text) with a smaller id, or before it in the same one.
@@ -193,12 +198,11 @@ def remove_repeats(documents: DataFrame, length: int = 100, task_stretches: int
     document and get the same result; different texts under one id are ordered by a hash.
     """
     texts = documents.select(
-        F.col("doc_id").cast("bigint"), F.hash("text").alias("variant"), text_bytes().alias("content")
+        F.col("doc_id").cast("bigint"),
+        F.hash("text").alias("variant"),
+        text_bytes().alias("content"),
     )
     widths = [max(1, length // 3), length - length // 8, length]
     repeats = _repeats(texts.selectExpr("*", "0L AS offset"), length, widths, task_stretches)
     runs = repeats.groupBy(*_DOCUMENT).agg(F.expr("collect_list(struct(start, windows)) AS runs"))
-    return lookup(texts, runs, _DOCUMENT).mapInArrow(
-        partial(_cut_out, length=length),
-        "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary",
-    )
+    return lookup(texts, runs, _DOCUMENT).mapInArrow(partial(_cut_out, length=length), _RESULT)

@@ -66,7 +66,7 @@ def text_bytes(name: str = "text") -> Column:
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], load: Column, spread_by: str) -> DataFrame:
-    """Add `block`, which cuts each key's rows into parts whose `load` adds up to about 1 at most."""
+    """Add `block`, which cuts each key's rows into parts whose `load` adds up to about 1."""
     crowded = rows.groupBy(*keys).agg(F.ceil(F.sum(load)).alias("blocks")).filter("blocks > 1")
     sized = salted_lookup(rows, materialize(crowded), keys, spread_by=[spread_by])
     block = F.pmod(F.xxhash64(spread_by, *keys), F.coalesce("blocks", F.lit(1)))

@@ -276,4 +276,5 @@ def drop_near_duplicates(
     firsts = _classes(documents, width, percent, group_size).filter("doc_id <=> component_id")
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
     rows = best_row(documents.select(key, F.struct("*").alias("row")), ["key"], ["key"])
-    return rows.join(firsts.select(F.struct(*_ROW).alias("key")), "key", "left_semi").select("row.*")
+    staying = firsts.select(F.struct(*_ROW).alias("key"))
+    return rows.join(staying, "key", "left_semi").select("row.*")

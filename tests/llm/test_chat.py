@@ -17,7 +17,7 @@ TURNS = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text":
 def summary(conv_id, turns):
     listed = "".join(f"{role}\n{text}\n" for role, text in turns)
     trained = "".join(text for role, text in turns if role == "assistant")
-    listed_digest, trained_digest = (sha256(text.encode()).hexdigest() for text in (listed, trained))
+    listed_digest, trained_digest = (sha256(t.encode()).hexdigest() for t in (listed, trained))
     return conv_id, len(turns), listed_digest, len(trained), trained_digest
 
 

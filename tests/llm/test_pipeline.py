@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, one after another on the sample documents and some odd rows."""
+"""The stages of the corpus pipeline, one after another on the sample documents and odd rows."""
 
 import random
 
@@ -44,6 +44,7 @@ def test_each_stages_decisions_take_effect(outputs):
 
 def test_an_empty_corpus_runs_through(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
-        read_corpus_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        nothing = read_corpus_table(spark, sample_dir, name).limit(0)
+        nothing.write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()

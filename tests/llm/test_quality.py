@@ -32,7 +32,9 @@ def field():
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
-    good = ["\n".join(prose(draw, draw.randint(3, 60)) for _ in range(n % 4 + 1)) for n in range(90)]
+    good = [
+        "\n".join(prose(draw, draw.randint(3, 60)) for _ in range(n % 4 + 1)) for n in range(90)
+    ]
     bad = [junk(draw) + f"\n{prose(draw, 4)}" * (n % 2) for n in range(60)]
     labels = [(n, int(n < 90)) for n in range(150)] + [(None, 1), (3, None), (150, 1), (999, 0)]
     rows = documents(spark, enumerate([*good, *bad, None]))

@@ -26,7 +26,10 @@ def brute_force(texts, length):
 
 
 def results(rows):
-    return Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), r.kept) for r in rows.collect())
+    return Counter(
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), row.kept)
+        for row in rows.collect()
+    )
 
 
 def test_the_cover_has_every_difference():

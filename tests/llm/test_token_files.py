@@ -14,7 +14,8 @@ SEPARATOR = 0x0102
 
 
 def by_file_name(counts):
-    return tuples(counts.selectExpr("url_decode(substring_index(path, '/', -1))", "* EXCEPT (path)"))
+    file_name = "url_decode(substring_index(path, '/', -1))"
+    return tuples(counts.selectExpr(file_name, "* EXCEPT (path)"))
 
 
 @pytest.mark.parametrize(("token_bytes", "block_tokens"), [(2, 1), (2, 16), (4, 10_000)])
