@@ -4,7 +4,7 @@ That file differs from `outputs.inspection_history` in four ways, all reproduced
 
 * Historical rows without a number are kept, under one placeholder id.
 * Of equally judged versions of an inspection the first listed wins, whatever their dates.
-* An inspection inherited over five or more links is repeated (see `copy_places`).
+* An inspection inherited over five or more links is repeated (see `_by_level`).
 * A listed inspection whose own or inherited row has no overall grade is added again, with the
   listed values, once for each copy of that row.
 
@@ -12,7 +12,7 @@ The rows are the same, history_order included; their order in the file is not, s
 before comparing them.
 """
 
-import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gradetrail.columns import HISTORY_COLUMNS, HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.functions.logic import first_label
 from gradetrail.operators.checks import stack
+from gradetrail.operators.joins import lookup, salted_join, salted_lookup, spread
 from gradetrail.operators.ranking import best_row
 from gradetrail.plans import canonical, extracts, history, lineage
 from gradetrail.plans.stages import Stages
@@ -29,27 +30,54 @@ from gradetrail.sources.store import Store
 
 PLACEHOLDER_NUMBER = "NA"
 
-# The earlier job's working table more than doubled with each link of a chain, and passed two
-# billion rows before this many. So it set no precedent for a school further back, whose
-# inspections are written once.
-LONGEST_CHAIN = 32
+_COPIES_PER_TASK = 50_000
 
 
-def copy_places() -> list[list[int]]:
-    """For a school 0, 1, 2 ... links back, the place of each of its copies in the earlier file.
+def _by_level(
+    walks: DataFrame, single: str, join_up: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """A `route` value for each number of `hops` that the walks have, from 0 on.
 
-    That file has a copy for each way in which the distance is a route of the level below its own
-    plus a route of any lower level. The places break ties between equal publication dates.
+    A route of level 1 is one link, and one of a higher level is a `first` route of the level below
+    and a `rest` of any lower level. The earlier file has a copy for each route of the lowest level
+    that spans the distance. `single` is the value for 0 or 1 hops; `join_up` makes the others.
     """
-    routes, newest = [1], [1]
-    places = [[0], [1]]
-    while len(places) <= LONGEST_CHAIN:
-        newest = [first + rest for first in newest for rest in routes]
-        numbered = list(enumerate(newest, start=len(routes) + 1))
-        distances = range(len(places), max(newest) + 1)
-        places += [[place for place, length in numbered if length == hops] for hops in distances]
-        routes += newest
-    return places
+    (longest,) = walks.filter("cycle_id IS NULL").agg(F.max("number_of_links")).first()
+    shortest = walks.sparkSession.range(2, numPartitions=1)
+    kept = [shortest.selectExpr("int(id) AS hops", f"{single} AS route")]
+    routes = newest = kept[0].filter("hops = 1")
+    while (reach := 2 ** (len(kept) - 1)) < (longest or 0):
+        firsts = newest.selectExpr(
+            "hops AS first_hops",
+            "route AS first",
+            f"explode(sequence(1, least({reach}, {longest} - hops))) AS rest_hops",
+        )
+        rests = routes.toDF("rest_hops", "rest")
+        pairs = salted_join(spread(firsts, "first"), rests, ["rest_hops"], spread_by="first")
+        pairs = pairs.withColumn("hops", F.expr("first_hops + rest_hops"))
+        newest = materialize(join_up(pairs, len(kept) + 1))
+        kept.append(newest.filter(F.col("hops") > reach))
+        routes = stack(routes, newest)
+    return stack(*kept)
+
+
+def copy_counts(walks: DataFrame) -> DataFrame:
+    """The number of `copies` at each distance: 2,078,786 at 33 hops, null beyond a bigint."""
+
+    def count(pairs: DataFrame, _level: int) -> DataFrame:
+        ways = pairs.selectExpr("hops", "try_multiply(first, rest) AS ways").groupBy("hops")
+        return ways.agg(F.expr("if(count(ways) = count(*), try_sum(ways), NULL) AS route"))
+
+    return _by_level(walks, "1L", count).toDF("hops", "copies")
+
+
+def copy_places(walks: DataFrame) -> DataFrame:
+    """A row per copy at each distance, with a `place` that sorts as in the earlier file."""
+
+    def spell(pairs: DataFrame, level: int) -> DataFrame:
+        return pairs.selectExpr("hops", f"concat(char(48 + {level}), first, rest) AS route")
+
+    return _by_level(walks, "string(id)", spell).toDF("hops", "place")
 
 
 def _legacy_inspections(stages: Stages) -> DataFrame:
@@ -68,21 +96,36 @@ def _legacy_inspections(stages: Stages) -> DataFrame:
     return materialize(history.attribute(materialize(rows), stages.register))
 
 
-def legacy_entries(stages: Stages) -> DataFrame:
-    """The earlier file's rows before numbering. `hops` holds each copy's place."""
-    listed, walks = side_by_side(
-        stages.spark, lambda: _legacy_inspections(stages), lambda: stages.walks
+def _legacy_entries(
+    stages: Stages, per_distance: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The earlier file's rows, each once and unnumbered, and a table of their copies by `hops`."""
+    listed, copies = side_by_side(
+        stages.spark, lambda: _legacy_inspections(stages), lambda: per_distance(stages.walks)
     )
-    known = copy_places()
-    by_hops = F.from_json(F.lit(json.dumps(known)), "array<array<int>>")
-    places = F.coalesce(F.get(by_hops, "hops"), F.array(F.col("hops") + max(known[-1])))
-    entries = history.hand_down(listed, lineage.predecessors(walks, among=listed))
-    copies = materialize(entries.withColumn("hops", F.explode(places)))
-    ungraded = copies.filter("hops IS NOT NULL AND overall_effectiveness IS NULL")
+    entries = materialize(history.hand_down(listed, lineage.predecessors(stages.walks, listed)))
+    ungraded = entries.filter("hops IS NOT NULL AND overall_effectiveness IS NULL")
     added_again = listed.drop("is_own", "rating_sum").join(
-        ungraded.select(*INSPECTION_KEY), list(INSPECTION_KEY)
+        ungraded.select(*INSPECTION_KEY, "hops"), list(INSPECTION_KEY)
     )
-    return copies.unionByName(added_again, allowMissingColumns=True)
+    rows = stack(
+        entries.withColumn("is_leftover", F.isnull("hops")).fillna({"hops": 0}),
+        added_again.withColumn("is_leftover", F.lit(True)),
+    )
+    return rows, copies
+
+
+def _copied(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Each row once per place at its distance. Millions of copies of one are made by many tasks."""
+    shares = places.groupBy("hops").agg(F.ceil(F.count("*") / _COPIES_PER_TASK).alias("shares"))
+    shares = materialize(shares)
+    dealt = lookup(places, shares, ["hops"]).selectExpr(
+        "hops", "place", "pmod(xxhash64(place), shares) AS share"
+    )
+    parts = salted_lookup(rows, shares, ["hops"], spread_by=INSPECTION_KEY).selectExpr(
+        "*", "explode(sequence(0, shares - 1)) AS share"
+    )
+    return salted_lookup(parts, materialize(dealt), ["hops", "share"], spread_by=INSPECTION_KEY)
 
 
 def legacy_parity_export(
@@ -90,27 +133,31 @@ def legacy_parity_export(
 ) -> DataFrame:
     """Write the earlier job's history file, with its accidental repeats and placeholder ids.
 
-    Schools that are further from their latest successor than that job could follow are listed in
-    the table `beyond_legacy`. If there are any, it would have made no file from this input.
+    No repeat is left out, and their number squares each time a chain doubles. For chains of over
+    32 links, see the sizes in `legacy_migration_diff` first.
     """
     stages = Stages(spark, input_dir, HISTORY_VALUES)
-    rows = history.number(legacy_entries(stages), stages.register).select(*HISTORY_COLUMNS)
-    too_far = stages.walks.filter(f"cycle_id IS NULL AND number_of_links > {LONGEST_CHAIN}")
-    with Store(spark, output_dir).commit() as draft:
-        draft.write("beyond_legacy", too_far.drop("cycle_id"))
-        return draft.write("legacy_history", rows, "csv")
+    copies = _copied(*_legacy_entries(stages, copy_places))
+    # Equal publication dates are ordered by place, where the history orders them by distance.
+    placed = copies.withColumn("hops", F.expr("if(is_leftover, NULL, place)"))
+    rows = history.number(placed, stages.register).select(*HISTORY_COLUMNS)
+    return Store(spark, output_dir).publish("legacy_history", rows, "csv")
 
 
 def migration_differences(legacy: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per school and inspection on which the earlier file and the history disagree."""
+    """One row per school and inspection on which the earlier file and the history disagree.
+
+    Each row of `legacy` stands for its number of `copies`. legacy_rows is null if that is too large
+    for a bigint, which takes a chain of more than 128 links.
+    """
     values = F.struct("inspection_urn", *HISTORY_VALUES).alias("values")
     both = stack(
-        legacy.select(*INSPECTION_KEY, values, F.lit(True).alias("is_legacy")),
-        entries.select(*INSPECTION_KEY, values, F.lit(False).alias("is_legacy")),
+        legacy.select(*INSPECTION_KEY, values, "copies"),
+        entries.select(*INSPECTION_KEY, values, F.expr("0L AS copies")),
     )
     compared = both.groupBy(*INSPECTION_KEY).agg(
-        F.expr("count_if(is_legacy) AS legacy_rows"),
-        F.expr("count_if(NOT is_legacy) AS history_rows"),
+        F.expr("if(count(copies) = count(*), try_sum(copies), NULL) AS legacy_rows"),
+        F.expr("count_if(copies = 0) AS history_rows"),
         F.expr("min(values) != max(values) AS values_differ"),
     )
     placeholder = F.col("inspection_id") == extracts.ID_PREFIX + PLACEHOLDER_NUMBER
@@ -119,7 +166,7 @@ def migration_differences(legacy: DataFrame, entries: DataFrame) -> DataFrame:
             "placeholder_id": placeholder & F.expr("history_rows = 0"),
             "only_in_legacy": F.expr("history_rows = 0"),
             "only_in_history": F.expr("legacy_rows = 0"),
-            "repeated": F.expr("legacy_rows > 1"),
+            "repeated": F.expr("NOT legacy_rows <=> 1"),
             "other_version": F.col("values_differ"),
         }
     )
@@ -131,5 +178,8 @@ def migration_differences(legacy: DataFrame, entries: DataFrame) -> DataFrame:
 def legacy_migration_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell users of the earlier history file which of its rows change with the move, and how."""
     stages = Stages(spark, input_dir, HISTORY_VALUES)
-    both = side_by_side(spark, lambda: legacy_entries(stages), lambda: stages.entries)
-    return migration_differences(*both)
+    (rows, counts), entries = side_by_side(
+        spark, lambda: _legacy_entries(stages, copy_counts), lambda: stages.entries
+    )
+    counted = salted_lookup(rows, counts, ["hops"], spread_by=INSPECTION_KEY)
+    return migration_differences(counted, entries)

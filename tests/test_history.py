@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from numpy.polynomial import Polynomial
 
@@ -14,6 +15,7 @@ from gradetrail.jobs.publish.outputs import inspection_history
 from gradetrail.sources.store import Store
 from tests.support import (
     by_sql,
+    frame,
     inspection,
     link_lines,
     records,
@@ -127,16 +129,21 @@ def test_a_history_with_a_repeated_key_is_not_published(spark, tmp_path, output_
     assert "history" not in Store(spark, output_dir).snapshot()
 
 
-def test_legacy_copies_equal_a_count_of_routes_by_convolution():
-    levels = [Polynomial([0, 1])]
-    while levels[-1].degree() < legacy.LONGEST_CHAIN:
-        levels.append(levels[-1] * sum(levels))
-    expected = [
-        next(level.coef[hops] for level in levels if level.degree() >= hops)
-        for hops in range(1, legacy.LONGEST_CHAIN + 1)
-    ]
-    assert list(map(len, legacy.copy_places())) == [1, *expected]
-    assert expected[:9] == [1, 1, 1, 1, 2, 2, 2, 1, 11]
+def route_counts(longest):
+    """The copies at 0, 1, 2 ... hops, by convolution in exact integers."""
+    levels = [Polynomial(np.array([0, 1], object))]
+    while levels[-1].degree() < longest:
+        levels.append(levels[-1] * sum(levels[1:], levels[0]))
+    spans = (next(p.coef for p in levels if p.degree() >= hops) for hops in range(longest + 1))
+    return [max(1, counts[hops]) for hops, counts in enumerate(spans)]
+
+
+def test_legacy_copies_equal_a_count_of_routes_by_convolution(spark):
+    counts = legacy.copy_counts(frame(spark, "number_of_links int, cycle_id bigint", [(130,)]))
+    expected = [count if count < 2**63 else None for count in route_counts(130)]
+    assert tuples(counts) == Counter(enumerate(expected))
+    assert expected[1:10] == [1, 1, 1, 1, 2, 2, 2, 1, 11]
+    assert (expected[33], expected[128], expected[129]) == (2_078_786, 1, None)
 
 
 def test_legacy_copies_of_one_day_take_turns(spark, tmp_path):
@@ -150,17 +157,19 @@ def test_legacy_copies_of_one_day_take_turns(spark, tmp_path):
     assert [row.inspection_urn for row in rows.collect()] == [5, 1, 0, 1, 0]
 
 
-def test_a_chain_too_long_for_the_earlier_job_is_reported(spark, tmp_path, output_dir):
-    urns = range(legacy.LONGEST_CHAIN + 2)
+def test_no_copy_is_left_out_on_a_long_chain(spark, tmp_path):
+    urns = range(34)
     folder = write_tables(
         tmp_path,
         establishments=list(map(school, urns)),
         establishment_links=link_lines(*pairwise(urns)),
         historical_rows=[inspection(1, urns[0], "a")],
     )
-    copies = tuples(legacy.legacy_parity_export(spark, folder, output_dir), "urn")
-    assert [copies[urn,] for urn in urns] == [*map(len, legacy.copy_places()), 1]
-    assert tuples(Store(spark, output_dir).read("beyond_legacy"), "urn") == {(urns[0],): 1}
+    expected = dict(enumerate(route_counts(33)))
+    exported = legacy.legacy_parity_export(spark, folder).groupBy("urn").count()
+    assert dict(exported.collect()) == expected
+    reported = legacy.legacy_migration_diff(spark, folder).select("urn", "legacy_rows")
+    assert dict(reported.collect()) == {urn: count for urn, count in expected.items() if count > 1}
 
 
 def test_the_legacy_file_keeps_its_accidents(spark, tmp_path):
