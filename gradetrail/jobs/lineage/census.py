@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradetrail.operators.joins import lookup, salted_lookup
+from gradetrail.operators.joins import lookup, salted_join, salted_lookup
 from gradetrail.plans.stages import Stages
 from gradetrail.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def with_urn_then(rows: DataFrame, day: str, current: DataFrame, register: DataF
     )
     searches = questions.filter("NOT own_fits").select("current_urn", day).distinct()
     found = (
-        lookup(schools, searches, ["current_urn"], "inner")
+        salted_join(schools, searches, ["current_urn"], spread_by="urn")
         .filter(fits)
         .groupBy("current_urn", day)
         .agg(F.min_by("urn", "number_of_links").alias("other_urn"))

@@ -109,7 +109,7 @@ def distances(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFram
 
     Tables of jumps over exactly 1, 2, 4 ... edges come first. The starts then take those jumps
     from the longest down, and a route is kept only if a goal lies within the jumps that it has
-    left. So every kept route leads to a row of the result, however many starts or goals a chain has.
+    left. So every kept route leads to a result row, however many starts or goals a chain has.
     """
     starts, goals = starts.toDF("source"), goals.toDF("target")
     edges = edges.filter("source != target")
@@ -124,8 +124,8 @@ def distances(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFram
     # A shortest route of two strides would have more jumps on it than one stride has edges.
     while jumps.count() > stride:
         approaching = salted_lookup(jumps, near, ["target"], "left_semi")
-        newcomers = unmatched(approaching.selectExpr("source AS target").distinct(), near, ["target"])
-        jumps, newcomers = _written_together(_doubled(jumps), newcomers)
+        sources = approaching.selectExpr("source AS target").distinct()
+        jumps, newcomers = _written_together(_doubled(jumps), unmatched(sources, near, ["target"]))
         stride, near = 2 * stride, stack(near, newcomers)
         levels.append((stride, jumps, near))
 

@@ -1,13 +1,14 @@
 """Joins in which a hot key is shared out among tasks.
 
-No side is forced into a broadcast: Spark broadcasts one whose measured size is under its
-threshold, and shuffles otherwise.
+A side, or a range of it, is broadcast only if its measured size is under Spark's threshold.
 """
 
 import logging
 import math
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -24,15 +25,26 @@ _COUNTED_SHARE = 0.01
 _ROWS_PER_SALT = 10_000
 _HOTTEST = 100
 
+# Executors hold all the ranges of a table at once.
+_MOST_RANGES = 16
+
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size; for one read straight from files, their size."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts the table's size under its threshold for a broadcast."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size_in_bytes(table) <= _broadcast_threshold(table)
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
@@ -97,6 +109,23 @@ def salted_lookup(
     return _lookup_by_salt(_with_places(rows), table, keys, how, salt, salts).drop(_PLACE)
 
 
+def ranged_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join that spares wide rows a shuffle, on a table's unique, non-null integer key.
+
+    A table over the broadcast threshold is cut into equal ranges of the key that are each under it,
+    and each range's filter reaches the scan of the rows. Beyond `_MOST_RANGES`, this shuffles.
+    """
+    count = math.ceil(size_in_bytes(table) / max(_broadcast_threshold(table), 1))
+    if not 1 < count <= _MOST_RANGES:
+        return salted_lookup(rows, table, [key], "inner", spread_by=[spread_by])
+    shares = [part / count for part in range(1, count)]
+    cuts = sorted(set(table.select(F.percentile_approx(key, shares)).first()[0] or [0]))
+    at = F.col(key)
+    spans = [at <= cuts[0], *((at > low) & (at <= high) for low, high in pairwise(cuts))]
+    parts = (rows.join(F.broadcast(table.filter(span)), key) for span in (*spans, at > cuts[-1]))
+    return reduce(DataFrame.union, parts)
+
+
 def counted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradetrail.columns import CORE_MEASURES, EXTRACT_COLUMNS, EXTRACT_TYPES, NOT_JUDGED
 from gradetrail.functions.text import read_cell, whole_number
-from gradetrail.operators.joins import salted_lookup
+from gradetrail.operators.joins import ranged_lookup
 from gradetrail.operators.ranking import best_row
 
 ID_PREFIX = "ITS"
@@ -53,7 +53,7 @@ def _default(name: str) -> Column:
 
 def on_tabs(rows: DataFrame, tabs: DataFrame) -> DataFrame:
     """The raw monthly rows that lie on these tabs, each with its tab's columns."""
-    return salted_lookup(rows, tabs, ["sheet_id"], "inner", spread_by=["row_no"])
+    return ranged_lookup(rows, tabs, "sheet_id", spread_by="row_no")
 
 
 def index_array(columns: Sequence[str]) -> Column:

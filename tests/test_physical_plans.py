@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from gradetrail.jobs.audit.publications import frequent_urns
 from gradetrail.operators import graphs
 from gradetrail.operators.asof import as_of
-from gradetrail.operators.joins import lookup, salted_lookup
+from gradetrail.operators.joins import lookup, salted_lookup, size_in_bytes
 from gradetrail.plans import extracts, history, links
 from gradetrail.plans.stages import Stages
 from gradetrail.sources.scratch import materialize
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, tuples
 
 # Every size at which Spark changes its plan, scaled down to these small tables.
 AS_IF_LARGE = {
@@ -111,6 +111,15 @@ def test_versions_are_cut_down_before_each_of_two_shuffles(spark, awkward_dir):
     assert len(re.findall(r"FileScan parquet \[[^\]]*cells", plan)) == 1
 
 
+def test_cells_are_not_shuffled_when_the_tabs_outgrow_one_broadcast(spark, sample_dir):
+    stages = Stages(spark, sample_dir)
+    expected = tuples(stages.choose_inspections())
+    threshold = size_in_bytes(stages.cell_indexes) // 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        assert "Exchange hashpartitioning" not in final_plan(stages.monthly())
+        assert tuples(stages.choose_inspections()) == expected
+
+
 def test_the_history_and_its_sequence_share_one_shuffle_by_school(stages):
     plan = final_plan(stages.sequence)
     after_handing_down = plan.partition("REPARTITION_BY_COL")[0]
