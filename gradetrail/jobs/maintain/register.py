@@ -13,11 +13,12 @@ from gradetrail.plans.register import ENTRY_COLUMNS, as_updates, typed_updates
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
-from gradetrail.sources.scratch import materialize
+from gradetrail.sources.scratch import materialize, tidy
 from gradetrail.sources.store import Store
 
 # A deleted school keeps its row here, so that an older update arriving late cannot bring it back.
 REGISTER = KeyedTable("register", ("urn",))
+APPLIED = KeyedTable("applied_updates", ("update_id",), rows_stay=True)
 CURRENT_URNS = KeyedTable("current_urn_map", ("urn",))
 
 VERSIONED = ("establishment_name", "establishment_status", "close_date")
@@ -38,10 +39,13 @@ def updated_register(register: DataFrame, updates: DataFrame) -> DataFrame:
     return _entries(best_row(stack(as_updates(register), updates), ["urn"], _newest_first()))
 
 
+@tidy
 def merge_updates(store: Store, raw_updates: DataFrame) -> None:
-    """Apply one batch of changes to the stored register. Applying it again changes nothing."""
+    """Apply those changes of a batch that have not been applied, and record them in that commit."""
     with store.commit() as draft:
-        REGISTER.keep_best(draft, typed_updates(raw_updates), _newest_first())
+        new = APPLIED.add_new(draft, raw_updates.select("update_id"))
+        pending = typed_updates(matching(raw_updates, new, ["update_id"]))
+        REGISTER.keep_best(draft, pending, _newest_first())
 
 
 def register_upsert(

@@ -86,9 +86,8 @@ def refresh_years(store: Store, release: DataFrame) -> DataFrame:
         touched = changes.selectExpr("inline(array_compact(array(old, new)))")
         years = materialize(_with_year(touched).select(YEAR).distinct())
         # A year has four digits, so this list is short.
-        values = [row[YEAR] for row in years.collect()]
-        rows = matching(_with_year(release), years, [YEAR])
-        draft.replace_partitions(HISTORY_BY_YEAR, rows, YEAR, values)
+        draft.drop_partitions(HISTORY_BY_YEAR, [row[YEAR] for row in years.collect()])
+        draft.append_partitions(HISTORY_BY_YEAR, matching(_with_year(release), years, [YEAR]), YEAR)
     return years
 
 
@@ -99,6 +98,7 @@ def history_year_store(
 
     An empty store is first filled with the previous release. history_order is not stored, since
     one new inspection renumbers a school's rows in every year. Returns each year as it is now.
+    `store.snapshot().read("history_by_year", [2019])` opens only that year's folder.
     """
     store = Store(spark, output_dir)
     old, new = (rows.drop("history_order") for rows in last_two_releases(Stages(spark, input_dir)))
@@ -106,7 +106,7 @@ def history_year_store(
     def fill_if_empty() -> None:
         if HISTORY_BY_YEAR not in store.snapshot():
             with store.commit() as draft:
-                draft.replace_partitions(HISTORY_BY_YEAR, _with_year(old), YEAR)
+                draft.append_partitions(HISTORY_BY_YEAR, _with_year(old), YEAR)
 
     _, release = side_by_side(spark, fill_if_empty, partial(materialize, new))
     rewritten = refresh_years(store, release)

@@ -1,50 +1,60 @@
 """Stored tables that are updated by key without being rewritten for every batch."""
 
+import math
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.changes import differences
-from gradetrail.operators.joins import matching
+from gradetrail.operators.joins import matching, size_in_bytes
 from gradetrail.operators.ranking import best_row
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Draft, Snapshot
 
+BUCKET_BYTES_SETTING = "spark.gradetrail.store.bucketBytes"
+_BUCKET_BYTES = 128 << 20
+
 _SERIAL = "_serial"
 _DELETED = "_deleted"
 _ARRIVING = "_arriving"
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as its first rows plus the changes since.
 
-    A batch writes only the rows that it changes, and reading takes each key's latest change.
-    After `compact_after` batches the changes are folded in, which bounds the cost of a read.
+    Rows lie in buckets by a hash of their first key column, and the table is dealt into more
+    buckets whenever it has doubled. A batch reads only the buckets of its keys and writes only the
+    rows that it changes. A bucket's changes are folded in after `compact_after` batches.
+
+    A table that only `add_new` writes to may say so with `rows_stay`, which makes reading cheaper.
     """
 
     name: str
     keys: tuple[str, ...]
     compact_after: int = 16
+    rows_stay: bool = False
 
     def create(self, draft: Draft, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        draft.write(self.name, self._as_changes(rows, 0))
+        self._start(draft, rows, buckets=1)
+        self._append(draft, rows)
+        self._grow(draft)
 
     def ensure(self, draft: Draft, like: DataFrame) -> None:
         """Start an empty table with the columns of `like`, unless there is one."""
         if self.name not in draft:
-            draft.declare(self.name, self._as_changes(like, 0).schema)
+            self._start(draft, like, buckets=1)
 
     def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that match `among`, which holds some key columns."""
-        log = snapshot.read(self.name)
-        if among is not None:
-            log = matching(log, among, among.columns)
-        if len(snapshot.paths(self.name)) > 1:
-            log = best_row(log, self.keys, [F.desc(_SERIAL)])
-        return log.filter(~F.col(_DELETED)).drop(_SERIAL, _DELETED)
+        if among is None:
+            return self._current(snapshot, snapshot.read(self.name))
+        return self._current(snapshot, matching(self._near(snapshot, among), among, among.columns))
 
     def upsert(self, draft: Draft, rows: DataFrame, deleting: DataFrame | None = None) -> DataFrame:
         """Insert or replace the rows and delete the keys in `deleting`; return both as written."""
@@ -53,10 +63,21 @@ class KeyedTable:
             rows = rows.withColumn(_DELETED, F.lit(False)).unionByName(
                 deleting.select(*self.keys, F.lit(True).alias(_DELETED)), allowMissingColumns=True
             )
-        if len(draft.paths(self.name)) > self.compact_after:
-            self.create(draft, self.read(draft))
-        serial = len(draft.paths(self.name))
-        return draft.append(self.name, self._as_changes(rows, serial)).drop(_SERIAL, _DELETED)
+        folders = Counter(draft.partitions(self.name))
+        if due := {bucket for bucket, count in folders.items() if count > self.compact_after}:
+            self._compact(draft, due)
+        written = self._append(draft, rows)
+        self._grow(draft)
+        return written.drop(_SERIAL, _DELETED)
+
+    def add_new(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Store a row for each key that the table lacks, and return those. Reads `rows` thrice."""
+        self.ensure(draft, rows)
+        key = F.struct(*self.keys).alias("_key")
+        arriving = rows.dropDuplicates(list(self.keys)).select("*", key)
+        stored = self._current(draft, self._near(draft, rows)).select(key)
+        known = stored.join(rows.select(key), "_key", "left_semi")
+        return self.upsert(draft, arriving.join(known, "_key", "left_anti").drop("_key"))
 
     def keep_best(self, draft: Draft, rows: DataFrame, order: list) -> DataFrame:
         """Store the rows that come before their key's stored row in `order`, and return them."""
@@ -78,7 +99,58 @@ class KeyedTable:
         rows = changes.select(*self.keys, "new.*", F.col("new").isNull().alias(_DELETED))
         return self.upsert(draft, rows).select(*self.keys)
 
-    @staticmethod
-    def _as_changes(rows: DataFrame, serial: int) -> DataFrame:
-        deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(False)
-        return rows.withColumns({_DELETED: deleted, _SERIAL: F.lit(serial)})
+    def _layout(self, snapshot: Snapshot) -> dict[str, int]:
+        unbucketed = {"buckets": 1, "bytes": 0, "writes": len(snapshot.paths(self.name))}
+        return snapshot.notes.setdefault(self.name, unbucketed)
+
+    def _bucket(self, snapshot: Snapshot) -> Column:
+        first_key = F.col(self.keys[0]).cast("string")
+        return F.pmod(F.xxhash64(first_key), F.lit(self._layout(snapshot)["buckets"]))
+
+    def _near(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+        """The changes in the buckets that can hold the keys of these rows."""
+        if self._layout(snapshot)["buckets"] == 1 or self.keys[0] not in rows.columns:
+            return snapshot.read(self.name)
+        touched = rows.select(self._bucket(snapshot)).distinct().collect()
+        return snapshot.read(self.name, {bucket for (bucket,) in touched})
+
+    def _current(self, snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+        if self._layout(snapshot)["writes"] > 1 and not self.rows_stay:
+            changes = best_row(changes, self.keys, [F.desc(_SERIAL)])
+        return changes.filter(~F.col(_DELETED)).drop(_SERIAL, _DELETED)
+
+    def _start(self, draft: Draft, like: DataFrame, buckets: int) -> None:
+        draft.declare(self.name, _as_changes(like, 0).schema)
+        draft.notes[self.name] = {"buckets": buckets, "bytes": 0, "writes": 0}
+
+    def _append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        layout = self._layout(draft)
+        changes = _as_changes(rows, layout["writes"])
+        if layout["buckets"] == 1:
+            written = draft.append(self.name, changes)
+        else:
+            dealt = changes.withColumn(_BUCKET, self._bucket(draft))
+            written = draft.append_partitions(self.name, dealt, _BUCKET)
+        layout["writes"] += 1
+        layout["bytes"] += size_in_bytes(written)
+        return written
+
+    def _compact(self, draft: Draft, buckets: Collection[int | None]) -> None:
+        changes = draft.read(self.name, buckets)
+        draft.drop_partitions(self.name, buckets)
+        self._layout(draft)["bytes"] -= size_in_bytes(changes)
+        self._append(draft, self._current(draft, changes))
+
+    def _grow(self, draft: Draft) -> None:
+        layout = self._layout(draft)
+        bucket_bytes = int(draft.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+        wanted = math.ceil(layout["bytes"] / bucket_bytes)
+        if wanted > 2 * layout["buckets"]:
+            rows = self.read(draft)
+            self._start(draft, rows, wanted)
+            self._append(draft, rows)
+
+
+def _as_changes(rows: DataFrame, serial: int) -> DataFrame:
+    deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(False)
+    return rows.withColumns({_DELETED: deleted, _SERIAL: F.lit(serial)})

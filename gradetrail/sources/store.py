@@ -26,7 +26,11 @@ _WRITE_OPTIONS = {
     "csv": {**csv_files.WRITE_OPTIONS, "maxRecordsPerFile": csv_files.ROWS_PER_FILE},
 }
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_of(folder: str) -> int | None:
+    value = folder.rpartition("=")[2]
+    return int(value) if value.removeprefix("-").isdigit() else None
 
 
 class Snapshot:
@@ -38,25 +42,40 @@ class Snapshot:
         self.version: int = manifest.get("version", 0)
         self.batch: int = manifest.get("batch", -1)
         self.tables: dict[str, dict] = manifest.get("tables", {})
+        self.notes: dict[str, dict] = manifest.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold the table's files."""
-        return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
+    def partitions(self, name: str) -> list[int | None]:
+        """For each folder of a table, the value that it was written for; None if it has none."""
+        return list(map(_partition_of, self._folders(name)))
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, read with the schema that it was written with."""
+    def paths(self, name: str, partitions: Collection[int | None] | None = None) -> list[str]:
+        """The folders that hold the table's files; only those of `partitions`, if given."""
+        return [
+            f"{self.root}/{folder}"
+            for folder in self.tables[name]["folders"]
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+
+    def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
+        """The table's rows, with the schema that it was written with. Opens only its `paths`."""
+        return self._load(name, self.paths(name, partitions))
+
+    def _load(self, name: str, paths: list[str]) -> DataFrame:
         table = self.tables[name]
         rows = self.spark.read.load(
-            self.paths(name),
+            paths,
             format=table["format"],
             schema=StructType.fromJson(table["schema"]),
             recursiveFileLookup=True,
             **_READ_OPTIONS[table["format"]],
         )
-        return rows if table["folders"] else rows.limit(0)
+        return rows if paths else rows.limit(0)
+
+    def _folders(self, name: str) -> list[str]:
+        return self.tables[name]["folders"] if name in self else []
 
 
 class Draft(Snapshot):
@@ -96,26 +115,19 @@ class Draft(Snapshot):
             has_rows = files.exists(self.spark, f"{self.root}/{leaf}")
             self.declare(name, rows.schema, [leaf] if has_rows else [])
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Collection[int | None] = ()
-    ) -> None:
-        """Write a folder per value of the column, in place of any that the table has for it.
-
-        The folders of `values` leave the table even where `rows` brings nothing for them. All
-        other folders stay as they are.
-        """
+    def append_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Add a folder per value of an integer column; return the rows as read back, without it."""
         folder = self.new_folder(name)
         path = f"{self.root}/{folder}"
         rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-        written = [leaf for leaf in files.list_names(self.spark, path) if "=" in leaf]
-        named = [f"{column}={_NULL_PARTITION if value is None else value}" for value in values]
-        gone = {*written, *named}
-        kept = [old for old in self._folders(name) if old.rpartition("/")[2] not in gone]
-        added = [f"{folder}/{leaf}" for leaf in written]
-        self.declare(name, rows.drop(column).schema, kept + added)
+        added = [f"{folder}/{leaf}" for leaf in files.list_names(self.spark, path) if "=" in leaf]
+        self.declare(name, rows.drop(column).schema, self._folders(name) + added)
+        return self._load(name, [path])
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name]["folders"] if name in self else []
+    def drop_partitions(self, name: str, values: Collection[int | None]) -> None:
+        """Take the folders of these values out of the table. Their files stay where they are."""
+        kept = [folder for folder in self._folders(name) if _partition_of(folder) not in values]
+        self.tables[name]["folders"] = kept
 
 
 class Store:
@@ -142,7 +154,9 @@ class Store:
         draft = Draft(self.spark, self.root, self._latest_manifest())
         yield draft
         version = draft.version + 1
-        manifest = json.dumps({"version": version, "batch": draft.batch, "tables": draft.tables})
+        manifest = json.dumps(
+            {"version": version, "batch": draft.batch, "tables": draft.tables, "notes": draft.notes}
+        )
         try:
             files.create_text(self.spark, self._manifest_path(version), manifest)
         except FileExistsError as error:

@@ -14,7 +14,8 @@ from gradetrail.jobs.maintain.register import (
     require_no_overlap,
 )
 from gradetrail.jobs.maintain.releases import history_release_diff, history_year_store
-from gradetrail.sources.store import Store
+from gradetrail.sources.keyed import BUCKET_BYTES_SETTING
+from gradetrail.sources.store import Draft, Store
 from tests.support import (
     assert_same_rows,
     by_sql,
@@ -22,6 +23,7 @@ from tests.support import (
     inspection,
     read_rows,
     records,
+    settings,
     sheet,
     stopping_at_commit,
     tuples,
@@ -51,6 +53,29 @@ def test_a_stopped_upsert_resumes_with_other_batches(spark, awkward_dir, output_
     assert_same_rows(records(job(spark, awkward_dir, output_dir, batches=1)), expected)
 
 
+def test_merging_one_sheet_reads_only_its_bucket(spark, tmp_path, output_dir, monkeypatch):
+    tables = {
+        "column_rules": [("id", "inspection_id")],
+        "historical_rows": [inspection(urn, urn, str(urn)) for urn in range(30_000)],
+    }
+    with settings(spark, {BUCKET_BYTES_SETTING: "50000"}):
+        inspection_upsert(spark, write_tables(tmp_path / "first", **tables), output_dir, batches=1)
+    buckets = Store(spark, output_dir).snapshot().paths("inspections")
+    opened, load = [], Draft._load
+
+    def noting(draft, name, paths):
+        opened.extend(paths)
+        return load(draft, name, paths)
+
+    monkeypatch.setattr(Draft, "_load", noting)
+    tables |= {"workbook_sheets": [sheet(1, ["Id"])], "monthly_rows": [(1, 3, 7, ["7"])]}
+    merged = inspection_upsert(spark, write_tables(tmp_path / "next", **tables), output_dir, 1)
+
+    assert len(buckets) > 4 and len(set(opened) & set(buckets)) == 1
+    assert tuples(merged.filter("urn = 7"), "times_listed") == {(1,): 1}
+    assert merged.count() == 30_000
+
+
 def test_an_unended_version_before_another_is_an_overlap(spark):
     ddl = "urn int, version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz"
     with pytest.raises(ValueError, match="overlap"):
@@ -149,3 +174,7 @@ def test_a_refresh_drops_emptied_years_and_touches_no_other(spark, tmp_path, out
     after = files()
     assert before.pop("publication_year=2016") and after.pop("publication_year=2017")
     assert before == after
+
+    one_year = store.snapshot().read("history_by_year", [2010])
+    assert {Path(file).parent.name for file in one_year.inputFiles()} == {"publication_year=2010"}
+    assert tuples(one_year, "inspection_id") == {("ITSkept",): 1}
