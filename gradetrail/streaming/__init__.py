@@ -2,7 +2,8 @@
 
 Each job works off what has arrived in `<inbox_dir>/<table>/`, stops, and returns its stored table.
 Run again with the same `output_dir`, it carries on from its saved progress. Without an inbox it
-backfills from the input folder's own table, in several batches.
+backfills from the input folder's own table, in several batches, and on every later run takes the
+files that have been added to that table.
 
 A publication may repeat or correct a row years later, so no job sets a watermark and none drops a
 row for being late. State that grows with the extracts is kept in stored tables, not on executors.

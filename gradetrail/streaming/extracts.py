@@ -14,7 +14,7 @@ from gradetrail.sources.store import Draft, Store
 from gradetrail.sources.tables import read_table
 from gradetrail.streaming.feeds import arrivals, fold_into
 
-LANDED = "landed_versions"
+LANDED = KeyedTable("landed_versions", ("urn", *EXTRACT_COLUMNS), rows_stay=True)
 LANDING_LOG = "landing_log"
 LATEST_RATINGS = KeyedTable("latest_ratings", ("urn",))
 NEWEST_LISTINGS = KeyedTable("newest_listings", ("inspection_id",))
@@ -31,13 +31,8 @@ def _newest_listing_first() -> list[Column]:
 
 def land_versions(draft: Draft, received: int, repaired: DataFrame) -> None:
     """Append the versions that have not landed before, and log what became of the other rows."""
-    version = F.struct("urn", *EXTRACT_COLUMNS).alias("version")
-    listed = materialize(repaired.groupBy(version).count())
-    new = listed
-    if LANDED in draft:
-        known = draft.read(LANDED).select(version).join(listed, "version", "left_semi")
-        new = listed.join(known, "version", "left_anti")
-    landed = draft.append(LANDED, new.select("version.*")).count()
+    listed = materialize(repaired.groupBy(*LANDED.keys).count())
+    landed = LANDED.add_new(draft, listed.drop("count")).count()
     entry = listed.selectExpr("coalesce(sum(count), 0) AS listings").selectExpr(
         f"{draft.batch}L AS batch",
         f"{received}L AS received",
@@ -58,7 +53,7 @@ def stream_extract_landing(
         land_versions(draft, batch.count(), stages.repaired(*EXTRACT_COLUMNS, rows=batch))
 
     fold_into(store, arrivals(store, "monthly_rows", input_dir, inbox_dir), fold)
-    return store.read(LANDED)
+    return LANDED.read(store.snapshot())
 
 
 def stream_latest_rating(

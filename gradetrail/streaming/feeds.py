@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from gradetrail.sources.scratch import tidy
 from gradetrail.sources.store import Draft, Store
@@ -25,23 +26,38 @@ def arrivals(store: Store, table: str, input_dir: str, inbox_dir: str | None) ->
     """The table as a stream: from its folder in the inbox, or else backfilled from the input."""
     if inbox_dir is not None:
         return read_inbox(store.spark, f"{inbox_dir}/{table}", table, FILES_PER_BATCH)
-    rows, folder = read_table(store.spark, input_dir, table), table_path(input_dir, table)
-    if len(rows.inputFiles()) < BACKFILL_BATCHES:
-        rows, folder = _in_smaller_files(store, f"backlog_{table}", rows)
-    files_per_batch = min(_batch_share(len(rows.inputFiles())), FILES_PER_BATCH)
-    return read_inbox(store.spark, folder, table, files_per_batch)
-
-
-def _in_smaller_files(store: Store, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
-    """A file is the smallest batch, so a table of too few is copied into more, once per store."""
-    if name not in store.snapshot():
-        per_batch = _batch_share(rows.count())
-        per_core = math.ceil(per_batch / store.spark.sparkContext.defaultParallelism)
-        rows_per_file = min(per_batch, max(per_core, _ROWS_WORTH_A_TASK))
-        with store.commit() as draft:
-            draft.write(name, rows, maxRecordsPerFile=rows_per_file)
-    snapshot = store.snapshot()
-    return snapshot.read(name), snapshot.paths(name)[0]
+    backlog = _top_up_backlog(store, table, input_dir)
+    held = store.spark.read.schema(declared_schema(table)).parquet(backlog).inputFiles()
+    return read_inbox(store.spark, backlog, table, min(_batch_share(len(held)), FILES_PER_BATCH))
+
+
+def _top_up_backlog(store: Store, table: str, input_dir: str) -> str:
+    """Copy the table's files that the store has not taken yet to its backlog; return that folder.
+
+    A file is the smallest batch, so the rows are cut into files small enough for several batches.
+    The copy is a stream too: its saved progress says which files were taken, each exactly once.
+    """
+    spark, backlog = store.spark, f"{store.root}/backlog_{table}"
+    per_batch = _batch_share(read_table(spark, input_dir, table).count())
+    per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
+    # As a pattern, the path may name a single file, which a stream would otherwise refuse.
+    source = read_inbox(spark, table_path(input_dir, f"{{{table}}}"), table, FILES_PER_BATCH)
+    _catch_up(
+        source.writeStream.format("parquet").options(
+            path=backlog,
+            checkpointLocation=f"{store.root}/_taken/{table}",
+            maxRecordsPerFile=min(per_batch, max(per_core, _ROWS_WORTH_A_TASK)),
+        )
+    )
+    return backlog
+
+
+def _catch_up(writer: DataStreamWriter) -> None:
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _batch_share(total: int) -> int:
@@ -67,17 +83,8 @@ def fold_into(store: Store, stream: DataFrame, fold: Callable[[Draft, DataFrame]
             draft.batch = number
             fold(draft, batch)
 
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_progress")
-        .trigger(availableNow=True)
-        .foreachBatch(apply)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    _catch_up(writer.option("checkpointLocation", f"{store.root}/_progress"))
     if store.snapshot().version == 0:
         # No file has arrived yet. An empty batch creates the tables, so that they can be read.
         with store.commit() as draft:

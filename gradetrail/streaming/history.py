@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradetrail.columns import HISTORY_COLUMNS, HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.operators.checks import stack
 from gradetrail.operators.joins import unmatched
-from gradetrail.plans import canonical, history
+from gradetrail.plans import canonical, history, lineage
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
@@ -16,7 +16,7 @@ from gradetrail.streaming.feeds import arrivals, fold_into
 # An inspection that lost its day to another comes back if that one is later moved, so the best
 # version of every inspection is kept, apart from the canonical ones.
 BEST_VERSIONS = KeyedTable("best_versions", INSPECTION_KEY)
-CANONICAL = KeyedTable("canonical_inspections", INSPECTION_KEY)
+CANONICAL = KeyedTable("canonical_inspections", ("inspection_id", "urn"))
 HISTORY = KeyedTable("history", INSPECTION_KEY)
 
 _REGISTER_COLUMNS = ("urn", "close_date", "establishment_status_code")
@@ -27,19 +27,26 @@ def refresh(draft: Draft, versions: DataFrame, register: DataFrame, walks: DataF
 
     A better version reopens the choice per day at its school. A changed canonical row reopens who
     was inspected, and who inherits, for its inspection id. Changed entries renumber their schools.
+    Each stored table is read once, by the key that it is bucketed on.
     """
-    improved = BEST_VERSIONS.keep_best(draft, versions, canonical.best_first()).select("urn")
-
-    chosen = canonical.best_per_day(BEST_VERSIONS.read(draft, among=improved))
-    CANONICAL.ensure(draft, chosen)
-    changed = CANONICAL.replace(draft, CANONICAL.read(draft, among=improved), chosen)
+    arriving = materialize(canonical.best_per_inspection(versions))
+    BEST_VERSIONS.ensure(draft, arriving)
+    stored = materialize(BEST_VERSIONS.read(draft, among=arriving.select("urn")))
+    best = materialize(canonical.best_per_inspection(stack(stored, arriving)))
+    _, changed = side_by_side(
+        draft.spark,
+        lambda: BEST_VERSIONS.replace(draft, stored, best),
+        lambda: CANONICAL.replace(draft, *map(canonical.best_per_day, (stored, best))),
+    )
     ids = changed.select("inspection_id")
 
     listings = materialize(CANONICAL.read(draft, among=ids))
-    entries = materialize(history.entries_of(listings, register, walks))
+    entries = history.entries_of(listings, register, walks)
 
     HISTORY.ensure(draft, history.number(entries, register))
-    schools = stack(entries.select("urn"), HISTORY.read(draft, among=ids).select("urn"))
+    # Whoever had or gets one of these inspections lists it, used to, or succeeds one who does.
+    listers = stack(listings.select("urn"), changed.select("urn"))
+    schools = stack(listers, lineage.predecessors(walks, among=listers).select("urn"))
     before = materialize(HISTORY.read(draft, among=schools))
     unchanged = unmatched(before, ids, ["inspection_id"]).select(*entries.columns)
     HISTORY.replace(draft, before, history.number(stack(unchanged, entries), register))

@@ -16,6 +16,9 @@ from gradetrail.sources.store import Draft, Store
 from gradetrail.streaming.feeds import arrivals, fold_into
 
 ACTIVITY = KeyedTable("register_activity", ("window_start",))
+COUNTED = KeyedTable("counted_updates", ("update_id",), rows_stay=True)
+CLOSURES = KeyedTable("closures", ("urn", "update_id"), rows_stay=True)
+SUCCESSIONS = KeyedTable("successions", ("urn", "line_no"), rows_stay=True)
 CLOSURE_LINKS = KeyedTable("closure_links", ("update_id", "line_no"))
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -26,11 +29,9 @@ _SUCCESSION = ("line_no", "urn", "link_urn", "link_established_date")
 
 
 def weekly_activity(updates: DataFrame) -> DataFrame:
-    """Distinct raw updates, deletes and late deliveries in the week from each midnight."""
+    """Raw updates, deletes and late deliveries in the week from each midnight."""
     return (
-        updates.select("update_id", "change_type", "changed_at", "received_at")
-        .dropDuplicates(["update_id"])
-        .groupBy(F.window("changed_at", "7 days", "1 day"))
+        updates.groupBy(F.window("changed_at", "7 days", "1 day"))
         .agg(
             F.expr("count(*) AS updates"),
             F.expr("count_if(change_type = 'delete') AS deletes"),
@@ -40,13 +41,21 @@ def weekly_activity(updates: DataFrame) -> DataFrame:
     )
 
 
+def fold_activity(draft: Draft, batch: DataFrame) -> None:
+    """Add the updates that have not been counted yet to the stored weeks that they lie in."""
+    updates = batch.select("update_id", "change_type", "changed_at", "received_at")
+    added = weekly_activity(COUNTED.add_new(draft, materialize(updates.distinct())))
+    ACTIVITY.ensure(draft, added)
+    weeks = stack(added, ACTIVITY.read(draft, among=added.select("window_start")))
+    ACTIVITY.upsert(draft, weeks.groupBy("window_start").sum().toDF(*added.columns))
+
+
 def stream_register_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Watch the register's changes in sliding weeks for bursts, deletes and late deliveries."""
     store = Store(spark, output_dir)
-    updates = arrivals(store, "register_updates", input_dir, inbox_dir)
-    fold_into(store, weekly_activity(updates), ACTIVITY.upsert)
+    fold_into(store, arrivals(store, "register_updates", input_dir, inbox_dir), fold_activity)
     return ACTIVITY.read(store.snapshot())
 
 
@@ -63,25 +72,22 @@ def match_closures(closures: DataFrame, successions: DataFrame) -> DataFrame:
     )
 
 
-def _remember(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add the rows whose first column is new to a stored table; return its earlier and new rows."""
-    key = rows.columns[:1]
-    if name not in draft:
-        draft.declare(name, rows.schema)
-    earlier = draft.read(name)
-    arrived = rows.dropna(subset=key).distinct()
-    return earlier, draft.append(name, unmatched(arrived, matching(earlier, arrived, key), key))
-
-
 def fold_closures(draft: Draft, batch: DataFrame) -> None:
     """Match what is new on either feed with all that is known on the other.
 
     A closure without a match is stored with a null line_no until a link for it arrives.
     """
+    batch = materialize(batch.distinct())
+
+    def earlier_and_new(table: KeyedTable, columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+        arrived = batch.select(*columns).dropna()
+        table.ensure(draft, arrived)
+        return table.read(draft, among=batch.select("urn")), table.add_new(draft, arrived)
+
     (old_closures, closures), (old_successions, successions) = side_by_side(
         draft.spark,
-        partial(_remember, draft, "closures", batch.select(*_CLOSURE)),
-        partial(_remember, draft, "successions", batch.select(*_SUCCESSION)),
+        partial(earlier_and_new, CLOSURES, _CLOSURE),
+        partial(earlier_and_new, SUCCESSIONS, _SUCCESSION),
     )
     matches = materialize(
         stack(

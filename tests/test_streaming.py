@@ -3,11 +3,14 @@
 import os
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gradetrail.session import side_by_side
 from gradetrail.sources.store import Store
+from gradetrail.sources.tables import SCHEMAS
 from gradetrail.streaming import extracts, history, register
 from tests.support import (
     assert_same_rows,
@@ -80,7 +83,25 @@ def test_a_backfilled_history_equals_the_rebuild(request, spark, tables):
     assert_same_rows(records(job(spark, folder)), expected(job, folder))
 
 
-def test_a_table_of_many_files_is_backfilled_in_place(spark, awkward_dir, tmp_path, output_dir):
+def test_streams_take_the_files_that_a_table_gains(spark, awkward_dir, tmp_path):
+    def follow(job):
+        folder, feeds = tmp_path / job.__name__, FEEDS[job]
+        for table in SCHEMAS.keys() - feeds:
+            write_rows(folder / f"{table}.parquet", table, read_rows(awkward_dir, table))
+        seen = {table: [] for table in feeds}
+        for part in range(4):
+            for table in feeds:
+                rows = read_rows(awkward_dir, table)[part::4]
+                write_rows(folder / f"{table}.parquet/{part}.parquet", table, rows)
+                seen[table] += rows
+            so_far = write_tables(folder / f"after_{part}", like=awkward_dir, **seen)
+            streamed = job(spark, str(folder), str(folder / "output"))
+            assert_same_rows(records(streamed), expected(job, so_far))
+
+    side_by_side(spark, *(partial(follow, job) for job in FEEDS))
+
+
+def test_a_table_of_many_files_is_backfilled_in_batches(spark, awkward_dir, tmp_path, output_dir):
     job, table = register.stream_register_activity, "register_updates"
     rows = read_rows(awkward_dir, table)
     for part in range(7):
@@ -88,7 +109,8 @@ def test_a_table_of_many_files_is_backfilled_in_place(spark, awkward_dir, tmp_pa
 
     assert_same_rows(records(job(spark, str(tmp_path), output_dir)), expected(job, awkward_dir))
     stored = Store(spark, output_dir).snapshot()
-    assert (stored.batch, list(stored.tables)) == (2, [register.ACTIVITY.name])
+    assert stored.batch == 2
+    assert list(stored.tables) == [register.COUNTED.name, register.ACTIVITY.name]
 
 
 def test_an_inbox_may_start_out_empty(spark, awkward_dir, tmp_path, output_dir):
