@@ -8,19 +8,20 @@ import io
 import posixpath
 import re
 import sys
-import zlib
 from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import batched
 from typing import IO
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from gradetrail.sources.files import list_names
+
 _RECORD = pa.schema(
     {
         "path": pa.string(),
@@ -38,18 +39,6 @@ _RECORDS_PER_BATCH = 2000
 _CHUNK_BYTES = 16_000
 _MOST_COLUMNS = 16_384
 
-# What the zip and XML readers raise on a damaged, encrypted or foreign file.
-_DAMAGE = (
-    ArithmeticError,
-    BadZipFile,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    RuntimeError,
-    ValueError,
-    zlib.error,
-)
-
 # The built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
@@ -164,7 +153,8 @@ def _records(content: bytes, wanted_tabs: Collection[str]) -> Iterator[dict]:
             yield tab
             if sheet_name in wanted_tabs:
                 yield from (tab | {"row_no": no, "cells": cells} for no, cells in book.rows(part))
-    except _DAMAGE as error:
+    except Exception as error:
+        # The bytes are already in memory, so whatever goes wrong here is the file's own fault.
         yield {"error": f"{type(error).__name__}: {error}"}
 
 
@@ -179,6 +169,12 @@ def _decode(batches: Iterator[pa.RecordBatch], tabs: Collection[str]) -> Iterato
         yield pa.RecordBatch.from_pylist(list(chunk), _RECORD)
 
 
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_name of every xlsx file in the folder, whether or not Spark would read it."""
+    names = [name for name in list_names(spark, folder) if name.lower().endswith(".xlsx")]
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+
 def read_workbooks(spark: SparkSession, folder: str, wanted_tabs: Collection[str]) -> DataFrame:
     """Decode every xlsx file of the folder. Each record has file_name and landed_at, and is one of:
 
@@ -186,7 +182,7 @@ def read_workbooks(spark: SparkSession, folder: str, wanted_tabs: Collection[str
     * a row of a wanted tab, with row_no and cells as well; dates read 'yyyy-MM-dd HH:mm:ss';
     * an error, after which the file gives nothing more.
 
-    Spark passes over a file of zero bytes, which so counts as not landed.
+    Spark passes over empty files and names that start with _ or a dot; `list_workbooks` has them.
     """
     # The decoder travels with the tasks, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
