@@ -15,6 +15,7 @@ from gradetrail.operators.checks import stack
 from gradetrail.plans.stages import DEFAULT_RUN_DATE, Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.csv_files import read_dated_csv
+from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Store
 
 _FILES = {
@@ -37,8 +38,8 @@ def daily_full_run(
     """Publish the history, the predecessors and the current urns, and tag a release if one is due.
 
     Returns the size of each file as read back, with the release decision. The files, the header
-    report, the ring quarantine and the tag are one commit: a stopped run publishes nothing, and a
-    rerun replaces the files and adds no second tag.
+    report, the ring quarantine, the tag and `step_counts` (the rows left after each step) are one
+    commit: a stopped run publishes nothing, and a rerun replaces the files and adds no second tag.
 
     With `downloads_dir`, the extracts come from the xlsx workbooks in that folder. With `cuts_dir`,
     the register and the links are the run date's CSV cuts in that folder. With `strict`, a workbook
@@ -47,21 +48,47 @@ def daily_full_run(
     with Store(spark, output_dir).commit() as draft:
         tables = raw_tables(*unpack(draft, downloads_dir, strict)) if downloads_dir else {}
         if cuts_dir:
-            tables |= {name: read_dated_csv(spark, cuts_dir, name, run_date) for name in _CUTS}
+            for name in _CUTS:
+                tables[name] = materialize(read_dated_csv(spark, cuts_dir, name, run_date))
         stages = Stages(spark, input_dir, HISTORY_VALUES, tables)
         if strict:
             require_all_passed(gate(stages.table("workbook_sheets"), stages.drift))
 
-        *files, decision, _, _ = side_by_side(
+        *files, decision, _, _, _ = side_by_side(
             spark,
             *(partial(write, draft, stages) for write in _FILES.values()),
             lambda: record_release(draft, stages.inspections, stages.table(TAGS), run_date),
             lambda: outputs.quarantine_rings(draft, stages),
             lambda: draft.write("schema_drift", stages.drift),
+            lambda: draft.write("step_counts", _step_counts(stages)),
         )
         return draft.write("run_summary", _summary(dict(zip(_FILES, files, strict=True)), decision))
 
 
+def _step_counts(stages: Stages) -> DataFrame:
+    """The sizes of this run's own stages. Most are written tables, whose files state their size."""
+    inspections, admitted = side_by_side(
+        stages.spark, lambda: stages.inspections, lambda: stages.admitted
+    )
+    steps = {
+        "data_tabs": stages.cell_indexes,
+        "monthly_rows": stages.table("monthly_rows"),
+        "monthly_rows_with_inspection": stages.repaired(),
+        "historical_rows": stages.table("historical_rows"),
+        "historical_rows_with_inspection": stages.historical(()),
+        "canonical_inspections": inspections,
+        "schools": stages.table("establishments"),
+        "link_lines": stages.table("establishment_links"),
+        "candidate_links": stages.candidates,
+        "admitted_links": admitted,
+    }
+    counts = (
+        rows.selectExpr(f"{number} AS step_no", f"'{name}' AS step", "count(*) AS row_count")
+        for number, (name, rows) in enumerate(steps.items(), start=1)
+    )
+    return stack(*counts)
+
+
 def _summary(files: dict[str, DataFrame], decision: DataFrame) -> DataFrame:
     sizes = (
         rows.selectExpr(

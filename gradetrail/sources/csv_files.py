@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gradetrail.functions.text import whole_number
 from gradetrail.operators.checks import require_columns
 from gradetrail.sources import files
+from gradetrail.sources.scratch import materialize
 from gradetrail.sources.tables import SCHEMAS
 
 # RFC 4180 with a header: quotes are doubled, and white space belongs to the value.
@@ -48,12 +49,21 @@ def _squashed(header: str) -> str:
     return re.sub("[^a-z0-9]", "", header.lower())
 
 
+def _with_line_numbers(cut: DataFrame) -> DataFrame:
+    """One task reads a part from start to end, so its lines get consecutive serial numbers."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    lines = materialize(cut.select("*", F.col("_metadata.file_name").alias("part"), serial))
+    parts = lines.groupBy("part").agg(F.expr("count(*) AS lines"), F.expr("max(serial) AS last"))
+    shifts = parts.selectExpr("part", "sum(lines) OVER (ORDER BY part) - last AS shift")
+    return lines.join(shifts, "part").withColumn("line_no", F.expr("string(serial + shift)"))
+
+
 def read_dated_csv(spark: SparkSession, folder: str, table: str, run_date: date) -> DataFrame:
     """Read the day's cut into the raw table's declared schema; fail if the day has no cut.
 
     The file may be wider than the schema and in any column order. Headers match by their letters
     and digits alone, so 'EstablishmentStatus (name)' feeds establishment_status_name. A link file
-    that does not number its lines has them numbered in the order read.
+    that does not number its lines has them numbered by the name of their part, then by place.
     """
     path = dated_path(folder, table, run_date)
     if not files.exists(spark, path):
@@ -64,8 +74,8 @@ def read_dated_csv(spark: SparkSession, folder: str, table: str, run_date: date)
     names = [wanted.pop(_squashed(header), f"unused_{n}") for n, header in enumerate(headers)]
     as_text = ", ".join(f"{name} string" for name in names)
     cut = spark.read.schema(as_text).options(**READ_OPTIONS).csv(path)
-    if "line_no" not in names:
-        cut = cut.withColumn("line_no", F.expr("string(monotonically_increasing_id() + 1)"))
+    if "line_no" in declared and "line_no" not in names:
+        cut = _with_line_numbers(cut)
     require_columns(cut.columns, declared, path)
 
     cut = cut.select(*declared).fillna("")

@@ -12,8 +12,20 @@ from gradetrail.jobs.audit.history import run_step_counts
 from gradetrail.jobs.ingest.sheets import workbook_gate
 from gradetrail.jobs.publish import daily
 from gradetrail.jobs.publish.tags import release_decision
+from gradetrail.plans.stages import Stages
+from gradetrail.sources.csv_files import land_dated_csv
 from gradetrail.sources.store import Store
-from tests.support import assert_same_rows, by_sql, inspection, read_rows, tuples, write_tables
+from gradetrail.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    inspection,
+    link_lines,
+    read_rows,
+    school,
+    tuples,
+    write_tables,
+)
 
 
 def csv_rows(store, name):
@@ -61,6 +73,23 @@ def test_strict_mode_names_files_and_columns(spark, awkward_dir, output_dir, job
     assert not Store(spark, output_dir).snapshot().tables
 
 
+def test_each_csv_cut_is_parsed_once(spark, tmp_path, output_dir, monkeypatch):
+    register = {"establishments": [school(1), school(2)], "establishment_links": link_lines((1, 2))}
+    source, cuts, given = write_tables(tmp_path / "source", **register), str(tmp_path / "cuts"), {}
+    for name in register:
+        land_dated_csv(read_table(spark, source, name), cuts, name, date(2021, 1, 4))
+
+    def noting(*arguments):
+        given.update(arguments[-1])
+        return Stages(*arguments)
+
+    monkeypatch.setattr(daily, "Stages", noting)
+    daily.daily_full_run(spark, write_tables(tmp_path / "rest"), output_dir, cuts_dir=cuts)
+
+    assert tuples(Store(spark, output_dir).read("predecessors")) == {(2, 1, 1): 1}
+    assert all(file.endswith(".parquet") for name in register for file in given[name].inputFiles())
+
+
 def test_a_known_tag_is_not_recorded_again(spark, tmp_path, output_dir):
     tag = "inspections_up_to_january_2010"
     folder = write_tables(tmp_path, historical_rows=[inspection(1, 1, "a")], release_tags=[(tag,)])

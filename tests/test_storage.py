@@ -12,10 +12,10 @@ import pytest
 from gradetrail.errors import ConcurrentCommitError, SchemaError
 from gradetrail.jobs.ingest.loads import historical_extract_load, link_load, register_load
 from gradetrail.sources import files
-from gradetrail.sources.keyed import KeyedTable
+from gradetrail.sources.keyed import BUCKET_BYTES_SETTING, KeyedTable
 from gradetrail.sources.scratch import materialize, shared_root, tidy
 from gradetrail.sources.store import Store
-from tests.support import frame, inspection, school, tuples, write_tables
+from tests.support import frame, inspection, school, settings, tuples, write_tables
 
 PAIRS = "key int, value string"
 
@@ -70,6 +70,21 @@ def test_a_keyed_table_follows_a_dict_through_compactions(spark, output_dir):
         assert len(store.snapshot().paths("table")) <= 3
 
 
+def test_only_the_buckets_that_change_are_compacted(spark, output_dir):
+    store, table = Store(spark, output_dir), KeyedTable("table", ("key",), compact_after=2)
+    rows = spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    with settings(spark, {BUCKET_BYTES_SETTING: "100000"}), store.commit() as draft:
+        table.create(draft, rows)
+    before = set(store.snapshot().paths("table"))
+
+    for batch in range(4):
+        with store.commit() as draft:
+            table.upsert(draft, frame(spark, PAIRS, [(7, str(batch))]))
+
+    assert len(before) > 4 and len(before - set(store.snapshot().paths("table"))) == 1
+    assert dict(table.read(store.snapshot()).collect()) == dict(rows.collect()) | {7: "3"}
+
+
 def test_published_csv_keeps_every_character(spark, output_dir):
     rows = [*enumerate(nasty_texts()), (None, "no key"), (-1, None), (-2, "long " * 5000)]
     published = Store(spark, output_dir).publish("table", frame(spark, PAIRS, rows), "csv")
@@ -100,6 +115,16 @@ def test_a_cut_may_be_wider_and_spell_its_headers_its_own_way(spark, tmp_path):
     ]
 
 
+def test_the_lines_of_a_cut_are_numbered_by_the_name_of_their_part(spark, tmp_path):
+    cut = tmp_path / "establishment_links20210104.csv"
+    cut.mkdir()
+    for part, urns in enumerate([[1], range(2, 90), range(90, 99)]):
+        lines = "".join(f"{urn},0,Successor,\n" for urn in urns)
+        (cut / f"part-{part}.csv").write_text(f"URN,LinkURN,LinkType,LinkEstablishedDate\n{lines}")
+    links = link_load(spark, "unused", cuts_dir=str(tmp_path))
+    assert tuples(links, "line_no", "urn") == Counter((n, n) for n in range(1, 99))
+
+
 def test_another_days_cut_is_never_used(spark, tmp_path):
     (tmp_path / "establishments20210103.csv").write_text("urn\n1\n")
     with pytest.raises(FileNotFoundError, match="establishments20210104.csv"):
