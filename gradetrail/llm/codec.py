@@ -19,9 +19,11 @@ from gradetrail.llm.arrays import as_lists, offsets_of
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 10_000
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_CALL = 2000
+
+# Less text than this is encoded sooner than the remembered words are searched.
+_WORTH_A_SEARCH = 16_000
 
 # The first bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -51,7 +53,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._learn(pa.array([], pa.large_binary()))
         # Going word by word is right only if no token reaches across the start of a word.
         sample = [_SAMPLE.encode()]
         self._splits_words = self._tokenizer.pre_tokenizer is not None and (
@@ -61,7 +63,11 @@ class Codec:
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text on its own."""
         contents = [text.encode() for text in texts]
-        return self._by_words(contents) if self._splits_words else self._by_library(contents)
+        if not self._splits_words or sum(map(len, contents)) < _WORTH_A_SEARCH:
+            return self._by_library(contents)
+        encoded = self._by_words(contents)
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     def _by_library(self, contents: Sequence[bytes]) -> list[bytes]:
         rows = []
@@ -79,18 +85,24 @@ class Codec:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         words = words.dictionary_encode()
-        ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        ids = self._word_ids(words.dictionary).take(words.indices)
         id_offsets = offsets_of(pc.binary_length(ids).to_numpy())
         return _split(ids.buffers()[2].to_pybytes(), id_offsets[offsets.searchsorted(text_offsets)])
 
-    def _word_ids(self, words: np.ndarray) -> pa.Array:
-        ids = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        new_words = words[ids.is_null().to_numpy(zero_copy_only=False)]
-        new_ids = self._by_library(new_words)
-        if len(self._known) + len(new_words) <= _REMEMBERED_WORDS:
-            entries = zip(new_words, new_ids, strict=True)
-            self._known.update(entry for entry in entries if len(entry[0]) <= _LONGEST_REMEMBERED)
-        return pc.replace_with_mask(ids, ids.is_null(), pa.array(new_ids, pa.large_binary()))
+    def _learn(self, words: pa.Array) -> pa.Table:
+        ids = self._by_library(words.to_numpy(zero_copy_only=False))
+        return pa.table({"word": words, "ids": pa.array(ids, pa.binary())})
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New words are remembered as long as there is room."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new = self._learn(words.take(missing))
+        ids = [*self._known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks]
+        if len(new) and self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new]).combine_chunks()
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([found, missing])))
 
     @cached_property
     def _tokens(self) -> pa.Array:
