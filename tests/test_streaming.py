@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gradetrail.session import side_by_side
+from gradetrail.sources.keyed import BUCKET_BYTES_SETTING
 from gradetrail.sources.store import Store
 from gradetrail.sources.tables import SCHEMAS
 from gradetrail.streaming import extracts, history, register
@@ -17,6 +18,7 @@ from tests.support import (
     by_sql,
     read_rows,
     records,
+    settings,
     stopping_at_commit,
     write_rows,
     write_tables,
@@ -101,6 +103,17 @@ def test_streams_take_the_files_that_a_table_gains(spark, awkward_dir, tmp_path)
     side_by_side(spark, *(partial(follow, job) for job in FEEDS))
 
 
+def test_streams_give_the_same_rows_from_tables_of_many_buckets(spark, awkward_dir, tmp_path):
+    def check(job):
+        output = str(tmp_path / job.__name__)
+        assert_same_rows(records(job(spark, awkward_dir, output)), expected(job, awkward_dir))
+        return max(layout["buckets"] for layout in Store(spark, output).snapshot().notes.values())
+
+    with settings(spark, {BUCKET_BYTES_SETTING: "4000"}):
+        buckets = side_by_side(spark, *(partial(check, job) for job in FEEDS))
+    assert dict(zip(FEEDS, buckets, strict=True))[history.stream_history_refresh] > 2
+
+
 def test_a_table_of_many_files_is_backfilled_in_batches(spark, awkward_dir, tmp_path, output_dir):
     job, table = register.stream_register_activity, "register_updates"
     rows = read_rows(awkward_dir, table)
