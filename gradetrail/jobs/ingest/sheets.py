@@ -122,9 +122,8 @@ def workbook_gate(
     return verdicts
 
 
-def header_rule_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Suggest for each unknown header the known name that is the fewest keystrokes away."""
-    stages = Stages(spark, input_dir)
+def suggest_rules(stages: Stages) -> DataFrame:
+    """Each unknown header with the nearest known name, its distance and the column it feeds."""
     unknown = (
         headers.per_sheet(stages.data_sheets, stages.layout_columns.filter("treatment = 'unknown'"))
         .groupBy("column_name")
@@ -135,3 +134,8 @@ def header_rule_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     return suggested.select(
         "column_name", "sheet_count", "nearest_name", "distance", "canonical_name"
     )
+
+
+def header_rule_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Suggest for each unknown header the known name that is the fewest keystrokes away."""
+    return suggest_rules(Stages(spark, input_dir))

@@ -10,6 +10,7 @@ from gradetrail.columns import HISTORY_VALUES
 from gradetrail.jobs.ingest.sheets import gate, require_all_passed
 from gradetrail.jobs.ingest.workbooks import raw_tables, unpack
 from gradetrail.jobs.publish import outputs
+from gradetrail.jobs.publish.steps import stage_tables, write_step_counts
 from gradetrail.jobs.publish.tags import TAGS, record_release
 from gradetrail.operators.checks import stack
 from gradetrail.plans.stages import DEFAULT_RUN_DATE, Stages
@@ -60,35 +61,11 @@ def daily_full_run(
             lambda: record_release(draft, stages.inspections, stages.table(TAGS), run_date),
             lambda: outputs.quarantine_rings(draft, stages),
             lambda: draft.write("schema_drift", stages.drift),
-            lambda: draft.write("step_counts", _step_counts(stages)),
+            lambda: write_step_counts(draft, stage_tables(stages)),
         )
         return draft.write("run_summary", _summary(dict(zip(_FILES, files, strict=True)), decision))
 
 
-def _step_counts(stages: Stages) -> DataFrame:
-    """The sizes of this run's own stages. Most are written tables, whose files state their size."""
-    inspections, admitted = side_by_side(
-        stages.spark, lambda: stages.inspections, lambda: stages.admitted
-    )
-    steps = {
-        "data_tabs": stages.cell_indexes,
-        "monthly_rows": stages.table("monthly_rows"),
-        "monthly_rows_with_inspection": stages.repaired(),
-        "historical_rows": stages.table("historical_rows"),
-        "historical_rows_with_inspection": stages.historical(()),
-        "canonical_inspections": inspections,
-        "schools": stages.table("establishments"),
-        "link_lines": stages.table("establishment_links"),
-        "candidate_links": stages.candidates,
-        "admitted_links": admitted,
-    }
-    counts = (
-        rows.selectExpr(f"{number} AS step_no", f"'{name}' AS step", "count(*) AS row_count")
-        for number, (name, rows) in enumerate(steps.items(), start=1)
-    )
-    return stack(*counts)
-
-
 def _summary(files: dict[str, DataFrame], decision: DataFrame) -> DataFrame:
     sizes = (
         rows.selectExpr(

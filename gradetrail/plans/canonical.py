@@ -25,6 +25,8 @@ from gradetrail.operators.ranking import best_row
 # What every version carries, whichever other values a job asks for.
 IDENTITY = ("inspection_id", "inspection_date", "publication_date")
 
+SCHOOL_DAY = ("urn", "inspection_date")
+
 
 def columns_to_read(values: Sequence[str]) -> list[str]:
     """The canonical columns that it takes to choose among versions and to carry `values`."""
@@ -61,9 +63,12 @@ def best_per_inspection(rows: DataFrame) -> DataFrame:
     return best_row(rows, INSPECTION_KEY, best_first())
 
 
-def best_per_day(rows: DataFrame) -> DataFrame:
-    """The second step: one of the first step's winners per school and inspection date."""
-    return best_row(rows, ["urn", "inspection_date"], best_first("publication_date"))
+def best_per_day(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The second step: one of the first step's winners per school and inspection date.
+
+    Rows that differ in the columns `within` do not compete.
+    """
+    return best_row(rows, [*SCHOOL_DAY, *within], best_first("publication_date"))
 
 
 def choose(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Crediting each inspection to the school inspected, and passing it on to its successors."""
+"""Crediting each inspection to the school inspected, and passing it on to its successors.
+
+A step that takes `within` works on several histories at once, which those columns tell apart.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +19,9 @@ def with_close_date(inspections: DataFrame, register: DataFrame) -> DataFrame:
     return inspections.join(register.select("urn", "close_date"), "urn", "left")
 
 
-def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
+def inspected_schools(
+    inspections: DataFrame, register: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Per inspection_id, its number of `listings` and the `inspection_urn` really inspected.
 
     Of the schools that list an inspection it is the one that closed first, and nobody if several
@@ -23,7 +30,7 @@ def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
     closed = "FILTER (WHERE close_date IS NOT NULL)"
     claimants = (
         with_close_date(inspections, register)
-        .groupBy("inspection_id")
+        .groupBy("inspection_id", *within)
         .agg(
             F.expr(f"min_by(urn, (close_date, urn)) {closed} AS least_closed_first"),
             F.expr(f"min_by(urn, (close_date, ~urn)) {closed} AS greatest_closed_first"),
@@ -33,6 +40,7 @@ def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
     )
     return claimants.selectExpr(
         "inspection_id",
+        *within,
         "listings",
         """CASE WHEN least_closed_first IS NULL THEN listed_first
                 WHEN least_closed_first = greatest_closed_first THEN least_closed_first
@@ -40,19 +48,21 @@ def inspected_schools(inspections: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def attribute(inspections: DataFrame, register: DataFrame) -> DataFrame:
+def attribute(inspections: DataFrame, register: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `inspection_urn`, and `is_own` for the row of the school that was inspected."""
     # Most inspections are listed by one school only, and need not be looked up.
-    shared = inspected_schools(inspections, register).filter("listings > 1")
+    shared = inspected_schools(inspections, register, within).filter("listings > 1")
     return (
-        salted_lookup(inspections, shared, ["inspection_id"], spread_by=["urn"])
+        salted_lookup(inspections, shared, ["inspection_id", *within], spread_by=["urn"])
         .withColumn("inspection_urn", F.expr("if(listings > 1, inspection_urn, urn)"))
         .withColumn("is_own", F.expr("coalesce(urn = inspection_urn, false)"))
         .drop("listings")
     )
 
 
-def hand_down(attributed: DataFrame, predecessors: DataFrame) -> DataFrame:
+def hand_down(
+    attributed: DataFrame, predecessors: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """The history before numbering: one row per school and inspection that counts against it.
 
     `hops` is 0 for a school's own row and the distance for one inherited from a predecessor. It is
@@ -72,7 +82,13 @@ def hand_down(attributed: DataFrame, predecessors: DataFrame) -> DataFrame:
         .drop("inspected", "heir", "is_own", "rating_sum")
     )
     # One shuffle by school serves this step, the numbering and the per-school reports after it.
-    return best_row(copies.repartition("urn"), INSPECTION_KEY, [F.asc_nulls_last("hops")])
+    by_school = copies.repartition("urn")
+    return best_row(by_school, [*INSPECTION_KEY, *within], [F.asc_nulls_last("hops")])
+
+
+def with_status(entries: DataFrame, register: DataFrame) -> DataFrame:
+    """Add the status code of each row's school."""
+    return entries.join(register.select("urn", "establishment_status_code"), "urn", "left")
 
 
 def number(entries: DataFrame, register: DataFrame) -> DataFrame:
@@ -83,8 +99,7 @@ def number(entries: DataFrame, register: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("urn").orderBy(
         F.desc_nulls_last("publication_date"), F.asc_nulls_last("hops"), "source_order"
     )
-    statuses = register.select("urn", "establishment_status_code")
-    return entries.join(statuses, "urn", "left").withColumn(
+    return with_status(entries, register).withColumn(
         "history_order", F.row_number().over(newest_first)
     )
 
