@@ -26,27 +26,25 @@ def namesakes(register: DataFrame, candidates: DataFrame) -> DataFrame:
             "urn",
             "establishment_name",
             "la_name",
+            "close_date",
             F.explode(nearby_day_bands("close_date", MAX_GAP_DAYS)).alias("band"),
         )
     )
     openings = placed.withColumn("band", day_band("open_date", MAX_GAP_DAYS))
 
-    def names(schools: DataFrame) -> DataFrame:
+    def names(schools: DataFrame, day: str) -> DataFrame:
         return schools.select(
-            F.col("urn").alias("id"),
+            F.struct("urn", F.col(day).alias("day")).alias("id"),
             F.struct("la_name", "band").alias("block"),
             trigrams("establishment_name").alias("tokens"),
         )
 
-    nearby = matching(openings, orphans, ["la_name", "band"])
-    return (
-        similar_pairs(names(orphans), names(nearby), MIN_SIMILARITY)
-        .toDF("urn", "candidate_urn", "similarity")
-        .join(register.select("urn", "close_date"), "urn")
-        .join(register.selectExpr("urn AS candidate_urn", "open_date"), "candidate_urn")
-        .withColumn("gap_days", F.datediff("open_date", "close_date"))
-        .filter(f"urn != candidate_urn AND abs(gap_days) <= {MAX_GAP_DAYS}")
-        .select("urn", "candidate_urn", "similarity", "gap_days")
+    closed = names(orphans, "close_date")
+    opened = names(matching(openings, orphans, ["la_name", "band"]), "open_date")
+    gap = "datediff(right_id.day, left_id.day)"
+    could_follow = f"left_id.urn != right_id.urn AND abs({gap}) <= {MAX_GAP_DAYS}"
+    return similar_pairs(closed, opened, MIN_SIMILARITY, only=could_follow).selectExpr(
+        "left_id.urn AS urn", "right_id.urn AS candidate_urn", "similarity", f"{gap} AS gap_days"
     )
 
 

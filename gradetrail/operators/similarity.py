@@ -22,11 +22,14 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)
 
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(
+    left: DataFrame, right: DataFrame, threshold: float, only: Column | str = "true"
+) -> DataFrame:
     """All (left_id, right_id, similarity) within a block whose Jaccard similarity is high enough.
 
     Both sides have the columns id, block and tokens, a set. An id may be in several blocks, but a
-    pair is expected to share at most one.
+    pair is expected to share at most one. `only` is a condition on left_id and right_id; a pair
+    that fails it is dropped as soon as it meets, and is neither shuffled nor measured.
 
     This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection"). With tokens ordered rarest first, two similar sets must share a token early in
@@ -50,6 +53,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         salted_join(*tokens, ["meeting"], spread_by="left_id")
         .filter(f"least(left_remaining, right_remaining) >= {overlap_needed}")
         .select("left_id", "right_id")
+        .filter(only)
         .distinct()
     )
     return (
