@@ -1,10 +1,8 @@
 """The daily job: from the raw tables to the three published files and the release tag."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradetrail.columns import HISTORY_VALUES
 from gradetrail.jobs.ingest.sheets import gate, require_all_passed
@@ -12,18 +10,12 @@ from gradetrail.jobs.ingest.workbooks import raw_tables, unpack
 from gradetrail.jobs.publish import outputs
 from gradetrail.jobs.publish.steps import stage_tables, write_step_counts
 from gradetrail.jobs.publish.tags import TAGS, record_release
-from gradetrail.operators.checks import stack
 from gradetrail.plans.stages import DEFAULT_RUN_DATE, Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.csv_files import read_dated_csv
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Store
 
-_FILES = {
-    "history": outputs.write_history,
-    "predecessors": outputs.write_predecessors,
-    "current_urn": outputs.write_current_urns,
-}
 _CUTS = ("establishments", "establishment_links")
 
 
@@ -55,27 +47,23 @@ def daily_full_run(
         if strict:
             require_all_passed(gate(stages.table("workbook_sheets"), stages.drift))
 
-        *files, decision, _, _, _ = side_by_side(
+        files = {
+            "history": lambda: outputs.write_history(draft, stages),
+            "predecessors": lambda: outputs.size_of(outputs.write_predecessors(draft, stages)),
+            "current_urn": lambda: outputs.size_of(outputs.write_current_urns(draft, stages)),
+        }
+        *sizes, decision, _, _, _ = side_by_side(
             spark,
-            *(partial(write, draft, stages) for write in _FILES.values()),
+            *files.values(),
             lambda: record_release(draft, stages.inspections, stages.table(TAGS), run_date),
             lambda: outputs.quarantine_rings(draft, stages),
             lambda: draft.write("schema_drift", stages.drift),
             lambda: write_step_counts(draft, stage_tables(stages)),
         )
-        return draft.write("run_summary", _summary(dict(zip(_FILES, files, strict=True)), decision))
+        return draft.write("run_summary", _summary(dict(zip(files, sizes, strict=True)), decision))
 
 
-def _summary(files: dict[str, DataFrame], decision: DataFrame) -> DataFrame:
-    sizes = (
-        rows.selectExpr(
-            f"'{name}' AS output_name",
-            "count(*) AS row_count",
-            "count(DISTINCT urn) AS school_count",
-        )
-        for name, rows in files.items()
-    )
-    decided = decision.first()
-    return stack(*sizes).withColumns(
-        {"tag_name": F.lit(decided.tag_name).cast("string"), "is_new": F.lit(decided.is_new)}
-    )
+def _summary(sizes: dict[str, outputs.FileSize], decision: DataFrame) -> DataFrame:
+    files = ", ".join(f"'{name}', {rows}L, {schools}L" for name, (rows, schools) in sizes.items())
+    per_file = f"stack({len(sizes)}, {files}) AS (output_name, row_count, school_count)"
+    return decision.selectExpr(per_file, "tag_name", "is_new")

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from gradetrail import cli
+from gradetrail.columns import HISTORY_COLUMNS
 from gradetrail.errors import DataCheckError
 from gradetrail.jobs.audit.history import run_step_counts
 from gradetrail.jobs.ingest.sheets import workbook_gate
-from gradetrail.jobs.publish import daily
+from gradetrail.jobs.publish import daily, outputs
 from gradetrail.jobs.publish.tags import release_decision
 from gradetrail.plans.stages import Stages
 from gradetrail.sources.csv_files import land_dated_csv
@@ -73,6 +74,14 @@ def test_strict_mode_names_files_and_columns(spark, awkward_dir, output_dir, job
     assert not Store(spark, output_dir).snapshot().tables
 
 
+def test_a_history_with_a_repeated_key_is_not_published(spark, empty_dir, output_dir):
+    twice = spark.range(2).selectExpr(*(f"1 AS {name}" for name in HISTORY_COLUMNS))
+    store = Store(spark, output_dir)
+    with pytest.raises(DataCheckError, match="not unique"), store.commit() as draft:
+        outputs.write_history(draft, Stages(spark, empty_dir, given={"history": twice}))
+    assert not store.snapshot().tables
+
+
 def test_each_csv_cut_is_parsed_once(spark, tmp_path, output_dir, monkeypatch):
     register = {"establishments": [school(1), school(2)], "establishment_links": link_lines((1, 2))}
     source, cuts, given = write_tables(tmp_path / "source", **register), str(tmp_path / "cuts"), {}
