@@ -63,13 +63,11 @@ def reload_stale_tabs(store: Store, stages: Stages) -> DataFrame:
 
 def _header_effects(stages: Stages, old_rules: DataFrame, added: DataFrame) -> DataFrame:
     """The tabs with a header that an added rule names, and what has become of their columns."""
-    mapped_before = headers.ruled_columns(stages.data_sheets, old_rules).filter(
-        "treatment = 'mapped'"
-    )
+    mapped = headers.ruled_columns(stages.data_sheets, old_rules).filter("treatment = 'mapped'")
     columns = flag_matches(stages.layout_columns, added, ["column_name"], "is_named")
     remapped = "collect_list(canonical_name) FILTER (WHERE treatment = 'mapped' AND NOT as_before)"
     layouts = (
-        flag_matches(columns, mapped_before, ["layout_id", "position", "canonical_name"], "as_before")
+        flag_matches(columns, mapped, ["layout_id", "position", "canonical_name"], "as_before")
         .groupBy("layout_id")
         .agg(
             F.bool_or("is_named").alias("is_affected"),

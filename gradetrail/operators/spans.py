@@ -32,7 +32,8 @@ class Spans:
 
         Each gets as its `end` the first arrival of a better row.
         """
-        better = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        best_first = Window.partitionBy(*keys).orderBy(*order)
+        better = best_first.rowsBetween(Window.unboundedPreceding, -1)
         return (
             best_row(rows, [*keys, self.start], order)
             .withColumn(self.end, F.min(self.start).over(better))
@@ -71,10 +72,11 @@ class Spans:
         in_time = Window.partitionBy(*keys).orderBy(self.start)
         ended = F.struct(*values, F.col(self.end).alias("_moment"))
         started = F.struct(*values, F.col(self.start).alias("_moment"))
+        last_end = F.max_by(self.end, self.start)
         return (
             rows.withColumn("_is_new", ~F.lag(ended).over(in_time).eqNullSafe(started))
             .withColumn("_run", F.count_if("_is_new").over(in_time))
             .groupBy(*values, "_run")
-            .agg(F.min(self.start).alias(self.start), F.max_by(self.end, self.start).alias(self.end))
+            .agg(F.min(self.start).alias(self.start), last_end.alias(self.end))
             .select(*rows.columns)
         )
