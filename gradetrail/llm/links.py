@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.graphs import connected_components
-from gradetrail.operators.joins import salted_lookup
+from gradetrail.operators.joins import counted_lookup, salted_lookup
 from gradetrail.sources.scratch import materialize
 
 TALLY = "node bigint, n_links bigint, root bigint"
@@ -35,6 +35,15 @@ def tally(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.nda
     )
 
 
+def clique_tallies(members: DataFrame) -> DataFrame:
+    """The tallies of nodes, with their `copies`, that link with all others of their `clique`."""
+    totals = map(F.expr, ("count(*) AS count", "sum(copies) AS total", "min(node) AS root"))
+    cliques = members.groupBy("clique").agg(*totals)
+    return counted_lookup(members, cliques, ["clique"], "inner", spread_by=["node"]).selectExpr(
+        "node", "total - copies AS n_links", "root"
+    )
+
+
 def with_classes(items: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add n_links and component_id to items, each a `node` with its `copies` and their `first_id`.
 

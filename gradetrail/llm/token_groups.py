@@ -11,6 +11,8 @@ The matrix is kept sparse, which loses no link:
    smallest hashes are enough to show that, so most of the corpus is never shuffled whole.
 3. A document is bounded only against groups with which it shares one of its rarest tokens, so a
    line that thousands of documents have brings none of them together.
+4. Many near copies that all lie close to one centre must link with each other. Such a clique is
+   counted and not compared, and only the sets outside it are bounded against its groups.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -24,10 +26,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradetrail.llm.links import TALLY, tally, with_classes
+from gradetrail.llm.links import TALLY, clique_tallies, tally, with_classes
 from gradetrail.llm.shingles import shingle_sets
 from gradetrail.llm.steps import in_blocks, perhaps_among, settle, valid_text
-from gradetrail.operators.joins import counted_lookup, lookup, salted_lookup
+from gradetrail.operators.joins import counted_lookup, lookup, salted_join, salted_lookup
 from gradetrail.operators.ranking import best_row
 from gradetrail.sources.scratch import tidy
 
@@ -129,17 +131,67 @@ def _load(group_size: int) -> Column:
     return F.greatest(F.size("member.tokens") / _GROUP_TOKENS, F.lit(1 / group_size))
 
 
-def _matrix(ranked: DataFrame, percent: int, group_size: int) -> DataFrame:
-    """A row per group: its members, the union of their tokens, and that of their rarest ones."""
+def _centres(ranked: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The tokens that most sets of a key have: under twice as many as its average set has."""
+    return settle(
+        counted_lookup(ranked, crowded, ["key"], "inner", spread_by=["node"])
+        .selectExpr("key AS clique", "count", "explode(member.tokens) AS token")
+        .groupBy("clique", "count", "token")
+        .agg(F.count("*").alias("holders"))
+        .filter("2 * holders > count")
+        .groupBy("clique", "count")
+        .agg(F.collect_list("token").alias("centre"))
+    )
+
+
+def _cliques(ranked: DataFrame, percent: int, group_size: int) -> DataFrame:
+    """node, copies and `clique` of the sets near the centre of a key that overflows one group.
+
+    Two sets share at least the centre less what each lacks of it, and their union is at most the
+    centre plus what each adds. So they link if neither uses over half of the threshold's slack.
+    """
+    load = F.sum(_load(group_size)).alias("load")
+    sizes = ranked.groupBy("key").agg(F.count("*").alias("count"), load)
+    crowded = settle(sizes.filter("load > 1 AND count > 1").drop("load"))
+    if crowded.isEmpty():
+        return ranked.selectExpr("node", "member.copies", "key AS clique").limit(0)
+
+    # A copy whose edit destroyed the common key has another of the centre's tokens as its own.
+    centres = _centres(ranked, crowded)
+    offers = centres.selectExpr("clique", "count", "explode(centre) AS key")
+    largest = settle(best_row(offers, ["key"], [F.desc("count"), "clique"]).drop("count"))
+    hopeful = salted_lookup(ranked, largest, ["key"], "inner", spread_by=["node"])
+
+    size = F.size("centre").cast("bigint")
+    common = F.size(F.array_intersect("member.tokens", "centre"))
+    used = 100 * (size - common) + percent * (F.col("member.n_shingles") - common)
+    return settle(
+        counted_lookup(hopeful, centres, ["clique"], "inner", spread_by=["node"])
+        .filter(2 * used <= (100 - percent) * size)
+        .select("node", "member.copies", "clique")
+    )
+
+
+def _matrix(ranked: DataFrame, cliques: DataFrame, percent: int, group_size: int) -> DataFrame:
+    """A row per group: its members, the union of their tokens, and that of their rarest ones.
+
+    Of two groups, the one that comes first in `order` asks the other. The groups of a clique share
+    one place in that order, after all the loose groups.
+    """
+    keyed = ranked.join(cliques.select("node", "clique"), "node", "left").selectExpr(
+        "node", "member", "coalesce(clique, key) AS key", "clique IS NOT NULL AS in_clique"
+    )
+    order = """struct(in_clique, if(in_clique, 0, size(members)) AS size,
+        if(in_clique, key, group) AS id) AS order"""
     rarest = F.transform("members", lambda member: _rarest(member, percent))
     return settle(
-        in_blocks(ranked, ["key"], _load(group_size), spread_by="node")
-        .groupBy("key", "block")
+        in_blocks(keyed, ["key", "in_clique"], _load(group_size), spread_by="node")
+        .groupBy("key", "in_clique", "block")
         .agg(F.min("node").alias("group"), F.collect_list("member").alias("members"))
         .select(
             "group",
             "members",
-            F.struct(F.size("members").alias("size"), "group").alias("order"),
+            F.expr(order),
             F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union"),
             F.array_distinct(F.flatten(rarest)).alias("rarest"),
         )
@@ -147,7 +199,7 @@ def _matrix(ranked: DataFrame, percent: int, group_size: int) -> DataFrame:
 
 
 def _queries(matrix: DataFrame, percent: int, group_size: int) -> DataFrame:
-    """Blocks of the sets to bound against each group. Of two groups, the smaller asks the other."""
+    """Blocks of the sets to bound against each group. A clique's groups are probed as one."""
     members = matrix.selectExpr("order AS own_order", "explode(members) AS member").withColumn(
         "node", F.col("member.node")
     )
@@ -157,13 +209,20 @@ def _queries(matrix: DataFrame, percent: int, group_size: int) -> DataFrame:
         _load(group_size).alias("load"),
         F.explode(_rarest(F.col("member"), percent)).alias("token"),
     )
-    columns = matrix.select("group", "order", F.explode("rarest").alias("token"))
-    asked = settle(
+    columns = matrix.select("order", F.explode("rarest").alias("token"))
+    in_clique = F.col("order.in_clique")
+    columns = columns.filter(~in_clique).union(columns.filter(in_clique).distinct())
+    met = settle(
         salted_lookup(probes, columns, ["token"], "inner", spread_by=["node"])
         .filter("own_order < order OR (own_order = order AND order.size > 1)")
-        .select("group", "node", "load")
+        .select("order", "node", "load")
         .distinct()
     )
+    asked = met.filter(~in_clique).selectExpr("order.id AS group", "node", "load")
+    if not met.filter(in_clique).isEmpty():
+        parts = matrix.filter(in_clique).select("order", "group")
+        outsiders = salted_join(met.filter(in_clique), parts, ["order"], spread_by="node")
+        asked = asked.unionByName(settle(outsiders.drop("order")))
     blocks = in_blocks(asked, ["group"], F.col("load"), spread_by="node")
     with_tokens = lookup(blocks, members, ["node"], "inner")
     return with_tokens.groupBy("group", "block").agg(F.collect_list("member").alias("queries"))
@@ -232,11 +291,13 @@ def _classes(documents: DataFrame, width: int, percent: int, group_size: int) ->
     )
 
     ranked = _ranked(_whole_sets(documents, _screened(sets, percent), width), items, percent)
-    matrix = _matrix(ranked, percent, group_size)
+    cliques = _cliques(ranked, percent, group_size)
+    matrix = _matrix(ranked, cliques, percent, group_size)
     tallies = settle(
         lookup(_queries(matrix, percent, group_size), matrix, ["group"], "inner")
         .select("union", "members", "queries")
         .mapInArrow(partial(_open_groups, percent=percent), TALLY)
+        .unionByName(clique_tallies(cliques))
     )
 
     classes = with_classes(items, tallies).select("digest", "component_id", "n_links")
@@ -258,7 +319,8 @@ def jaccard_join(
 
     Returns doc_id, n_shingles, component_id (the least doc_id that links lead to) and n_links (how
     many other rows it links with directly) for every row. A group has about `group_size` members
-    at most; more near copies than that make several groups, which ask each other.
+    at most. More near copies than that cost linear work if they are about twice as close to their
+    common text as the threshold asks; looser ones make several groups, which ask each other.
 
     A text that is null or has no words links with nothing. Every row is a document of its own, so
     repeated rows link with each other. A null id links like any other, but names no component.

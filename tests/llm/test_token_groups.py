@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from gradetrail.llm import token_groups
 from gradetrail.llm.token_groups import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import documents, edited, grouped, prose
 from tests.support import tuples
@@ -51,6 +52,33 @@ def test_links_and_components_equal_brute_force(spark, width, percent):
     assert tuples(joined) == brute_force(rows, width, percent)
 
 
+def test_a_flood_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
+    draw, asked, queries = random.Random(0), [], token_groups._queries
+    original = counting(0, 120)
+    close = [edited(draw, original, 1) for _ in range(600)]
+    loose = [edited(draw, original, edits) for edits in (2, 2, 3, 3, 4)]
+    rows = list(enumerate([original, *close, *close[:9], *loose]))
+
+    def noting(*arguments):
+        blocks = queries(*arguments)
+        asked.append(blocks.selectExpr("sum(size(queries))").first()[0])
+        return blocks
+
+    monkeypatch.setattr(token_groups, "_queries", noting)
+    joined = jaccard_join(documents(spark, rows), group_size=16)
+
+    assert tuples(joined) == brute_force(rows, 5, 80)
+    assert 0 < asked[0] < len(rows) / 2
+
+
+@pytest.mark.parametrize(("size", "n_links"), [(18, 17), (17, 0)])
+def test_copies_on_either_side_of_a_cliques_edge(spark, size, n_links):
+    # Each text swaps another word, so two of them share size - 2 of size + 2 words.
+    texts = (f"{counting(0, n)} own{n} {counting(n + 1, size)}" for n in range(size))
+    joined = jaccard_join(documents(spark, enumerate(texts)), width=1, group_size=4)
+    assert tuples(joined, "n_links") == {(n_links,): size}
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     very_long = counting(1000, 300_000)
     kept = [(1, counting(0, 14)), (3, counting(100, 114)), (4, counting(100, 111)), (5, None)]
