@@ -7,7 +7,7 @@ is shuffled and no table of values exists.
 
 | Kind  | Validation                              | What stays                    |
 | ----- | --------------------------------------- | ----------------------------- |
-| card  | 13 to 19 digits, Luhn check             | the first digit (the network) |
+| card  | an issuer's digit and length, Luhn      | the first digit (the network) |
 | iban  | remainder 1 modulo 97                   | the letters                   |
 | ssn   | an issued area, group and serial        |                               |
 | phone | North American, or + and 8 to 15 digits | the country code              |
@@ -55,7 +55,15 @@ _PHONES = (
     r"(?:1[.-])?[2-9]\d\d[.-][2-9]\d\d[.-]\d{4}",
     r"\+[2-9](?:[ .()-]{0,2}\d){7,14}",
 )
-_CARDS = (r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}")
+
+# National and fuel cards have sixteen digits and may start with 7, 8 or 9. Long numbers that start
+# with 1 are mostly times since 1970.
+_CARDS = (
+    r"[2-6]\d{12,18}",
+    r"[7-9]\d{15}",
+    r"[2-9]\d{3}(?:[ -]\d{4}){3}",
+    r"3\d{3}[ -]\d{6}[ -]\d{4,5}",
+)
 
 
 def _characters(text: Column) -> Column:

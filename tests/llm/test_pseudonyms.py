@@ -14,7 +14,7 @@ from tests.support import final_plan, tuples
 KEY = "made-up key"
 
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "9792000000000003"],
     "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ssn": ["078-05-1120", "899-99-9999"],
     "phone": ["+1 (415) 555-0134", "415.555.0134", "(136) 555-7479", "+44 20 7946 0958"],
@@ -25,6 +25,7 @@ VALUES = {
 NOT_PERSONAL = [
     "4111111111111112 GB83WEST12345698765432 666-05-1120 078-00-1120 256.1.1.1 1.2.3.4.5",
     "2021-02-29 1899-12-31 0.4111111111111111 x4111111111111111 Version 2.0. a@b 1234567",
+    "1700000000000001",
     "",
 ]
 
