@@ -86,14 +86,21 @@ def _screened(sets: DataFrame, percent: int) -> DataFrame:
     return settle(hopeful.select("node", *_ROW))
 
 
+def _fetched(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """One of the rows for each wanted doc_id and text_hash, with a single shuffle of the rows."""
+    wanted = wanted.withColumn("key", F.struct(*_ROW)).drop(*_ROW)
+    # If the keys differed even in nullability, the join would cast one and shuffle it again.
+    key = F.struct(*_ROW).cast(wanted.schema["key"].dataType)
+    keyed = rows.withColumn("key", key).drop(*_ROW)
+    return best_row(keyed, ["key"], ["key"]).join(wanted, "key", how)
+
+
 def _whole_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def tokens(texts: pa.Array) -> pa.Array:
         return pa.array(shingle_sets(texts, width), pa.list_(pa.int64()))
 
-    key = F.struct(*_ROW).alias("key")
-    likely = perhaps_among(documents, nodes, "text_hash").select(key, "text")
-    texts = best_row(likely, ["key"], ["key"]).join(nodes.select(key, "node"), "key")
+    texts = _fetched(perhaps_among(documents, nodes, "text_hash"), nodes, "inner")
     return settle(texts.select("node", tokens("text").alias("tokens")))
 
 
@@ -336,7 +343,5 @@ def drop_near_duplicates(
     Rows that repeat both id and text count as one. A component without any id keeps each text once.
     """
     firsts = _classes(documents, width, percent, group_size).filter("doc_id <=> component_id")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    rows = best_row(documents.select(key, F.struct("*").alias("row")), ["key"], ["key"])
-    staying = firsts.select(F.struct(*_ROW).alias("key"))
-    return rows.join(staying, "key", "left_semi").select("row.*")
+    rows = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
+    return _fetched(rows, firsts.select(*_ROW), "left_semi").select("row.*")

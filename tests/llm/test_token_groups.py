@@ -9,7 +9,7 @@ import pytest
 from gradetrail.llm import token_groups
 from gradetrail.llm.token_groups import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import documents, edited, grouped, prose
-from tests.support import tuples
+from tests.support import final_plan, settings, tuples
 
 
 def shingles(text, width):
@@ -88,5 +88,11 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert tuples(remaining) == tuples(documents(spark, kept))
 
 
+def test_the_staying_rows_are_shuffled_once(spark):
+    remaining = drop_near_duplicates(documents(spark, [(1, "a"), (1, "a"), (2, "b")]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(remaining).count("Exchange hashpartitioning(key") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
