@@ -29,7 +29,8 @@ _HOTTEST = 100
 _MOST_RANGES = 16
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session cuts a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -63,7 +64,7 @@ def _with_places(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows out over all shuffle partitions, ahead of a step that makes much more of them."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -153,7 +154,7 @@ def _salts_per_key(counts: DataFrame, digest: Column, keys: Sequence[str]) -> Co
     if not hottest:
         return None
     _log.info("Salting %d hot values of (%s)", len(hottest), ", ".join(keys))
-    most = 4 * _shuffle_partitions(counts)
+    most = 4 * shuffle_partitions(counts)
     entries = ", ".join(
         f"{key}L, {min(math.ceil(count / _ROWS_PER_SALT), most)}" for key, count in hottest
     )
@@ -193,7 +194,7 @@ def salted_join(
     salted by `spread_by`, and each right row is copied to the salts that its key really has: once
     for an ordinary key, and at most once per shuffle partition for a hot one.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_partitions(left)))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(left)))
     salted = left.withColumn(_SALT, salt)
     copies = lookup(right, salted.select(*keys, _SALT).distinct(), keys, "inner")
     return salted.join(copies, [*keys, _SALT]).drop(_SALT)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 from functools import wraps
 
@@ -36,20 +36,51 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/gradetrail-{label}-{uuid.uuid4().hex}"
 
 
+def _new_table(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    if root not in _scratch_folders:
+        _scratch_folders[root] = files.create_session_folder(spark, root, "gradetrail-scratch")
+    path = f"{_scratch_folders[root]}/{uuid.uuid4().hex}"
+    _written.get({})[path] = spark
+    return path
+
+
+def _read_by(rows: DataFrame, tables: dict[str, SparkSession]) -> list[str]:
+    folders = {file.split("/")[-2] for file in rows.inputFiles()}
+    return [path for path in list(tables) if path.rpartition("/")[2] in folders]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written table.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table also has
     a measured size and prunable columns, so Spark broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
-    root = shared_root(spark)
-    if root not in _scratch_folders:
-        _scratch_folders[root] = files.create_session_folder(spark, root, "gradetrail-scratch")
-    path = f"{_scratch_folders[root]}/{uuid.uuid4().hex}"
+    path = _new_table(rows.sparkSession)
     rows.write.parquet(path)
-    _written.get({})[path] = spark
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_in_buckets(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """`materialize` as a bucketed table, which is then grouped on `keys` without a shuffle.
+
+    The rows should already lie in `count` partitions by those keys, or every task writes a file
+    for every bucket.
+    """
+    spark, name = rows.sparkSession, f"gradetrail_scratch_{uuid.uuid4().hex}"
+    rows.write.bucketBy(count, *keys).saveAsTable(name, "parquet", path=_new_table(spark))
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can declare buckets. The resolved table and its files outlast the entry.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table early, if it was materialized by the running call of a `tidy` function."""
+    written = _written.get({})
+    for path in _read_by(table, written):
+        files.remove_own_folder(written.pop(path), path)
 
 
 def tidy[**P, R](function: Callable[P, R]) -> Callable[P, R]:
@@ -66,10 +97,9 @@ def tidy[**P, R](function: Callable[P, R]) -> Callable[P, R]:
             result = function(*arguments, **options)
         finally:
             _written.reset(outer)
-        read = result.inputFiles() if isinstance(result, DataFrame) else []
-        needed = {file.split("/")[-2] for file in read}
+        needed = _read_by(result, written) if isinstance(result, DataFrame) else []
         for path, spark in written.items():
-            if path.rpartition("/")[2] in needed:
+            if path in needed:
                 _written.get({})[path] = spark
             else:
                 files.remove_own_folder(spark, path)
