@@ -7,20 +7,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradetrail.functions.logic import holds
+from gradetrail.llm.steps import settle
 from gradetrail.operators.joins import salted_lookup
+from gradetrail.operators.ranking import best_row
 from gradetrail.sources.scratch import materialize
 
 NO_CLIQUE = -1
 
 
+def is_finite(name: str = "embedding", below: float = float("inf")) -> Column:
+    """Whether a vector is not null, and every component is a number of a magnitude `below` this."""
+    return holds(F.forall(name, lambda component: F.abs(component.cast("double")) < below))
+
+
 def is_usable(name: str = "embedding") -> Column:
     """Whether a vector has a direction: not null, not zero, and every component finite."""
-    finite = F.forall(name, lambda component: F.abs(component) < float("inf"))
-    return F.coalesce(finite & F.exists(name, lambda component: component != 0), F.lit(False))
+    return is_finite(name) & F.exists(name, lambda component: component != 0)
+
+
+def one_per_id(embeddings: DataFrame) -> DataFrame:
+    """vec_id and embedding of the rows with an id. Of rows that share one, the least vector."""
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").dropna(subset="vec_id")
+    return settle(best_row(rows, ["vec_id"], ["embedding"]))
+
+
+def extent(embeddings: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the most components that any has."""
+    return tuple(embeddings.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first())
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Usable vectors as rows of doubles. Shorter ones are filled up with zeros."""
+    """Finite vectors as rows of doubles. Shorter ones are filled up with zeros."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     matrix = np.zeros((len(vectors), width))
@@ -29,6 +47,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def quantised(vectors: pa.Array | pa.ChunkedArray, width: int, scale: float) -> np.ndarray:
+    """Vectors as rows of the integers floor(scale * component)."""
+    return np.floor(scale * as_matrix(vectors, width)).astype(np.int64)
+
+
 def directions(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1, however large or small their components are."""
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns.
 CLASHING = "count size draw row key node score copies start content digest block _salt".split()
+CLASHING += "segment position entry salt cell".split()
+
+NOT_FINITE = [None, [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
 
 _SYLLABLES = "an ber cion de ér fo gu hi jo ka lu me ñi os pra qu ri st tü ve".split()
 
