@@ -1,6 +1,6 @@
 """What the operators with several steps share: written tables, filters and bounded groups."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,14 @@ _KEYS_PER_WORD = 4
 _MOST_FILTER_WORDS = 1 << 22
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` the rows, under settings that spare the executors' disks and memory."""
+def settle(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """`write` the rows as a scratch table, under settings that spare executors' disks and memory."""
     settings = rows.sparkSession.conf
     before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
         for name, value in _WHILE_SETTLING.items():
             settings.set(name, value)
-        return materialize(rows)
+        return write(rows)
     finally:
         for name, value in before.items():
             settings.set(name, value)
