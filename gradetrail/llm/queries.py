@@ -1,18 +1,22 @@
 """The corpus operators with their standard settings, each on a table of an input folder."""
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradetrail.llm import quality
+from gradetrail.llm import bit_slices, product_codes, quality, whitening
 from gradetrail.llm.bpe import encode_documents
 from gradetrail.llm.mixing import allot
 from gradetrail.llm.multi_index import near_duplicate_vectors
 from gradetrail.llm.projection_forest import nearest_neighbours
 from gradetrail.llm.pseudonyms import pseudonymised
 from gradetrail.llm.repeated_spans import remove_repeats
+from gradetrail.llm.steps import settle
 from gradetrail.llm.token_groups import jaccard_join
+from gradetrail.llm.vectors import is_finite
+from gradetrail.operators.joins import salted_lookup
 from gradetrail.sources.tables import table_path
 
 _log = logging.getLogger(__name__)
@@ -20,6 +24,11 @@ _log = logging.getLogger(__name__)
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 QUERY_EVERY = 20
+EXACT_QUERY_EVERY = 50
+
+# Embeddings are whitened in fixed point, as floor(scale * component) + offset.
+FIXED_POINT_SCALE = 1024
+FIXED_POINT_OFFSET = 100_000
 
 KEY_SETTING = "spark.gradetrail.pseudonym.secret"
 _TRIAL_KEY = "a public key, for trials only"
@@ -109,3 +118,75 @@ def pseudonymised_documents(spark: SparkSession, input_dir: str) -> DataFrame:
             "array_join(sort_array(array_distinct(new.kinds)), ',') AS kinds",
         )
     )
+
+
+def embedding_top_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find exactly the five best scores for every embedding whose id is divisible by fifty."""
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    queries = embeddings.filter(F.col("vec_id") % EXACT_QUERY_EVERY == 0)
+    return bit_slices.top_scores(bit_slices.build_index(embeddings), queries)
+
+
+def _in_fixed_point(embeddings: DataFrame) -> DataFrame:
+    def integer(component: Column) -> Column:
+        return F.floor(FIXED_POINT_SCALE * component.cast("double")) + FIXED_POINT_OFFSET
+
+    fitting = embeddings.filter(is_finite(below=2.0**62 / FIXED_POINT_SCALE))
+    return fitting.select("vec_id", F.transform("embedding", integer).alias("embedding"))
+
+
+def _deviation(rows: DataFrame, count: int) -> Column:
+    """A row's squared distance from the mean times count squared: exact, or null past a bigint."""
+    components = rows.selectExpr("posexplode(embedding) AS (dimension, value)")
+    per_dimension = components.groupBy("dimension").agg(F.try_sum("value")).collect()
+    sums = [total for _, total in sorted(per_dimension)]
+
+    def gap(value: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(value, F.lit(0)), F.lit(count)), total)
+
+    gaps = F.zip_with("embedding", F.lit(sums).cast("array<bigint>"), gap)
+    squares = F.transform(gaps, lambda length: F.try_multiply(length, length))
+    return F.aggregate(squares, F.expr("0L"), lambda so_far, square: F.try_add(so_far, square))
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whiten the embeddings to eight components, and give a row per embedding and component.
+
+    `explained` is the component's share of the variance, and `identity_error` how far the whitened
+    rows' covariance, measured again, is from the identity. `n` and `deviation` are exact.
+    """
+    rows = _in_fixed_point(read_corpus_table(spark, input_dir, "embeddings"))
+    model = whitening.fit_whitening(rows, components=8)
+    table = settle(
+        rows.select(
+            "vec_id",
+            _deviation(rows, model.count).alias("deviation"),
+            whitening.whitened(model).alias("embedding"),
+        )
+    )
+    return table.select("*", F.posexplode("embedding").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(table)).alias("identity_error"),
+    )
+
+
+def embedding_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compress every embedding to eight bytes, and give its error and that of all its label's."""
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    codebooks = product_codes.fit_codebooks(embeddings)
+    every_row = embeddings.select("vec_id", "label", product_codes.encoded(codebooks).alias("new"))
+    coded = settle(every_row).filter("new IS NOT NULL").select("vec_id", "label", "new.*")
+    per_label = settle(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    listed = ",".join(map(str, codebooks.entries.ravel()))
+    return salted_lookup(coded, per_label, ["label"], spread_by=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
