@@ -50,14 +50,14 @@ def _read_by(rows: DataFrame, tables: dict[str, SparkSession]) -> list[str]:
     return [path for path in list(tables) if path.rpartition("/")[2] in folders]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a written table.
+def materialize(rows: DataFrame, **options) -> DataFrame:
+    """Compute the rows once and continue from a table, written with these Parquet options.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table also has
     a measured size and prunable columns, so Spark broadcasts it only if it really is small.
     """
     path = _new_table(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

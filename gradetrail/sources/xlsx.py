@@ -1,198 +1,148 @@
 """Reading a folder of xlsx workbooks as rows of text cells.
 
-A workbook is a zip archive and cannot be split, so Spark shares the files out and a task streams
-the rows of each. Everything after the decoding is DataFrame work.
+A zip archive cannot be split, so one task inflates each workbook, but only to cut its XML into
+blocks of whole rows. The blocks are shared out, and their cells are parsed in the JVM.
+
+Most cells only give the number of one of the workbook's shared strings. These are stored in order
+of first use, so the common ones come first, and travel with every block. The rest are looked up
+in a join, and no task needs a workbook's whole table of strings.
 """
 
-import io
-import posixpath
-import re
-import sys
-from collections.abc import Collection, Iterator
-from datetime import datetime, timedelta
+from collections.abc import Collection
 from functools import partial
-from itertools import batched
-from typing import IO
-from xml.etree import ElementTree
-from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gradetrail.sources.files import list_names
-
-_RECORD = pa.schema(
-    {
-        "path": pa.string(),
-        "modified": pa.int64(),
-        "sheet_no": pa.int32(),
-        "sheet_name": pa.string(),
-        "row_no": pa.int64(),
-        "cells": pa.list_(pa.string()),
-        "error": pa.string(),
-    }
-)
-_RECORD_DDL = """path string, modified bigint, sheet_no int, sheet_name string, row_no bigint,
-    cells array<string>, error string"""
-_RECORDS_PER_BATCH = 2000
-_CHUNK_BYTES = 16_000
-_MOST_COLUMNS = 16_384
-
-# The built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
-_DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
-_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
-_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Ca-cE-Fe-f][0-9A-Fa-f]{3})_")
-
-
-def _unescaped(text: str) -> str:
-    if "_x" not in text:
-        return text
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
-
-
-def _text(item: ElementTree.Element, namespace: str) -> str:
-    """A string item's text, whether it is plain or in several formatted runs."""
-    text = item.findtext(f"{namespace}t")
-    if text is None:
-        text = "".join(run.text or "" for run in item.iterfind("{*}r/{*}t"))
-    return _unescaped(text)
-
-
-def _row_elements(sheet: IO[bytes]) -> Iterator[ElementTree.Element]:
-    """A tab's rows, parsed a chunk at a time and then let go, so that a tab may be of any size."""
-    builder = ElementTree.TreeBuilder()
-    so_far = builder.start("document", {})
-    parser = ElementTree.XMLParser(target=builder)
-    while chunk := sheet.read(_CHUNK_BYTES):
-        parser.feed(chunk)
-        for rows in so_far.iterfind("*/{*}sheetData"):
-            yield from rows[:-1]
-            del rows[:-1]
-    parser.close()
-    yield from so_far.iterfind("*/{*}sheetData/*")
-
-
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in address.rstrip("0123456789"):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    if index > _MOST_COLUMNS:
-        raise ValueError(f"there is no cell {address}")
-    return index - 1
-
-
-class _Workbook:
-    def __init__(self, content: bytes):
-        self._archive = ZipFile(io.BytesIO(content))
-        book = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
-        links = self._part("xl/_rels/workbook.xml.rels")
-        targets = {link.get("Id"): posixpath.join("/xl", link.get("Target", "")) for link in links}
-        self.tabs = [
-            (_unescaped(tab.attrib["name"]), targets[link].lstrip("/"))
-            for tab in book.iterfind("{*}sheets/{*}sheet")
-            for key, link in tab.items()
-            if key.endswith("}id")
-        ]
-        self._namespace = book.tag.removesuffix("workbook")
-        self._value_tag = f"{self._namespace}v"
-        items = self._part("xl/sharedStrings.xml")
-        self._strings = [_text(item, self._namespace) for item in items]
-        self._date_styles = self._find_date_styles()
-        counts_from_1904 = any(part.get("date1904") in ("1", "true") for part in book)
-        self._epoch = datetime(1904, 1, 1) if counts_from_1904 else datetime(1899, 12, 30)
-
-    def _part(self, name: str) -> ElementTree.Element:
-        if name not in self._archive.namelist():
-            return ElementTree.Element("absent")
-        return ElementTree.fromstring(self._archive.read(name))
-
-    def _find_date_styles(self) -> set[str]:
-        styles = self._part("xl/styles.xml")
-        formats = _DATE_FORMAT_IDS | {
-            custom.get("numFmtId")
-            for custom in styles.iterfind("{*}numFmts/{*}numFmt")
-            if re.search("(?i)[dy]", _FORMAT_LITERAL.sub("", custom.get("formatCode", "")))
-        }
-        numbered = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-        return {str(number) for number, style in numbered if style.get("numFmtId") in formats}
-
-    def _value(self, cell: ElementTree.Element) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext(self._value_tag)
-        if stored and kind == "s":
-            return self._strings[int(stored)]
-        if kind == "inlineStr":
-            return "".join(_text(item, self._namespace) for item in cell)
-        if not stored or kind == "e":
-            return None
-        if kind == "b":
-            return "TRUE" if stored == "1" else "FALSE"
-        if kind == "n" and cell.get("s") in self._date_styles:
-            days = float(stored)
-            if 0 <= days < (datetime.max - self._epoch).days:
-                return (self._epoch + timedelta(days)).isoformat(" ", "seconds")
-        return stored
-
-    def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
-        """Each stored row's number and cells. A cell that the file leaves out is None."""
-        number = 0
-        for row in _row_elements(self._archive.open(part)):
-            number, cells = int(row.get("r", number + 1)), []
-            for cell in row:
-                if address := cell.get("r"):
-                    cells += [None] * (_column_index(address) - len(cells))
-                cells.append(self._value(cell))
-            yield number, cells
-
-
-def _records(content: bytes, wanted_tabs: Collection[str]) -> Iterator[dict]:
-    try:
-        book = _Workbook(content)
-        for sheet_no, (sheet_name, part) in enumerate(book.tabs, start=1):
-            tab = {"sheet_no": sheet_no, "sheet_name": sheet_name}
-            yield tab
-            if sheet_name in wanted_tabs:
-                yield from (tab | {"row_no": no, "cells": cells} for no, cells in book.rows(part))
-    except Exception as error:
-        # The bytes are already in memory, so whatever goes wrong here is the file's own fault.
-        yield {"error": f"{type(error).__name__}: {error}"}
-
-
-def _decode(batches: Iterator[pa.RecordBatch], tabs: Collection[str]) -> Iterator[pa.RecordBatch]:
-    records = (
-        {"path": file["path"], "modified": file["modified"], **record}
-        for batch in batches
-        for file in batch.to_pylist()
-        for record in _records(file["content"], tabs)
-    )
-    for chunk in batched(records, _RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), _RECORD)
+from gradetrail.functions import sheet_xml
+from gradetrail.operators.joins import salted_lookup, spread
+from gradetrail.sources import files, xlsx_blocks
+from gradetrail.sources.scratch import materialize
 
+BLOCK_CHARS_SETTING = "spark.gradetrail.xlsx.blockChars"
+_BLOCK_CHARS = 1 << 19
 
-def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The file_name of every xlsx file in the folder, whether or not Spark would read it."""
-    names = [name for name in list_names(spark, folder) if name.lower().endswith(".xlsx")]
+# Spark reads up to 4096 rows of a row group at once, so groups of blocks must be kept small.
+_LARGE_VALUES = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary": "false",
+}
+
+_TAB = ("file_name", "modified", "sheet_no", "sheet_name")
+_ROW = ["file_name", "piece_no", "place"]
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, folder) if name.lower().endswith(".xlsx")]
+
+
+def _name_table(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_name of every xlsx file in the folder, the empty ones too."""
+    return _name_table(spark, _names(spark, folder))
+
+
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's readers refuse names that start with _ or a dot, so tasks must open those."""
+    loaded = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
+    contents = loaded.selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "unix_seconds(modificationTime) AS modified",
+        "content",
+    )
+    if hidden := [name for name in _names(spark, folder) if name.startswith(("_", "."))]:
+        unread = spread(_name_table(spark, hidden), "file_name")
+        return contents.unionByName(unread, allowMissingColumns=True)
+    return contents
+
+
+def parse_blocks(pieces: DataFrame) -> DataFrame:
+    """The rows of all blocks. Those that are `waiting` for a shared string are still escaped."""
+    parsed = sheet_xml.rows(
+        F.col("text"),
+        F.col("before"),
+        sheet_xml.shared_strings(F.col("first_strings")),
+        F.col("date_styles"),
+        F.col("epoch"),
+    )
+    cells = F.col("cells")
+    finished = F.when(F.col("waiting"), cells).otherwise(sheet_xml.unescaped(cells))
+    return (
+        spread(pieces.filter("kind = 'rows'"), "file_name", "piece_no")
+        .select(*_TAB, "piece_no", F.posexplode(parsed).alias("place", "row"))
+        .select(*_TAB, "piece_no", "place", "row.*")
+        .withColumn("waiting", F.concat_ws("", "cells").contains(sheet_xml.UNRESOLVED))
+        .withColumn("cells", finished)
+    )
+
+
+def _with_later_strings(waiting: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Look up the cells that wait. A row that names a string which is not there gets null cells."""
+    texts = F.posexplode(sheet_xml.shared_strings(F.col("text"))).alias("offset", "string")
+    strings = (
+        spread(pieces.filter("kind = 'strings'"), "file_name", "piece_no")
+        .select("file_name", "before", texts)
+        .selectExpr("file_name", "before + offset AS string_no", "string")
+    )
+    marks = F.filter("cells", lambda cell: cell.startswith(sheet_xml.UNRESOLVED))
+    wanted = waiting.select(*_ROW, F.explode(F.array_distinct(marks)).alias("mark")).withColumn(
+        "string_no", F.expr("try_cast(substr(mark, 2) AS bigint)")
+    )
+    found = (
+        salted_lookup(wanted, materialize(strings), ["file_name", "string_no"], spread_by=_ROW)
+        .groupBy(*_ROW)
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(mark, string))) AS strings"),
+            F.expr("count(string) = count(*) AS is_whole"),
+        )
+    )
+    filled = F.transform("cells", lambda cell: F.coalesce(F.try_element_at("strings", cell), cell))
+    return (
+        waiting.join(found.hint("merge"), _ROW)
+        .withColumn("cells", F.when(F.col("is_whole"), filled))
+        .withColumn("cells", sheet_xml.unescaped(F.col("cells")))
+        .select(*waiting.columns)
+    )
+
+
 def read_workbooks(spark: SparkSession, folder: str, wanted_tabs: Collection[str]) -> DataFrame:
     """Decode every xlsx file of the folder. Each record has file_name and landed_at, and is one of:
 
     * a tab, with sheet_no and sheet_name;
     * a row of a wanted tab, with row_no and cells as well; dates read 'yyyy-MM-dd HH:mm:ss';
-    * an error, after which the file gives nothing more.
+    * an error, which makes the file's other records doubtful.
 
-    Spark passes over empty files and names that start with _ or a dot; `list_workbooks` has them.
+    An empty file gives no record; `list_workbooks` has it. The result reads only written tables.
     """
-    # The decoder travels with the tasks, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
-    return (
-        files.selectExpr("path", "unix_seconds(modificationTime) AS modified", "content")
-        .mapInArrow(partial(_decode, tabs=frozenset(wanted_tabs)), _RECORD_DDL)
-        .selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 SECOND AS landed_at",
-            "* EXCEPT (path, modified)",
-        )
+    # The cutter travels with the tasks, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(xlsx_blocks)
+    cut_up = partial(
+        xlsx_blocks.cut_up,
+        folder=files.as_uri(spark, folder),
+        wanted_tabs=frozenset(wanted_tabs),
+        block_chars=int(spark.conf.get(BLOCK_CHARS_SETTING, str(_BLOCK_CHARS))),
+    )
+    schema = from_arrow_schema(xlsx_blocks.PIECE)
+    pieces = materialize(_contents(spark, folder).mapInArrow(cut_up, schema), **_LARGE_VALUES)
+
+    parsed = materialize(parse_blocks(pieces))
+    rows, waiting = parsed.filter("NOT waiting"), parsed.filter("waiting")
+    if not waiting.isEmpty():
+        rows = rows.union(materialize(_with_later_strings(waiting, pieces)))
+
+    fault = "concat('Row ', row_no, ' names a column or a shared string that does not exist.')"
+    rows = rows.selectExpr(*_TAB, "row_no", "cells", f"if(cells IS NULL, {fault}, NULL) AS error")
+    others = pieces.filter("kind IN ('tab', 'error')").select(*_TAB, "error")
+    return rows.unionByName(others, allowMissingColumns=True).selectExpr(
+        "file_name",
+        "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 SECOND AS landed_at",
+        "* EXCEPT (file_name, modified)",
     )
