@@ -4,7 +4,7 @@ That file differs from `outputs.inspection_history` in four ways, all reproduced
 
 * Historical rows without a number are kept, under one placeholder id.
 * Of equally judged versions of an inspection the first listed wins, whatever their dates.
-* An inspection inherited over five or more links is repeated (see `_by_level`).
+* An inspection inherited over five or more links is repeated (see `legacy_routes`).
 * A listed inspection whose own or inherited row has no overall grade is added again, with the
   listed values, once for each copy of that row.
 
@@ -12,15 +12,19 @@ The rows are the same, history_order included; their order in the file is not, s
 before comparing them.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradetrail.columns import HISTORY_COLUMNS, HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.functions.logic import first_label
-from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import lookup, salted_join, salted_lookup, spread
+from gradetrail.jobs.publish import legacy_routes
+from gradetrail.operators.checks import require_none, stack
+from gradetrail.operators.joins import spread
 from gradetrail.operators.ranking import best_row
 from gradetrail.plans import canonical, extracts, history, lineage
 from gradetrail.plans.stages import Stages
@@ -30,54 +34,16 @@ from gradetrail.sources.store import Store
 
 PLACEHOLDER_NUMBER = "NA"
 
-_COPIES_PER_TASK = 50_000
+_COPIES_PER_SHARE = 20_000
+_UNNUMBERED = HISTORY_COLUMNS[:-1]
 
 
-def _by_level(
-    walks: DataFrame, single: str, join_up: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
-    """A `route` value for each number of `hops` that the walks have, from 0 on.
-
-    A route of level 1 is one link, and one of a higher level is a `first` route of the level below
-    and a `rest` of any lower level. The earlier file has a copy for each route of the lowest level
-    that spans the distance. `single` is the value for 0 or 1 hops; `join_up` makes the others.
-    """
-    (longest,) = walks.filter("cycle_id IS NULL").agg(F.max("number_of_links")).first()
-    shortest = walks.sparkSession.range(2, numPartitions=1)
-    kept = [shortest.selectExpr("int(id) AS hops", f"{single} AS route")]
-    routes = newest = kept[0].filter("hops = 1")
-    while (reach := 2 ** (len(kept) - 1)) < (longest or 0):
-        firsts = newest.selectExpr(
-            "hops AS first_hops",
-            "route AS first",
-            f"explode(sequence(1, least({reach}, {longest} - hops))) AS rest_hops",
-        )
-        rests = routes.toDF("rest_hops", "rest")
-        pairs = salted_join(spread(firsts, "first"), rests, ["rest_hops"], spread_by="first")
-        pairs = pairs.withColumn("hops", F.expr("first_hops + rest_hops"))
-        newest = materialize(join_up(pairs, len(kept) + 1))
-        kept.append(newest.filter(F.col("hops") > reach))
-        routes = stack(routes, newest)
-    return stack(*kept)
-
-
-def copy_counts(walks: DataFrame) -> DataFrame:
-    """The number of `copies` at each distance: 2,078,786 at 33 hops, null beyond a bigint."""
-
-    def count(pairs: DataFrame, _level: int) -> DataFrame:
-        ways = pairs.selectExpr("hops", "try_multiply(first, rest) AS ways").groupBy("hops")
-        return ways.agg(F.expr("if(count(ways) = count(*), try_sum(ways), NULL) AS route"))
-
-    return _by_level(walks, "1L", count).toDF("hops", "copies")
-
-
-def copy_places(walks: DataFrame) -> DataFrame:
-    """A row per copy at each distance, with a `place` that sorts as in the earlier file."""
-
-    def spell(pairs: DataFrame, level: int) -> DataFrame:
-        return pairs.selectExpr("hops", f"concat(char(48 + {level}), first, rest) AS route")
-
-    return _by_level(walks, "string(id)", spell).toDF("hops", "place")
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Add the number of `copies` at each row's `hops`: 2,078,786 at 33, null beyond a bigint."""
+    copies = legacy_routes.Routes().copies()
+    counts = pa.table({"hops": list(copies), "copies": list(copies.values())})
+    # A few hundred distances have a number that fits, whatever the data.
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(counts)), "hops", "left")
 
 
 def _legacy_inspections(stages: Stages) -> DataFrame:
@@ -96,14 +62,12 @@ def _legacy_inspections(stages: Stages) -> DataFrame:
     return materialize(history.attribute(materialize(rows), stages.register))
 
 
-def _legacy_entries(
-    stages: Stages, per_distance: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The earlier file's rows, each once and unnumbered, and a table of their copies by `hops`."""
-    listed, copies = side_by_side(
-        stages.spark, lambda: _legacy_inspections(stages), lambda: per_distance(stages.walks)
+def _legacy_entries(stages: Stages) -> DataFrame:
+    """The earlier file's rows, each once and unnumbered, with its number of `copies`."""
+    listed, walks = side_by_side(
+        stages.spark, lambda: _legacy_inspections(stages), lambda: stages.walks
     )
-    entries = materialize(history.hand_down(listed, lineage.predecessors(stages.walks, listed)))
+    entries = materialize(history.hand_down(listed, lineage.predecessors(walks, listed)))
     ungraded = entries.filter("hops IS NOT NULL AND overall_effectiveness IS NULL")
     added_again = listed.drop("is_own", "rating_sum").join(
         ungraded.select(*INSPECTION_KEY, "hops"), list(INSPECTION_KEY)
@@ -112,20 +76,86 @@ def _legacy_entries(
         entries.withColumn("is_leftover", F.isnull("hops")).fillna({"hops": 0}),
         added_again.withColumn("is_leftover", F.lit(True)),
     )
-    return rows, copies
+    return with_copies(rows)
+
+
+def _in_runs(entries: DataFrame) -> DataFrame:
+    """Place each entry in a run: a school's entries of one day and level, whose copies take turns.
+
+    Adds the run's `run_start` (the copies before it), `run_copies`, `run_entries` and whether it
+    `is_mixed` in distances, and the entry's `turn`. The windows see each entry once, never a copy.
+    """
+    level = F.expr("CASE WHEN is_leftover THEN NULL WHEN hops = 0 THEN 0 ELSE level END")
+    run = [
+        F.desc_nulls_last("publication_date"),
+        level.asc_nulls_last(),
+        F.expr("if(is_leftover, source_order, NULL)"),
+    ]
+    school = Window.partitionBy("urn")
+    so_far = school.orderBy(*run)
+    within = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    turn = F.row_number().over(school.orderBy(*run, "hops", "source_order")) - F.rank().over(so_far)
+    return entries.withColumn("level", lineage.level()).withColumns(
+        {
+            "run_start": F.sum("copies").over(so_far) - F.sum("copies").over(within),
+            "run_copies": F.sum("copies").over(within),
+            "run_entries": F.count("*").over(within),
+            "is_mixed": F.min("hops").over(within) != F.max("hops").over(within),
+            "turn": turn,
+        }
+    )
+
+
+def _in_shares(rows: DataFrame, count: str, *keys: str) -> DataFrame:
+    """Deal the numbers below each row's `count` out among tasks, as ranges `first` to `last`."""
+    firsts = f"explode(sequence(0, {count} - 1, {_COPIES_PER_SHARE})) AS first"
+    shares = spread(rows.selectExpr("*", firsts), "urn", "run_start", *keys, "first")
+    return shares.selectExpr("*", f"least(first + {_COPIES_PER_SHARE}, {count}) - 1 AS last")
+
+
+def _even_copies(placed: DataFrame) -> DataFrame:
+    """Entries at one distance take strict turns, so a copy's place follows from its number."""
+    single = placed.filter("copies = 1").selectExpr("*", "0L AS first", "0L AS last")
+    shares = stack(single, _in_shares(placed.filter("copies > 1"), "copies", "turn"))
+    return shares.selectExpr("*", "explode(sequence(first, last)) AS copy").selectExpr(
+        *_UNNUMBERED, "run_start + copy * run_entries + turn + 1 AS history_order"
+    )
+
+
+def _mixed_copies(placed: DataFrame) -> DataFrame:
+    """Entries at several distances follow the order of their routes, so each place is unranked."""
+    routes = legacy_routes.Routes()
+    # The counts' code travels with the tasks, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(legacy_routes)
 
+    def with_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            places = np.arange(share["first"][0].as_py(), share["last"][0].as_py() + 1)
+            owners = routes.owners(share["distances"][0].values.to_numpy(), places)
+            yield share.append_column("owners", pa.array([owners], pa.list_(pa.int32())))
 
-def _copied(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Each row once per place at its distance. Millions of copies of one are made by many tasks."""
-    shares = places.groupBy("hops").agg(F.ceil(F.count("*") / _COPIES_PER_TASK).alias("shares"))
-    shares = materialize(shares)
-    dealt = lookup(places, shares, ["hops"]).selectExpr(
-        "hops", "place", "pmod(xxhash64(place), shares) AS share"
+    entry = F.struct("turn", "hops", F.struct(*_UNNUMBERED).alias("row"))
+    runs = (
+        placed.groupBy("urn", "run_start", "run_copies")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr("* EXCEPT (entries)", "entries.hops AS distances", "entries.row AS rows")
     )
-    parts = salted_lookup(rows, shares, ["hops"], spread_by=INSPECTION_KEY).selectExpr(
-        "*", "explode(sequence(0, shares - 1)) AS share"
+    shares = _in_shares(runs, "run_copies")
+    return (
+        shares.mapInArrow(with_owners, f"{shares.schema.toDDL()}, owners array<int>")
+        .selectExpr("rows", "run_start + first AS before", "posexplode(owners) AS (place, owner)")
+        .selectExpr("rows[owner] AS row", "before + place + 1 AS history_order")
+        .select("row.*", "history_order")
     )
-    return salted_lookup(parts, materialize(dealt), ["hops", "share"], spread_by=INSPECTION_KEY)
+
+
+def numbered_copies(entries: DataFrame, register: DataFrame) -> DataFrame:
+    """Every copy of every entry with its history_order, which is computed and never sorted for."""
+    uncountable = entries.filter("copies IS NULL").select(*INSPECTION_KEY, "hops")
+    require_none(uncountable, "inspections have more copies than can be numbered")
+    placed = materialize(_in_runs(history.with_status(entries, register)))
+    even, mixed = placed.filter("NOT is_mixed"), placed.filter("is_mixed")
+    return stack(_even_copies(even), _mixed_copies(mixed))
 
 
 def legacy_parity_export(
@@ -133,14 +163,12 @@ def legacy_parity_export(
 ) -> DataFrame:
     """Write the earlier job's history file, with its accidental repeats and placeholder ids.
 
-    No repeat is left out, and their number squares each time a chain doubles. For chains of over
-    32 links, see the sizes in `legacy_migration_diff` first.
+    The work is in proportion to the rows written. No repeat is left out, and their number squares
+    each time the distance doubles. If inspections pass over more than 32 links, see the sizes in
+    `legacy_migration_diff` first.
     """
     stages = Stages(spark, input_dir, HISTORY_VALUES)
-    copies = _copied(*_legacy_entries(stages, copy_places))
-    # Equal publication dates are ordered by place, where the history orders them by distance.
-    placed = copies.withColumn("hops", F.expr("if(is_leftover, NULL, place)"))
-    rows = history.number(placed, stages.register).select(*HISTORY_COLUMNS)
+    rows = numbered_copies(_legacy_entries(stages), stages.register)
     return Store(spark, output_dir).publish("legacy_history", rows, "csv")
 
 
@@ -178,8 +206,5 @@ def migration_differences(legacy: DataFrame, entries: DataFrame) -> DataFrame:
 def legacy_migration_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell users of the earlier history file which of its rows change with the move, and how."""
     stages = Stages(spark, input_dir, HISTORY_VALUES)
-    (rows, counts), entries = side_by_side(
-        spark, lambda: _legacy_entries(stages, copy_counts), lambda: stages.entries
-    )
-    counted = salted_lookup(rows, counts, ["hops"], spread_by=INSPECTION_KEY)
-    return migration_differences(counted, entries)
+    both = side_by_side(spark, lambda: _legacy_entries(stages), lambda: stages.entries)
+    return migration_differences(*both)

@@ -3,7 +3,7 @@
 One walk finds each school's latest successor and its distance. Every table here is read off that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.graphs import follow_to_end
@@ -39,6 +39,11 @@ def chain_members(walks: DataFrame) -> DataFrame:
     return earlier.unionByName(latest)
 
 
+def level() -> Column:
+    """For `hops` of 1 or more, a number from 1 that grows by one each time they double."""
+    return F.expr("length(bin(2L * hops - 1))")
+
+
 def predecessors(walks: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each school (urn) with each earlier school of its chain (link_urn), `hops` links back.
 
@@ -61,7 +66,7 @@ def predecessors(walks: DataFrame, among: DataFrame | None = None) -> DataFrame:
     return (
         later_places.join(places.hint("merge"), ["current_urn", "place"])
         .withColumn("hops", F.expr("number_of_links - place"))
-        .selectExpr("urn", "link_urn", "length(bin(2L * hops - 1)) AS level", "hops")
+        .select("urn", "link_urn", level().alias("level"), "hops")
     )
 
 

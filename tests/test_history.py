@@ -11,6 +11,7 @@ from gradetrail.errors import DataCheckError
 from gradetrail.jobs.ingest.loads import canonical_inspections, monthly_extract_load
 from gradetrail.jobs.publish import legacy
 from gradetrail.jobs.publish.attribution import inspected_school
+from gradetrail.jobs.publish.legacy_routes import Routes
 from gradetrail.jobs.publish.outputs import inspection_history
 from gradetrail.sources.store import Store
 from tests.support import (
@@ -139,8 +140,8 @@ def route_counts(longest):
 
 
 def test_legacy_copies_equal_a_count_of_routes_by_convolution(spark):
-    counts = legacy.copy_counts(frame(spark, "number_of_links int, cycle_id bigint", [(130,)]))
-    expected = [count if count < 2**63 else None for count in route_counts(130)]
+    counts = legacy.with_copies(frame(spark, "hops int", [(hops,) for hops in range(521)]))
+    expected = [count if count < 2**63 else None for count in route_counts(520)]
     assert tuples(counts) == Counter(enumerate(expected))
     assert expected[1:10] == [1, 1, 1, 1, 2, 2, 2, 1, 11]
     assert (expected[33], expected[128], expected[129]) == (2_078_786, 1, None)
@@ -157,6 +158,50 @@ def test_legacy_copies_of_one_day_take_turns(spark, tmp_path):
     assert [row.inspection_urn for row in rows.collect()] == [5, 1, 0, 1, 0]
 
 
+def listed_routes(level):
+    """The length of every route of a level, in order."""
+    if level == 1:
+        return [1]
+    rests = [hops for lower in range(1, level) for hops in listed_routes(lower)]
+    return [first + rest for first in listed_routes(level - 1) for rest in rests]
+
+
+def takers(distances):
+    """Whose turn it is at each place, of entries at these ascending distances of one level."""
+    routes = listed_routes((2 * distances[0] - 1).bit_length())
+    return [entry for route in routes for entry, hops in enumerate(distances) if hops == route]
+
+
+@pytest.mark.parametrize("distances", [[3, 4], [5, 5, 7], [9, 12, 12, 16], range(17, 33), [30, 32]])
+def test_unranking_equals_listing_every_route(distances):
+    expected = takers(distances)
+    assert Routes().owners(np.array(distances), np.arange(len(expected))).tolist() == expected
+
+
+def test_a_late_place_among_very_many_is_unranked_without_the_earlier_ones():
+    routes = Routes()
+    last = routes.copies()[65] + routes.copies()[128] - 1
+    assert last > 10**13
+    assert routes.owners(np.array([65, 128]), np.array([0, last - 1, last])).tolist() == [0, 0, 1]
+
+
+def test_copies_in_many_shares_keep_their_order_beside_an_uninspected_chain(
+    spark, tmp_path, monkeypatch
+):
+    inspected, uninspected = range(14), range(100, 171)
+    folder = write_tables(
+        tmp_path,
+        establishments=list(map(school, [*inspected, *uninspected])),
+        establishment_links=link_lines(*pairwise(inspected), *pairwise(uninspected)),
+        historical_rows=[inspection(urn, urn, str(urn)) for urn in (0, 3, 4)]
+        + [inspection(9, 2, "2", "2005-01-01")],
+    )
+    monkeypatch.setattr(legacy, "_COPIES_PER_SHARE", 7)
+    rows = legacy.legacy_parity_export(spark, folder).filter("urn = 13")
+    expected = [(4, 3, 0)[entry] for entry in takers([9, 10, 13])] + [2] * len(takers([11]))
+    assert tuples(rows, "history_order", "inspection_urn") == Counter(enumerate(expected, start=1))
+
+
 def test_no_copy_is_left_out_on_a_long_chain(spark, tmp_path):
     urns = range(34)
     folder = write_tables(
