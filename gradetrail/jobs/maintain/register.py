@@ -13,12 +13,13 @@ from gradetrail.plans.register import ENTRY_COLUMNS, as_updates, typed_updates
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
+from gradetrail.sources.ledger import Ledger
 from gradetrail.sources.scratch import materialize, tidy
 from gradetrail.sources.store import Store
 
 # A deleted school keeps its row here, so that an older update arriving late cannot bring it back.
 REGISTER = KeyedTable("register", ("urn",))
-APPLIED = KeyedTable("applied_updates", ("update_id",), rows_stay=True)
+APPLIED = Ledger("applied_updates", "update_id")
 CURRENT_URNS = KeyedTable("current_urn_map", ("urn",))
 
 VERSIONED = ("establishment_name", "establishment_status", "close_date")
@@ -43,8 +44,7 @@ def updated_register(register: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_updates(store: Store, raw_updates: DataFrame) -> None:
     """Apply those changes of a batch that have not been applied, and record them in that commit."""
     with store.commit() as draft:
-        new = APPLIED.add_new(draft, raw_updates.select("update_id"))
-        pending = typed_updates(matching(raw_updates, new, ["update_id"]))
+        pending = APPLIED.add_new(draft, typed_updates(raw_updates))
         REGISTER.keep_best(draft, pending, _newest_first())
 
 

@@ -23,6 +23,12 @@ _ARRIVING = "_arriving"
 _BUCKET = "key_bucket"
 
 
+def buckets_for(snapshot: Snapshot, size: int) -> int:
+    """Into how many parts the store cuts so many bytes."""
+    bucket_bytes = int(snapshot.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+    return max(1, math.ceil(size / bucket_bytes))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as its first rows plus the changes since.
@@ -143,8 +149,7 @@ class KeyedTable:
 
     def _grow(self, draft: Draft) -> None:
         layout = self._layout(draft)
-        bucket_bytes = int(draft.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
-        wanted = math.ceil(layout["bytes"] / bucket_bytes)
+        wanted = buckets_for(draft, layout["bytes"])
         if wanted > 2 * layout["buckets"]:
             rows = self.read(draft)
             self._start(draft, rows, wanted)

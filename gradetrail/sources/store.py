@@ -47,9 +47,13 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def folders(self, name: str) -> list[str]:
+        """A table's folders from the oldest, relative to the store's root."""
+        return self.tables[name]["folders"] if name in self else []
+
     def partitions(self, name: str) -> list[int | None]:
         """For each folder of a table, the value that it was written for; None if it has none."""
-        return list(map(_partition_of, self._folders(name)))
+        return list(map(_partition_of, self.folders(name)))
 
     def paths(self, name: str, partitions: Collection[int | None] | None = None) -> list[str]:
         """The folders that hold the table's files; only those of `partitions`, if given."""
@@ -63,6 +67,10 @@ class Snapshot:
         """The table's rows, with the schema that it was written with. Opens only its `paths`."""
         return self._load(name, self.paths(name, partitions))
 
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's `folders`."""
+        return self._load(name, [f"{self.root}/{folder}" for folder in folders])
+
     def _load(self, name: str, paths: list[str]) -> DataFrame:
         table = self.tables[name]
         rows = self.spark.read.load(
@@ -74,9 +82,6 @@ class Snapshot:
         )
         return rows if paths else rows.limit(0)
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name]["folders"] if name in self else []
-
 
 class Draft(Snapshot):
     """The next commit. Its writes are visible through it, and to nobody else yet."""
@@ -100,9 +105,9 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return only those, as read back from the files."""
-        earlier = self._folders(name)
+        earlier = self.folders(name)
         added = self.write(name, rows)
-        self.declare(name, rows.schema, earlier + self._folders(name))
+        self.declare(name, rows.schema, earlier + self.folders(name))
         return added
 
     def write_apart(self, rows: DataFrame, condition: Column, where: str, elsewhere: str) -> None:
@@ -121,12 +126,12 @@ class Draft(Snapshot):
         path = f"{self.root}/{folder}"
         rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
         added = [f"{folder}/{leaf}" for leaf in files.list_names(self.spark, path) if "=" in leaf]
-        self.declare(name, rows.drop(column).schema, self._folders(name) + added)
+        self.declare(name, rows.drop(column).schema, self.folders(name) + added)
         return self._load(name, [path])
 
     def drop_partitions(self, name: str, values: Collection[int | None]) -> None:
         """Take the folders of these values out of the table. Their files stay where they are."""
-        kept = [folder for folder in self._folders(name) if _partition_of(folder) not in values]
+        kept = [folder for folder in self.folders(name) if _partition_of(folder) not in values]
         self.tables[name]["folders"] = kept
 
 

@@ -11,12 +11,13 @@ from gradetrail.plans.links import names_successor
 from gradetrail.plans.register import is_closed, typed_links, typed_updates
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
+from gradetrail.sources.ledger import Ledger
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Draft, Store
 from gradetrail.streaming.feeds import arrivals, fold_into
 
 ACTIVITY = KeyedTable("register_activity", ("window_start",))
-COUNTED = KeyedTable("counted_updates", ("update_id",), rows_stay=True)
+COUNTED = Ledger("counted_updates", "update_id")
 CLOSURES = KeyedTable("closures", ("urn", "update_id"), rows_stay=True)
 SUCCESSIONS = KeyedTable("successions", ("urn", "line_no"), rows_stay=True)
 CLOSURE_LINKS = KeyedTable("closure_links", ("update_id", "line_no"))
@@ -44,7 +45,7 @@ def weekly_activity(updates: DataFrame) -> DataFrame:
 def fold_activity(draft: Draft, batch: DataFrame) -> None:
     """Add the updates that have not been counted yet to the stored weeks that they lie in."""
     updates = batch.select("update_id", "change_type", "changed_at", "received_at")
-    added = weekly_activity(COUNTED.add_new(draft, materialize(updates.distinct())))
+    added = weekly_activity(COUNTED.add_new(draft, updates))
     ACTIVITY.ensure(draft, added)
     weeks = stack(added, ACTIVITY.read(draft, among=added.select("window_start")))
     ACTIVITY.upsert(draft, weeks.groupBy("window_start").sum().toDF(*added.columns))
