@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from gradetrail.functions.text import whole_number
 from gradetrail.operators.checks import require_columns
+from gradetrail.operators.joins import size_in_bytes
 from gradetrail.sources import files
+from gradetrail.sources.csv_records import read_records
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.tables import SCHEMAS
 
@@ -30,7 +32,7 @@ READ_OPTIONS = {
 # How the register's files spell a missing value. A blank there is empty text.
 REGISTER_NULL = "NA"
 
-# A file whose values may hold line breaks cannot be split, so this bounds one reader's share.
+# Most readers cannot split a file whose values may hold line breaks, so this bounds their share.
 ROWS_PER_FILE = 500_000
 
 
@@ -58,12 +60,29 @@ def _with_line_numbers(cut: DataFrame) -> DataFrame:
     return lines.join(shifts, "part").withColumn("line_no", F.expr("string(serial + shift)"))
 
 
+def _has_large_part(whole_parts: DataFrame, path: str) -> bool:
+    """Whether a part is larger than Spark would give to one task if it could split it."""
+    spark = whole_parts.sparkSession
+    share = spark._jconf.filesMaxPartitionBytes()
+    if size_in_bytes(whole_parts) <= share:
+        return False
+    return not spark.read.load(path, format="binaryFile").filter(F.col("length") > share).isEmpty()
+
+
+def _read_split(spark: SparkSession, path: str, schema: str, numbered: bool) -> DataFrame:
+    parsed = read_records(spark, path).withColumn("row", F.from_csv("record", schema, READ_OPTIONS))
+    return parsed.selectExpr("row.*", *["string(record_no) AS line_no"] * numbered)
+
+
 def read_dated_csv(spark: SparkSession, folder: str, table: str, run_date: date) -> DataFrame:
     """Read the day's cut into the raw table's declared schema; fail if the day has no cut.
 
     The file may be wider than the schema and in any column order. Headers match by their letters
     and digits alone, so 'EstablishmentStatus (name)' feeds establishment_status_name. A link file
     that does not number its lines has them numbered by the name of their part, then by place.
+
+    Each part is one task's work unless it exceeds spark.sql.files.maxPartitionBytes. Then the
+    records are found first, which costs a shuffle but shares the file out among many tasks.
     """
     path = dated_path(folder, table, run_date)
     if not files.exists(spark, path):
@@ -74,7 +93,10 @@ def read_dated_csv(spark: SparkSession, folder: str, table: str, run_date: date)
     names = [wanted.pop(_squashed(header), f"unused_{n}") for n, header in enumerate(headers)]
     as_text = ", ".join(f"{name} string" for name in names)
     cut = spark.read.schema(as_text).options(**READ_OPTIONS).csv(path)
-    if "line_no" in declared and "line_no" not in names:
+    needs_numbers = "line_no" in declared and "line_no" not in names
+    if _has_large_part(cut, path):
+        cut = _read_split(spark, path, as_text, needs_numbers)
+    elif needs_numbers:
         cut = _with_line_numbers(cut)
     require_columns(cut.columns, declared, path)
 
