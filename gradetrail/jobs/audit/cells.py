@@ -11,8 +11,9 @@ from gradetrail.errors import DataCheckError
 from gradetrail.functions.grades import is_graded
 from gradetrail.functions.logic import all_labels, holds
 from gradetrail.functions.text import read_cell, text_or_null
-from gradetrail.plans.extracts import MONTHLY_NULLS, index_array, on_tabs, once_each
+from gradetrail.plans.extracts import MONTHLY_NULLS, index_array, once_each
 from gradetrail.plans.stages import Stages
+from gradetrail.plans.tabs import TabIndex, on_tabs
 from gradetrail.session import side_by_side
 from gradetrail.sources.store import Store
 
@@ -84,8 +85,10 @@ def cell_states(rows: DataFrame, indexes: DataFrame) -> DataFrame:
         F.expr(f"sum(if(substr(pattern, index + 1, 1) = '{letter}', count, 0)) AS {name}")
         for letter, name in _CELL_STATES.items()
     )
+    pattern = F.concat(*letters)
+    spelt = TabIndex(indexes).read(rows, lambda placed: placed.withColumn("pattern", pattern))
     return (
-        once_each(on_tabs(rows, indexes), "period_end", F.concat(*letters).alias("pattern"))
+        once_each(spelt, "period_end", "pattern")
         .groupBy("period_end", "pattern")
         .count()
         .select("*", F.posexplode(F.lit(names)).alias("index", "canonical_name"))

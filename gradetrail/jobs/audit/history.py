@@ -11,6 +11,7 @@ from gradetrail.functions.logic import first_label
 from gradetrail.operators.checks import stack
 from gradetrail.plans import canonical, extracts, ratings
 from gradetrail.plans.stages import DEFAULT_RUN_DATE, Stages
+from gradetrail.plans.tabs import on_tabs
 from gradetrail.session import side_by_side
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Store
@@ -92,7 +93,7 @@ def _counted_stages(raw: Stages) -> dict[str, DataFrame]:
     (clean, inspections), walks = side_by_side(raw.spark, clean_and_choose, lambda: raw.walks)
     stages = raw.replacing(inspections=inspections, walks=walks)
     entries = materialize(stages.entries.select("urn", "hops"))
-    loaded = extracts.on_tabs(stages.table("monthly_rows"), stages.data_sheets)
+    loaded = on_tabs(stages.table("monthly_rows"), stages.data_sheets)
     return {
         "monthly_extract_load": extracts.once_each(loaded, "urn"),
         "monthly_clean": clean,

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gradetrail.columns import INSPECTION_KEY
 from gradetrail.operators.joins import salted_lookup
 from gradetrail.operators.ordered import OrderedGroups
-from gradetrail.plans.extracts import on_tabs, once_each
+from gradetrail.plans.extracts import once_each
 from gradetrail.plans.stages import Stages
+from gradetrail.plans.tabs import on_tabs
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Store
 

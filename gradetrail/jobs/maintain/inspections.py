@@ -8,6 +8,7 @@ from gradetrail.operators.batches import in_time_order
 from gradetrail.operators.checks import stack
 from gradetrail.plans import canonical, extracts
 from gradetrail.plans.stages import Stages
+from gradetrail.plans.tabs import TabIndex
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.scratch import materialize, tidy
@@ -61,7 +62,7 @@ def merge_sheets(store: Store, monthly_rows: DataFrame, indexes: DataFrame) -> N
         return
     # The range lets the scan skip the files of other landings; the join picks the exact tabs.
     landed = monthly_rows.filter(F.col("sheet_id").between(first, last))
-    repaired = extracts.repair(extracts.align_monthly(landed, pending, _COLUMNS))
+    repaired = extracts.repair(extracts.align_monthly(landed, TabIndex(pending), _COLUMNS))
     batch = materialize(_fold(_tallied(repaired, "1L", "period_end").distinct()))
     with store.commit() as draft:
         stored = INSPECTIONS.read(draft, among=batch.select(*INSPECTION_KEY))

@@ -10,6 +10,7 @@ from gradetrail.operators.checks import require_unique, stack
 from gradetrail.operators.joins import flag_matches, matching, unmatched
 from gradetrail.plans import extracts, headers
 from gradetrail.plans.stages import Stages
+from gradetrail.plans.tabs import TabIndex
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.scratch import materialize, tidy
@@ -24,7 +25,8 @@ LOADED_TABS = "loaded_tabs"
 
 
 def _typed_rows(raw: DataFrame, indexes: DataFrame) -> DataFrame:
-    return extracts.once_each(extracts.align_monthly(raw, indexes), "urn", *EXTRACT_COLUMNS)
+    aligned = extracts.align_monthly(raw, TabIndex(indexes))
+    return extracts.once_each(aligned, "urn", *EXTRACT_COLUMNS)
 
 
 def _cell_sources(stages: Stages) -> DataFrame:

@@ -1,14 +1,13 @@
 """Joins in which a hot key is shared out among tasks.
 
-A side, or a range of it, is broadcast only if its measured size is under Spark's threshold.
+A side is broadcast only if its measured size is under Spark's threshold or, once it is packed,
+under a setting of its own.
 """
 
 import logging
 import math
 from collections.abc import Sequence
 from contextlib import suppress
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -25,8 +24,11 @@ _COUNTED_SHARE = 0.01
 _ROWS_PER_SALT = 10_000
 _HOTTEST = 100
 
-# Executors hold all the ranges of a table at once.
-_MOST_RANGES = 16
+# A packed row is two bigints, and its share of what a page costs in an executor's hash table.
+PACKED_BYTES_SETTING = "spark.gradetrail.packedLookup.maxBytes"
+_PACKED_BYTES = 512 << 20
+_BYTES_PER_PACKED_ROW = 20
+_ROWS_PER_PAGE = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -110,21 +112,28 @@ def salted_lookup(
     return _lookup_by_salt(_with_places(rows), table, keys, how, salt, salts).drop(_PLACE)
 
 
-def ranged_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join that spares wide rows a shuffle, on a table's unique, non-null integer key.
+def can_pack(table: DataFrame) -> bool:
+    """Whether broadcasts are on and, by a count of its rows, the table suits `packed_lookup`."""
+    limit = int(table.sparkSession.conf.get(PACKED_BYTES_SETTING, str(_PACKED_BYTES)))
+    return _broadcast_threshold(table) >= 0 and table.count() * _BYTES_PER_PACKED_ROW <= limit
 
-    A table over the broadcast threshold is cut into equal ranges of the key that are each under it,
-    and each range's filter reaches the scan of the rows. Beyond `_MOST_RANGES`, this shuffles.
+
+def packed_lookup(rows: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
+    """An inner join without a shuffle, for one integer `value` per unique integer key.
+
+    The table, which `can_pack` must allow, is broadcast as pages that each hold an array of keys
+    and one of values. That takes a third of the memory of a hash table with a row per key.
     """
-    count = math.ceil(size_in_bytes(table) / max(_broadcast_threshold(table), 1))
-    if not 1 < count <= _MOST_RANGES:
-        return salted_lookup(rows, table, [key], "inner", spread_by=[spread_by])
-    shares = [part / count for part in range(1, count)]
-    cuts = sorted(set(table.select(F.percentile_approx(key, shares)).first()[0] or [0]))
-    at = F.col(key)
-    spans = [at <= cuts[0], *((at > low) & (at <= high) for low, high in pairwise(cuts))]
-    parts = (rows.join(F.broadcast(table.filter(span)), key) for span in (*spans, at > cuts[-1]))
-    return reduce(DataFrame.union, parts)
+    pages = max(1, table.count() // _ROWS_PER_PAGE)
+    page = F.expr(f"pmod(xxhash64(bigint({key})), {pages})")
+    packed = (
+        table.groupBy(page.alias("_page"))
+        .agg(F.collect_list(F.struct(key, value)).alias("pairs"))
+        .selectExpr("_page", f"pairs.{key} AS _keys", f"pairs.{value} AS _values")
+    )
+    on_page = (page == F.col("_page")) & F.expr(f"array_contains(_keys, {key})")
+    found = F.expr(f"element_at(_values, int(array_position(_keys, {key})))")
+    return rows.join(F.broadcast(packed), on_page).withColumn(value, found).drop(*packed.columns)
 
 
 def counted_lookup(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gradetrail.columns import CORE_MEASURES, EXTRACT_COLUMNS, EXTRACT_TYPES, NOT_JUDGED
 from gradetrail.functions.text import read_cell, whole_number
-from gradetrail.operators.joins import ranged_lookup
 from gradetrail.operators.ranking import best_row
+from gradetrail.plans.tabs import TabIndex
 
 ID_PREFIX = "ITS"
 
@@ -51,25 +51,12 @@ def _default(name: str) -> Column:
     return F.lit(NOT_JUDGED if name in NOT_JUDGED_IF_ABSENT else None).cast(EXTRACT_TYPES[name])
 
 
-def on_tabs(rows: DataFrame, tabs: DataFrame) -> DataFrame:
-    """The raw monthly rows that lie on these tabs, each with its tab's columns."""
-    return ranged_lookup(rows, tabs, "sheet_id", spread_by="row_no")
-
-
 def index_array(columns: Sequence[str]) -> Column:
     """For an aligned row, the index among its cells of each of these columns; null if absent."""
     return F.expr(f"CAST(array({', '.join(f'cell_index.{c}' for c in columns)}) AS array<int>)")
 
 
-def align_monthly(
-    rows: DataFrame, indexes: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS
-) -> DataFrame:
-    """Add the typed canonical `columns` and `source_order` to the raw rows of the indexed tabs.
-
-    Each row picks its cells by its tab's `cell_indexes`, so all layouts are read in a single scan.
-    Defaults apply only where a tab has no such column, never to an empty cell. A row that was
-    delivered twice is still there twice.
-    """
+def _with_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Written out one by one, the numbers make a method too large for the JVM to compile, and the
     # scan takes twice as long. So they are read in a loop over an array.
     numeric = [name for name in columns if EXTRACT_TYPES[name] in ("int", "bigint")]
@@ -92,12 +79,35 @@ def align_monthly(
             return cell(name)
         return F.when(F.expr(f"cell_index.{name} IS NULL"), fallback).otherwise(cell(name))
 
-    typed = {name: value(name) for name in columns}
-    return (
-        on_tabs(rows, indexes)
-        .withColumn("numbers", numbers)
-        .withColumns({**typed, "source_order": F.expr(_MONTHLY_ORDER)})
-    )
+    return rows.withColumn("numbers", numbers).withColumns({name: value(name) for name in columns})
+
+
+def align_monthly(
+    rows: DataFrame, index: TabIndex, columns: Sequence[str] = EXTRACT_COLUMNS
+) -> DataFrame:
+    """Add the typed canonical `columns` and `source_order` to the raw rows of the indexed tabs.
+
+    Each row picks its cells by its tab's `cell_indexes`, so all layouts are read in a single scan.
+    Defaults apply only where a tab has no such column, never to an empty cell. A row that was
+    delivered twice is still there twice.
+    """
+    aligned = index.read(rows, lambda placed: _with_values(placed, columns))
+    return aligned.withColumn("source_order", F.expr(_MONTHLY_ORDER))
+
+
+def align_by_codes(rows: DataFrame, index: TabIndex, columns: Sequence[str]) -> DataFrame:
+    """`align_monthly` with no shuffle at all, for a coded index.
+
+    The rows lack their tab's columns, and their `source_order` ranks them only among themselves.
+    """
+    aligned = _with_values(index.with_codes(rows), columns)
+    return aligned.withColumn("source_order", F.struct("tab_code", "row_no"))
+
+
+def with_sources_named(rows: DataFrame, index: TabIndex) -> DataFrame:
+    """Give rows from `align_by_codes` the `source_order` that `align_monthly` would have."""
+    named = index.decoded(rows.select("*", "source_order.*"))
+    return named.withColumn("source_order", F.expr(_MONTHLY_ORDER)).select(*rows.columns)
 
 
 def once_each(rows: DataFrame, *columns: str | Column) -> DataFrame:

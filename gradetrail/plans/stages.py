@@ -9,8 +9,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from gradetrail.columns import EXTRACT_COLUMNS
+from gradetrail.operators.checks import stack
 from gradetrail.plans import canonical, extracts, headers, history, lineage, links, ratings
 from gradetrail.plans.register import typed_links, typed_register
+from gradetrail.plans.tabs import TabIndex
 from gradetrail.session import side_by_side
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.tables import SCHEMAS, read_table
@@ -19,11 +21,11 @@ from gradetrail.sources.tables import SCHEMAS, read_table
 DEFAULT_RUN_DATE = date(2021, 1, 4)
 
 
-def _stage(build: Callable[["Stages"], DataFrame]) -> property:
+def _stage[T](build: Callable[["Stages"], T]) -> property:
     """A property that is built once, even if two branches of a job ask for it at the same time."""
 
     @wraps(build)
-    def built(stages: "Stages") -> DataFrame:
+    def built(stages: "Stages") -> T:
         return stages._once(build.__name__, lambda: build(stages))
 
     return property(built)
@@ -52,7 +54,7 @@ class Stages:
         self._built = dict(given or {})
         self._locks: dict[str, Lock] = {}
 
-    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _once[T](self, name: str, build: Callable[[], T]) -> T:
         with self._locks.setdefault(name, Lock()):
             if name not in self._built:
                 # A stage outlives the call that first asks for it, which must not tidy it away.
@@ -89,27 +91,45 @@ class Stages:
         """Where each data tab keeps each canonical column."""
         return materialize(headers.cell_indexes(self.data_sheets, self.table("column_rules")))
 
+    @_stage
+    def tab_index(self) -> TabIndex:
+        """The `cell_indexes` as raw rows look them up."""
+        return TabIndex(self.cell_indexes)
+
     def monthly(self, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
         """The rows of the data tabs as delivered, with these columns typed."""
-        return extracts.align_monthly(self.table("monthly_rows"), self.cell_indexes, columns)
+        return extracts.align_monthly(self.table("monthly_rows"), self.tab_index, columns)
 
     def repaired(self, *columns: str, rows: DataFrame | None = None) -> DataFrame:
         """The monthly rows (all, or the raw `rows`) that list an inspection, as delivered."""
         raw = self.table("monthly_rows") if rows is None else rows
         typed = list(dict.fromkeys(["inspection_id", *columns]))
-        return extracts.repair(extracts.align_monthly(raw, self.cell_indexes, typed))
+        return extracts.repair(extracts.align_monthly(raw, self.tab_index, typed))
 
     def historical(self, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
         """The numbered rows of the historical extract, with these columns typed."""
         return extracts.align_historical(self.table("historical_rows"), columns)
 
+    def _versions(self, aligned: DataFrame) -> DataFrame:
+        return canonical.versions(aligned, values=self.values)
+
+    def _monthly_versions(self, columns: Sequence[str]) -> DataFrame:
+        """The monthly versions; with a coded index, only those that can still be chosen."""
+        if not self.tab_index.is_coded:
+            return self._versions(self.repaired(*columns))
+        aligned = extracts.align_by_codes(self.table("monthly_rows"), self.tab_index, columns)
+        best = canonical.best_per_inspection(self._versions(extracts.repair(aligned)))
+        return extracts.with_sources_named(materialize(best), self.tab_index)
+
     def choose_inspections(self) -> DataFrame:
         """The plan for the canonical inspections, for a job that reads them only once."""
         columns = canonical.columns_to_read(self.values)
         sources = side_by_side(
-            self.spark, lambda: self.repaired(*columns), lambda: self.historical(columns)
+            self.spark,
+            lambda: self._monthly_versions(columns),
+            lambda: self._versions(self.historical(columns)),
         )
-        return canonical.choose(canonical.versions(*sources, values=self.values))
+        return canonical.choose(stack(*sources))
 
     @_stage
     def inspections(self) -> DataFrame:

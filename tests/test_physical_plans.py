@@ -6,12 +6,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from gradetrail.jobs.audit.cells import cell_states
 from gradetrail.jobs.audit.publications import frequent_urns
 from gradetrail.operators import graphs
 from gradetrail.operators.asof import as_of
-from gradetrail.operators.joins import lookup, salted_lookup, size_in_bytes
+from gradetrail.operators.joins import PACKED_BYTES_SETTING, lookup, salted_lookup, size_in_bytes
 from gradetrail.plans import extracts, history, links
 from gradetrail.plans.stages import Stages
+from gradetrail.plans.tabs import TabIndex
 from gradetrail.sources.scratch import materialize
 from tests.support import final_plan, settings, tuples
 
@@ -47,12 +49,18 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_columns(rows):
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    plan = utilities.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Exchange\nInput.*", plan))))
+
+
 @pytest.mark.parametrize("row_no", ["id", "key"], ids=["different rows", "copies of one row"])
 def test_a_hot_tab_is_shared_out(stages, many, row_no):
     indexes = stages.cell_indexes
     tab = f"key + {indexes.first().sheet_id - 1} AS sheet_id"
     rows = many(tab, f"{row_no} AS row_no", "key AS urn", "array('x') AS cells")
-    assert largest_share(extracts.align_monthly(rows, indexes, ["inspection_id"])) < 0.4
+    assert largest_share(extracts.align_monthly(rows, TabIndex(indexes), ["inspection_id"])) < 0.4
 
 
 def test_copies_that_all_lie_in_one_file_are_shared_out(stages, many):
@@ -111,13 +119,33 @@ def test_versions_are_cut_down_before_each_of_two_shuffles(spark, awkward_dir):
     assert len(re.findall(r"FileScan parquet \[[^\]]*cells", plan)) == 1
 
 
-def test_cells_are_not_shuffled_when_the_tabs_outgrow_one_broadcast(spark, sample_dir):
-    stages = Stages(spark, sample_dir)
-    expected = tuples(stages.choose_inspections())
-    threshold = size_in_bytes(stages.cell_indexes) // 3
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
-        assert "Exchange hashpartitioning" not in final_plan(stages.monthly())
-        assert tuples(stages.choose_inspections()) == expected
+def test_cells_are_scanned_once_and_not_shuffled_when_tabs_outgrow_a_broadcast(spark, awkward_dir):
+    def results(stages):
+        typed = stages.monthly(["inspection_id"])
+        return [
+            typed.select("urn", "inspection_id", "period_end", "source_order"),
+            stages.choose_inspections(),
+            cell_states(stages.table("monthly_rows"), stages.cell_indexes),
+        ]
+
+    few = Stages(spark, awkward_dir)
+    others = few.cell_indexes.withColumn("copy", F.expr("explode(sequence(1, 1000))")).withColumns(
+        {"sheet_id": F.xxhash64("sheet_id", "copy"), "file_name": F.expr("md5(sheet_id || copy)")}
+    )
+    tabs = materialize(few.cell_indexes.union(others.drop("copy")))
+    expected = list(map(tuples, results(few)))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size_in_bytes(tabs) // 40)}):
+        many = Stages(spark, awkward_dir, given={"cell_indexes": tabs})
+        found = results(many)
+        assert list(map(tuples, found)) == expected
+        coded = extracts.align_by_codes(many.table("monthly_rows"), many.tab_index, ["category"])
+        plan = final_plan(coded)
+        assert len(re.findall(r"FileScan parquet \[[^\]]*cells", plan)) == 1
+        assert "row_no" not in shuffled_columns(coded)
+        assert shuffled_columns(found[0]) & {"row_no", "cells"} == {"row_no"}
+        with settings(spark, {PACKED_BYTES_SETTING: "100000"}):
+            assert not TabIndex(tabs).is_coded
 
 
 def test_the_history_and_its_sequence_share_one_shuffle_by_school(stages):
