@@ -1,14 +1,15 @@
 """Reading a folder of xlsx workbooks as rows of text cells.
 
 A zip archive cannot be split, so one task inflates each workbook, but only to cut its XML into
-blocks of whole rows. The blocks are shared out, and their cells are parsed in the JVM.
+blocks of whole rows, whose cells are parsed in the JVM. A small workbook is parsed right there. The
+later blocks of a large one are written aside and shared out among all tasks.
 
 Most cells only give the number of one of the workbook's shared strings. These are stored in order
 of first use, so the common ones come first, and travel with every block. The rest are looked up
 in a join, and no task needs a workbook's whole table of strings.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 import pyarrow as pa
@@ -23,14 +24,13 @@ from gradetrail.sources import files, xlsx_blocks
 from gradetrail.sources.scratch import materialize
 
 BLOCK_CHARS_SETTING = "spark.gradetrail.xlsx.blockChars"
-_BLOCK_CHARS = 1 << 19
+_BLOCK_CHARS = 1 << 20
 
-# Spark reads up to 4096 rows of a row group at once, so groups of blocks must be kept small.
+# Spark reads up to 4096 rows of a row group at once, so groups that hold blocks must stay small.
 _LARGE_VALUES = {
-    "parquet.block.size": 4 << 20,
+    "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 16,
-    "parquet.enable.dictionary": "false",
 }
 
 _TAB = ("file_name", "modified", "sheet_no", "sheet_name")
@@ -64,33 +64,41 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
     return contents
 
 
-def parse_blocks(pieces: DataFrame) -> DataFrame:
-    """The rows of all blocks. Those that are `waiting` for a shared string are still escaped."""
-    parsed = sheet_xml.rows(
-        F.col("text"),
-        F.col("before"),
-        sheet_xml.shared_strings(F.col("first_strings")),
-        F.col("date_styles"),
-        F.col("epoch"),
-    )
-    cells = F.col("cells")
+def _parser() -> Callable[[DataFrame], DataFrame]:
+    """A step that turns each block of 'rows' into its rows, and keeps any other piece as it is.
+
+    The cells of a row that is `waiting` for a shared string are still escaped.
+    """
+    is_block, cells = F.col("kind") == "rows", F.col("cells")
+    # As the output of a generator, the strings are parsed once and not again for each cell.
+    strings = F.explode(F.array(sheet_xml.shared_strings(F.when(is_block, F.col("first_strings")))))
+    book = sheet_xml.Workbook(F.col("strings"), F.col("date_styles"), F.col("epoch"))
+    parsed = F.when(is_block, book.rows(F.col("text"), F.col("before")))
     finished = F.when(F.col("waiting"), cells).otherwise(sheet_xml.unescaped(cells))
-    return (
-        spread(pieces.filter("kind = 'rows'"), "file_name", "piece_no")
-        .select(*_TAB, "piece_no", F.posexplode(parsed).alias("place", "row"))
-        .select(*_TAB, "piece_no", "place", "row.*")
-        .withColumn("waiting", F.concat_ws("", "cells").contains(sheet_xml.UNRESOLVED))
-        .withColumn("cells", finished)
-    )
 
+    def parse(pieces: DataFrame) -> DataFrame:
+        kept = F.when(~is_block, F.struct(*pieces.columns)).alias("piece")
+        return (
+            pieces.withColumn("strings", strings)
+            .select(*_TAB, "piece_no", "kind", kept, parsed.alias("rows"))
+            .select("*", F.posexplode_outer("rows").alias("place", "row"))
+            .select(*_TAB, "piece_no", "kind", "piece", "place", "row.*")
+            .withColumn("waiting", F.concat_ws("", cells).contains(sheet_xml.UNRESOLVED))
+            .withColumn("cells", finished)
+        )
 
-def _with_later_strings(waiting: DataFrame, pieces: DataFrame) -> DataFrame:
+    return parse
+
+
+def _shared_out(decoded: DataFrame, kind: str) -> DataFrame:
+    return spread(decoded.filter(F.col("kind") == kind).select("piece.*"), "file_name", "piece_no")
+
+
+def _with_later_strings(waiting: DataFrame, string_blocks: DataFrame) -> DataFrame:
     """Look up the cells that wait. A row that names a string which is not there gets null cells."""
     texts = F.posexplode(sheet_xml.shared_strings(F.col("text"))).alias("offset", "string")
-    strings = (
-        spread(pieces.filter("kind = 'strings'"), "file_name", "piece_no")
-        .select("file_name", "before", texts)
-        .selectExpr("file_name", "before + offset AS string_no", "string")
+    strings = string_blocks.select("file_name", "before", texts).selectExpr(
+        "file_name", "before + offset AS string_no", "string"
     )
     marks = F.filter("cells", lambda cell: cell.startswith(sheet_xml.UNRESOLVED))
     wanted = waiting.select(*_ROW, F.explode(F.array_distinct(marks)).alias("mark")).withColumn(
@@ -130,17 +138,22 @@ def read_workbooks(spark: SparkSession, folder: str, wanted_tabs: Collection[str
         wanted_tabs=frozenset(wanted_tabs),
         block_chars=int(spark.conf.get(BLOCK_CHARS_SETTING, str(_BLOCK_CHARS))),
     )
-    schema = from_arrow_schema(xlsx_blocks.PIECE)
-    pieces = materialize(_contents(spark, folder).mapInArrow(cut_up, schema), **_LARGE_VALUES)
-
-    parsed = materialize(parse_blocks(pieces))
-    rows, waiting = parsed.filter("NOT waiting"), parsed.filter("waiting")
+    pieces = _contents(spark, folder).mapInArrow(cut_up, from_arrow_schema(xlsx_blocks.PIECE))
+    parse = _parser()
+    rows = decoded = materialize(parse(pieces), **_LARGE_VALUES)
+    if not decoded.filter("kind = 'later_rows'").isEmpty():
+        later = _shared_out(decoded, "later_rows").withColumn("kind", F.lit("rows"))
+        rows = rows.union(materialize(parse(later)))
+
+    rows = rows.filter("row_no IS NOT NULL").drop("piece")
+    rows, waiting = rows.filter("NOT waiting"), rows.filter("waiting")
     if not waiting.isEmpty():
-        rows = rows.union(materialize(_with_later_strings(waiting, pieces)))
+        resolved = _with_later_strings(waiting, _shared_out(decoded, "strings"))
+        rows = rows.union(materialize(resolved))
 
     fault = "concat('Row ', row_no, ' names a column or a shared string that does not exist.')"
     rows = rows.selectExpr(*_TAB, "row_no", "cells", f"if(cells IS NULL, {fault}, NULL) AS error")
-    others = pieces.filter("kind IN ('tab', 'error')").select(*_TAB, "error")
+    others = decoded.filter("kind IN ('tab', 'error')").select(*_TAB, "piece.error")
     return rows.unionByName(others, allowMissingColumns=True).selectExpr(
         "file_name",
         "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 SECOND AS landed_at",

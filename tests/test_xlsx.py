@@ -97,7 +97,8 @@ def read(spark, folder):
     for record in xlsx.read_workbooks(spark, str(folder), ["Data"]).collect():
         assert record.error is None
         if record.row_no is not None:
-            assert found.setdefault(record.file_name, {}).setdefault(record.row_no, record) is record
+            rows = found.setdefault(record.file_name, {})
+            assert rows.setdefault(record.row_no, record) is record
     return {name: {no: row.cells for no, row in rows.items()} for name, rows in found.items()}
 
 
@@ -114,16 +115,16 @@ def test_cells_come_back_wherever_the_blocks_are_cut(spark, tmp_path):
 
 def test_many_tasks_parse_one_workbook_without_python(spark, tmp_path, monkeypatch):
     Writer(0).write(tmp_path / "large.xlsx", 2000)
-    plans, parse_blocks = [], xlsx.parse_blocks
+    plans, materialize = [], xlsx.materialize
 
-    def noting(pieces):
-        plans.append(parse_blocks(pieces))
-        return plans[-1]
+    def noting(rows, **options):
+        plans.append(rows)
+        return materialize(rows, **options)
 
-    monkeypatch.setattr(xlsx, "parse_blocks", noting)
+    monkeypatch.setattr(xlsx, "materialize", noting)
     with settings(spark, {xlsx.BLOCK_CHARS_SETTING: "5000"}):
         xlsx.read_workbooks(spark, str(tmp_path), ["Data"])
 
-    per_task = plans[0].groupBy(F.spark_partition_id()).count().collect()
-    assert max(count for _, count in per_task) < 2000 / 4
-    assert not re.search("Python|Arrow", final_plan(plans[0]))
+    shares = [count for _, count in plans[1].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) > 1900 and max(shares) < 2000 / 4
+    assert not re.search("Python|Arrow", final_plan(plans[1]))
