@@ -50,7 +50,7 @@ def side_by_side(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]
     The many small jobs of a graph walk then fill the slots that a long scan leaves idle. Each
     branch inherits the caller's job group and tags, so cancelling the caller cancels them all.
     """
-    with ThreadPoolExecutor(len(branches)) as pool:
+    with ThreadPoolExecutor(len(branches) or 1) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(branch))
             for branch in branches

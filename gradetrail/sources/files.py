@@ -56,6 +56,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is all that it says."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which nothing lies."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target)
+
+
 def create_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder, which is removed again when the application exits."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"

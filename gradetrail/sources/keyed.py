@@ -45,11 +45,12 @@ class KeyedTable:
     compact_after: int = 16
     rows_stay: bool = False
 
-    def create(self, draft: Draft, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
+    def create(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as read back."""
         self._start(draft, rows, buckets=1)
         self._append(draft, rows)
         self._grow(draft)
+        return self.read(draft)
 
     def ensure(self, draft: Draft, like: DataFrame) -> None:
         """Start an empty table with the columns of `like`, unless there is one."""

@@ -3,6 +3,8 @@
 Spark writes each table to a folder with a new name. A numbered manifest in `_commits`, created
 last, says which folders are current. A stopped run so leaves only folders that nobody reads, and
 a rerun replaces a table by pointing elsewhere. Nothing is ever overwritten or deleted.
+
+For readers that know no manifests, `Store.expose` keeps CSV copies at paths that never change.
 """
 
 import json
@@ -10,12 +12,15 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradetrail.errors import ConcurrentCommitError
+from gradetrail.session import side_by_side
 from gradetrail.sources import csv_files, files
 from gradetrail.sources.scratch import new_folder
 
@@ -86,6 +91,11 @@ class Snapshot:
 class Draft(Snapshot):
     """The next commit. Its writes are visible through it, and to nobody else yet."""
 
+    def frozen(self) -> Snapshot:
+        """The tables as they are now, undisturbed by the draft's later writes."""
+        manifest = {"version": self.version, "tables": self.tables, "notes": self.notes}
+        return Snapshot(self.spark, self.root, deepcopy(manifest))
+
     def new_folder(self, name: str) -> str:
         """An unused folder for files of this name, relative to the store's root."""
         return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -173,6 +183,27 @@ class Store:
         with self.commit() as draft:
             return draft.write(name, rows, fmt)
 
+    def expose(self, **tables: DataFrame) -> None:
+        """Put rows of the latest commit, as CSV, at `current/<name>`, unless they are there.
+
+        All are written aside first, and then each folder is renamed into place. The one that lay
+        there is kept under `superseded`. If this is stopped, calling it again finishes the work.
+        """
+        mark, tag = f"_version_{self.snapshot().version}", uuid.uuid4().hex[:12]
+        current, staged = f"{self.root}/current", f"{self.root}/_staged/{tag}"
+        exists = partial(files.exists, self.spark)
+        stale = [name for name in tables if not exists(f"{current}/{name}/{mark}")]
+
+        def stage(name: str) -> None:
+            tables[name].write.options(**_WRITE_OPTIONS["csv"]).csv(f"{staged}/{name}")
+            files.create_marker(self.spark, f"{staged}/{name}/{mark}")
+
+        side_by_side(self.spark, *(partial(stage, name) for name in stale))
+        for name in stale:
+            if exists(f"{current}/{name}"):
+                files.move(self.spark, f"{current}/{name}", f"{self.root}/superseded/{tag}/{name}")
+            files.move(self.spark, f"{staged}/{name}", f"{current}/{name}")
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 

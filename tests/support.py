@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import csv
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -69,6 +70,31 @@ def by_sql(folder, name):
         return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 
 
+def read_csv(folder):
+    """A published file as a tool other than Spark reads it."""
+    rows = []
+    for part in Path(folder).glob("*.csv"):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def as_text(rows):
+    """Rows as a published file spells them."""
+    return [{name: "" if it is None else str(it) for name, it in row.items()} for row in rows]
+
+
+def keyed(rows, *keys):
+    return {tuple(row[key] for key in keys): row for row in rows}
+
+
+def changes_between(old, new):
+    for key in old.keys() | new.keys():
+        if old.get(key) != new.get(key):
+            change = "added" if key not in old else "removed" if key not in new else "changed"
+            yield key, change, old.get(key, {}), new.get(key, {})
+
+
 def records(rows):
     return [row.asDict() for row in rows.collect()]
 

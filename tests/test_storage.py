@@ -13,9 +13,24 @@ from gradetrail.errors import ConcurrentCommitError, SchemaError
 from gradetrail.jobs.ingest.loads import historical_extract_load, link_load, register_load
 from gradetrail.sources import files
 from gradetrail.sources.keyed import BUCKET_BYTES_SETTING, KeyedTable
-from gradetrail.sources.scratch import materialize, shared_root, tidy
+from gradetrail.sources.scratch import (
+    discard,
+    materialize,
+    materialize_in_buckets,
+    shared_root,
+    tidy,
+)
 from gradetrail.sources.store import Store
-from tests.support import frame, inspection, school, settings, tuples, write_tables
+from tests.support import (
+    final_plan,
+    frame,
+    inspection,
+    read_csv,
+    school,
+    settings,
+    tuples,
+    write_tables,
+)
 
 PAIRS = "key int, value string"
 
@@ -56,6 +71,26 @@ def test_the_slower_of_two_writers_is_refused(spark, output_dir):
     assert tuples(store.read("table")) == {(1, "fast"): 1}
 
 
+def test_a_fixed_path_follows_the_commits_and_nothing_is_lost(spark, output_dir, monkeypatch):
+    store, move = Store(spark, output_dir), files.move
+
+    def stopping_halfway(spark, source, target):
+        move(spark, source, target)
+        raise InterruptedError
+
+    store.expose(table=store.publish("table", frame(spark, PAIRS, [(1, "old")])))
+    new = store.publish("table", frame(spark, PAIRS, [(2, None)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stopping_halfway)
+        store.expose(table=new)
+    for _ in range(2):
+        store.expose(table=new)
+
+    assert read_csv(f"{output_dir}/current/table") == [{"key": "2", "value": ""}]
+    (kept,) = Path(output_dir).glob("superseded/*/table")
+    assert read_csv(kept) == [{"key": "1", "value": "old"}]
+
+
 def test_a_keyed_table_follows_a_dict_through_compactions(spark, output_dir):
     store, table = Store(spark, output_dir), KeyedTable("table", ("key",), compact_after=2)
     draw, expected = random.Random(0), {}
@@ -171,6 +206,22 @@ def test_scratch_tables_go_once_no_result_reads_them(spark):
     assert left == ["earlier", "result"]
 
 
+def test_a_bucketed_scratch_table_is_grouped_in_place_and_can_go_early(spark):
+    earlier = materialize(spark.range(50).selectExpr("id % 5 AS key"))
+
+    @tidy
+    def job():
+        bucketed = materialize_in_buckets(earlier, 4, ["key"])
+        counts = bucketed.groupBy("key").count()
+        assert "Exchange" not in final_plan(counts) and tuples(counts, "count") == {(10,): 5}
+        (file, *_) = bucketed.inputFiles()
+        discard(bucketed.union(earlier))
+        assert not files.exists(spark, file)
+
+    job()
+    assert earlier.count() == 50 and not spark.catalog.listTables()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
