@@ -15,7 +15,7 @@ def link_resolution(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def link_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put the register's details of both schools on each candidate link."""
-    return Stages(spark, input_dir).enriched
+    return Stages(spark, input_dir).enriched.drop(*links.REGISTERED)
 
 
 def primary_conversion_flags(spark: SparkSession, input_dir: str) -> DataFrame:

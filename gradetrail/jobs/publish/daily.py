@@ -7,18 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from gradetrail.columns import HISTORY_VALUES
 from gradetrail.jobs.ingest.sheets import gate, require_all_passed
 from gradetrail.jobs.ingest.workbooks import raw_tables, unpack
-from gradetrail.jobs.publish import outputs
-from gradetrail.jobs.publish.steps import stage_tables, write_step_counts
+from gradetrail.jobs.publish import outputs, steps
 from gradetrail.jobs.publish.tags import TAGS, record_release
+from gradetrail.operators.meter import Meter
 from gradetrail.plans.stages import DEFAULT_RUN_DATE, Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.csv_files import read_dated_csv
 from gradetrail.sources.scratch import materialize
-from gradetrail.sources.store import Store
+from gradetrail.sources.store import Draft, Store
 
 _CUTS = ("establishments", "establishment_links")
 
 
+def _write_history(draft: Draft, stages: Stages, log_matches: bool) -> outputs.FileSize:
+    if not log_matches:
+        return outputs.write_history(draft, stages)
+    history = materialize(stages.history)
+    size, _ = side_by_side(
+        draft.spark,
+        lambda: outputs.write_history(draft, stages.replacing(history=history)),
+        lambda: steps.write_join_matches(draft, stages, history),
+    )
+    return size
+
+
 def daily_full_run(
     spark: SparkSession,
     input_dir: str,
@@ -27,43 +39,69 @@ def daily_full_run(
     downloads_dir: str | None = None,
     cuts_dir: str | None = None,
     strict: bool = False,
+    log_matches: bool = False,
 ) -> DataFrame:
     """Publish the history, the predecessors and the current urns, and tag a release if one is due.
 
     Returns the size of each file as read back, with the release decision. The files, the header
-    report, the ring quarantine, the tag and `step_counts` (the rows left after each step) are one
-    commit: a stopped run publishes nothing, and a rerun replaces the files and adds no second tag.
+    report, the ring quarantine, the tag and the counts are one commit: a stopped run publishes
+    nothing, and a rerun replaces the files and adds no second tag. Once committed, the files are
+    also copied to fixed paths under `current`.
+
+    `step_counts` has the rows left after each step, and `row_findings` those that a rule dropped or
+    a lookup left unmatched. With `log_matches`, `join_matches` has both sides of every join too.
 
     With `downloads_dir`, the extracts come from the xlsx workbooks in that folder. With `cuts_dir`,
     the register and the links are the run date's CSV cuts in that folder. With `strict`, a workbook
     that is unreadable or fails the gate stops the run instead of being only reported.
     """
-    with Store(spark, output_dir).commit() as draft:
+    store, meter = Store(spark, output_dir), Meter()
+    with store.commit() as draft:
         tables = raw_tables(*unpack(draft, downloads_dir, strict)) if downloads_dir else {}
         if cuts_dir:
             for name in _CUTS:
                 tables[name] = materialize(read_dated_csv(spark, cuts_dir, name, run_date))
-        stages = Stages(spark, input_dir, HISTORY_VALUES, tables)
+        stages = Stages(spark, input_dir, HISTORY_VALUES, tables, meter=meter)
         if strict:
             require_all_passed(gate(stages.table("workbook_sheets"), stages.drift))
 
         files = {
-            "history": lambda: outputs.write_history(draft, stages),
+            "history": lambda: _write_history(draft, stages, log_matches),
             "predecessors": lambda: outputs.size_of(outputs.write_predecessors(draft, stages)),
             "current_urn": lambda: outputs.size_of(outputs.write_current_urns(draft, stages)),
         }
-        *sizes, decision, _, _, _ = side_by_side(
+        *sizes, decision, _, _, inputs = side_by_side(
             spark,
             *files.values(),
             lambda: record_release(draft, stages.inspections, stages.table(TAGS), run_date),
             lambda: outputs.quarantine_rings(draft, stages),
             lambda: draft.write("schema_drift", stages.drift),
-            lambda: write_step_counts(draft, stage_tables(stages)),
+            lambda: steps.input_sizes(stages),
         )
-        return draft.write("run_summary", _summary(dict(zip(files, sizes, strict=True)), decision))
+        steps.write_counts(draft, inputs | meter.readings())
+        per_file = dict(zip(files, sizes, strict=True))
+        summary = draft.write("run_summary", _summary(per_file, decision))
+    outputs.expose_files(store)
+    return summary
 
 
 def _summary(sizes: dict[str, outputs.FileSize], decision: DataFrame) -> DataFrame:
     files = ", ".join(f"'{name}', {rows}L, {schools}L" for name, (rows, schools) in sizes.items())
     per_file = f"stack({len(sizes)}, {files}) AS (output_name, row_count, school_count)"
     return decision.selectExpr(per_file, "tag_name", "is_new")
+
+
+def join_match_log(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Run the daily job, and log how many rows find no partner wherever it matches two tables.
+
+    Returns a row for each of its eight joins, with the rows on either side, those of them that
+    match nothing, and the matching pairs. Nulls match nulls, and all counts are exact.
+    """
+    store = Store(spark, output_dir)
+    daily_full_run(spark, input_dir, store.root, run_date, log_matches=True)
+    return store.read(steps.JOIN_MATCHES)

@@ -194,6 +194,26 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name:
     return lookup(rows, marks, keys).withColumn(name, F.col(name).isNotNull())
 
 
+def match_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row that sizes the join of two tables of keys, nulls equal to nulls, without making it.
+
+    Each key is counted on both sides by a partial aggregate, so a hot one costs nothing extra.
+    """
+    keys = [f"key_{place}" for place, _ in enumerate(left.columns)]
+    sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False)))
+    per_key = sides.toDF(*keys, "is_left").groupBy(*keys)
+    totals = {
+        "left_rows": "lefts",
+        "right_rows": "rights",
+        "left_unmatched": "if(rights = 0, lefts, 0)",
+        "right_unmatched": "if(lefts = 0, rights, 0)",
+        "matched_pairs": "lefts * rights",
+    }
+    return per_key.agg(
+        F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
+    ).selectExpr(*(f"coalesce(sum({term}), 0) AS {name}" for name, term in totals.items()))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:

@@ -86,20 +86,21 @@ def hand_down(
     return best_row(by_school, [*INSPECTION_KEY, *within], [F.asc_nulls_last("hops")])
 
 
-def with_status(entries: DataFrame, register: DataFrame) -> DataFrame:
-    """Add the status code of each row's school."""
-    return entries.join(register.select("urn", "establishment_status_code"), "urn", "left")
+def with_status(entries: DataFrame, register: DataFrame, *details: str) -> DataFrame:
+    """Add the status code of each row's school, and any other expressions on its register entry."""
+    statuses = register.selectExpr("urn", "establishment_status_code", *details)
+    return entries.join(statuses, "urn", "left")
 
 
-def number(entries: DataFrame, register: DataFrame) -> DataFrame:
-    """Add each school's status code, and `history_order`, which is 1 for its newest inspection.
+def number(entries: DataFrame, register: DataFrame, *details: str) -> DataFrame:
+    """Add what `with_status` does, and `history_order`, which is 1 for a school's newest row.
 
     The window is small for any urn: at most a row per calendar day and school of its chain.
     """
     newest_first = Window.partitionBy("urn").orderBy(
         F.desc_nulls_last("publication_date"), F.asc_nulls_last("hops"), "source_order"
     )
-    return with_status(entries, register).withColumn(
+    return with_status(entries, register, *details).withColumn(
         "history_order", F.row_number().over(newest_first)
     )
 

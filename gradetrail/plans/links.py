@@ -3,6 +3,8 @@
 In every table here `urn` is the earlier school and `link_urn` its would-be successor.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,10 @@ _LATER_DETAILS = {
     "link_statutory_high_age": "statutory_high_age",
 }
 
+JUDGED_DETAILS = tuple(dict.fromkeys([*_EARLIER_DETAILS.values(), *_LATER_DETAILS.values()]))
+
 PAIR = ("urn", "link_urn")
+REGISTERED = tuple(f"{end}_is_registered" for end in PAIR)
 
 
 def names_successor() -> Column:
@@ -118,13 +123,16 @@ def resolve(links: DataFrame) -> DataFrame:
 
 
 def enrich(candidates: DataFrame, register: DataFrame) -> DataFrame:
-    """Add the register's details of both schools; nulls for a school that is not registered."""
-    enriched = candidates
-    for end, details in (("urn", _EARLIER_DETAILS), ("link_urn", _LATER_DETAILS)):
+    """Add the register's details of both schools; nulls for a school that is not registered.
+
+    The columns REGISTERED are true for a school that is, and otherwise null as well.
+    """
+    enriched, both_details = candidates, (_EARLIER_DETAILS, _LATER_DETAILS)
+    for end, flag, details in zip(PAIR, REGISTERED, both_details, strict=True):
         renamed = (f"{source} AS {name}" for name, source in details.items())
-        entries = register.selectExpr(f"urn AS {end}", *renamed)
+        entries = register.selectExpr(f"urn AS {end}", f"true AS {flag}", *renamed)
         enriched = salted_lookup(enriched, entries, [end], spread_by=PAIR, like=candidates)
-    return enriched.select(*candidates.columns, *_EARLIER_DETAILS, *_LATER_DETAILS)
+    return enriched.select(*candidates.columns, *_EARLIER_DETAILS, *_LATER_DETAILS, *REGISTERED)
 
 
 def conversion_flags() -> dict[str, Column]:
@@ -151,7 +159,7 @@ def conversion_flags() -> dict[str, Column]:
     }
 
 
-def screen(enriched: DataFrame) -> DataFrame:
+def screen(enriched: DataFrame, keep: Sequence[str] = PAIR) -> DataFrame:
     """Each candidate's `own_fault`: the first rule against it that needs no other candidate."""
     flags = conversion_flags()
     fault = first_label(
@@ -167,26 +175,32 @@ def screen(enriched: DataFrame) -> DataFrame:
             9: flags["primary_merge"],
         }
     )
-    return enriched.select(*PAIR, fault.alias("own_fault"))
+    return enriched.select(*keep, fault.alias("own_fault"))
+
+
+def past_rule_5(screened: DataFrame) -> DataFrame:
+    """The candidates that are the only one out of their school to pass rules 1 to 4."""
+    return lone_rows(screened.select(*PAIR, "own_fault").filter("nvl(own_fault, 5) >= 5"), "urn")
 
 
-def _past_rule_5(screened: DataFrame) -> DataFrame:
-    return lone_rows(screened.filter("coalesce(own_fault, 5) >= 5"), "urn")
+def _past_rule_6(past_5: DataFrame) -> DataFrame:
+    return lone_rows(past_5, "link_urn")
 
 
-def _past_rule_6(screened: DataFrame) -> DataFrame:
-    return lone_rows(_past_rule_5(screened), "link_urn")
+def admit_past_rule_5(past_5: DataFrame) -> DataFrame:
+    """The pairs that pass the remaining rules too, of all that passed rule 5 into some schools."""
+    return _past_rule_6(past_5).filter("own_fault IS NULL").select(*PAIR)
 
 
 def admit(screened: DataFrame) -> DataFrame:
     """The pairs that pass every rule. No school is twice on the same side of them."""
-    return _past_rule_6(screened).filter("own_fault IS NULL").select(*PAIR)
+    return admit_past_rule_5(past_rule_5(screened))
 
 
 def verdicts(screened: DataFrame) -> DataFrame:
     """Every candidate with the first rule that rejects it, if any."""
-    past_5 = _past_rule_5(screened).selectExpr(*PAIR, "true AS past_5")
-    past_6 = _past_rule_6(screened).selectExpr(*PAIR, "true AS past_6")
+    past_5 = past_rule_5(screened).selectExpr(*PAIR, "true AS past_5")
+    past_6 = _past_rule_6(past_rule_5(screened)).selectExpr(*PAIR, "true AS past_6")
     failed_rule = """CASE WHEN own_fault < 5 THEN own_fault
         WHEN past_5 IS NULL THEN 5 WHEN past_6 IS NULL THEN 6 ELSE own_fault END"""
     return (

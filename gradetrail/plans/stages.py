@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradetrail.columns import EXTRACT_COLUMNS
 from gradetrail.operators.checks import stack
+from gradetrail.operators.meter import Meter
 from gradetrail.plans import canonical, extracts, headers, history, lineage, links, ratings
 from gradetrail.plans.register import typed_links, typed_register
 from gradetrail.plans.tabs import TabIndex
@@ -38,7 +39,9 @@ class Stages:
     pruning cannot see through a written table, so `values` names the canonical columns that the
     job needs from `inspections` and the stages after it, besides the id and the two dates.
 
-    Whatever is `given` stands in for the raw table or the stage of that name.
+    Whatever is `given` stands in for the raw table or the stage of that name. A `meter` counts
+    the rows of each step, and those that a filter drops or a lookup leaves unmatched, while the
+    stages are written. A metered run must write every stage that it asks for.
     """
 
     def __init__(
@@ -47,10 +50,12 @@ class Stages:
         input_dir: str,
         values: Sequence[str] = ("overall_effectiveness",),
         given: Mapping[str, DataFrame] | None = None,
+        meter: Meter | None = None,
     ):
         self.spark = spark
         self.input_dir = input_dir
         self.values = tuple(values)
+        self._meter = meter
         self._built = dict(given or {})
         self._locks: dict[str, Lock] = {}
 
@@ -61,6 +66,12 @@ class Stages:
                 self._built[name] = Context().run(build)
             return self._built[name]
 
+    def _watched(self, rows: DataFrame, **conditions: str) -> DataFrame:
+        return self._meter.watch(rows, **conditions) if self._meter else rows
+
+    def _written(self, rows: DataFrame, step: str) -> DataFrame:
+        return materialize(self._watched(rows, **{step: "true"}))
+
     def table(self, name: str) -> DataFrame:
         """A raw table, read with its declared schema."""
         return self._once(name, lambda: read_table(self.spark, self.input_dir, name))
@@ -89,7 +100,8 @@ class Stages:
     @_stage
     def cell_indexes(self) -> DataFrame:
         """Where each data tab keeps each canonical column."""
-        return materialize(headers.cell_indexes(self.data_sheets, self.table("column_rules")))
+        indexes = headers.cell_indexes(self.data_sheets, self.table("column_rules"))
+        return self._written(indexes, "data_tabs")
 
     @_stage
     def tab_index(self) -> TabIndex:
@@ -110,8 +122,9 @@ class Stages:
         """The numbered rows of the historical extract, with these columns typed."""
         return extracts.align_historical(self.table("historical_rows"), columns)
 
-    def _versions(self, aligned: DataFrame) -> DataFrame:
-        return canonical.versions(aligned, values=self.values)
+    def _versions(self, aligned: DataFrame, source: str = "monthly") -> DataFrame:
+        versions = canonical.versions(aligned, values=self.values)
+        return self._watched(versions, **{f"{source}_rows_with_inspection": "true"})
 
     def _monthly_versions(self, columns: Sequence[str]) -> DataFrame:
         """The monthly versions; with a coded index, only those that can still be chosen."""
@@ -127,14 +140,14 @@ class Stages:
         sources = side_by_side(
             self.spark,
             lambda: self._monthly_versions(columns),
-            lambda: self._versions(self.historical(columns)),
+            lambda: self._versions(self.historical(columns), "historical"),
         )
         return canonical.choose(stack(*sources))
 
     @_stage
     def inspections(self) -> DataFrame:
         """The canonical inspections: one row per school and inspection."""
-        return materialize(self.choose_inspections())
+        return self._written(self.choose_inspections(), "canonical_inspections")
 
     @_stage
     def register(self) -> DataFrame:
@@ -149,7 +162,7 @@ class Stages:
     @_stage
     def candidates(self) -> DataFrame:
         """One candidate link per pair of schools."""
-        return materialize(links.resolve(self.links))
+        return self._written(links.resolve(self.links), "candidate_links")
 
     @_stage
     def enriched(self) -> DataFrame:
@@ -164,7 +177,14 @@ class Stages:
     @_stage
     def admitted(self) -> DataFrame:
         """The one-to-one successions."""
-        return materialize(links.admit(links.screen(self.enriched)))
+        earlier, later = links.REGISTERED
+        screened = self._watched(
+            links.screen(self.enriched, keep=[*links.PAIR, earlier, later]),
+            links_from_unregistered_school=f"{earlier} IS NULL",
+            links_to_unregistered_school=f"{later} IS NULL",
+            **{f"links_rejected_by_rule_{rule}": f"own_fault = {rule}" for rule in range(1, 5)},
+        )
+        return self._written(links.admit(screened), "admitted_links")
 
     @_stage
     def walks(self) -> DataFrame:
@@ -213,7 +233,14 @@ class Stages:
     @_stage
     def history(self) -> DataFrame:
         """The numbered history of every school."""
-        return history.number(self.entries, self.register)
+        return self._watched(
+            history.number(self.entries, self.register, "true AS is_registered"),
+            history_rows_own="hops = 0",
+            history_rows_inherited="hops > 0",
+            history_rows_left_over="hops IS NULL",
+            inspections_without_inspected_school="inspection_urn IS NULL",
+            inspections_of_unregistered_school="is_registered IS NULL",
+        ).drop("is_registered")
 
     @_stage
     def sequence(self) -> DataFrame:

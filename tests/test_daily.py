@@ -1,8 +1,8 @@
 """What the daily job leaves behind: when it succeeds, is stopped, or runs twice."""
 
-import csv
+import re
+from collections import Counter
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -18,10 +18,12 @@ from gradetrail.sources.csv_files import land_dated_csv
 from gradetrail.sources.store import Store
 from gradetrail.sources.tables import read_table
 from tests.support import (
+    as_text,
     assert_same_rows,
     by_sql,
     inspection,
     link_lines,
+    read_csv,
     read_rows,
     school,
     tuples,
@@ -30,11 +32,8 @@ from tests.support import (
 
 
 def csv_rows(store, name):
-    """A published file as a tool other than Spark reads it."""
     (folder,) = store.snapshot().paths(name)
-    for part in Path(folder).glob("*.csv"):
-        with part.open(newline="", encoding="utf-8") as lines:
-            yield from csv.DictReader(lines)
+    return read_csv(folder)
 
 
 def test_a_stopped_run_publishes_nothing_and_reruns_agree(
@@ -52,13 +51,12 @@ def test_a_stopped_run_publishes_nothing_and_reruns_agree(
     first, second = (tuples(daily.daily_full_run(spark, awkward_dir, output_dir)) for _ in range(2))
     assert first == second
 
-    expected = [
-        {name: "" if value is None else str(value) for name, value in row.items()}
-        for row in by_sql(awkward_dir, "inspection_history")
-    ]
-    assert_same_rows(list(csv_rows(store, "history")), expected)
-    assert list(next(csv_rows(store, "predecessors"))) == ["URN", "LinkURN", "Level"]
-    assert list(next(csv_rows(store, "current_urn"))) == ["urn", "current_urn", "number_of_links"]
+    expected = as_text(by_sql(awkward_dir, "inspection_history"))
+    assert_same_rows(csv_rows(store, "history"), expected)
+    assert list(csv_rows(store, "predecessors")[0]) == ["URN", "LinkURN", "Level"]
+    assert list(csv_rows(store, "current_urn")[0]) == ["urn", "current_urn", "number_of_links"]
+    for name in ("history", "predecessors", "current_urn"):
+        assert_same_rows(read_csv(f"{output_dir}/current/{name}"), csv_rows(store, name))
 
     tags = [tag["tag_name"] for tag in read_rows(awkward_dir, "release_tags")]
     stored = [tag.tag_name for tag in store.read("release_tags").collect()]
@@ -67,6 +65,64 @@ def test_a_stopped_run_publishes_nothing_and_reruns_agree(
     assert store.read("schema_drift").count() == len(by_sql(awkward_dir, "schema_drift_report"))
 
 
+def test_a_run_counts_its_rows_within_one_scan_of_the_cells(spark, awkward_dir, output_dir):
+    queries = spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    before = queries.executionsList().last().executionId()
+
+    logged = daily.join_match_log(spark, awkward_dir, output_dir)
+    matches = {row.join_name: row for row in logged.collect()}
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = map(queries.execution, range(before, queries.executionsList().last().executionId() + 1))
+    plans = [query.get().physicalPlanDescription() for query in ran if query.isDefined()]
+    assert sum(bool(re.search("ReadSchema: .*cells", plan)) for plan in plans) == 1
+
+    store = Store(spark, output_dir)
+    sizes = dict(store.read("step_counts").select("step", "row_count").collect())
+    for step, statement in {
+        "historical_rows_with_inspection": "historical_extract_load",
+        "canonical_inspections": "canonical_inspections",
+        "candidate_links": "link_resolution",
+    }.items():
+        assert sizes[step] == len(by_sql(awkward_dir, statement))
+    assert sizes["monthly_rows_with_inspection"] == Stages(spark, awkward_dir).repaired().count()
+    rejected = Counter(link["failed_rule"] for link in by_sql(awkward_dir, "link_verdicts"))
+    kinds = Counter(entry["kind"] for entry in by_sql(awkward_dir, "history_entries"))
+    assert dict(store.read("row_findings").collect()) == {
+        **{f"links_rejected_by_rule_{rule}": rejected[rule] for rule in (1, 2, 3, 4)},
+        "links_from_unregistered_school": matches["earlier_school"].left_unmatched,
+        "links_to_unregistered_school": matches["later_school"].left_unmatched,
+        "inspections_of_unregistered_school": matches["listed_school"].left_unmatched,
+        "inspections_without_inspected_school": matches["attribution"].left_unmatched,
+        "history_rows_own": kinds["own"],
+        "history_rows_inherited": kinds["inherited"],
+        "history_rows_left_over": kinds["leftover"],
+    }
+
+
+def test_counts_stand_when_a_later_step_is_left_empty(spark, tmp_path, output_dir):
+    folder = write_tables(
+        tmp_path,
+        establishments=[school(1, "Open"), school(5)],
+        establishment_links=link_lines((1, 2), (1, 2), (3, 4), (9, 1, "Predecessor")),
+        historical_rows=[inspection(1, 1, "a"), inspection(2, 2, "a"), inspection(3, None, "b")],
+    )
+    assert set(tuples(daily.join_match_log(spark, folder, output_dir))) == {
+        ("link_lines", 3, 1, 1, 0, 2),
+        ("earlier_school", 2, 2, 1, 1, 1),
+        ("later_school", 2, 2, 2, 2, 0),
+        ("listed_school", 3, 2, 2, 1, 1),
+        ("attribution", 3, 1, 1, 0, 2),
+        ("inheritance", 0, 1, 0, 1, 0),
+        ("coverage", 3, 1, 2, 0, 1),
+        ("status", 3, 2, 2, 1, 1),
+    }
+    findings = dict(Store(spark, output_dir).read("row_findings").collect())
+    assert findings["links_rejected_by_rule_1"] == findings["links_to_unregistered_school"] == 2
+
+
 @pytest.mark.parametrize("job", [workbook_gate, daily.daily_full_run])
 def test_strict_mode_names_files_and_columns(spark, awkward_dir, output_dir, job):
     with pytest.raises(DataCheckError, match=r"\.xlsx.*overal_grade"):
@@ -88,9 +144,9 @@ def test_each_csv_cut_is_parsed_once(spark, tmp_path, output_dir, monkeypatch):
     for name in register:
         land_dated_csv(read_table(spark, source, name), cuts, name, date(2021, 1, 4))
 
-    def noting(*arguments):
+    def noting(*arguments, **options):
         given.update(arguments[-1])
-        return Stages(*arguments)
+        return Stages(*arguments, **options)
 
     monkeypatch.setattr(daily, "Stages", noting)
     daily.daily_full_run(spark, write_tables(tmp_path / "rest"), output_dir, cuts_dir=cuts)
