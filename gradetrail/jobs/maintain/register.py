@@ -4,23 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradetrail.operators.batches import in_time_order
-from gradetrail.operators.changes import differences
 from gradetrail.operators.checks import require_none, stack
 from gradetrail.operators.joins import matching, unmatched
 from gradetrail.operators.ordered import OrderedGroups
 from gradetrail.operators.ranking import best_row
 from gradetrail.plans.register import ENTRY_COLUMNS, as_updates, typed_updates
 from gradetrail.plans.stages import Stages
-from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.ledger import Ledger
 from gradetrail.sources.scratch import materialize, tidy
 from gradetrail.sources.store import Store
+from gradetrail.upkeep import lineage
 
 # A deleted school keeps its row here, so that an older update arriving late cannot bring it back.
 REGISTER = KeyedTable("register", ("urn",))
 APPLIED = Ledger("applied_updates", "update_id")
-CURRENT_URNS = KeyedTable("current_urn_map", ("urn",))
 
 VERSIONED = ("establishment_name", "establishment_status", "close_date")
 
@@ -117,32 +115,24 @@ def register_versions(
     return versions
 
 
+@tidy
 def lineage_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the stored map of current schools after register changes, and report what moved.
 
-    One change can admit or lose a link anywhere along a chain, so the links are judged again
-    against the updated register. Only the mappings that differ are written. The first run stores
-    the map of the register as it was cut; a second run finds nothing more to change.
+    The first run stores the lineage of the register as it was cut. Each run then compares the
+    updated register and the link file with the stored ones, judges only the links near what
+    differs, and walks only the chains that gain or lose one. A second run finds nothing to change.
     """
     stages, store = Stages(spark, input_dir), Store(spark, output_dir)
-
-    def stored_map() -> DataFrame:
-        if CURRENT_URNS.name not in store.snapshot():
-            with store.commit() as draft:
-                CURRENT_URNS.create(draft, stages.current)
-        return CURRENT_URNS.read(store.snapshot())
-
-    def new_map() -> DataFrame:
-        updates = typed_updates(stages.table("register_updates"))
-        register = materialize(updated_register(stages.register, updates))
-        return stages.replacing(candidates=stages.candidates, register=register).current
-
-    old, new = side_by_side(spark, stored_map, new_map)
+    if lineage.SCHOOLS.name not in store.snapshot():
+        with store.commit() as draft:
+            lineage.create(draft, stages.register, stages.candidates)
+    register = updated_register(stages.register, typed_updates(stages.table("register_updates")))
     with store.commit() as draft:
-        changes = draft.write("lineage_changes", differences(old, new, CURRENT_URNS.keys))
-        CURRENT_URNS.apply(draft, changes)
+        moves = lineage.apply(draft, lineage.compare(draft, register, stages.candidates))
+        changes = draft.write("lineage_changes", moves.current_urns)
     return changes.selectExpr(
         "urn",
         "change",

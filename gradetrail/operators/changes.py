@@ -32,3 +32,13 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 def changed_columns(names: Sequence[str]) -> Column:
     """For a row of `differences`, the sorted names of those columns whose values differ."""
     return all_labels({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in sorted(names)})
+
+
+def differs_in(names: Sequence[str]) -> Column:
+    """For a row of `differences`, whether its key came or went or one of these columns differs."""
+    return (F.col("change") != "changed") | (F.array_size(changed_columns(names)) > 0)
+
+
+def new_rows(changes: DataFrame) -> DataFrame:
+    """The added and changed rows of `differences`, with the columns of the new table."""
+    return changes.filter("new IS NOT NULL").selectExpr("* EXCEPT (change, old, new)", "new.*")

@@ -4,52 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradetrail.columns import HISTORY_COLUMNS, HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import unmatched
-from gradetrail.plans import canonical, history, lineage
+from gradetrail.plans import canonical
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
-from gradetrail.sources.scratch import materialize
+from gradetrail.sources.scratch import materialize, tidy
 from gradetrail.sources.store import Draft, Store
 from gradetrail.streaming.feeds import arrivals, fold_into
+from gradetrail.upkeep import history, lineage
+from gradetrail.upkeep.history import HISTORY
 
 # An inspection that lost its day to another comes back if that one is later moved, so the best
 # version of every inspection is kept, apart from the canonical ones.
 BEST_VERSIONS = KeyedTable("best_versions", INSPECTION_KEY)
-CANONICAL = KeyedTable("canonical_inspections", ("inspection_id", "urn"))
-HISTORY = KeyedTable("history", INSPECTION_KEY)
 
-_REGISTER_COLUMNS = ("urn", "close_date", "establishment_status_code")
+
+def _start(draft: Draft, versions: DataFrame, stages: Stages) -> None:
+    best, _ = side_by_side(
+        draft.spark,
+        lambda: BEST_VERSIONS.create(draft, canonical.best_per_inspection(versions)),
+        lambda: lineage.create(draft, stages.register, stages.candidates),
+    )
+    history.create(draft, canonical.best_per_day(best))
 
 
-def refresh(draft: Draft, versions: DataFrame, register: DataFrame, walks: DataFrame) -> None:
+def refresh(draft: Draft, versions: DataFrame) -> None:
     """Apply new versions to the stored history, redoing each step only where its input changed.
 
     A better version reopens the choice per day at its school. A changed canonical row reopens who
     was inspected, and who inherits, for its inspection id. Changed entries renumber their schools.
-    Each stored table is read once, by the key that it is bucketed on.
     """
     arriving = materialize(canonical.best_per_inspection(versions))
-    BEST_VERSIONS.ensure(draft, arriving)
     stored = materialize(BEST_VERSIONS.read(draft, among=arriving.select("urn")))
-    best = materialize(canonical.best_per_inspection(stack(stored, arriving)))
-    _, changed = side_by_side(
+    best = canonical.best_per_inspection(stack(stored, arriving))
+    old, new = map(canonical.best_per_day, (stored, best))
+    side_by_side(
         draft.spark,
         lambda: BEST_VERSIONS.replace(draft, stored, best),
-        lambda: CANONICAL.replace(draft, *map(canonical.best_per_day, (stored, best))),
+        lambda: HISTORY.apply(draft, history.after_new_listings(draft, old, new)),
     )
-    ids = changed.select("inspection_id")
 
-    listings = materialize(CANONICAL.read(draft, among=ids))
-    entries = history.entries_of(listings, register, walks)
 
-    HISTORY.ensure(draft, history.number(entries, register))
-    # Whoever had or gets one of these inspections lists it, used to, or succeeds one who does.
-    listers = stack(listings.select("urn"), changed.select("urn"))
-    schools = stack(listers, lineage.predecessors(walks, among=listers).select("urn"))
-    before = materialize(HISTORY.read(draft, among=schools))
-    unchanged = unmatched(before, ids, ["inspection_id"]).select(*entries.columns)
-    HISTORY.replace(draft, before, history.number(stack(unchanged, entries), register))
+@tidy
+def _follow_register(store: Store, stages: Stages) -> None:
+    """Commit what the register and the links have changed since the last run, if anything."""
+    candidates, stored = stages.candidates, store.snapshot()
+    if HISTORY.name not in stored:
+        return
+    changes = lineage.compare(stored, stages.register, candidates)
+    if not changes.is_empty():
+        with store.commit() as draft:
+            moves = lineage.apply(draft, changes)
+            HISTORY.apply(draft, history.after_register_changes(draft, changes, moves))
 
 
 def stream_history_refresh(
@@ -57,24 +63,25 @@ def stream_history_refresh(
 ) -> DataFrame:
     """Keep the stored history equal to a full rebuild over the monthly rows seen so far.
 
-    The historical extract goes in with the first batch. The register and the links are taken to
-    stay as they are; when they change, start a new store.
+    The historical extract goes in with the first batch. Each later run first takes in what has
+    changed in the register and the links, which can withdraw and add inherited inspections.
     """
     stages, store = Stages(spark, input_dir), Store(spark, output_dir)
     columns = canonical.columns_to_read(HISTORY_VALUES)
-    rows, register, walks, _ = side_by_side(
+    rows, _, _ = side_by_side(
         spark,
         lambda: arrivals(store, "monthly_rows", input_dir, inbox_dir),
-        lambda: materialize(stages.register.select(*_REGISTER_COLUMNS)),
-        lambda: stages.walks,
+        lambda: _follow_register(store, stages),
         lambda: stages.cell_indexes,
     )
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        sources = [stages.repaired(*columns, rows=batch)]
-        if HISTORY.name not in draft:
-            sources.append(stages.historical(columns))
-        refresh(draft, canonical.versions(*sources, values=HISTORY_VALUES), register, walks)
+        monthly = stages.repaired(*columns, rows=batch)
+        if HISTORY.name in draft:
+            refresh(draft, canonical.versions(monthly, values=HISTORY_VALUES))
+        else:
+            both = canonical.versions(monthly, stages.historical(columns), values=HISTORY_VALUES)
+            _start(draft, both, stages)
 
     fold_into(store, rows, fold)
     return HISTORY.read(store.snapshot()).select(*HISTORY_COLUMNS)

@@ -7,20 +7,18 @@ from pathlib import Path
 import pytest
 
 from gradetrail.jobs.maintain.inspections import inspection_upsert
-from gradetrail.jobs.maintain.register import (
-    CURRENT_URNS,
-    lineage_refresh,
-    register_upsert,
-    require_no_overlap,
-)
+from gradetrail.jobs.maintain.register import lineage_refresh, register_upsert, require_no_overlap
 from gradetrail.jobs.maintain.releases import history_release_diff, history_year_store
 from gradetrail.sources.keyed import BUCKET_BYTES_SETTING
 from gradetrail.sources.store import Draft, Store
+from gradetrail.upkeep.lineage import CURRENT_URNS
 from tests.support import (
     assert_same_rows,
     by_sql,
+    changes_between,
     frame,
     inspection,
+    keyed,
     read_rows,
     records,
     settings,
@@ -31,17 +29,6 @@ from tests.support import (
 )
 
 
-def keyed(rows, *keys):
-    return {tuple(row[key] for key in keys): row for row in rows}
-
-
-def changes_between(old, new):
-    for key in old.keys() | new.keys():
-        if old.get(key) != new.get(key):
-            change = "added" if key not in old else "removed" if key not in new else "changed"
-            yield key, change, old.get(key, {}), new.get(key, {})
-
-
 @pytest.mark.parametrize("job", [inspection_upsert, register_upsert])
 def test_a_stopped_upsert_resumes_with_other_batches(spark, awkward_dir, output_dir, job):
     with stopping_at_commit(3), pytest.raises(InterruptedError):
