@@ -12,6 +12,7 @@ from gradetrail.session import build_session
 from gradetrail.sources.store import Store
 
 _OPTION_TYPES = {int: int, date: date.fromisoformat, str | None: str}
+_LIST_TYPES = {tuple[date, ...]: date.fromisoformat, tuple[str, ...]: str}
 
 
 def _add_job(commands, name: str, job: Callable) -> None:
@@ -25,6 +26,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
+        elif parameter.annotation in _LIST_TYPES:
+            kind = _LIST_TYPES[parameter.annotation]
+            command.add_argument(flag, type=kind, nargs="+", default=parameter.default)
         elif parameter.annotation in _OPTION_TYPES and parameter.name != "output_dir":
             kind = _OPTION_TYPES[parameter.annotation]
             default = date.today() if parameter.name == "run_date" else parameter.default
