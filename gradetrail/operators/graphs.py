@@ -5,7 +5,7 @@ Every pass ends in a written table, so plans stay small and a lost executor cost
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.checks import stack
@@ -105,7 +105,8 @@ def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame
 def distances(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFrame:
     """The fewest `hops` from each start (source) to each other goal (target) that it can reach.
 
-    `starts` and `goals` each have a single column of nodes.
+    `starts` and `goals` each have a single column of nodes. If the edges have a `way`, the result
+    has the least one that `way_along` makes of any route with those fewest hops.
 
     Tables of jumps over exactly 1, 2, 4 ... edges come first. The starts then take those jumps
     from the longest down, and a route is kept only if a goal lies within the jumps that it has
@@ -117,9 +118,8 @@ def distances(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFram
     entered = matching(edges, stack(starts, edges.selectExpr("target AS source")), ["source"])
     steps = matching(entered, stack(goals, edges.selectExpr("source AS target")), ["target"])
 
-    jumps, near = _written_together(
-        steps.selectExpr("source", "target", "source AS least").distinct(), goals.distinct()
-    )
+    single = steps.selectExpr("source", "target", "source AS least", *_if_ways(edges, "way"))
+    jumps, near = _written_together(single.distinct(), goals.distinct())
     levels, stride = [(1, jumps, near)], 1
     # A shortest route of two strides would have more jumps on it than one stride has edges.
     while jumps.count() > stride:
@@ -132,22 +132,36 @@ def distances(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFram
     routes = matching(starts, levels[0][1], ["source"]).selectExpr(
         "source", "source AS target", "0 AS hops"
     )
+    if "way" in edges.columns:
+        no_way = F.expr("(array(), NULL)").cast(edges.schema["way"].dataType)
+        routes = routes.withColumn("way", no_way)
     for stride, jumps, near in reversed(levels):
         further = _continued(routes, jumps).selectExpr(
-            "source", "jump.target", f"hops + {stride} AS hops"
+            "source", "jump.target", f"hops + {stride} AS hops", *_if_ways(edges, way_along("jump"))
         )
-        hopeful = matching(stack(routes, further), near, ["target"])
-        routes = materialize(hopeful.groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        hopeful = matching(stack(routes, further), near, ["target"]).groupBy("source", "target")
+        best_way = _if_ways(edges, F.expr("min((hops, way)).way AS way"))
+        routes = materialize(hopeful.agg(F.min("hops").alias("hops"), *best_way))
     return routes.filter("source != target")
 
 
+def way_along(onward: str) -> str:
+    """SQL for a row's `way`, an array of turns and a first mark, continued by that of a struct."""
+    turns, mark = f"way.turns || {onward}.way.turns", f"coalesce(way.mark, {onward}.way.mark)"
+    return f"({turns} AS turns, {mark} AS mark) AS way"
+
+
+def _if_ways[T: (str, Column)](rows: DataFrame, column: T) -> list[T]:
+    return [column] if "way" in rows.columns else []
+
+
 def _written_together(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
 def _continued(routes: DataFrame, jumps: DataFrame) -> DataFrame:
     """Each route with each `jump` from its target."""
-    onward = jumps.selectExpr("source AS target", "struct(target, least) AS jump")
+    onward = jumps.selectExpr("source AS target", "struct(* EXCEPT (source)) AS jump")
     if is_broadcast(onward):
         return routes.join(onward, "target")
     return salted_join(routes, onward, ["target"], spread_by="source")
@@ -158,6 +172,12 @@ def _doubled(jumps: DataFrame) -> DataFrame:
     return (
         _continued(jumps, jumps)
         .filter("least != jump.least AND source != jump.target")
-        .groupBy("source", "jump.target")
-        .agg(F.expr("min(least(least, jump.least)) AS least"))
+        .selectExpr(
+            "source",
+            "jump.target",
+            "least(least, jump.least) AS least",
+            *_if_ways(jumps, way_along("jump")),
+        )
+        .groupBy("source", "target")
+        .agg(*(F.min(name).alias(name) for name in ("least", *_if_ways(jumps, "way"))))
     )
