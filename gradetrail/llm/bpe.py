@@ -4,6 +4,7 @@ A rolling hash cuts each text into chunks at places that depend only on the char
 passage gives the same chunks in every document that has it. Chunks that occur more than once
 anywhere in the corpus are encoded once and lent to their documents. A cut may fall inside a token,
 so each join is then encoded again, in a window that widens until it agrees with both its sides.
+A text that holds one of the tokenizer's added tokens is a single chunk.
 
 The ids are exactly those of the `tokenizers` library without added special tokens. They are held
 as bytes, four per id and little-endian, as `numpy.frombuffer(ids, "<u4")` reads them.
@@ -67,7 +68,7 @@ class _Encodings(dict):
         self._codec = codec
 
     def __missing__(self, text: str) -> bytes:
-        return self._codec.encode([text])[0]
+        return self._codec.encode_whole(text)
 
 
 def _joined(text: str, bounds: list[tuple[int, int]], encodings: _Encodings) -> bytes:
@@ -93,7 +94,12 @@ def encode_by_chunks(
     codec: Codec, texts: Sequence[str], chunk_chars: int, lent: Mapping[bytes, bytes]
 ) -> list[bytes]:
     """The ids of each text, from the `lent` ids of its shared chunks and its other chunks' own."""
-    cut_texts = [(text, chunk_bounds(text, chunk_chars)) for text in texts]
+
+    def cut_up(text: str) -> list[tuple[int, int]]:
+        is_whole = codec.holds_added_token(text)
+        return [(0, len(text))] if is_whole else chunk_bounds(text, chunk_chars)
+
+    cut_texts = [(text, cut_up(text)) for text in texts]
     borrowed, foreseen = {}, []
     for text, bounds in cut_texts:
         for cut, end in bounds:
@@ -163,7 +169,8 @@ def encode_documents(
 
     `tokenizer_file` is the JSON file of a BPE tokenizer; a relative path starts at the folder that
     TOKENIZER_DIR names. Truncation and padding are not applied. A null text is empty. Rows with
-    null or repeated ids are encoded like any other, and other columns are left out.
+    null or repeated ids are encoded like any other, and other columns are left out. A text of any
+    length is encoded whole, and an empty table gives no rows.
     """
     codec = WorkerCodec(documents.sparkSession, tokenizer_file)
     # Rows whose keys collide are merely lent some chunks that they do not have.

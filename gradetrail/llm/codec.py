@@ -3,7 +3,9 @@
 Ids are held as bytes, four per id and little-endian, as `numpy.frombuffer(ids, "<u4")` reads them.
 """
 
+import json
 import os
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -22,27 +24,56 @@ ID = np.dtype("<u4")
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 2000
 
-# Less text than this is encoded sooner than the remembered words are searched.
-_WORTH_A_SEARCH = 16_000
-
 # The first bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _IS_VISIBLE = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _SPACE_LEADS)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_SAMPLE = "It's  one of the\n\n most common \t words, e.g. in (a.b) é\N{COMBINING TILDE} 12 texts. "
+# The steps of a tokenizer's definition that are known never to look across the start of a word.
+_WORDWISE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+
+def _splits_words(definition: dict) -> bool:
+    """Whether a tokenizer is known to start a new token with every word, added tokens aside."""
+
+    def steps(stage: str, sequence: str) -> list[dict]:
+        return definition[stage].get(sequence, [definition[stage]]) if definition[stage] else []
+
+    def maps_bytes(step: dict) -> bool:
+        return step.get("type") == "ByteLevel" and not step["add_prefix_space"]
+
+    first, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
+    return (
+        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and (first == _WORD_SPLIT or (maps_bytes(first) and first["use_regex"]))
+        and all(map(maps_bytes, later))
+    )
 
 
 def _split(content: bytes, offsets: np.ndarray) -> list[bytes]:
     return [content[start:stop] for start, stop in pairwise(offsets.tolist())]
 
 
-def _word_offsets(content: bytes, text_offsets: np.ndarray) -> np.ndarray:
+def _word_offsets(content: bytes, text_offsets: np.ndarray, uncut: list[int]) -> np.ndarray:
     """A word starts at a space before a visible character, or a stop or comma after a letter."""
     data, starts = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
     starts[:-2] = (data[:-1] == ord(" ")) & _IS_VISIBLE[data[1:]]
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    starts[marks[_IS_LETTER[data[marks]]] + 1] = starts[text_offsets] = True
+    starts[marks[_IS_LETTER[data[marks]]] + 1] = True
+    for number in uncut:
+        starts[text_offsets[number] : text_offsets[number + 1]] = False
+    starts[text_offsets] = True
     return np.flatnonzero(starts)
 
 
@@ -54,21 +85,32 @@ class Codec:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known = self._learn(pa.array([], pa.large_binary()))
-        # Going word by word is right only if no token reaches across the start of a word.
-        sample = [_SAMPLE.encode()]
-        self._splits_words = self._tokenizer.pre_tokenizer is not None and (
-            self._by_words(sample) == self._by_library(sample)
-        )
+        self._splits_words = _splits_words(json.loads(self._tokenizer.to_str()))
+
+        self._added_token_searches = []
+        added, normalizer = self._tokenizer.get_added_tokens_decoder(), self._tokenizer.normalizer
+        for is_normalized in {token.normalized for token in added.values()}:
+            spell = normalizer.normalize_str if is_normalized and normalizer is not None else str
+            alike = (token.content for token in added.values() if token.normalized == is_normalized)
+            pattern = re.compile("|".join(re.escape(spell(content)) for content in alike))
+            self._added_token_searches.append((pattern, spell))
+
+    def holds_added_token(self, text: str) -> bool:
+        """Such a token may span words and take in spaces around it, so its text is never cut."""
+        return any(pattern.search(spell(text)) for pattern, spell in self._added_token_searches)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text on its own."""
-        contents = [text.encode() for text in texts]
-        if not self._splits_words or sum(map(len, contents)) < _WORTH_A_SEARCH:
-            return self._by_library(contents)
-        encoded = self._by_words(contents)
+        """The ids of each text on its own, which do not depend on the other texts."""
+        if not self._splits_words:
+            return self._by_library([text.encode() for text in texts])
+        encoded = self._by_words(texts)
         pa.default_memory_pool().release_unused()
         return encoded
 
+    def encode_whole(self, text: str) -> bytes:
+        """The ids of one text straight from the library, with no search of the remembered words."""
+        return self._by_library([text.encode()])[0]
+
     def _by_library(self, contents: Sequence[bytes]) -> list[bytes]:
         rows = []
         for start in range(0, len(contents), _WORDS_PER_CALL):
@@ -79,9 +121,11 @@ class Codec:
             rows += _split(packed, ID.itemsize * ids.offsets.to_numpy())
         return rows
 
-    def _by_words(self, contents: Sequence[bytes]) -> list[bytes]:
+    def _by_words(self, texts: Sequence[str]) -> list[bytes]:
+        contents = [text.encode() for text in texts]
+        uncut = [number for number, text in enumerate(texts) if self.holds_added_token(text)]
         content, text_offsets = b"".join(contents), offsets_of(list(map(len, contents)))
-        offsets = _word_offsets(content, text_offsets)
+        offsets = _word_offsets(content, text_offsets, uncut)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         words = words.dictionary_encode()

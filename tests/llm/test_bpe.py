@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from gradetrail.llm import bpe
 from gradetrail.llm.codec import Codec
@@ -41,7 +41,27 @@ def assert_agrees(tokenizer, fragments):
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_joins_are_repaired_wherever_they_fall(name):
-    assert_agrees(Tokenizer.from_str(definition(name)), FRAGMENTS)
+    tokenizer = Tokenizer.from_str(definition(name))
+    assert_agrees(tokenizer, FRAGMENTS)
+    assert_agrees(tokenizer, [fragment for fragment in FRAGMENTS if fragment != "<|endoftext|>"])
+
+
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_added_tokens_give_the_librarys_ids_in_a_batch_of_any_size(name):
+    tokenizer, long = Tokenizer.from_str(definition(name)), "one of the longest tokens, by far " * 3
+    tokenizer.add_tokens(["node.js", "new york", long, AddedToken("<m>", lstrip=True, rstrip=True)])
+    texts = ["we use node.js in new york", "NEW \n York", "a   <m>   b", f"x {long}y", "new yolk."]
+    codec, expected = Codec(tokenizer.to_str()), [library_ids(tokenizer, text) for text in texts]
+
+    assert [codec.encode([text])[0] for text in texts] == expected
+    assert codec.encode(texts * 2000) == expected * 2000
+    assert bpe.encode_by_chunks(codec, texts, 4, {}) == expected
+
+
+def test_a_tokenizer_of_an_unknown_kind_is_not_cut_into_words():
+    tokenizer = Tokenizer.from_str(definition("byte_bpe_50k.json"))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    assert Codec(tokenizer.to_str()).encode(["a.b c"]) == [library_ids(tokenizer, "a.b c")]
 
 
 def test_joins_are_repaired_when_tokens_reach_across_words():
