@@ -7,17 +7,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradetrail.functions.arrays import let
+
 _ROUNDS = 10
 
 # From a symbol and its index to the lowest and highest value of its class, such as the digits.
 ClassOf = Callable[[Column, Column], Column]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def between(low: int, high: int) -> Column:
     """The class of the symbols from `low` to `high`."""
     return F.expr(f"array({low}L, {high}L)")

@@ -5,63 +5,90 @@ its format. So a pseudonym is itself valid and keeps its punctuation, equal valu
 documents and spellings, different ones stay different, and the key's holder can undo it. Nothing
 is shuffled and no table of values exists.
 
-| Kind  | Validation                              | What stays                    |
-| ----- | --------------------------------------- | ----------------------------- |
-| card  | an issuer's digit and length, Luhn      | the first digit (the network) |
-| iban  | remainder 1 modulo 97                   | the letters                   |
-| ssn   | an issued area, group and serial        |                               |
-| phone | North American, or + and 8 to 15 digits | the country code              |
-| ipv4  | four numbers up to 255                  | the width of each number      |
-| date  | a day of the years 1900 to 2099         |                               |
-| email | a mailbox at a dotted domain            | the domain                    |
+| Kind  | Validation                              | What stays                                     |
+| ----- | --------------------------------------- | ---------------------------------------------- |
+| card  | an issuer's digit and length, Luhn      | the network: one digit, or two from 20 to 29   |
+| iban  | remainder 1 modulo 97                   | the letters                                    |
+| ssn   | an issued area, group and serial        |                                                |
+| phone | North American, or + and 8 to 15 digits | the country code                               |
+| ipv4  | four numbers up to 255                  | the width of each number                       |
+| date  | a day of the years 1900 to 2099         | widths, and whether the day could be a month   |
+| email | a mailbox at a dotted domain            | the domain, and letters of unlisted alphabets  |
+
+Every place at which a value could start is tried, so numbers beside a value do not hide it. Of
+valid values that overlap, the one that starts first is replaced.
 
 A digest of the key is a literal in the query plan, so guard event logs like the key itself.
 """
 
-from collections.abc import Callable
+import re
+from calendar import monthrange
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradetrail.llm.feistel import Feistel, between, let
+from gradetrail.functions.arrays import let, running
+from gradetrail.llm.feistel import Feistel, between
 
 _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 )
 
 # The spellings of a date. The first that reads it counts, so 03/04/2020 is in March.
+_EITHER_WIDTH = ("{d}.{m}.yyyy", "{m}/{d}/yyyy", "{d}/{m}/yyyy", "{d} MMMM yyyy", "MMMM {d}, yyyy")
+_WIDTHS = product(_EITHER_WIDTH, ("dd", "d"), ("MM", "M"))
+_DATE_FIELDS = {"yyyy": r"\d{4}", "MMMM": _MONTH, "MM": r"\d\d", "dd": r"\d\d", ".": r"\."}
 _DATE_FORMATS = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
-    "dd-MM-yyyy": r"\d\d-\d\d-\d{4}",
-    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
-    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
-    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
-    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
-    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
-    "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
-    "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+    spelling: re.sub(r"\w+|\.", lambda field: _DATE_FIELDS.get(field[0], r"\d"), spelling)
+    for spelling in (
+        *("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy"),
+        *(layout.format(d=day, m=month) for layout, day, month in _WIDTHS),
+    )
 }
 
-# The years 1900 to 2099 have exactly 17 times 4297 days.
-_FIRST_DAY, _DAY_ROWS, _DAY_COLUMNS = "DATE '1900-01-01'", 17, 4297
+# A day of the year, as 100 * month + day, moves only within its class. So it is spelt as wide as
+# before, and is never read with its day and month the other way round. Leap days stay leap days.
+_DAY_CLASSES = [
+    [100 * month + day for month in months for day in days if day <= monthrange(1900, month)[1]]
+    for months in (range(1, 10), range(10, 13))
+    for days in (range(1, 10), range(10, 13), range(13, 32))
+] + [[229]]
+_FIRST_YEAR, _LAST_YEAR = 1900, 2099
+
+# The country codes of one or two digits. All others have three.
+_SHORT_COUNTRY_CODE = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+
+# The first and last of each run of small letters, or digits, within which a mailbox's are permuted.
+_ALPHABETS = "az 09 àö øþ αρ σω ая את ءغ في कह ぁゖ ァヺ 一龥 가힣".split()
+
+# A mailbox is in scripts with capitals or in those without, which may not put spaces around it.
+_CASED, _UNCASED = r"\w\p{Ll}\p{Lu}\p{M}", r"\p{Lo}\p{M}"
+_EMAIL = (
+    rf"(?:(?<![{_CASED}])[{_CASED}][{_CASED}.%+-]{{0,63}}+"
+    rf"|(?<![{_UNCASED}])[{_UNCASED}][{_UNCASED}._-]{{0,63}}+)"
+    r"@(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}(?:[\p{Ll}\p{Lu}]{2,24}|[\p{Lo}\p{M}]{2,24})"
+)
+
+_IBAN = r"[A-Z]{2}(?!0[01]|99)\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+_SHORTEST_IBAN = 15
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _PHONES = (
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
     r"\(\d{3}\) ?\d{3}[ .-]\d{4}",
     r"(?:1[.-])?[2-9]\d\d[.-][2-9]\d\d[.-]\d{4}",
-    r"\+[2-9](?:[ .()-]{0,2}\d){7,14}",
+    r"\+[2-9](?:[ .()-]{0,2}\d){7,14}" rf"(?![/-]\d|(?<= \d\d?) {_MONTH} \d{{4}})",
 )
 
 # National and fuel cards have sixteen digits and may start with 7, 8 or 9. Long numbers that start
-# with 1 are mostly times since 1970.
+# with 1 are mostly times since 1970. A year before four more groups is no part of a card.
 _CARDS = (
     r"[2-6]\d{12,18}",
     r"[7-9]\d{15}",
-    r"[2-9]\d{3}(?:[ -]\d{4}){3}",
+    r"(?!20\d\d(?:[ -]\d{4}){4})[2-9]\d{3}(?:[ -]\d{4}){3}",
     r"3\d{3}[ -]\d{6}[ -]\d{4,5}",
 )
 
@@ -85,6 +112,12 @@ def _any_digit(_digit: Column, _index: Column) -> Column:
     return between(0, 9)
 
 
+def _class_among(spans: Iterable[tuple[int, int]], symbol: Column) -> Column:
+    """The span that the symbol lies in, or else the symbol alone."""
+    choices = (F.when(symbol.between(low, high), between(low, high)) for low, high in spans)
+    return F.coalesce(*choices, F.array(symbol, symbol))
+
+
 def _luhn_digit(payload: Column) -> Column:
     terms = F.transform(F.reverse(payload), lambda digit, index: digit * (2 - index % 2))
     sums = F.transform(terms, lambda term: term % 10 + F.floor(term / 10))
@@ -94,9 +127,10 @@ def _luhn_digit(payload: Column) -> Column:
 def _card(network: Feistel, value: Column) -> Column:
     digits = _digits(value)
     payload = F.slice(digits, 1, F.size(digits) - 1)
-    account = network.permute(F.slice(payload, 2, 17), _any_digit, F.left(value, F.lit(1)))
+    issuer = F.regexp_extract(value, r"^2?\d", 0)
+    account = network.permute(F.slice(payload, F.length(issuer) + 1, 17), _any_digit, issuer)
     other = let(
-        F.concat(F.slice(payload, 1, 1), account),
+        F.concat(_digits(issuer), account),
         lambda new: F.concat(new, F.array(_luhn_digit(new))),
     )
     return F.when(_luhn_digit(payload) == F.element_at(digits, -1), _refilled(value, r"\d", other))
@@ -110,14 +144,27 @@ def _modulo_97(text: Column) -> Column:
 
 
 def _iban(network: Feistel, value: Column) -> Column:
-    country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
-    other = let(
-        _refilled(account, r"\d", network.permute(_digits(account), _any_digit, country)),
-        lambda new: F.format_string(
-            "%s%02d%s", country, 98 - _modulo_97(F.concat(new, country, F.lit("00"))), new
-        ),
-    )
-    return F.when(_modulo_97(F.concat(account, F.left(value, F.lit(4)))) == 1, other)
+    """The last groups may be an amount or a word, so the longest valid run of groups counts."""
+
+    def is_valid(run: Column) -> Column:
+        is_long_enough = F.length(F.replace(run, F.lit(" "))) >= _SHORTEST_IBAN
+        rotated = F.concat(F.substr(run, F.lit(5)), F.left(run, F.lit(4)))
+        return is_long_enough & (_modulo_97(rotated) == 1)
+
+    def other(run: Column) -> Column:
+        country, account = F.left(run, F.lit(2)), F.substr(run, F.lit(5))
+        return let(
+            _refilled(account, r"\d", network.permute(_digits(account), _any_digit, country)),
+            lambda new: F.format_string(
+                "%s%02d%s", country, 98 - _modulo_97(F.concat(new, country, F.lit("00"))), new
+            ),
+        )
+
+    def first_groups(count: Column) -> Column:
+        return F.call_function("substring_index", value, F.lit(" "), count)
+
+    runs = F.transform(F.sequence(F.size(F.split(value, " ")), F.lit(1)), first_groups)
+    return F.get(F.transform(F.slice(F.filter(runs, is_valid), 1, 1), other), 0)
 
 
 def _social_security(network: Feistel, value: Column) -> Column:
@@ -136,9 +183,10 @@ def _phone(network: Feistel, value: Column) -> Column:
         return F.when(index.isin(0, 3), leading).otherwise(between(0, 9))
 
     digits = _digits(value)
-    country_code = F.length(F.regexp_extract(value, r"^\+([17]|\d\d?)", 1))
-    kept = F.greatest(F.size(digits) - 10, country_code)
-    national = network.permute(F.slice(digits, kept + 1, 10), dialable, F.lit("phone"))
+    dialled = F.regexp_replace(value, r"[^\d+(]", "")
+    country_code = rf"^(?:\+|(?=1))({_SHORT_COUNTRY_CODE}|\d{{1,3}})"
+    kept = F.length(F.regexp_extract(dialled, country_code, 1))
+    national = network.permute(F.slice(digits, kept + 1, F.size(digits)), dialable, F.lit("phone"))
     return _refilled(value, r"\d", F.concat(F.slice(digits, 1, kept), national))
 
 
@@ -152,39 +200,56 @@ def _address(network: Feistel, value: Column) -> Column:
 
 
 def _date(network: Feistel, value: Column) -> Column:
-    def grid(_part: Column, index: Column) -> Column:
-        return F.array(between(0, _DAY_ROWS - 1), between(0, _DAY_COLUMNS - 1))[index]
+    days = F.expr(f"array({', '.join(str(day) for alike in _DAY_CLASSES for day in alike)})")
+    ends = list(accumulate(map(len, _DAY_CLASSES), initial=0))
 
     def other(reading: Column) -> Column:
-        cell = F.array(F.floor(reading["day"] / _DAY_COLUMNS), reading["day"] % _DAY_COLUMNS)
-        day = let(network.permute(cell, grid, F.lit("date")), lambda c: c[0] * _DAY_COLUMNS + c[1])
-        moved = F.date_add(F.expr(_FIRST_DAY), day.cast("int"))
-        return F.call_function("date_format", moved, reading["format"])
+        date = reading["date"]
+        place = F.array_position(days, 100 * F.month(date) + F.day(date))
+        is_leap_day = place == ends[-1]
+        stride = F.when(is_leap_day, 4).otherwise(1)
+
+        def alike(symbol: Column, index: Column) -> Column:
+            leap_years = F.when(is_leap_day, between(_FIRST_YEAR // 4 + 1, _LAST_YEAR // 4))
+            years = leap_years.otherwise(between(_FIRST_YEAR, _LAST_YEAR))
+            places = _class_among(((start + 1, end) for start, end in pairwise(ends)), symbol)
+            return F.when(index == 0, years).otherwise(places)
+
+        def spelt(new: Column) -> Column:
+            day = F.element_at(days, new[1].cast("int"))
+            moved = F.make_date(new[0] * stride, F.floor(day / 100), day % 100)
+            return F.call_function("date_format", moved, reading["format"])
+
+        symbols = F.array(F.floor(F.year(date) / stride), place)
+        return let(network.permute(symbols, alike, F.lit("date")), spelt)
 
     def reading(spelling: str, pattern: str) -> Column:
         date = F.when(value.rlike(f"^{pattern}$"), F.try_to_date(value, spelling))
-        day = F.datediff(date, F.expr(_FIRST_DAY))
-        return F.struct(day.alias("day"), F.lit(spelling).alias("format"))
+        return F.struct(date.alias("date"), F.lit(spelling).alias("format"))
 
     readings = F.array(*(reading(*entry) for entry in _DATE_FORMATS.items()))
-    valid = F.filter(readings, lambda read: read["day"].between(0, _DAY_ROWS * _DAY_COLUMNS - 1))
+    valid = F.filter(readings, lambda read: F.year(read["date"]).between(_FIRST_YEAR, _LAST_YEAR))
     return F.get(F.transform(F.slice(valid, 1, 1), other), 0)
 
 
 def _email(network: Feistel, value: Column) -> Column:
-    def same_sort(code: Column, _index: Column) -> Column:
-        sorts = [(ord(low), ord(high)) for low, high in ("az", "09")]
-        spans = (F.when(code.between(*sort), between(*sort)) for sort in sorts)
-        return F.coalesce(*spans, F.array(code, code))
+    def is_capital(character: Column) -> Column:
+        return (F.lower(character) != character) & (F.upper(F.lower(character)) == character)
+
+    def code_of(character: Column) -> Column:
+        return F.ascii(F.when(is_capital(character), F.lower(character)).otherwise(character))
+
+    def same_alphabet(code: Column, _index: Column) -> Column:
+        return _class_among(((ord(first), ord(last)) for first, last in _ALPHABETS), code)
 
     def cased(code: Column, like: Column) -> Column:
-        return F.char(code - F.when(like.between("A", "Z"), ord("a") - ord("A")).otherwise(0))
+        small = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(is_capital(like), F.upper(small)).otherwise(small)
 
     mailbox = _characters(F.substring_index(value, "@", 1))
-    codes = F.transform(mailbox, lambda character: F.ascii(F.lower(character)))
     domain = F.regexp_extract(value, "@.*", 0)
-    other = F.zip_with(network.permute(codes, same_sort, F.lower(domain)), mailbox, cased)
-    return F.concat(F.array_join(other, ""), domain)
+    codes = network.permute(F.transform(mailbox, code_of), same_alphabet, F.lower(domain))
+    return F.concat(F.array_join(F.zip_with(codes, mailbox, cased), ""), domain)
 
 
 @dataclass(frozen=True)
@@ -196,8 +261,8 @@ class _Kind:
 
 
 _KINDS = {
-    "email": _Kind(r"[\w.%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": _Kind(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
+    "email": _Kind(_EMAIL, _email),
+    "iban": _Kind(_IBAN, _iban),
     "card": _Kind("|".join(_CARDS), _card),
     "ssn": _Kind(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
     "phone": _Kind("|".join(_PHONES), _phone),
@@ -205,45 +270,70 @@ _KINDS = {
     "date": _Kind("|".join(dict.fromkeys(_DATE_FORMATS.values())), _date),
 }
 
-# A value is not part of a longer word or number, except that a date may go on with a time. The
-# look ahead lets the search pass quickly over ordinary words.
-_CANDIDATE = (
-    r"(?<!\w)(?=[\d+(A-Z]|[\w.%-]{1,64}+[@+])(?<!\d\.)"
-    f"(?:{'|'.join(kind.pattern for kind in _KINDS.values())})"
-    r"(?:(?=T\d\d:)|(?!\w|\.\d))"
+# This matches no text, and its group is the candidate that starts there. A value is not part of a
+# longer word or number, except that a date may go on with a time. The first look ahead lets the
+# search pass quickly over ordinary words.
+_START = (
+    r"(?<!\w)(?=[\d+(A-Z]|[\w.%-]{0,64}+[@+\P{ASCII}])(?<!\d\.)"
+    f"(?=({'|'.join(kind.pattern for kind in _KINDS.values())})"
+    r"(?:(?=T\d\d:)|(?!\w|\.\d)))"
 )
 
 
 def _substituted(text: Column, network: Feistel) -> Column:
     """A struct of the new `text` and the `kinds` of the values that were replaced in it."""
 
-    def judged(value: Column) -> Column:
+    def judged(value: Column, piece: Column) -> Column:
+        """A `piece` runs from a candidate to the next. `new` stands for its first `length`."""
+
         def as_kind(name: str, kind: _Kind) -> Column:
             new = kind.pseudonym(network, value)
             outcome = F.struct(F.lit(name).alias("kind"), new.alias("new"))
             return F.when(value.rlike(f"^(?:{kind.pattern})$"), outcome)
 
-        return let(
-            F.coalesce(*(as_kind(*entry) for entry in _KINDS.items())),
-            lambda outcome: F.struct(
-                F.coalesce(outcome["new"], value).alias("filling"),
-                F.when(outcome["new"].isNotNull(), outcome["kind"]).alias("kind"),
-            ),
+        def placed(outcome: Column) -> Column:
+            kind, new = outcome["kind"].alias("kind"), outcome["new"].alias("new")
+            replaced = F.when(new.isNull(), "").when(kind == "iban", new).otherwise(value)
+            return F.struct(kind, new, F.length(replaced).alias("length"), piece.alias("piece"))
+
+        return let(F.coalesce(*(as_kind(*entry) for entry in _KINDS.items())), placed)
+
+    def still_covered(covered: Column, found: Column) -> Column:
+        reach = F.when(covered == 0, found["length"]).otherwise(covered)
+        return F.greatest(reach - F.length(found["piece"]), F.lit(0))
+
+    def rewritten(found: Column, covered: Column) -> Column:
+        is_free = covered == 0
+        rest = F.substr(found["piece"], F.when(is_free, found["length"]).otherwise(covered) + 1)
+        return F.struct(
+            F.concat_ws("", F.when(is_free, found["new"]), rest).alias("text"),
+            F.when(is_free & found["new"].isNotNull(), found["kind"]).alias("kind"),
         )
 
-    def rebuilt(found: Column) -> Column:
-        kinds = F.coalesce(F.array_compact(found["kind"]), F.array())
-        new = F.when(F.size(kinds) > 0, _refilled(text, _CANDIDATE, found["filling"]))
+    def in_turn(found: Column) -> Column:
+        return F.zip_with(found, running(found, F.lit(0), still_covered), rewritten)
+
+    def rebuilt(pieces: Column) -> Column:
+        kinds = F.coalesce(F.array_compact(pieces["kind"]), F.array())
+        new = F.when(F.size(kinds) > 0, F.substr(F.array_join(pieces["text"], ""), F.lit(2)))
         return F.struct(new.otherwise(text).alias("text"), kinds.alias("kinds"))
 
-    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
-    return let(F.transform(candidates, judged), rebuilt)
+    # With a space in front, the first piece is never a candidate's.
+    spaced = F.concat(F.lit(" "), text)
+
+    def cut_up(candidates: Column) -> Column:
+        found = F.zip_with(F.array_prepend(candidates, ""), F.split(spaced, _START), judged)
+        return F.when(F.size(candidates) > 0, let(found, in_turn))
+
+    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(spaced, F.lit(_START), 1))
+    return let(let(candidates, cut_up), rebuilt)
 
 
 def pseudonymised(text: Column, key: str) -> Column:
     """A struct of the `text` with pseudonyms, and the `kinds` of the replaced values in order.
 
-    A null text stays null, with no kinds. Anything that fails validation stays as it is.
+    A null text stays null, with no kinds. Anything that fails validation stays as it is. A text of
+    any length is searched to its end.
     """
     return _substituted(text, Feistel(key))
 
@@ -251,12 +341,15 @@ def pseudonymised(text: Column, key: str) -> Column:
 def restored(text: Column, key: str) -> Column:
     """The values behind the pseudonyms of a text.
 
-    A date whose spelling is ambiguous (unpadded, or with slashes and the day first) can come back
-    padded, or read the other way round.
+    Where a card's or an IBAN's groups run on into other numbers, part of the pseudonym and those
+    numbers may pass validation together by chance, and are then taken for the value.
     """
     return _substituted(text, Feistel(key, inverse=True))["text"]
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
-    """Every row, repeated ones too, with pseudonyms in `text` and its other columns as they are."""
+    """Every row, repeated ones too, with `text` as `pseudonymised` gives it.
+
+    Other columns stay as they are, whatever their names. An empty table gives no rows.
+    """
     return documents.withColumn("text", pseudonymised(F.col("text"), key)["text"])

@@ -1,13 +1,16 @@
 """Pseudonyms are valid, linked and reversible. All personal data and keys here are made up."""
 
+import random
 import re
 from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
+import pytest
 from pyspark.sql import functions as F
 
 from gradetrail.llm.feistel import Feistel, between
 from gradetrail.llm.pseudonyms import pseudonymise, pseudonymised, restored
+from tests.llm import plain_pseudonyms
 from tests.llm.corpus import documents
 from tests.support import final_plan, tuples
 
@@ -91,6 +94,48 @@ def test_the_key_undoes_the_pseudonyms_of_a_long_text(spark):
     assert replaced(spark, [text], "another made-up key")[text].text != masked.text
 
 
+def test_neighbouring_numbers_and_letters_do_not_hide_a_value(spark):
+    cases = [
+        ("in 2024 ", "4111 1111 1111 1111", " was used"),
+        ("order 5678 ", "4111 1111 1111 1111", " 2025"),
+        ("AB12 ", "4111 1111 1111 1111", ""),
+        ("", "BE68 5390 0754 7034", " 100 EUR"),
+        ("", "BE68 5390 0754 7034", " FROM 1000"),
+        ("«", "josé@example.com", "»"),
+        ("...", "jo@müller.de", "."),
+        ("", "maría.garcía@example.com", ""),
+        ("请联系", "jo.doe@example.com", "获取"),
+        ("", "Иван@пример.рф", ""),
+    ]
+    found = replaced(spark, [text for case in cases for text in (case[1], "".join(case))])
+    for before, value, after in cases:
+        assert len(found[value].kinds) == 1 and found[value].text[:7] != value[:7]
+        assert found[before + value + after].text == before + found[value].text + after
+
+
+def test_every_digit_of_a_long_phone_number_but_its_country_code_moves(spark):
+    found = replaced(spark, [f"+353 1234 5678 90{last:02}" for last in range(40)])
+    places = zip(*(digits(new.text) for new in found.values()), strict=True)
+    assert [len(set(place)) > 1 for place in places] == [False] * 3 + [True] * 12
+
+
+@pytest.mark.parametrize("formats", [("dd/MM/yyyy", "MM/dd/yyyy"), ("d.M.yyyy",)])
+def test_all_days_are_permuted_within_each_spelling(spark, formats):
+    day = F.expr("date_add(DATE '1900-01-01', int(id))")
+    spellings = F.array_distinct(F.array(*(F.date_format(day, spelling) for spelling in formats)))
+    dates = spark.range(73_049, numPartitions=8).select(F.explode(spellings).alias("text"))
+    new = dict(dates.select("text", pseudonymised(F.col("text"), KEY)["text"]).collect())
+    assert sorted(new.values()) == sorted(new)
+    assert sum(old == pseudonym for old, pseudonym in new.items()) < 50
+
+
+def test_fuzzed_texts_agree_with_a_plain_python_version(spark):
+    draw = random.Random(0)
+    texts = [plain_pseudonyms.made_up_text(draw) for _ in range(300)]
+    found = replaced(spark, texts)
+    assert [found[text].text for text in texts] == [plain_pseudonyms.mask(t, KEY) for t in texts]
+
+
 def test_everything_else_is_left_alone_without_python_or_a_shuffle(spark):
     corpus = documents(spark, [*enumerate(NOT_PERSONAL), (None, None), (None, None)])
     masked = pseudonymise(corpus, KEY)
