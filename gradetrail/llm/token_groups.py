@@ -9,8 +9,9 @@ The matrix is kept sparse, which loses no link:
 1. Documents with equal sets are one row.
 2. A token that only one set has can link nothing, and a set with too many such tokens leaves. Its
    smallest hashes are enough to show that, so most of the corpus is never shuffled whole.
-3. A document is bounded only against groups with which it shares one of its rarest tokens, so a
-   line that thousands of documents have brings none of them together.
+3. A document is bounded only against groups with which it shares one of its rarest tokens, with
+   enough tokens after that one on both sides to reach the threshold. So neither a line nor a
+   template that thousands of documents have brings any of them together.
 4. Many near copies that all lie close to one centre must link with each other. Such a clique is
    counted and not compared, and only the sets outside it are bounded against its groups.
 
@@ -86,13 +87,13 @@ def _screened(sets: DataFrame, percent: int) -> DataFrame:
     return settle(hopeful.select("node", *_ROW))
 
 
-def _fetched(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-    """One of the rows for each wanted doc_id and text_hash, with a single shuffle of the rows."""
+def _fetched(rows: DataFrame, wanted: DataFrame, how: str, order: str = "key") -> DataFrame:
+    """The first row for each wanted doc_id and text_hash, with a single shuffle of the rows."""
     wanted = wanted.withColumn("key", F.struct(*_ROW)).drop(*_ROW)
     # If the keys differed even in nullability, the join would cast one and shuffle it again.
     key = F.struct(*_ROW).cast(wanted.schema["key"].dataType)
     keyed = rows.withColumn("key", key).drop(*_ROW)
-    return best_row(keyed, ["key"], ["key"]).join(wanted, "key", how)
+    return best_row(keyed, ["key"], [order]).join(wanted, "key", how)
 
 
 def _whole_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -128,10 +129,18 @@ def _ranked(whole_sets: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _rarest(member: Column, percent: int) -> Column:
-    """The first tokens of a set. Two linked sets always have one of these in common."""
-    count = F.size(member["tokens"]) - _needed(member["n_shingles"], percent) + 1
-    return F.slice(member["tokens"], 1, count.cast("int"))
+def _rarest(members: DataFrame, percent: int) -> DataFrame:
+    """A row per `token` that can be the first which a `member` shares with a linked set.
+
+    `room` is the largest size that the other set can then have, given the tokens that are left.
+    """
+    size, shared = F.col("member.n_shingles"), F.size("member.tokens").cast("bigint")
+    first = F.slice("member.tokens", 1, (shared - _needed(size, percent) + 1).cast("int"))
+    return (
+        members.withColumns({"size": size, "shared": shared, "first": first})
+        .select("*", F.posexplode("first").alias("place", "token"))
+        .withColumn("room", F.expr(f"({100 + percent} * (shared - place)) DIV {percent} - size"))
+    )
 
 
 def _load(group_size: int) -> Column:
@@ -180,7 +189,7 @@ def _cliques(ranked: DataFrame, percent: int, group_size: int) -> DataFrame:
 
 
 def _matrix(ranked: DataFrame, cliques: DataFrame, percent: int, group_size: int) -> DataFrame:
-    """A row per group: its members, the union of their tokens, and that of their rarest ones.
+    """A row per group: its members and the union of their tokens.
 
     Of two groups, the one that comes first in `order` asks the other. The groups of a clique share
     one place in that order, after all the loose groups.
@@ -190,7 +199,6 @@ def _matrix(ranked: DataFrame, cliques: DataFrame, percent: int, group_size: int
     )
     order = """struct(in_clique, if(in_clique, 0, size(members)) AS size,
         if(in_clique, key, group) AS id) AS order"""
-    rarest = F.transform("members", lambda member: _rarest(member, percent))
     return settle(
         in_blocks(keyed, ["key", "in_clique"], _load(group_size), spread_by="node")
         .groupBy("key", "in_clique", "block")
@@ -200,7 +208,6 @@ def _matrix(ranked: DataFrame, cliques: DataFrame, percent: int, group_size: int
             "members",
             F.expr(order),
             F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union"),
-            F.array_distinct(F.flatten(rarest)).alias("rarest"),
         )
     )
 
@@ -210,17 +217,25 @@ def _queries(matrix: DataFrame, percent: int, group_size: int) -> DataFrame:
     members = matrix.selectExpr("order AS own_order", "explode(members) AS member").withColumn(
         "node", F.col("member.node")
     )
-    probes = members.select(
-        "node",
-        "own_order",
-        _load(group_size).alias("load"),
-        F.explode(_rarest(F.col("member"), percent)).alias("token"),
+    rarest = _rarest(members.withColumn("load", _load(group_size)), percent)
+    # The smaller of two linked sets has room for its own size at their first token. That is part of
+    # the join's key, so sets that all lack such room are never paired.
+    probes = rarest.selectExpr(
+        "node", "own_order", "load", "token", "size", "room", "room < size AS needs_room"
+    )
+    columns = settle(
+        rarest.groupBy(F.col("own_order").alias("order"), "token")
+        .agg(
+            F.expr("min(size) AS least_size"),
+            F.expr("max(room) AS most_room"),
+            F.expr("if(bool_or(room >= size), array(false, true), array(false)) AS needs_room"),
+        )
+        .withColumn("needs_room", F.explode("needs_room"))
     )
-    columns = matrix.select("order", F.explode("rarest").alias("token"))
     in_clique = F.col("order.in_clique")
-    columns = columns.filter(~in_clique).union(columns.filter(in_clique).distinct())
     met = settle(
-        salted_lookup(probes, columns, ["token"], "inner", spread_by=["node"])
+        salted_lookup(probes, columns, ["token", "needs_room"], "inner", spread_by=["node"])
+        .filter("room >= least_size AND most_room >= size")
         .filter("own_order < order OR (own_order = order AND order.size > 1)")
         .select("order", "node", "load")
         .distinct()
@@ -254,7 +269,8 @@ class _Group:
         """The members that link with a set of this size, which shares only these tokens."""
         rows = np.searchsorted(self._union, tokens)
         rows = rows[self._union.take(rows, mode="clip") == tokens]
-        if 100 * len(rows) < self._percent * max(size, self._sizes.min()):
+        least_union = size + max(self._sizes.min() - len(rows), 0)
+        if 100 * len(rows) < self._percent * least_union:
             return np.zeros(0, int)
         common = self._holders[rows].sum(axis=0)
         return np.flatnonzero(100 * common >= self._percent * (size + self._sizes - common))
@@ -331,6 +347,7 @@ def jaccard_join(
 
     A text that is null or has no words links with nothing. Every row is a document of its own, so
     repeated rows link with each other. A null id links like any other, but names no component.
+    A text of any length is compared whole. Other columns are ignored; an empty table gives no rows.
     """
     return _classes(documents, width, percent, group_size).drop("text_hash")
 
@@ -340,8 +357,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of `jaccard_join`, the row with the least id, with its columns as they are.
 
-    Rows that repeat both id and text count as one. A component without any id keeps each text once.
+    Of rows that repeat both id and text, the one whose other columns come first as JSON text stays.
+    A component without any id keeps each text once. Null texts link with nothing, and so stay.
     """
     firsts = _classes(documents, width, percent, group_size).filter("doc_id <=> component_id")
-    rows = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
-    return _fetched(rows, firsts.select(*_ROW), "left_semi").select("row.*")
+    rows = documents.selectExpr(
+        "doc_id",
+        "xxhash64(text) AS text_hash",
+        "to_json(struct(* EXCEPT (text))) AS others",
+        "struct(*) AS row",
+    )
+    return _fetched(rows, firsts.select(*_ROW), "left_semi", "others").select("row.*")

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradetrail.llm import token_groups
@@ -71,6 +73,27 @@ def test_a_flood_of_close_copies_is_counted_and_not_compared(spark, monkeypatch)
     assert 0 < asked[0] < len(rows) / 2
 
 
+def test_pages_that_share_only_a_template_are_not_even_bounded(spark, monkeypatch):
+    template, asked, queries = counting(0, 170), [], token_groups._queries
+    rows = [(n, f"{template} {counting(30 * n + 200, 30 * n + 230)}") for n in range(2000)]
+
+    def noting(*arguments):
+        asked.append((blocks := queries(*arguments)).count())
+        return blocks
+
+    monkeypatch.setattr(token_groups, "_queries", noting)
+    assert tuples(jaccard_join(documents(spark, rows)), "n_links") == {(0,): 2000}
+    assert asked == [0]
+
+
+@pytest.mark.parametrize(("member_size", "opens"), [(177, True), (178, False)])
+def test_a_group_is_opened_only_if_its_smallest_member_could_link(member_size, opens):
+    template = np.arange(166)
+    members = pa.array([{"n_shingles": member_size, "tokens": template}])
+    group = token_groups._Group(template, members, percent=80)
+    assert len(group.matches(template, 196)) == opens == ("_holders" in vars(group))
+
+
 @pytest.mark.parametrize(("size", "n_links"), [(18, 17), (17, 0)])
 def test_copies_on_either_side_of_a_cliques_edge(spark, size, n_links):
     # Each text swaps another word, so two of them share size - 2 of size + 2 words.
@@ -88,10 +111,12 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert tuples(remaining) == tuples(documents(spark, kept))
 
 
-def test_the_staying_rows_are_shuffled_once(spark):
-    remaining = drop_near_duplicates(documents(spark, [(1, "a"), (1, "a"), (2, "b")]))
+def test_the_staying_rows_are_shuffled_once_and_ties_go_by_the_other_columns(spark):
+    rows = [(1, "a", source) for source in "xyz"] + [(2, "b", source) for source in "zyx"]
+    remaining = drop_near_duplicates(documents(spark, rows))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert final_plan(remaining).count("Exchange hashpartitioning(key") == 2
+    assert tuples(remaining, "source") == {("x",): 2}
 
 
 def test_an_empty_table_gives_no_rows(spark):
