@@ -11,6 +11,7 @@ Only the cuts go to every task. The leaves are a table, to which the queries are
 import heapq
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,10 +24,18 @@ from pyspark.sql import functions as F
 
 from gradetrail.llm.arrays import as_lists, run_starts
 from gradetrail.llm.steps import settle
-from gradetrail.llm.vectors import NO_CLIQUE, as_matrix, directions, draw, in_tiles, is_usable
+from gradetrail.llm.vectors import (
+    NO_CLIQUE,
+    as_matrix,
+    directions,
+    draw,
+    in_tiles,
+    is_usable,
+    one_per_id,
+)
 from gradetrail.operators.checks import stack
 from gradetrail.operators.joins import salted_lookup, spread, unmatched
-from gradetrail.operators.ranking import best_row, top_rows
+from gradetrail.operators.ranking import top_rows
 from gradetrail.sources.scratch import tidy
 
 _log = logging.getLogger(__name__)
@@ -35,6 +44,7 @@ _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _HITS = "search bigint, vec_id bigint, score double"
 
 _SAMPLE_PER_CUT = 16
+_FIRST_REACH = 512
 _SCORED_TOGETHER = 1024
 _SEARCHES_PER_TILE = 4096
 
@@ -157,10 +167,27 @@ def _rerank(filed: pa.Table, searches: pa.Table, width: int, wanted: int) -> pa.
     return ranking.result()
 
 
+def _steps_to_meet(walk: Iterator[int], homes: list[list[int]]) -> list[int]:
+    """For each row that the walk meets in one of its `homes`, how many leaves that takes."""
+    waiting, steps = defaultdict(list), {}
+    for row, leaves in enumerate(homes):
+        for leaf in leaves:
+            waiting[leaf].append(row)
+    for step, leaf in enumerate(walk, start=1):
+        for row in waiting.get(leaf, ()):
+            steps.setdefault(row, step)
+        if len(steps) == len(homes):
+            break
+    return list(steps.values())
+
+
 def _leaves_needed(
     filed: DataFrame, probes: pa.Table, forest: Forest, k: int, recall: float
 ) -> int:
-    """How many leaves the probes must open to meet this share of their true neighbours."""
+    """How many leaves the probes must open to meet this share of their true neighbours.
+
+    Each probe is walked in a task, and the driver gets one number per neighbour.
+    """
     ids, vectors = probes["vec_id"].to_numpy(), as_matrix(probes["embedding"], forest.width)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,19 +201,29 @@ def _leaves_needed(
 
     hits = filed.mapInArrow(brute_force, f"{_HITS}, leaves array<bigint>")
     others = hits.filter("search != vec_id")
-    truth = top_rows(others, ["search"], [F.desc("score"), "vec_id"], k, "rank").collect()
-    waiting: dict[tuple[int, int], list[int]] = {}
-    for number, neighbour in enumerate(truth):
-        for leaf in neighbour.leaves:
-            waiting.setdefault((neighbour.search, leaf), []).append(number)
-    walks = dict(zip(ids.tolist(), map(forest.walk, directions(vectors)), strict=True))
-    opened, met = 0, set()
-    while opened < len(forest.axes) or len(met) < recall * len(truth):
-        opened += 1
-        for probe, walk in walks.items():
-            met.update(waiting.get((probe, next(walk)), ()))
-    _log.info("%d leaves hold %d of %d true neighbours", opened, len(met), len(truth))
-    return opened
+    truth = settle(
+        top_rows(others, ["search"], [F.desc("score"), "vec_id"], k, "rank")
+        .groupBy("search")
+        .agg(F.collect_list("leaves").alias("homes"))
+    )
+    units = dict(zip(ids.tolist(), directions(vectors), strict=True))
+
+    def walked(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+        for probe in (probe for batch in batches for probe in batch.to_pylist()):
+            walk = islice(forest.walk(units[probe["search"]]), reach)
+            steps = _steps_to_meet(walk, probe["homes"])
+            out_of_reach = [reach + 1] * (len(probe["homes"]) - len(steps))
+            yield pa.record_batch({"steps": steps + out_of_reach})
+
+    reach = _FIRST_REACH
+    while True:
+        met = spread(truth, "search").mapInArrow(partial(walked, reach=reach), "steps bigint")
+        steps = [0, *sorted(met.toArrow()["steps"].to_pylist())]
+        opened = steps[math.ceil(recall * (len(steps) - 1))]
+        if opened <= reach:
+            _log.info("%d leaves give a recall of %s", opened, recall)
+            return max(opened, len(forest.axes))
+        reach *= 4
 
 
 def _file_rows(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -242,12 +279,6 @@ def _search(
     return settle(searches.join(best, "node"))
 
 
-def _one_per_id(embeddings: DataFrame) -> DataFrame:
-    usable = embeddings.filter(F.isnotnull("vec_id") & is_usable())
-    rows = usable.selectExpr("bigint(vec_id) AS vec_id", "embedding")
-    return settle(best_row(rows, ["vec_id"], ["embedding"]))
-
-
 @tidy
 def nearest_neighbours(
     embeddings: DataFrame,
@@ -271,9 +302,9 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or if its vector is null or zero or has a null or
     non-finite component. Shorter vectors are filled up with zeros. Of rows that share an id, the
-    one with the least vector counts.
+    one with the least vector counts. Other columns are ignored, and an empty table gives no rows.
     """
-    rows, queries = _one_per_id(embeddings), _one_per_id(queries)
+    rows, queries = (one_per_id(table.filter(is_usable())) for table in (embeddings, queries))
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, value: F.hypot(total, value))
     count, longest = rows.agg(F.count("*"), F.max(norm)).first()
     probes = draw(queries, probe_queries)

@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from gradetrail.llm import multi_index
+from gradetrail.llm import multi_index, projection_forest
 from gradetrail.llm.multi_index import multi_sequence, near_duplicate_vectors
 from gradetrail.llm.projection_forest import fit_forest, nearest_neighbours
 from gradetrail.llm.vectors import NO_CLIQUE, directions
@@ -81,7 +81,8 @@ def test_a_walk_starts_at_home_and_opens_every_leaf_once():
     assert sorted(forest.walk(units[0])) == list(range(3 << 7))
 
 
-def test_neighbours_are_recalled_with_exact_scores_and_ties(spark):
+def test_neighbours_are_recalled_with_exact_scores_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(projection_forest, "_FIRST_REACH", 4)
     generator = np.random.default_rng(4)
     vectors = generator.normal(size=(3000, 24)) * generator.uniform(0.5, 2, (3000, 1))
     vectors[::3] = 3 * vectors[1]
