@@ -52,7 +52,7 @@ def expand_replies(
 
     A null role or text is empty. Turns are ordered by number with nulls last, then by role and
     text; a repeated row is a repeated turn. Rows without a conv_id form one conversation. Other
-    columns are left out.
+    columns are left out. A text of any length is kept whole, and an empty table gives no rows.
     """
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),

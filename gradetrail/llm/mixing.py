@@ -124,7 +124,8 @@ def allot(
 
     A null text has no words, and a null source is a source of its own. A source that a mapping of
     weights leaves out gets nothing. Rows with one id are taken equally often, like one document;
-    a row without an id is drawn by its text.
+    a row without an id is drawn by its text. A text of any length is counted whole and never cut.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     measured = _measure(documents, seed)
     return _with_copies(measured, _plan(measured, weights, budgets, most_repeats)).selectExpr(

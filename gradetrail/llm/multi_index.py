@@ -215,7 +215,8 @@ def near_duplicate_vectors(
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are filled up with zeros. Every row is an item of its own, so repeated rows link
-    with each other. A null id links like any other, but names no component.
+    with each other. A null id links like any other, but names no component. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     rows = embeddings.select("vec_id", F.when(is_usable(), F.col("embedding")).alias("embedding"))
     points = settle(

@@ -189,7 +189,11 @@ def fit_quality_model(
 
 
 def classify(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """doc_id, score and predicted (1 from the threshold up) for every row, repeated ones too."""
+    """doc_id, score and predicted (1 from the threshold up) for every row, repeated ones too.
+
+    Every line of a text of any length is scored, and a null or blank text scores 0. Other columns
+    are ignored, whatever their names. An empty table gives no rows.
+    """
     scored = documents.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from gradetrail.llm import bit_slices, product_codes, quality, whitening
 from gradetrail.llm.bpe import encode_documents
+from gradetrail.llm.chat import expand_replies, read_back
 from gradetrail.llm.mixing import allot
 from gradetrail.llm.multi_index import near_duplicate_vectors
 from gradetrail.llm.projection_forest import nearest_neighbours
 from gradetrail.llm.pseudonyms import pseudonymised
 from gradetrail.llm.repeated_spans import remove_repeats
 from gradetrail.llm.steps import settle
+from gradetrail.llm.token_files import count_tokens, list_token_files
 from gradetrail.llm.token_groups import jaccard_join
 from gradetrail.llm.vectors import is_finite
 from gradetrail.operators.joins import salted_lookup
@@ -23,6 +25,7 @@ _log = logging.getLogger(__name__)
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 50256
 QUERY_EVERY = 20
 EXACT_QUERY_EVERY = 50
 
@@ -94,6 +97,18 @@ def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, input_dir, "documents"))
 
 
+def token_file_counts(
+    spark: SparkSession, input_dir: str, separator: int = END_OF_DOCUMENT
+) -> DataFrame:
+    """Count the tokens of every document in the flat 16-bit files of the folder's `tokens`."""
+    return count_tokens(list_token_files(spark, f"{input_dir}/tokens"), separator)
+
+
+def chat_digests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Make an example of every reply, and give each conversation's digests as read back."""
+    return read_back(expand_replies(read_corpus_table(spark, input_dir, "conversations")))
+
+
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove every 100-byte string that has occurred before, and say what each document loses."""
     return remove_repeats(read_corpus_table(spark, input_dir, "documents")).selectExpr(

@@ -195,7 +195,8 @@ def remove_repeats(
     inside a character. A task sorts at most `task_stretches` stretches of any one anchor.
 
     A null text is empty, and null ids come last. Rows that repeat both id and text are one
-    document and get the same result; different texts under one id are ordered by a hash.
+    document and get the same result; different texts under one id are ordered by a hash. A text of
+    any length is searched whole. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint"),

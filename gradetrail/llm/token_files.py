@@ -49,7 +49,8 @@ def count_tokens(
     Returns path, doc_no and start (from 0 in each file), n_tokens without the separator, and
     whether the document is `terminated`. Two separators in a row enclose an empty document. Tokens
     after a file's last separator are an unterminated document; bytes short of a token are ignored.
-    A file that is listed twice counts once, and rows with a null are skipped.
+    A file that is listed twice counts once, and rows with a null are skipped. A document may span
+    any number of blocks. Other columns are ignored, and an empty table gives no rows.
     """
     totals = files.selectExpr("path", f"length DIV {token_bytes} AS total").dropna().distinct()
     blocks = (
