@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality, near duplicates, personal data, mixing and encoding.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, extra ones included, whatever their names.
+Every stage works on whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,26 @@ from gradetrail.sources.scratch import tidy
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; null and blank texts among them."""
+    """Drop the documents that the quality classifier rejects; null and blank texts among them.
+
+    Repeated rows get the same verdict, so they all stay or all go.
+    """
     return keep_good(docs, queries.quality_model(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates or repeated rows, keep the one with the least id."""
+    """Of each group of near duplicates or repeated rows, keep the one with the least id.
+
+    A null or blank text is near no other. Rows with one id and text go by their other columns.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in every text, keeping all rows. n_chars, if there, follows the new text."""
+    """Put pseudonyms in every text, keeping all rows. n_chars, if there, follows the new text.
+
+    A null text stays null, and repeated rows get the same pseudonyms.
+    """
     masked = pseudonymise(docs, queries.pseudonym_key(spark))
     if "n_chars" not in docs.columns:
         return masked
@@ -36,7 +46,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source, null too, has its share of the words."""
+    """Drop and repeat documents until each source, null too, has its share of the words.
+
+    A null text has no words. Repeated rows each count, and are all taken equally often.
+    """
     return mix(docs, queries.SOURCE_WEIGHTS)
 
 
