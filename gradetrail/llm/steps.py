@@ -23,7 +23,7 @@ _MOST_FILTER_WORDS = 1 << 22
 
 
 def settle(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
-    """`write` the rows as a scratch table, under settings that spare executors' disks and memory."""
+    """`write` the rows aside, under settings that spare the executors' disks and memory."""
     settings = rows.sparkSession.conf
     before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
