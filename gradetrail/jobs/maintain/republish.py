@@ -28,7 +28,7 @@ _EVERYTHING = date.max
 
 
 def _known_by(stages: Stages, day: date) -> tuple[DataFrame, DataFrame]:
-    """The register with the updates received by the day, and the candidates of the links by then."""
+    """The register with the updates received by the day, and the candidate links by then."""
     updates = stages.table("register_updates").filter(F.to_date("received_at") <= day)
     established = F.col("link_established_date")
     lines = stages.links.filter(established.isNull() | (established <= day))

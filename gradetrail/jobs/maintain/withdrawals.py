@@ -138,7 +138,8 @@ def workbook_withdrawal(
     else:
         files = materialize(reissued_files(stages.table("workbook_sheets")))
     stored = store.snapshot()
-    if REPORT not in stored or not unmatched(files, WITHDRAWN.read(stored), files.columns).isEmpty():
+    pending = unmatched(files, WITHDRAWN.read(stored), WITHDRAWN.keys)
+    if REPORT not in stored or not pending.isEmpty():
         with store.commit() as draft:
             withdraw(draft, files)
     store.expose(history=history.HISTORY.read(store.snapshot()).select(*HISTORY_COLUMNS))

@@ -78,9 +78,12 @@ def daily_full_run(
             lambda: draft.write("schema_drift", stages.drift),
             lambda: steps.input_sizes(stages),
         )
-        steps.write_counts(draft, inputs | meter.readings())
         per_file = dict(zip(files, sizes, strict=True))
-        summary = draft.write("run_summary", _summary(per_file, decision))
+        summary, _ = side_by_side(
+            spark,
+            lambda: draft.write("run_summary", _summary(per_file, decision)),
+            lambda: steps.write_counts(draft, inputs | meter.readings()),
+        )
     outputs.expose_files(store)
     return summary
 

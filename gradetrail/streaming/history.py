@@ -49,13 +49,17 @@ def refresh(draft: Draft, versions: DataFrame) -> None:
 def _follow_register(store: Store, stages: Stages) -> None:
     """Commit what the register and the links have changed since the last run, if anything."""
     candidates, stored = stages.candidates, store.snapshot()
-    if HISTORY.name not in stored:
-        return
-    changes = lineage.compare(stored, stages.register, candidates)
-    if not changes.is_empty():
+    if lineage.SCHOOLS.name in stored:
+        changes = lineage.compare(stored, stages.register, candidates)
+        if not changes.is_empty():
+            with store.commit() as draft:
+                moves = lineage.apply(draft, changes)
+                HISTORY.apply(draft, history.after_register_changes(draft, changes, moves))
+    elif HISTORY.name in stored:
+        # Nothing says which register this history rests on, so it is credited anew.
         with store.commit() as draft:
-            moves = lineage.apply(draft, changes)
-            HISTORY.apply(draft, history.after_register_changes(draft, changes, moves))
+            lineage.create(draft, stages.register, candidates)
+            history.create(draft, history.CANONICAL.read(stored))
 
 
 def stream_history_refresh(

@@ -1,7 +1,7 @@
 """Keeping the admitted links, their chains and the map of current schools up to date.
 
 A changed school or link can sway only nearby verdicts: rules 1 to 5 are decided among the links out
-of one school, and rule 6 among those into one. Only chains that gain or lose a link are walked anew.
+of one school, and rule 6 among those into one. Only chains that gain or lose a link are walked.
 """
 
 from functools import partial

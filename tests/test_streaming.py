@@ -107,7 +107,8 @@ def test_streams_give_the_same_rows_from_tables_of_many_buckets(spark, awkward_d
     def check(job):
         output = str(tmp_path / job.__name__)
         assert_same_rows(records(job(spark, awkward_dir, output)), expected(job, awkward_dir))
-        return max(layout["buckets"] for layout in Store(spark, output).snapshot().notes.values())
+        notes = Store(spark, output).snapshot().notes.values()
+        return max(layout.get("buckets", 1) for layout in notes)
 
     with settings(spark, {BUCKET_BYTES_SETTING: "4000"}):
         buckets = side_by_side(spark, *(partial(check, job) for job in FEEDS))

@@ -203,6 +203,15 @@ OF_SCHOOLS = {
 }
 
 OF_WORKBOOKS = {
+    "column_presence_profile": [
+        ["number", 1, "2019-05-31", "2019-05-31", "inspection_id", 1],
+        ["odd", 1, "2019-05-31", "2019-05-31", None, 2],
+        ["day", 3, "2019-01-31", "2019-04-30", "inspection_date", 3],
+        ["grade", 3, "2019-01-31", "2019-04-30", "overall_effectiveness", 4],
+        ["was", 3, "2019-01-31", "2019-04-30", "urn_at_time_of_latest_full_inspection", 5],
+        ["id", 4, "2019-01-31", "2019-05-31", "inspection_id", 6],
+        ["web", 4, "2019-01-31", "2019-05-31", "web", 7],
+    ],
     "extract_churn": [
         ("2019-01-31", 2, 2, 0, 0),
         ("2019-02-28", 1, 0, 0, 1),
@@ -333,3 +342,71 @@ def test_a_side_table_can_be_read_back(spark, workbooks_dir, output_dir, job, ta
     all_jobs()[job](spark, workbooks_dir, output_dir)
     stored = Store(spark, output_dir).read(table).select(*columns.split())
     assert sorted(plain(stored)) == SIDE_TABLES[job, table, columns]
+
+
+def test_only_the_first_listing_of_each_repaired_row_stays(spark, tmp_path):
+    exempt = "Exempt School Inspection following a request from provider for inspection"
+    headers = ["Id", "Type", "Taught"]
+    measure = "quality_of_education"
+    folder = write_tables(
+        tmp_path,
+        column_rules=[("id", "inspection_id"), ("type", "inspection_type"), ("taught", measure)],
+        workbook_sheets=[sheet(1, headers, file_name="b"), sheet(2, headers, file_name="B")],
+        monthly_rows=[
+            (1, 3, 1, ["7", exempt, "9"]),
+            (2, 8, 1, ["ITS7", f"{exempt}.", "9"]),
+            (1, 4, 1, ["7", exempt, "0"]),
+            (1, 5, None, ["8ITS", "Full"]),
+            (1, 6, None, ["8ITS", "Full", "NA"]),
+            (1, 7, 2, ["its9", f"Non {exempt}"]),
+            (1, 8, 3, ["NULL", "Full", "1"]),
+        ],
+    )
+    rows = all_jobs()["monthly_clean"](spark, folder).orderBy("sheet_id", "row_no")
+    shown = ("sheet_id", "row_no", "urn", "inspection_id", "inspection_type", measure)
+    assert plain(rows.select(*shown)) == [
+        [1, 4, 1, "ITS7", f"{exempt}.", 0],
+        [1, 5, None, "8ITS", "Full", None],
+        [1, 7, 2, "ITSits9", f"Non {exempt}.", None],
+        [2, 8, 1, "ITS7", f"{exempt}.", 9],
+    ]
+
+
+def test_a_link_carries_the_details_of_whichever_school_is_registered(spark, tmp_path):
+    details = {
+        "open_date": "1-1-2000",
+        "close_date": "31-08-2011",
+        "reason_establishment_opened_code": "02",
+        "reason_establishment_closed_code": "1.0",
+        "statutory_low_age": "4",
+        "statutory_high_age": "11",
+    }
+    folder = write_tables(
+        tmp_path,
+        establishments=[placed(1, "Oak", "", "Primary", **details)],
+        establishment_links=link_lines((1, 2), (1, 3, "Predecessor")),
+    )
+    earlier = ["Oak", "", 1, "2011-08-31", "Primary", 4, 11]
+    later = ["Oak", "", 2, "2000-01-01", "2011-08-31", "Primary", 4, 11]
+    assert plain(all_jobs()["link_enrichment"](spark, folder).orderBy("urn")) == [
+        [1, 2, "Successor", None, *earlier, *[None] * 8],
+        [3, 1, None, "Predecessor", *[None] * 7, *later],
+    ]
+
+
+def test_only_namesakes_that_opened_nearby_within_a_year_are_suggested(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        establishments=[
+            placed(1, "Oak Hill", "Closed", None, close_date="1-1-2011", open_date="1-1-2011"),
+            placed(2, "OAK - HILL!", "Open", None, open_date="1-1-2012"),
+            placed(3, "Oak Hill Lower", "Open", None, open_date="31-12-2010"),
+            placed(4, "Oak Hill Middle", "Open", None, open_date="1-1-2011"),
+            placed(5, "Oak Hill", "Open", None, open_date="2-1-2012"),
+            placed(6, "Oak Hill", "Open", None, "Fife", open_date="1-1-2011"),
+            placed(7, "Oak Hill", "Closed", None, close_date="1-1-2011"),
+        ],
+        establishment_links=link_lines((7, 6)),
+    )
+    suggested = all_jobs()["similar_name_successors"](spark, folder)
+    assert sorted(plain(suggested)) == [[1, 2, 1.0, 365], [1, 3, 6 / 12, -1]]

@@ -37,11 +37,11 @@ class Writer(random.Random):
 
     def cell(self, address):
         number = self.randrange(len(self.texts))
-        moment = str(EPOCH + timedelta(days=number, hours=18))
+        text, moment = self.texts[number], str(EPOCH + timedelta(days=number, hours=18))
         attributes, content, value = self.choice(
             [
-                *[(['t="s"', 's="1"'], f"<v>{number}</v>", self.texts[number])] * 4,
-                (["t='inlineStr'"], f"<is>{self.item(self.texts[number])}</is>", self.texts[number]),
+                *[(['t="s"', 's="1"'], f"<v>{number}</v>", text)] * 4,
+                (["t='inlineStr'"], f"<is>{self.item(text)}</is>", text),
                 (['s = "1"'], f"\n <v>{number}.75</v>\n", moment),
                 (['s="1"'], "<v>-1</v>", "-1"),
                 (['t="n"', 'cm="1"'], f'<f t="shared" si="0"/><v>{number}</v>', str(number)),
@@ -65,7 +65,8 @@ class Writer(random.Random):
                 cells += [None] * (gap := self.choice(gaps))
                 is_addressed = gap or self.random() < 0.5
                 xml, value = self.cell(f"{COLUMNS[len(cells)]}{number}" if is_addressed else "")
-                spelt, cells = spelt + xml + self.choice(["", "", "<!-- <row> -->"]), [*cells, value]
+                spelt += xml + self.choice(["", "", "<!-- <row> -->"])
+                cells.append(value)
             yield f"<row{stated}>{spelt}</row>" if spelt else f"<row{stated}/>", number, cells
 
     def write(self, path, count, prefix="", encoding="utf-8"):
