@@ -233,8 +233,13 @@ def _date(network: Feistel, value: Column) -> Column:
 
 
 def _email(network: Feistel, value: Column) -> Column:
+    def letter(code: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
     def is_capital(character: Column) -> Column:
-        return (F.lower(character) != character) & (F.upper(F.lower(character)) == character)
+        # Only a small letter's own capital counts, or İ would share the pseudonyms of I.
+        small = letter(F.ascii(F.lower(character)))
+        return (small != character) & (F.upper(small) == character)
 
     def code_of(character: Column) -> Column:
         return F.ascii(F.when(is_capital(character), F.lower(character)).otherwise(character))
@@ -243,8 +248,7 @@ def _email(network: Feistel, value: Column) -> Column:
         return _class_among(((ord(first), ord(last)) for first, last in _ALPHABETS), code)
 
     def cased(code: Column, like: Column) -> Column:
-        small = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        return F.when(is_capital(like), F.upper(small)).otherwise(small)
+        return F.when(is_capital(like), F.upper(letter(code))).otherwise(letter(code))
 
     mailbox = _characters(F.substring_index(value, "@", 1))
     domain = F.regexp_extract(value, "@.*", 0)
