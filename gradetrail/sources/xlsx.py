@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gradetrail.functions import sheet_xml
 from gradetrail.operators.joins import salted_lookup, spread
+from gradetrail.session import side_by_side
 from gradetrail.sources import files, xlsx_blocks
 from gradetrail.sources.scratch import materialize
 
@@ -138,8 +139,8 @@ def read_workbooks(spark: SparkSession, folder: str, wanted_tabs: Collection[str
         wanted_tabs=frozenset(wanted_tabs),
         block_chars=int(spark.conf.get(BLOCK_CHARS_SETTING, str(_BLOCK_CHARS))),
     )
-    pieces = _contents(spark, folder).mapInArrow(cut_up, from_arrow_schema(xlsx_blocks.PIECE))
-    parse = _parser()
+    contents, parse = side_by_side(spark, partial(_contents, spark, folder), _parser)
+    pieces = contents.mapInArrow(cut_up, from_arrow_schema(xlsx_blocks.PIECE))
     rows = decoded = materialize(parse(pieces), **_LARGE_VALUES)
     if not decoded.filter("kind = 'later_rows'").isEmpty():
         later = _shared_out(decoded, "later_rows").withColumn("kind", F.lit("rows"))
