@@ -14,6 +14,7 @@ from gradetrail.plans import lineage, links
 from gradetrail.sources.keyed import BUCKET_BYTES_SETTING
 from gradetrail.sources.store import Store
 from gradetrail.streaming.history import stream_history_refresh
+from gradetrail.upkeep.lineage import SCHOOLS
 from tests.awkward import awkward_tables
 from tests.support import (
     as_text,
@@ -164,6 +165,17 @@ def test_a_streamed_history_follows_the_register_and_the_links(
     assert_same_rows(records(followed), by_sql(folder, "inspection_history"))
 
 
+def test_a_history_without_stored_lineage_is_credited_anew(spark, tmp_path, output_dir):
+    tables = {"establishments": [school(1), school(2)], "historical_rows": [inspection(1, 1, "a")]}
+    stream_history_refresh(spark, write_tables(tmp_path, **tables), output_dir)
+    with Store(spark, output_dir).commit() as draft:
+        del draft.tables[SCHOOLS.name]
+
+    linked = write_tables(tmp_path, **tables, establishment_links=link_lines((1, 2)))
+    followed = stream_history_refresh(spark, linked, output_dir)
+    assert tuples(followed, "urn", "inspection_urn") == {(1, 1): 1, (2, 1): 1}
+
+
 def history_with_files(source, withdrawn, folder):
     """The history as if the files had never been there, and the file behind each of its rows."""
     sheets = [s for s in read_rows(source, "workbook_sheets") if s["file_name"] not in withdrawn]
