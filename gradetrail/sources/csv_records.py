@@ -1,78 +1,109 @@
 """Finding the records of a CSV file whose quoted values may hold line breaks, in many tasks.
 
-A line break ends a record exactly if an even number of quotes stands before it. Spark splits the
-file into blocks of lines, each of which counts its own quotes and, for either state in which it may
-begin, its records. A prefix scan over one row per block then tells each which state is true.
+A line begins in one of two states: outside a quoted value (0) or inside one (1). Spark splits the
+file into blocks of lines. For either state in which it may begin, each block counts its records and
+finds the state in which it ends. A prefix scan over one row per block tells each which is true.
+
+As in Spark's own reader, only a quote at the start of a value opens it. Any other quote outside a
+quoted value is text, like that of `a 5" disk`, so counting quotes would not do.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradetrail.operators.checks import require_none, stack
 from gradetrail.sources.scratch import materialize
 
 _BLOCK = ["part", "block"]
+_STATES = (0, 1)
+_BEFORE = Window.unboundedPreceding, -1
 
 # A line that starts a record and leaves its last value open.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_LEAVES_OPEN = rf'\A(?:(?:{_QUOTED}"|[^",]*+),)*+{_QUOTED}\z'
+_LEAVES_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
-def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, the `parity` of the quotes before it in its block, and the `starts` so far.
+def _ends(line: Column) -> Column:
+    """The state in which a line ends, by the state in which it begins."""
+    readings = (line, F.concat(F.lit('"'), line))
+    states = F.array(*(text.rlike(_LEAVES_OPEN).cast("int") for text in readings))
+    return F.when(line.contains('"'), states).otherwise(F.lit(list(_STATES)))
+
 
-    `starts[parity]` counts the filled lines that have that parity.
+def _with_begins(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """To lines or blocks with their `ends`, add the state each `begins` in, by that of the first.
+
+    A step keeps the state, turns it over, or ends alike from both. So only the turns since the last
+    step of that third kind matter, and the first state only where there has been none.
     """
+    before, turns = in_order.rowsBetween(*_BEFORE), F.col("turns")
+    forgotten = F.max(F.when(F.expr("ends[0] = ends[1]"), turns)).over(before)
+    begins = F.array(*((turns + F.coalesce(forgotten, F.lit(first))) % 2 for first in _STATES))
+    return (
+        steps.withColumn("turns", F.count_if(F.expr("ends[0] = 1")).over(before))
+        .withColumn("begins", begins.cast("array<int>"))
+        .drop("turns")
+    )
+
+
+def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its states, and how many records `starts` so far, by its block's state."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_name AS part",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
         "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
         r"value NOT IN ('', '\r') AS is_filled",
     )
-    so_far = Window.partitionBy(*_BLOCK).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (F.count_if(F.expr(f"is_filled AND parity = {p}")).over(so_far) for p in (0, 1))
-    parity = (F.sum("flips").over(so_far) - F.col("flips")) % 2
-    return lines.withColumn("parity", parity).withColumn("starts", F.array(*starts))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("serial")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    starts = (F.count_if(F.expr(f"is_filled AND begins[{s}] = 0")).over(so_far) for s in _STATES)
+    stated = _with_begins(lines.withColumn("ends", _ends(F.col("line"))), in_block)
+    return stated.withColumn("starts", F.array(*starts))
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
-    """Per block, whether it begins `inside` quotes (1) or not (0), and the records before it."""
-    before = Window.unboundedPreceding, -1
-    in_part = Window.partitionBy("part").orderBy("block").rowsBetween(*before)
-    in_all = Window.orderBy(*_BLOCK).rowsBetween(*before)
+    """Per block, its true first `state`, the records before it, and whether it ends `unclosed`."""
+    in_part = Window.partitionBy("part").orderBy("block")
+    in_all = Window.orderBy(*_BLOCK).rowsBetween(*_BEFORE)
+    is_last = F.lead("block").over(in_part).isNull()
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.expr("max_by(array(ends[begins[0]], ends[begins[1]]), serial) AS ends"),
+        F.max("starts").alias("starts"),
+    )
     return (
-        lines.groupBy(*_BLOCK)
-        .agg(F.sum("flips").alias("flips"), F.max("starts").alias("starts"))
-        .withColumn("inside", (F.zeroifnull(F.sum("flips").over(in_part)) % 2).cast("int"))
-        .withColumn("records", F.expr("starts[inside]"))
-        .withColumn("earlier", F.zeroifnull(F.sum("records").over(in_part)))
+        _with_begins(blocks, in_part)
+        .withColumn("state", F.expr("begins[0]"))
+        .withColumn("records", F.expr("starts[state]"))
+        .withColumn("earlier", F.zeroifnull(F.sum("records").over(in_part.rowsBetween(*_BEFORE))))
+        .withColumn("unclosed", is_last & F.expr("ends[state] = 1"))
         .withColumn("header", F.expr("int(earlier = 0 AND records > 0)"))
         .withColumn("rows_before", F.zeroifnull(F.sum(F.expr("records - header")).over(in_all)))
-        .withColumn("ends_open", F.sum("flips").over(Window.partitionBy("part")) % 2 == 1)
-        .selectExpr(*_BLOCK, "inside", "earlier", "rows_before - header AS shift", "ends_open")
+        .withColumn("shift", F.expr("rows_before - header"))
+        .select(*_BLOCK, "state", "records", "earlier", "shift", "unclosed")
     )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of each `record` below its part's header, with a `record_no` that runs through all.
 
-    Empty lines between records are skipped. A quote that stands within an unquoted value, or is
-    never closed, would turn the rest of the file inside out; it stops the job instead.
+    Empty lines between records are skipped. A value that is never closed would swallow the rest of
+    its part; it stops the job instead.
     """
     lines = materialize(_counted_lines(spark, path))
-    placed = lines.join(materialize(_block_states(lines)), _BLOCK).selectExpr(
-        "*", "parity = inside AS is_first", "shift + starts[inside] AS record_no"
-    )
-    openers = placed.filter("is_first AND flips = 1")
-    stray = openers.filter(F.col("ends_open") | ~F.col("line").rlike(_LEAVES_OPEN))
-    require_none(stray.select("part", "record_no"), f"the quotes of {path} do not pair up")
+    blocks = materialize(_block_states(lines))
+    unclosed = blocks.filter("unclosed").selectExpr("part", "shift + records AS record_no")
+    require_none(unclosed, f"a quoted value of {path} is never closed")
 
-    body = placed.filter("earlier + starts[inside] > 1")
-    whole = body.filter("is_first AND flips = 0 AND is_filled").select("record_no", "line")
+    body = (
+        lines.join(blocks, _BLOCK)
+        .filter("earlier + starts[state] > 1")
+        .withColumn("is_whole", F.expr("begins[state] = 0 AND ends[0] = 0"))
+        .withColumn("record_no", F.expr("shift + starts[state]"))
+    )
+    whole = body.filter("is_whole AND is_filled").select("record_no", "line")
     broken = (
-        body.filter("NOT is_first OR flips = 1")
+        body.filter("NOT is_whole")
         .groupBy("record_no")
         .agg(F.expr("sort_array(collect_list(struct(block, serial, line))).line AS lines"))
         .selectExpr("record_no", r"array_join(lines, '\n') AS line")

@@ -13,6 +13,7 @@ from gradetrail.sources.csv_files import read_dated_csv
 from tests.support import settings, tuples
 
 HEADER = ["URN", "LinkURN", "Link\nType", "LinkEstablishedDate"]
+HEADER_LINE = "URN,LinkURN,LinkType,LinkEstablishedDate\n"
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
 
 
@@ -49,8 +50,24 @@ def test_blocks_give_the_same_rows_and_line_numbers(spark, tmp_path, cut):
         assert blocks.count() > 12
 
 
-@pytest.mark.parametrize("line", ['1,2,a 5" disk,\n' * 2, '1,2,"never closed,\n'])
-def test_a_stray_quote_stops_the_job(spark, tmp_path, cut, line):
-    cut.write_text("URN,LinkURN,LinkType,LinkEstablishedDate\n" + "1,2,Successor,\n" * 200 + line)
+def test_stray_quotes_are_read_alike_at_every_size(spark, tmp_path, cut):
+    draw = random.Random(1)
+    # Made up for the test: values as a careless writer leaves them, among well-formed ones.
+    careless = ['a 5" disk', 'the "Oaks"', 'a""', '"The" Oaks', '"two\nlines"more', ' "late']
+    sound = ["", "plain", '"a,b"', '"\n"', '"a\n,""b\n\n"', '"\n1,2,""x"",\n"', '""""']
+    lines = [f"{urn},,{','.join(draw.choices(careless + sound, k=2))}\n" for urn in range(900)]
+    cut.write_text(HEADER_LINE + "".join(lines))
+
+    in_one_task = tuples(read(spark, tmp_path))
+    assert sorted(row[:2] for row in in_one_task) == [(urn + 1, urn) for urn in range(900)]
+    assert 'a 5" disk' in {row[3] for row in in_one_task}
+    with settings(spark, SMALL_BLOCKS):
+        assert tuples(read(spark, tmp_path)) == in_one_task
+
+
+@pytest.mark.parametrize("following", [0, 400])
+def test_a_value_that_is_never_closed_stops_the_job(spark, tmp_path, cut, following):
+    line = "1,2,Successor,\n"
+    cut.write_text(HEADER_LINE + line * 200 + '1,2,"never closed,\n' + line * following)
     with settings(spark, SMALL_BLOCKS), pytest.raises(DataCheckError, match="'record_no': 201"):
         read(spark, tmp_path)
