@@ -3,6 +3,7 @@
 Each half of a vector is quantised by a codebook of its own, so two small codebooks make a grid of
 many cells. A vector lives in its nearest cell and visits the next nearest in order, as far as the
 target recall needs. Every visitor is then verified against every resident by the exact cosine.
+Neighbouring cells are verified together in strips, and a vector travels once to each strip.
 
 Large groups cost linear work. Exact copies are indexed once. Vectors within half the threshold
 angle of one centre all link with each other, so such a clique is counted and not compared.
@@ -14,17 +15,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import takewhile
+from itertools import product, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.llm.links import TALLY, tally, with_classes
 from gradetrail.llm.steps import settle
 from gradetrail.llm.vectors import NO_CLIQUE, as_matrix, directions, draw, in_tiles, is_usable
-from gradetrail.operators.joins import salted_lookup, spread
+from gradetrail.operators.joins import salted_lookup, shuffle_partitions, spread
 from gradetrail.sources.scratch import materialize, tidy
 
 _log = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ _CHUNK_ROWS = 1024
 _PROBES = 1024
 _MOST_CLIQUES = 256
 _CLIQUE_SAMPLE_ROWS = 8
+_VISITORS_PER_RESIDENT = 4
 
 # Covers the rounding of distances and cosines, always on the side of more comparisons.
 _ROUNDING = 1e-9
@@ -100,6 +103,15 @@ class MultiIndex:
         return np.minimum(there, back)
 
 
+def _chained(centroids: np.ndarray) -> np.ndarray:
+    """The centroids, each followed by the nearest one left, so that near cells share strips."""
+    order, penalties = [0], (centroids**2).sum(axis=1)
+    while len(order) < len(centroids):
+        penalties[order[-1]] = np.inf
+        order.append((penalties - 2 * (centroids @ centroids[order[-1]])).argmin())
+    return centroids[order]
+
+
 def _codebook(points: np.ndarray, size: int) -> np.ndarray:
     """k-means, started from the first points of a sample that is in random order."""
     centroids = points[:size].copy()
@@ -108,7 +120,7 @@ def _codebook(points: np.ndarray, size: int) -> np.ndarray:
         sums, counts = np.zeros_like(centroids), np.bincount(owners, minlength=size)[:, None]
         np.add.at(sums, owners, points)
         np.divide(sums, counts, out=centroids, where=counts > 0)
-    return centroids
+    return _chained(centroids)
 
 
 def _brute_force(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +178,35 @@ def _verify(residents: pa.Table, visitors: pa.Table, width: int, threshold: floa
     return tally(nodes, copies, host[counted], guest[counted])
 
 
+def _blocks(rows: np.ndarray, cliques: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The rows in blocks of at most this size, each with the clique that all its rows share."""
+    rows = rows[np.argsort(cliques[rows])]
+    for start in range(0, len(rows), size):
+        block = rows[start : start + size]
+        first, last = cliques[block[[0, -1]]]
+        yield block, first if first == last else NO_CLIQUE
+
+
+def _verify_strip(
+    residents: pa.Table, visitors: pa.Table, width: int, threshold: float, block_rows: int
+) -> pa.Table:
+    """Verify each cell of a strip against those visitors whose `visits` name it."""
+    homes = pc.list_element(residents["cells"], 0).to_numpy()
+    visits = visitors["visits"].combine_chunks()
+    travellers, goals = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+    ours, theirs = (side["clique"].to_numpy() for side in (residents, visitors))
+    tallies = [tally(*np.zeros((4, 0), np.int64))]
+    for cell in np.unique(homes):
+        hosts = _blocks(np.flatnonzero(homes == cell), ours, block_rows)
+        guests = _blocks(travellers[goals == cell], theirs, block_rows)
+        tallies += [
+            _verify(residents.take(host), visitors.take(guest), width, threshold)
+            for (host, clique), (guest, other) in product(hosts, guests)
+            if clique == NO_CLIQUE or clique != other
+        ]
+    return pa.concat_tables(tallies).combine_chunks()
+
+
 def _locate(points: DataFrame, index: MultiIndex, width: int) -> DataFrame:
     @F.arrow_udf("struct<cells: array<bigint>, clique: bigint>")
     def place(vectors: pa.Array) -> pa.Array:
@@ -177,13 +218,22 @@ def _locate(points: DataFrame, index: MultiIndex, width: int) -> DataFrame:
     return settle(placed.select("node", "copies", "embedding", "place.*"))
 
 
-def _tallies(located: DataFrame, width: int, threshold: float, block_rows: int) -> DataFrame:
+def _tallies(
+    located: DataFrame, width: int, threshold: float, block_rows: int, strip: int
+) -> DataFrame:
     shared = ("node", "copies", "clique", "embedding")
+    strips = f"explode(array_distinct(transform(cells, visit -> visit DIV {strip}))) AS cell"
+    visitors = located.selectExpr("*", strips).selectExpr(
+        *shared,
+        "cell",
+        "cells[0] AS home",
+        f"filter(cells, visit -> visit DIV {strip} = cell) AS visits",
+    )
     compared = in_tiles(
-        located.selectExpr(*shared, "cells", "cells[0] AS cell"),
-        located.selectExpr(*shared, "cells[0] AS home", "explode(cells) AS cell"),
-        (block_rows, block_rows),
-        partial(_verify, width=width, threshold=threshold),
+        located.selectExpr(*shared, "cells", f"cells[0] DIV {strip} AS cell"),
+        visitors,
+        (block_rows * math.ceil(strip / _VISITORS_PER_RESIDENT), block_rows * strip),
+        partial(_verify_strip, width=width, threshold=threshold, block_rows=block_rows),
         TALLY,
     )
     members = located.filter(F.col("clique") != NO_CLIQUE)
@@ -203,6 +253,7 @@ def near_duplicate_vectors(
     cell_rows: int = 128,
     block_rows: int = 1024,
     sample_rows: int = 65_536,
+    strip_values: int = 1 << 22,
 ) -> DataFrame:
     """Link rows (vec_id, embedding) whose cosine reaches a positive threshold, and group them.
 
@@ -211,7 +262,8 @@ def near_duplicate_vectors(
     found with a chance of about `recall`; nearer pairs more surely.
 
     The index is fitted on at most `sample_rows` vectors and aims at `cell_rows` vectors per cell.
-    A task compares about `block_rows` vectors with as many others at a time.
+    A task compares about `block_rows` vectors with as many others at a time, and takes on as many
+    cells at once as keep its visitors to about `strip_values` components.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are filled up with zeros. Every row is an item of its own, so repeated rows link
@@ -233,7 +285,9 @@ def near_duplicate_vectors(
         sample = directions(as_matrix(draw(points.select("embedding"), size)["embedding"], width))
         centroids = min(wanted, math.ceil(len(sample) / _SAMPLE_PER_CENTROID))
         index = fit_index(sample, centroids, threshold, recall)
-        tallies = _tallies(_locate(points, index, width), width, threshold, block_rows)
+        for_every_task = centroids**2 // shuffle_partitions(points)
+        strip = max(1, min(centroids, for_every_task, strip_values // (width * block_rows)))
+        tallies = _tallies(_locate(points, index, width), width, threshold, block_rows, strip)
     linked = materialize(with_classes(points, tallies).filter("n_links > 0"))
     return salted_lookup(rows, linked, ["embedding"], spread_by=["vec_id"]).selectExpr(
         "vec_id",

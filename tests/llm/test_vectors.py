@@ -9,7 +9,7 @@ import pytest
 from gradetrail.llm import multi_index, projection_forest
 from gradetrail.llm.multi_index import multi_sequence, near_duplicate_vectors
 from gradetrail.llm.projection_forest import fit_forest, nearest_neighbours
-from gradetrail.llm.vectors import NO_CLIQUE, directions
+from gradetrail.llm.vectors import NO_CLIQUE, directions, in_tiles
 from tests.llm.corpus import embeddings, grouped
 from tests.support import tuples
 
@@ -27,20 +27,36 @@ def test_multi_sequence_gives_every_cell_in_order():
     assert list(multi_sequence(first, second)) == expected
 
 
-def test_crowded_cells_and_cliques_give_exact_links(spark):
+@pytest.mark.parametrize("strip_values", [1, 1 << 22])
+def test_crowded_cells_and_cliques_give_exact_links(spark, strip_values):
     generator = np.random.default_rng(0)
     loose = generator.normal(size=(500, 31))
     tight = loose[0] + generator.normal(size=(300, 31)) * generator.uniform(0.02, 0.2, (300, 1))
     vectors = np.vstack([loose, tight, 3 * loose[1:40], np.tile(loose[50], (200, 1)), tight[:9]])
 
-    found = near_duplicate_vectors(
-        embeddings(spark, enumerate(vectors)), recall=1, cell_rows=30, block_rows=100
-    )
+    sizes = {"cell_rows": 30, "block_rows": 100, "strip_values": strip_values}
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), recall=1, **sizes)
 
     expected = enumerate(grouped(range(len(vectors)), true_links(vectors)))
     assert tuples(found) == Counter((n, links, least, n == least) for n, (links, least) in expected)
 
 
+def test_strips_ship_fewer_vectors_for_the_same_links(spark, monkeypatch):
+    generator = np.random.default_rng(5)
+    originals = generator.normal(size=(1500, 64))
+    vectors = np.vstack([originals, originals + generator.normal(0, 0.3, originals.shape)])
+    rows, shipped = embeddings(spark, enumerate(vectors)), []
+
+    def counting(residents, visitors, *others):
+        shipped.append(visitors.count())
+        return in_tiles(residents, visitors, *others)
+
+    monkeypatch.setattr(multi_index, "in_tiles", counting)
+    cell_by_cell = tuples(near_duplicate_vectors(rows, cell_rows=16, strip_values=1))
+    assert tuples(near_duplicate_vectors(rows, cell_rows=16)) == cell_by_cell
+    assert shipped[1] < 0.6 * shipped[0]
+
+
 def test_a_dense_group_is_recognised_as_a_clique():
     generator = np.random.default_rng(1)
     units = directions(np.vstack([generator.normal(mean, 0.05, (99, 32)) for mean in (0, 1)]))
