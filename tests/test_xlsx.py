@@ -32,7 +32,8 @@ class Writer(random.Random):
         return f'<t xml:space="preserve">{content}</t>' if text else "<t/>"
 
     def item(self, text):
-        runs = "".join(f"<r><rPr><b/></rPr>{self.run(part)}</r>" for part in (text[:1], text[1:]))
+        style = '<rPr><b/><color rgb="FF0000"/></rPr>'
+        runs = "".join(f"<r>{style}{self.run(part)}</r>" for part in (text[:1], text[1:]))
         return self.choice([self.run(text), runs + '<rPh sb="0"><t>guide</t></rPh>'])
 
     def cell(self, address):
@@ -46,6 +47,8 @@ class Writer(random.Random):
                 (['s="1"'], "<v>-1</v>", "-1"),
                 (['t="n"', 'cm="1"'], f'<f t="shared" si="0"/><v>{number}</v>', str(number)),
                 (['t="str"'], "<f>A1&amp;B1</f><v>a&lt;b</v>", "a<b"),
+                (['t="str"'], self.choice(["<v>", '<v xml:space="preserve">']) + "é>b</v>", "é>b"),
+                ([], "<v>7</v><extLst><ext><calc/></ext></extLst>", "7"),
                 (['t="b"'], "<v>0</v>", "FALSE"),
                 (['t="e"'], "<v>#N/A</v>", None),
                 (['s="0"'], self.choice(["", "<v/>"]), None),
