@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.changes import differences
+from gradetrail.operators.checks import stack
 from gradetrail.operators.joins import matching, size_in_bytes
 from gradetrail.operators.ranking import best_row
+from gradetrail.operators.sieve import without_keys
 from gradetrail.sources.scratch import materialize
 from gradetrail.sources.store import Draft, Snapshot
 
@@ -35,7 +37,8 @@ class KeyedTable:
 
     Rows lie in buckets by a hash of their first key column, and the table is dealt into more
     buckets whenever it has doubled. A batch reads only the buckets of its keys and writes only the
-    rows that it changes. A bucket's changes are folded in after `compact_after` batches.
+    rows that it changes. A bucket's changes are folded in after `compact_after` batches. Until then
+    a reader of the whole table merges them in, and shuffles few rows besides the changed ones.
 
     A table that only `add_new` writes to may say so with `rows_stay`, which makes reading cheaper.
     """
@@ -60,7 +63,7 @@ class KeyedTable:
     def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that match `among`, which holds some key columns."""
         if among is None:
-            return self._current(snapshot, snapshot.read(self.name))
+            return self._merged(snapshot)
         return self._current(snapshot, matching(self._near(snapshot, among), among, among.columns))
 
     def upsert(self, draft: Draft, rows: DataFrame, deleting: DataFrame | None = None) -> DataFrame:
@@ -124,7 +127,18 @@ class KeyedTable:
     def _current(self, snapshot: Snapshot, changes: DataFrame) -> DataFrame:
         if self._layout(snapshot)["writes"] > 1 and not self.rows_stay:
             changes = best_row(changes, self.keys, [F.desc(_SERIAL)])
-        return changes.filter(~F.col(_DELETED)).drop(_SERIAL, _DELETED)
+        return _as_rows(changes)
+
+    def _merged(self, snapshot: Snapshot) -> DataFrame:
+        """All current rows. A bucket's oldest folder has a key once, so it needs no ranking."""
+        folders = snapshot.folders(self.name)
+        oldest = dict(zip(snapshot.partitions(self.name)[::-1], folders[::-1], strict=True))
+        later = sorted(set(folders) - set(oldest.values()))
+        if self.rows_stay or not later:
+            return _as_rows(snapshot.read(self.name))
+        first, changes = (snapshot.read_folders(self.name, of) for of in (oldest.values(), later))
+        unchanged = without_keys(_as_rows(first), changes, self.keys)
+        return stack(unchanged, self._current(snapshot, changes))
 
     def _start(self, draft: Draft, like: DataFrame, buckets: int) -> None:
         draft.declare(self.name, _as_changes(like, 0).schema)
@@ -157,6 +171,10 @@ class KeyedTable:
             self._append(draft, rows)
 
 
+def _as_rows(changes: DataFrame) -> DataFrame:
+    return changes.filter(~F.col(_DELETED)).drop(_SERIAL, _DELETED)
+
+
 def _as_changes(rows: DataFrame, serial: int) -> DataFrame:
     deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(False)
     return rows.withColumns({_DELETED: deleted, _SERIAL: F.lit(serial)})

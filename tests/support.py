@@ -157,6 +157,20 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows):
+    """How many rows Spark writes to shuffles in computing these."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def school(urn, status="Closed", **columns):
     return {"urn": urn, "establishment_status_name": status, **columns}
 
