@@ -33,9 +33,17 @@ def _entries(deciding_updates: DataFrame) -> DataFrame:
     )
 
 
-def updated_register(register: DataFrame, updates: DataFrame) -> DataFrame:
-    """The typed register after all the typed updates, in whatever order they arrived."""
-    return _entries(best_row(stack(as_updates(register), updates), ["urn"], _newest_first()))
+def updated_register(
+    register: DataFrame, updates: DataFrame, among: DataFrame | None = None
+) -> DataFrame:
+    """The typed register after all the typed updates, in whatever order they arrived.
+
+    With `among`, only the entries of those schools (urn) are worked out.
+    """
+    versions = stack(as_updates(register), updates)
+    if among is not None:
+        versions = matching(versions, among, ["urn"])
+    return _entries(best_row(versions, ["urn"], _newest_first()))
 
 
 @tidy
@@ -121,17 +129,24 @@ def lineage_refresh(
 ) -> DataFrame:
     """Update the stored map of current schools after register changes, and report what moved.
 
-    The first run stores the lineage of the register as it was cut. Each run then compares the
-    updated register and the link file with the stored ones, judges only the links near what
-    differs, and walks only the chains that gain or lose one. A second run finds nothing to change.
+    The first run stores the lineage of the register as it was cut, and then looks only at the
+    schools that have updates. A later run may be given another cut, so it compares the whole
+    register and link file with the stored ones. Either judges only the links near what differs,
+    and walks only the chains that gain or lose one. A second run finds nothing to change.
     """
     stages, store = Stages(spark, input_dir), Store(spark, output_dir)
-    if lineage.SCHOOLS.name not in store.snapshot():
+    updates = typed_updates(stages.table("register_updates"))
+    if lineage.SCHOOLS.name in store.snapshot():
+        candidates, updated, relinked = stages.candidates, None, None
+    else:
         with store.commit() as draft:
             lineage.create(draft, stages.register, stages.candidates)
-    register = updated_register(stages.register, typed_updates(stages.table("register_updates")))
+        candidates = stages.candidates.limit(0)
+        updated, relinked = updates.select("urn"), candidates.select("urn")
+    register = updated_register(stages.register, updates, among=updated)
     with store.commit() as draft:
-        moves = lineage.apply(draft, lineage.compare(draft, register, stages.candidates))
+        differing = lineage.compare(draft, register, candidates, updated, relinked)
+        moves = lineage.apply(draft, differing)
         changes = draft.write("lineage_changes", moves.current_urns)
     return changes.selectExpr(
         "urn",

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from gradetrail.plans.stages import DEFAULT_RUN_DATE, Stages
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.scratch import materialize, tidy
-from gradetrail.sources.store import Draft, Store
+from gradetrail.sources.store import Draft, Snapshot, Store
 from gradetrail.upkeep import history, lineage
 
 PREDECESSORS = KeyedTable("predecessors", links.PAIR)
@@ -27,14 +28,35 @@ CUT_OFFS = (DEFAULT_RUN_DATE, date(2021, 1, 31), date(2021, 2, 28))
 _EVERYTHING = date.max
 
 
-def _known_by(stages: Stages, day: date) -> tuple[DataFrame, DataFrame]:
-    """The register with the updates received by the day, and the candidate links by then."""
+def _received_by(stages: Stages, day: date) -> tuple[DataFrame, DataFrame]:
+    """The raw updates received by the day, and the lines of the links established by then."""
     updates = stages.table("register_updates").filter(F.to_date("received_at") <= day)
     established = F.col("link_established_date")
-    lines = stages.links.filter(established.isNull() | (established <= day))
+    return updates, stages.links.filter(established.isNull() | (established <= day))
+
+
+def _known_by(stages: Stages, day: date) -> tuple[DataFrame, DataFrame]:
+    """The whole register, and all the candidate links, as of the day."""
+    updates, lines = _received_by(stages, day)
     return updated_register(stages.register, typed_updates(updates)), links.resolve(lines)
 
 
+def _changes(stored: Snapshot, stages: Stages, since: date | None, day: date) -> lineage.Changes:
+    """How the day's register and links differ from the stored ones.
+
+    If those came from these same inputs as of the day `since`, only the schools that a later update
+    or line names are looked at. Otherwise anything may differ.
+    """
+    if since is None:
+        return lineage.compare(stored, *_known_by(stages, day))
+    updates, lines = _received_by(stages, day)
+    updated = updates.filter(F.to_date("received_at") > since).select("urn")
+    relinked = links.swayed_by(lines.filter(F.col("link_established_date") > since))
+    register = updated_register(stages.register, typed_updates(updates), among=updated)
+    candidates = links.resolve(lines, among=relinked)
+    return lineage.compare(stored, register, candidates, updated, relinked)
+
+
 def change_list(differing: DataFrame, state_no: int) -> DataFrame:
     """The `differences` of the history that its readers see: the new row, or the removed one."""
     values = [name for name in HISTORY_COLUMNS if name not in INSPECTION_KEY]
@@ -77,14 +99,14 @@ def _next_state(draft: Draft, changes: lineage.Changes, state_no: int) -> None:
 
 
 @tidy
-def _reach(store: Store, stages: Stages, day: date) -> None:
+def _reach(store: Store, stages: Stages, since: date | None, day: date) -> None:
     """Commit the state of this day, unless it is the stored one and nothing has changed since."""
     stored = store.snapshot()
     last = stored.notes.get(CHANGES)
     if last is None:
         state_no, build = 0, partial(_first_state, stages=stages, day=day)
     else:
-        changes = lineage.compare(stored, *_known_by(stages, day))
+        changes = _changes(stored, stages, since, day)
         if last["cut_off"] == day.isoformat() and changes.is_empty():
             return
         state_no = last["state_no"] + 1
@@ -124,7 +146,8 @@ def register_change_republish(
         raise ValueError("the first state needs a cut-off day")
     stages, store = Stages(spark, input_dir, HISTORY_VALUES), Store(spark, output_dir)
     reached = store.snapshot().notes.get(CHANGES, {}).get("cut_off", "")
-    for day in sorted({*(day for day in cut_offs if day.isoformat() > reached), _EVERYTHING}):
-        _reach(store, stages, day)
+    days = sorted({*(day for day in cut_offs if day.isoformat() > reached), _EVERYTHING})
+    for since, day in pairwise([None, *days]):
+        _reach(store, stages, since, day)
         _publish(store)
     return store.read(CHANGES)

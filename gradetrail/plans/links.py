@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.functions.logic import first_label, holds
-from gradetrail.operators.joins import salted_lookup
+from gradetrail.operators.joins import matching, salted_lookup
 from gradetrail.operators.ranking import lone_rows
 from gradetrail.plans.register import OPEN, PLANNED
 
@@ -82,7 +82,22 @@ def names_predecessor() -> Column:
     return F.col("link_type").contains(PREDECESSOR)
 
 
-def resolve(links: DataFrame) -> DataFrame:
+def _claims(links: DataFrame) -> DataFrame:
+    """Each line that names a succession, as `forward` or `backward`, under the earlier school."""
+    line = "struct(line_no, link_type)"
+    forward = links.filter(names_successor()).selectExpr("urn", "link_urn", f"{line} AS forward")
+    backward = links.filter(names_predecessor()).selectExpr(
+        "link_urn AS urn", "urn AS link_urn", f"{line} AS backward"
+    )
+    return forward.unionByName(backward, allowMissingColumns=True).filter("urn IS NOT NULL")
+
+
+def swayed_by(links: DataFrame) -> DataFrame:
+    """The schools (urn) whose candidates out can change when these lines come or go."""
+    return _claims(links).select("urn")
+
+
+def resolve(links: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """One candidate per pair of schools, with the link type that each side gave it.
 
     A school's own successor lines decide who follows it. Schools that name it as their predecessor
@@ -91,14 +106,10 @@ def resolve(links: DataFrame) -> DataFrame:
 
     Only first lines matter, so lines are reduced per pair and per school and never matched with
     each other: a school with thousands of lines on both sides costs no more than their number.
-    """
-    line = "struct(line_no, link_type)"
-    forward = links.filter(names_successor()).selectExpr("urn", "link_urn", f"{line} AS forward")
-    backward = links.filter(names_predecessor()).selectExpr(
-        "link_urn AS urn", "urn AS link_urn", f"{line} AS backward"
-    )
-    claims = forward.unionByName(backward, allowMissingColumns=True).filter("urn IS NOT NULL")
 
+    With `among`, only the candidates out of those schools (urn) are worked out.
+    """
+    claims = _claims(links) if among is None else matching(_claims(links), among, ["urn"])
     pairs = (
         claims.filter("link_urn IS NOT NULL")
         .groupBy(*PAIR)

@@ -109,10 +109,22 @@ def create(draft: Draft, register: DataFrame, candidates: DataFrame) -> None:
     )
 
 
-def compare(snapshot: Snapshot, register: DataFrame, candidates: DataFrame) -> Changes:
-    """What a whole register and its candidates change. Details that nothing uses do not count."""
-    schools = differences(SCHOOLS.read(snapshot), register.select(*_DETAILS), SCHOOLS.keys)
-    pairs = differences(OUTGOING.read(snapshot), candidates, PAIR)
+def compare(
+    snapshot: Snapshot,
+    register: DataFrame,
+    candidates: DataFrame,
+    updated: DataFrame | None = None,
+    relinked: DataFrame | None = None,
+) -> Changes:
+    """What a register and its candidates change. Details that nothing uses do not count.
+
+    A caller who knows which schools (urn) may have been `updated` gives only their entries, and one
+    who knows which may have been `relinked` only the candidates out of them. The stored rows of
+    other schools are then left alone; otherwise whatever is not given counts as removed.
+    """
+    entries = register.select(*_DETAILS)
+    schools = differences(SCHOOLS.read(snapshot, among=updated), entries, SCHOOLS.keys)
+    pairs = differences(OUTGOING.read(snapshot, among=relinked), candidates, PAIR)
     written = (partial(materialize, rows) for rows in (schools, pairs))
     return Changes(*side_by_side(snapshot.spark, *written))
 

@@ -127,6 +127,33 @@ def test_a_ring_withdraws_inherited_rows_until_it_is_broken(spark, tmp_path, out
     assert {row["urn"]: row["number_of_links"] for row in current} == {"3": "2", "1": "1", "2": "0"}
 
 
+def test_later_states_resolve_only_the_schools_that_new_lines_name(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    # Once school 1 names its own successor, the older line of school 2 about it no longer counts.
+    others = [(urn, urn + 1) for urn in range(10, 400, 2)]
+    lines = [*link_lines((2, 1, "Predecessor"), *others), (999, 1, 3, "Successor", "08-01-2021")]
+    folder = write_tables(
+        tmp_path / "input",
+        establishments=list(map(school, range(400))),
+        establishment_links=lines,
+        register_updates=[update(1, 10, 9) | {"change_type": "delete"}],
+        historical_rows=[inspection(1, 1, "a"), inspection(2, 10, "b"), inspection(3, 12, "c")],
+    )
+    sizes, resolve, days = [], links.resolve, (date(2021, 1, 4), date.max)
+
+    def noting(*arguments, **options):
+        sizes.append((candidates := resolve(*arguments, **options)).count())
+        return candidates
+
+    monkeypatch.setattr(links, "resolve", noting)
+    changes = register_change_republish(spark, folder, output_dir, days[:1])
+
+    assert_republished(changes, output_dir, [as_known_by(folder, day, tmp_path) for day in days])
+    assert {("removed", 2), ("added", 3)} <= set(tuples(changes, "change", "urn"))
+    assert sizes == [196, 1]
+
+
 def test_only_links_near_a_changed_school_are_judged_again(spark, tmp_path, monkeypatch):
     # Once school 5000 closes, its link rivals the one from 11 to 12, and rule 6 rejects both.
     chains = [(urn, urn + 1) for urn in range(2000) if urn % 5 < 4]
