@@ -52,7 +52,11 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _contents(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's readers refuse names that start with _ or a dot, so tasks must open those."""
+    """The still zipped workbooks, dealt out by name.
+
+    A scan packs files in order of size, which would leave the largest ones all to its first task.
+    Spark's readers refuse names that start with _ or a dot, so tasks must open those themselves.
+    """
     loaded = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
     contents = loaded.selectExpr(
         "substring_index(path, '/', -1) AS file_name",
@@ -60,9 +64,8 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
         "content",
     )
     if hidden := [name for name in _names(spark, folder) if name.startswith(("_", "."))]:
-        unread = spread(_name_table(spark, hidden), "file_name")
-        return contents.unionByName(unread, allowMissingColumns=True)
-    return contents
+        contents = contents.unionByName(_name_table(spark, hidden), allowMissingColumns=True)
+    return spread(contents, "file_name")
 
 
 def _parser() -> Callable[[DataFrame], DataFrame]:

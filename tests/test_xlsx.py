@@ -132,3 +132,14 @@ def test_many_tasks_parse_one_workbook_without_python(spark, tmp_path, monkeypat
     shares = [count for _, count in plans[1].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) > 1900 and max(shares) < 2000 / 4
     assert not re.search("Python|Arrow", final_plan(plans[1]))
+
+
+def test_the_largest_workbooks_do_not_share_one_task(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.xlsx").write_bytes(bytes(20_000 if number < 40 else 100))
+
+    contents = xlsx._contents(spark, str(tmp_path))
+
+    per_task = contents.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content"))).collect()
+    shares = [size for _, size in per_task]
+    assert sum(shares) == 836_000 and max(shares) < sum(shares) / 3
