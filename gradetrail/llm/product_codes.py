@@ -89,7 +89,11 @@ def _assigned(codebooks: Codebooks, position: int, salt: int, parts: np.ndarray)
 
 
 def move_in(rows: DataFrame, codebooks: Codebooks, salts: int, run_rows: int) -> DataFrame:
-    """Send every part to its first owner. Each task deals out runs of its rows to the salts."""
+    """Send every part to its first owner. Each task deals out runs of its rows to the salts.
+
+    Rows may reach a retried task in another order. They are sorted first, or owners that fetch from
+    different attempts would lose some parts and hold others twice.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (b[at : at + run_rows] for b in batches for at in range(0, len(b), run_rows))
@@ -99,7 +103,8 @@ def move_in(rows: DataFrame, codebooks: Codebooks, salts: int, run_rows: int) ->
             tables = [_assigned(codebooks, at, salt % salts, parts) for at, parts in by_position]
             yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
-    return spread(rows.mapInArrow(cut, from_arrow_schema(_MEMBERS)), *OWNER)
+    in_order = rows.sortWithinPartitions(F.xxhash64("embedding"), "embedding")
+    return spread(in_order.mapInArrow(cut, from_arrow_schema(_MEMBERS)), *OWNER)
 
 
 def reassign(owners: DataFrame, codebooks: Codebooks) -> DataFrame:

@@ -59,6 +59,19 @@ def test_codes_equal_plain_lloyd_and_only_changed_parts_move(spark, monkeypatch)
         assert re.search(r"Exchange.*\n(.*Project.*\n)?.*Filter.*NOT \(nearest\S+ = entry", plan)
 
 
+def test_a_task_whose_rows_come_in_another_order_sends_them_to_the_same_owners(spark):
+    matrix = np.random.default_rng(0).normal(0, 0.1, (200, 8))
+    rows = embeddings(spark, enumerate(matrix)).coalesce(1)
+    codebooks = fit_codebooks(rows, positions=2, entries=3, rounds=0)
+    backwards = embeddings(spark, list(enumerate(matrix))[::-1]).coalesce(1)
+
+    first, retried = (
+        sorted(product_codes.move_in(attempt, codebooks, salts=4, run_rows=7).collect())
+        for attempt in (rows, backwards)
+    )
+    assert first == retried and len({owner.salt for owner in first}) == 4
+
+
 def test_odd_rows_have_defined_codes(spark):
     usable = [(12, [-0.5, 2.0, 3.0]), (11, [4.0]), (11, [4.0]), (None, [])]
     rows = embeddings(spark, [*enumerate(NOT_FINITE), (10, [1e10]), *usable])
