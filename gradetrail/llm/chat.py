@@ -44,8 +44,9 @@ def expand_replies(
     """One example per assistant turn of the rows (conv_id, turn, role, text).
 
     Returns conv_id, n_turns (how many the example holds), text, and the span to train on: from
-    loss_start up to loss_end, in code points from 0. With `keep_unanswered`, a conversation that
-    does not end in a reply gets a last example with an empty span, so that no turn is lost.
+    loss_start up to loss_end, in code points from 0. Each conversation's longest example `is_last`.
+    With `keep_unanswered`, a conversation that does not end in a reply gets a last example with an
+    empty span, so that no turn is lost.
 
     A conversation is gathered into one row, which is no larger than its own last example. Its
     examples add up to the square of that, so those of a long one are shared out among tasks.
@@ -72,6 +73,7 @@ def expand_replies(
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("ends", F.filter(F.sequence(F.lit(1), count), ends_example))
+        .withColumn("last", F.array_max("ends"))
     )
     is_long = F.size("ends") > examples_per_task
     shares = (
@@ -89,7 +91,8 @@ def expand_replies(
         .withColumn("text", F.array_join(F.slice("written", 1, n_turns), ""))
         .withColumn("loss_end", F.length("text") - len(TURN_END))
         .withColumn("loss_start", F.col("loss_end") - F.length(reply))
-        .select("conv_id", "n_turns", "text", "loss_start", "loss_end")
+        .withColumn("is_last", n_turns == F.col("last"))
+        .select("conv_id", "n_turns", "text", "loss_start", "loss_end", "is_last")
     )
 
 
@@ -114,18 +117,18 @@ def read_back(examples: DataFrame) -> DataFrame:
     """What a trainer would get from each conversation's examples, to hold against its source.
 
     n_turns and turns_sha256 (of role, line feed, text, line feed per turn) come from parsing the
-    longest example. loss_chars and loss_sha256 describe the trained texts of all examples in order,
-    and formatted_chars is their total length.
+    last example, and are null if that one was filtered out. loss_chars and loss_sha256 describe the
+    trained texts of all examples in order, and formatted_chars is their total length.
     """
     listed = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parsed = examples.withColumn("turns", read_turns("text")).select(
+    parsed = examples.withColumn("turns", F.when(F.col("is_last"), read_turns("text"))).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
+        F.array_size("turns").cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
         trained_text().alias("trained"),
         F.length("text").alias("chars"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("n_turns", "trained")))
+    in_order = F.sort_array(F.collect_list(F.struct("chars", "trained")))
     return (
         parsed.groupBy("conv_id")
         .agg(

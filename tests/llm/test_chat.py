@@ -29,7 +29,9 @@ def test_each_reply_is_an_example_that_trains_on_it_alone(spark):
 
     first = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n😀 <\\|im_end|><|im_end|>\n"
     second = first + "<|im_start|>assistant\nOk<|im_end|>\n"
-    assert tuples(examples) == Counter([(1, 2, first, 52, 65), (1, 3, second, 98, 100)])
+    expected = [(1, 2, first, 52, 65, False), (1, 3, second, 98, 100, True)]
+    assert tuples(examples) == Counter(expected)
+    assert chat.read_back(examples.filter("NOT is_last")).first()[:4] == (1, None, None, 12)
     assert not re.search("Python|Arrow|Pandas", final_plan(chat.read_back(examples)))
 
 
