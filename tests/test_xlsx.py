@@ -143,3 +143,18 @@ def test_the_largest_workbooks_do_not_share_one_task(spark, tmp_path):
     per_task = contents.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content"))).collect()
     shares = [size for _, size in per_task]
     assert sum(shares) == 836_000 and max(shares) < sum(shares) / 3
+
+
+def test_tasks_open_the_workbooks_of_a_mounted_folder_themselves(spark, tmp_path, monkeypatch):
+    expected = {"a 100%.xlsx": Writer(0).write(tmp_path / "a 100%.xlsx", 20)}
+    (tmp_path / "empty.xlsx").touch()
+    (tmp_path / "folder.xlsx").mkdir()
+    scanned, materialize = [], xlsx.materialize
+
+    def noting(rows, **options):
+        scanned.extend(rows.inputFiles())
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(xlsx, "materialize", noting)
+    assert read(spark, tmp_path) == expected
+    assert not scanned
