@@ -10,7 +10,7 @@ from gradetrail.functions.logic import first_label
 from gradetrail.operators.changes import differs_in
 from gradetrail.operators.checks import stack
 from gradetrail.operators.joins import flag_matches, matching, salted_lookup, unmatched
-from gradetrail.operators.ranking import best_row
+from gradetrail.operators.sieve import with_keys
 from gradetrail.plans import canonical
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
@@ -18,11 +18,11 @@ from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.scratch import materialize, tidy
 from gradetrail.sources.store import Draft, Snapshot, Store
 from gradetrail.upkeep import history, lineage
+from gradetrail.upkeep.history import BEST_VERSIONS
 
-# Each file's best version of each inspection, so that the next best is at hand when a file goes.
-# The historical extract's versions have no file_name. Withdrawn versions stay, and are passed over.
-VERSIONS = KeyedTable("versions_by_file", (*INSPECTION_KEY, "file_name"), rows_stay=True)
-LISTED = KeyedTable("schools_by_file", ("file_name", "urn"), rows_stay=True)
+# Every version of every inspection, so that the next best is at hand when a file goes. They lie as
+# they were read, since one file's schools would be in every bucket. Withdrawn ones are passed over.
+VERSIONS = "versions_by_file"
 WITHDRAWN = KeyedTable("withdrawn_files", ("file_name",), rows_stay=True)
 REPORT = "withdrawal_report"
 
@@ -38,11 +38,15 @@ def reissued_files(sheets: DataFrame) -> DataFrame:
     return matching(names, originals, ["file_name"])
 
 
-def _chosen(snapshot: Snapshot, versions: DataFrame) -> DataFrame:
-    """The canonical inspections among those versions whose files have not been withdrawn."""
-    withdrawn = WITHDRAWN.read(snapshot)
-    standing = salted_lookup(versions, withdrawn, ["file_name"], "left_anti", spread_by=["urn"])
-    return canonical.choose(standing.drop("file_name"))
+def _versions(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read(VERSIONS).select(*history.CANONICAL.read(snapshot).columns)
+
+
+def _best_standing(snapshot: Snapshot, versions: DataFrame) -> DataFrame:
+    """The best of each inspection, among those versions whose files have not been withdrawn."""
+    by_file, withdrawn = versions.select("*", "source_order.file_name"), WITHDRAWN.read(snapshot)
+    standing = salted_lookup(by_file, withdrawn, ["file_name"], "left_anti", spread_by=["urn"])
+    return canonical.best_per_inspection(standing.drop("file_name"))
 
 
 @tidy
@@ -52,19 +56,16 @@ def start_history(draft: Draft, stages: Stages) -> None:
     def store_versions() -> DataFrame:
         columns = canonical.columns_to_read(stages.values)
         sources = stages.repaired(*columns), stages.historical(columns)
-        rows = canonical.versions(*sources, values=stages.values)
-        by_file = rows.select("*", "source_order.file_name")
-        versions = VERSIONS.create(draft, best_row(by_file, VERSIONS.keys, canonical.best_first()))
-        LISTED.create(draft, versions.dropna(subset="file_name").select(*LISTED.keys).distinct())
-        return versions
+        versions = draft.write(VERSIONS, canonical.versions(*sources, values=stages.values))
+        return BEST_VERSIONS.create(draft, canonical.best_per_inspection(versions))
 
-    versions, _ = side_by_side(
+    best, _ = side_by_side(
         draft.spark,
         store_versions,
         lambda: lineage.create(draft, stages.register, stages.candidates),
     )
-    WITHDRAWN.ensure(draft, versions.select("file_name"))
-    history.create(draft, _chosen(draft, versions))
+    WITHDRAWN.ensure(draft, best.select("source_order.file_name"))
+    history.create(draft, canonical.best_per_day(best))
 
 
 def _outcomes(differing: DataFrame, stored: DataFrame, files: DataFrame) -> DataFrame:
@@ -98,13 +99,22 @@ def _outcomes(differing: DataFrame, stored: DataFrame, files: DataFrame) -> Data
 
 @tidy
 def withdraw(draft: Draft, files: DataFrame) -> None:
-    """Choose again among the versions of the schools that these files list, and report on it."""
+    """Choose again for the inspections whose best version is in these files, and report on it."""
+    if BEST_VERSIONS.name not in draft:
+        # The store was started before the best versions were kept.
+        BEST_VERSIONS.create(draft, _best_standing(draft, _versions(draft)))
     earlier = draft.frozen()
     files = WITHDRAWN.add_new(draft, files)
-    schools = LISTED.read(draft, among=files).select("urn")
-    versions = materialize(VERSIONS.read(draft, among=schools))
-    old, new = _chosen(earlier, versions), _chosen(draft, versions)
-    differing = materialize(history.after_new_listings(draft, old, new))
+    sources = BEST_VERSIONS.read(draft).select(*INSPECTION_KEY, "source_order.file_name")
+    lost = materialize(with_keys(sources, files, ["file_name"]).drop("file_name"))
+    candidates = with_keys(_versions(draft), lost, INSPECTION_KEY)
+    stored, next_best = side_by_side(
+        draft.spark,
+        lambda: materialize(BEST_VERSIONS.read(draft, among=lost.select("urn"))),
+        lambda: materialize(_best_standing(draft, candidates)),
+    )
+    BEST_VERSIONS.upsert(draft, next_best, deleting=unmatched(lost, next_best, INSPECTION_KEY))
+    differing = materialize(history.after_new_versions(draft, stored, lost, next_best))
     side_by_side(
         draft.spark,
         partial(draft.write, REPORT, _outcomes(differing, history.HISTORY.read(earlier), files)),
@@ -129,7 +139,7 @@ def workbook_withdrawal(
     files had been withdrawn already, nothing changes and the last report is returned.
     """
     stages, store = Stages(spark, input_dir, HISTORY_VALUES), Store(spark, output_dir)
-    if VERSIONS.name not in store.snapshot():
+    if VERSIONS not in store.snapshot():
         with store.commit() as draft:
             start_history(draft, stages)
 

@@ -1,4 +1,4 @@
-"""An anti join for a table that loses few of its rows, which leaves the others where they lie."""
+"""Joins that pick or drop a few rows of a table, and leave the others where they lie."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import is_broadcast, lookup
+from gradetrail.operators.joins import is_broadcast, lookup, matching
 
 _SUSPECT = "_suspect"
 
@@ -31,6 +31,14 @@ def _with_suspects(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return probed.select(*rows.columns, is_suspect.alias(_SUSPECT))
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that `without_keys` drops. They are read once, and `others` repeatedly."""
+    others = others.select(*keys)
+    if not is_broadcast(others):
+        rows = _with_suspects(rows, others, keys).filter(_SUSPECT).drop(_SUSPECT)
+    return matching(rows, others, keys)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows whose keys do not occur in `others`; nulls equal nulls.
 

@@ -12,7 +12,8 @@ from gradetrail.columns import INSPECTION_KEY
 from gradetrail.operators.changes import differences
 from gradetrail.operators.checks import stack
 from gradetrail.operators.joins import unmatched
-from gradetrail.plans import history
+from gradetrail.operators.sieve import with_keys
+from gradetrail.plans import canonical, history
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.scratch import materialize
@@ -20,6 +21,9 @@ from gradetrail.sources.store import Draft
 from gradetrail.upkeep import lineage
 from gradetrail.upkeep.lineage import MEMBERS, SCHOOLS
 
+# An inspection that lost its day to another comes back if that one is later moved, so the best
+# version of every inspection is kept, apart from the canonical ones.
+BEST_VERSIONS = KeyedTable("best_versions", INSPECTION_KEY)
 CANONICAL = KeyedTable("canonical_inspections", ("inspection_id", "urn"))
 HISTORY = KeyedTable("history", INSPECTION_KEY)
 
@@ -56,6 +60,22 @@ def after_new_listings(draft: Draft, old: DataFrame, new: DataFrame) -> DataFram
     return _recredited(draft, CANONICAL.replace(draft, old, new))
 
 
+def after_new_versions(
+    draft: Draft, stored: DataFrame, changed: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """How the history differs once the `changed` inspections have these best `versions`, or none.
+
+    `stored` holds the former best versions of their schools. The choice per day is made again only
+    for the days that lose or gain a version. All three should be written tables.
+    """
+    day = canonical.SCHOOL_DAY
+    replaced = with_keys(stored, changed, INSPECTION_KEY)
+    days = materialize(stack(replaced.select(*day), versions.select(*day)))
+    rivals = materialize(with_keys(stored, days, day))
+    standing = stack(unmatched(rivals, changed, INSPECTION_KEY), versions)
+    return after_new_listings(draft, *map(canonical.best_per_day, (rivals, standing)))
+
+
 def after_register_changes(
     draft: Draft, changes: lineage.Changes, moves: lineage.Moves
 ) -> DataFrame:
