@@ -126,11 +126,15 @@ class Stages:
         versions = canonical.versions(aligned, values=self.values)
         return self._watched(versions, **{f"{source}_rows_with_inspection": "true"})
 
-    def _monthly_versions(self, columns: Sequence[str]) -> DataFrame:
-        """The monthly versions; with a coded index, only those that can still be chosen."""
+    def monthly_versions(self, columns: Sequence[str], rows: DataFrame | None = None) -> DataFrame:
+        """The versions in the monthly rows (all, or the raw `rows`).
+
+        With a coded index, only those that can still be chosen.
+        """
+        raw = self.table("monthly_rows") if rows is None else rows
         if not self.tab_index.is_coded:
-            return self._versions(self.repaired(*columns))
-        aligned = extracts.align_by_codes(self.table("monthly_rows"), self.tab_index, columns)
+            return self._versions(self.repaired(*columns, rows=raw))
+        aligned = extracts.align_by_codes(raw, self.tab_index, columns)
         best = canonical.best_per_inspection(self._versions(extracts.repair(aligned)))
         return extracts.with_sources_named(materialize(best), self.tab_index)
 
@@ -139,7 +143,7 @@ class Stages:
         columns = canonical.columns_to_read(self.values)
         sources = side_by_side(
             self.spark,
-            lambda: self._monthly_versions(columns),
+            lambda: self.monthly_versions(columns),
             lambda: self._versions(self.historical(columns), "historical"),
         )
         return canonical.choose(stack(*sources))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from gradetrail.sources import files
 from gradetrail.sources.scratch import tidy
 from gradetrail.sources.store import Draft, Store
 from gradetrail.sources.tables import declared_schema, read_table, table_path
@@ -26,11 +27,32 @@ def arrivals(store: Store, table: str, input_dir: str, inbox_dir: str | None) ->
     """The table as a stream: from its folder in the inbox, or else backfilled from the input."""
     if inbox_dir is not None:
         return read_inbox(store.spark, f"{inbox_dir}/{table}", table, FILES_PER_BATCH)
-    backlog = _top_up_backlog(store, table, input_dir)
+    if _is_read_in_place(store, table, input_dir):
+        backlog = _as_pattern(input_dir, table)
+    else:
+        backlog = _top_up_backlog(store, table, input_dir)
     held = store.spark.read.schema(declared_schema(table)).parquet(backlog).inputFiles()
     return read_inbox(store.spark, backlog, table, min(_batch_share(len(held)), FILES_PER_BATCH))
 
 
+def _as_pattern(input_dir: str, table: str) -> str:
+    # As a pattern, the path may name a single file, which a stream would otherwise refuse.
+    return table_path(input_dir, f"{{{table}}}")
+
+
+def _is_read_in_place(store: Store, table: str, input_dir: str) -> bool:
+    """Whether the table needs no copy, as it has a file for every core in every batch.
+
+    Saved progress names files, so a store keeps to what its first run decided.
+    """
+    spark, mark = store.spark, f"{store.root}/_in_place/{table}"
+    held = read_table(spark, input_dir, table).inputFiles()
+    has_enough = len(held) >= BACKFILL_BATCHES * spark.sparkContext.defaultParallelism
+    if has_enough and not files.exists(spark, f"{store.root}/_taken/{table}"):
+        files.create_marker(spark, mark)
+    return files.exists(spark, mark)
+
+
 def _top_up_backlog(store: Store, table: str, input_dir: str) -> str:
     """Copy the table's files that the store has not taken yet to its backlog; return that folder.
 
@@ -40,8 +62,7 @@ def _top_up_backlog(store: Store, table: str, input_dir: str) -> str:
     spark, backlog = store.spark, f"{store.root}/backlog_{table}"
     per_batch = _batch_share(read_table(spark, input_dir, table).count())
     per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
-    # As a pattern, the path may name a single file, which a stream would otherwise refuse.
-    source = read_inbox(spark, table_path(input_dir, f"{{{table}}}"), table, FILES_PER_BATCH)
+    source = read_inbox(spark, _as_pattern(input_dir, table), table, FILES_PER_BATCH)
     _catch_up(
         source.writeStream.format("parquet").options(
             path=backlog,

@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradetrail.columns import HISTORY_COLUMNS, HISTORY_VALUES, INSPECTION_KEY
 from gradetrail.operators.checks import stack
+from gradetrail.operators.ranking import best_row
 from gradetrail.plans import canonical
 from gradetrail.plans.stages import Stages
 from gradetrail.session import side_by_side
-from gradetrail.sources.keyed import KeyedTable
 from gradetrail.sources.scratch import materialize, tidy
 from gradetrail.sources.store import Draft, Store
 from gradetrail.streaming.feeds import arrivals, fold_into
 from gradetrail.upkeep import history, lineage
-from gradetrail.upkeep.history import HISTORY
-
-# An inspection that lost its day to another comes back if that one is later moved, so the best
-# version of every inspection is kept, apart from the canonical ones.
-BEST_VERSIONS = KeyedTable("best_versions", INSPECTION_KEY)
+from gradetrail.upkeep.history import BEST_VERSIONS, HISTORY
 
 
 def _start(draft: Draft, versions: DataFrame, stages: Stages) -> None:
@@ -31,18 +27,15 @@ def _start(draft: Draft, versions: DataFrame, stages: Stages) -> None:
 def refresh(draft: Draft, versions: DataFrame) -> None:
     """Apply new versions to the stored history, redoing each step only where its input changed.
 
-    A better version reopens the choice per day at its school. A changed canonical row reopens who
-    was inspected, and who inherits, for its inspection id. Changed entries renumber their schools.
+    A better version reopens the choice for its old and its new day. A changed canonical row reopens
+    who was inspected, and who inherits, for its inspection id. Changed entries renumber schools.
     """
     arriving = materialize(canonical.best_per_inspection(versions))
     stored = materialize(BEST_VERSIONS.read(draft, among=arriving.select("urn")))
-    best = canonical.best_per_inspection(stack(stored, arriving))
-    old, new = map(canonical.best_per_day, (stored, best))
-    side_by_side(
-        draft.spark,
-        lambda: BEST_VERSIONS.replace(draft, stored, best),
-        lambda: HISTORY.apply(draft, history.after_new_listings(draft, old, new)),
-    )
+    old, new = stored.selectExpr("*", "false AS is_new"), arriving.selectExpr("*", "true AS is_new")
+    best = best_row(stack(old, new), INSPECTION_KEY, [*canonical.best_first(), "is_new"])
+    better = BEST_VERSIONS.upsert(draft, best.filter("is_new").drop("is_new"))
+    HISTORY.apply(draft, history.after_new_versions(draft, stored, better, better))
 
 
 @tidy
@@ -70,7 +63,7 @@ def stream_history_refresh(
     The historical extract goes in with the first batch. Each later run first takes in what has
     changed in the register and the links, which can withdraw and add inherited inspections.
     """
-    stages, store = Stages(spark, input_dir), Store(spark, output_dir)
+    stages, store = Stages(spark, input_dir, HISTORY_VALUES), Store(spark, output_dir)
     columns = canonical.columns_to_read(HISTORY_VALUES)
     rows, _, _ = side_by_side(
         spark,
@@ -80,12 +73,12 @@ def stream_history_refresh(
     )
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        monthly = stages.repaired(*columns, rows=batch)
+        monthly = stages.monthly_versions(columns, rows=batch)
         if HISTORY.name in draft:
-            refresh(draft, canonical.versions(monthly, values=HISTORY_VALUES))
+            refresh(draft, monthly)
         else:
-            both = canonical.versions(monthly, stages.historical(columns), values=HISTORY_VALUES)
-            _start(draft, both, stages)
+            historical = canonical.versions(stages.historical(columns), values=HISTORY_VALUES)
+            _start(draft, stack(monthly, historical), stages)
 
     fold_into(store, rows, fold)
     return HISTORY.read(store.snapshot()).select(*HISTORY_COLUMNS)

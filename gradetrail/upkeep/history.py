@@ -7,11 +7,12 @@ history, which the caller may report before `HISTORY.apply` makes them.
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradetrail.columns import INSPECTION_KEY
 from gradetrail.operators.changes import differences
 from gradetrail.operators.checks import stack
-from gradetrail.operators.joins import unmatched
+from gradetrail.operators.joins import flag_matches, unmatched
 from gradetrail.operators.sieve import with_keys
 from gradetrail.plans import canonical, history
 from gradetrail.session import side_by_side
@@ -47,12 +48,20 @@ def _recredited(draft: Draft, reopened: DataFrame, *also_renumbered: DataFrame)
     members = materialize(lineage.chains_of(draft, listers))
 
     schools = stack(listers, members.select("urn"), *also_renumbered)
-    near = (table.read(draft, among=schools) for table in (SCHOOLS, HISTORY))
+    register, held = (table.read(draft, among=schools) for table in (SCHOOLS, HISTORY))
+    near = register, flag_matches(held, ids, ["inspection_id"], "is_reopened")
     register, before = side_by_side(draft.spark, *(partial(materialize, rows) for rows in near))
 
+    # The other rows can differ only in these two columns, so they carry their former values along
+    # and drop out, if they keep them, before the two histories are joined.
+    numbering = F.struct("establishment_status_code", "history_order")
     entries = history.entries_of(listings, register, lineage.walks_of(members))
-    others = unmatched(before, ids, ["inspection_id"]).select(*entries.columns)
-    return differences(before, history.number(stack(others, entries), register), HISTORY.keys)
+    others = before.filter("NOT is_reopened").select(*entries.columns, numbering.alias("former"))
+    numbered = history.number(others.unionByName(entries, allowMissingColumns=True), register)
+    after = materialize(numbered.filter(~numbering.eqNullSafe(F.col("former"))))
+    renumbered = after.filter("former IS NOT NULL").select(*entries.columns, "former.*")
+    withdrawn = before.filter("is_reopened").drop("is_reopened")
+    return differences(stack(withdrawn, renumbered), after.drop("former"), HISTORY.keys)
 
 
 def after_new_listings(draft: Draft, old: DataFrame, new: DataFrame) -> DataFrame:

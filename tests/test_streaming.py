@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gradetrail.plans import canonical
 from gradetrail.session import side_by_side
 from gradetrail.sources.keyed import BUCKET_BYTES_SETTING
 from gradetrail.sources.store import Store
@@ -19,6 +20,7 @@ from tests.support import (
     read_rows,
     records,
     settings,
+    sheet,
     stopping_at_commit,
     write_rows,
     write_tables,
@@ -146,3 +148,36 @@ def test_the_landing_log_accounts_for_every_row(spark, awkward_dir, output_dir):
     assert sum(entry.received for entry in log) == len(read_rows(awkward_dir, "monthly_rows"))
     assert sum(entry.landed for entry in log) == landed.count()
     assert all(entry.repeats > 0 and entry.not_inspections > 0 for entry in log)
+
+
+def test_a_table_with_files_for_all_cores_is_not_copied(spark, awkward_dir, tmp_path, output_dir):
+    job, table = register.stream_register_activity, "register_updates"
+    rows, count = read_rows(awkward_dir, table), 3 * spark.sparkContext.defaultParallelism
+    for part in range(count):
+        write_rows(tmp_path / f"{table}.parquet/{part}.parquet", table, rows[part :: count + 1])
+    job(spark, str(tmp_path), output_dir)
+    assert Store(spark, output_dir).snapshot().batch == 2
+
+    write_rows(tmp_path / f"{table}.parquet/late.parquet", table, rows[count :: count + 1])
+    assert_same_rows(records(job(spark, str(tmp_path), output_dir)), expected(job, awkward_dir))
+    assert not os.path.exists(f"{output_dir}/backlog_{table}")
+
+
+def test_a_batch_reopens_only_the_days_of_better_versions(spark, tmp_path, output_dir, monkeypatch):
+    rules = [("number", "inspection_id"), ("date", "inspection_date")]
+    tables = {"column_rules": rules, "workbook_sheets": [sheet(1, ["Number", "Date"])]}
+    first = [(1, day + 2, 7, [str(day), f"2019-01-{day:02}"]) for day in range(1, 29)]
+    later = [*first, (1, 99, 7, ["1", "2019-01-02"])]
+    folder, inbox = write_tables(tmp_path, **tables, monthly_rows=later), str(tmp_path / "inbox")
+    write_rows(f"{inbox}/monthly_rows/1.parquet", "monthly_rows", first)
+    history.stream_history_refresh(spark, folder, output_dir, inbox)
+
+    sizes, rank = [], canonical.best_per_day
+    monkeypatch.setattr(
+        canonical, "best_per_day", lambda rows: sizes.append(rows.count()) or rank(rows)
+    )
+    write_rows(f"{inbox}/monthly_rows/2.parquet", "monthly_rows", later)
+    refreshed = history.stream_history_refresh(spark, folder, output_dir, inbox)
+
+    assert_same_rows(records(refreshed), by_sql(folder, "inspection_history"))
+    assert sizes == [2, 2]
